@@ -1,0 +1,24 @@
+"""Updating rows of a stored table by rewriting only the files that hold them."""
+
+from pyspark.sql import DataFrame
+
+from corpuslake.sources import VersionedTable
+
+
+class Match:
+    """The stored ``rows`` that match some keys, and the ``bystanders`` that share their ``files``.
+
+    ``keys`` should come from ``as_lookup``: when they are few, no stored row is shuffled.
+    """
+
+    def __init__(self, table: VersionedTable, keys: DataFrame):
+        self.table = table
+        self.files = table.files_holding(keys)
+        touched = table.read(files=self.files)
+        self.rows = touched.join(keys, keys.columns, "left_semi").select(*touched.columns)
+        self.bystanders = touched.join(keys, keys.columns, "left_anti").select(*touched.columns)
+
+    def replace_with(self, rows: DataFrame) -> None:
+        """Delete the matching rows and insert ``rows``, in one commit."""
+        replacement = self.bystanders.unionByName(rows, allowMissingColumns=True)
+        self.table.replace_files(self.files, replacement)
