@@ -1,0 +1,337 @@
+"""The command line: one subcommand per job.
+
+Exit status 0 means success, 1 a failure that a retry may fix, 2 wrong usage, and 3 that the data
+was found unfit to publish.
+"""
+
+import argparse
+import inspect
+import logging
+import os
+import pkgutil
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+from corpuslake import queries, streaming
+from corpuslake.errors import BreachError
+from corpuslake.operators.drift import STANDARD_FLOORS, Floor
+from corpuslake.operators.gate import MIN_LENGTH, MIN_SCORE, standard_rules
+from corpuslake.operators.storage import TARGET_FILE_BYTES
+from corpuslake.plans import gold, guards, layout, recovery, updates
+from corpuslake.plans.end_to_end import BREACH, run_lakehouse
+from corpuslake.plans.lakehouse import DEV, Lakehouse
+from corpuslake.plans.land import land, with_shard_name
+from corpuslake.plans.refine import RefineOptions, refine
+from corpuslake.plans.runs import Run, start_run
+from corpuslake.schemas import BRONZE
+from corpuslake.session import build_session
+from corpuslake.sources import read_shards, write_table
+from corpuslake.sources.parquet import DATA_FILES
+
+log = logging.getLogger(__name__)
+
+FAILED = 1
+UNFIT = 3
+_MIB = 1024 * 1024
+
+Args = argparse.Namespace
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("corpuslake").setLevel(logging.INFO)
+    try:
+        args.handler(build_session(f"corpuslake {args.command}", args.master, dict(args.conf)), args)
+    except BreachError as breach:
+        log.error("%s", breach)
+        return UNFIT
+    except Exception:
+        log.exception("%s failed", args.command)
+        return FAILED
+    return 0
+
+
+def _run(spark: SparkSession, args: Args) -> None:
+    """Run all five stages, or with --run-id carry on a run that stopped."""
+    lake = _lakehouse(spark, args)
+    history = Lakehouse.at(spark, args.trusted_root).silver.read() if args.trusted_root else None
+    stages = run_lakehouse(
+        lake,
+        args.source,
+        args.pattern,
+        options=_options(args),
+        floors=_floors(args),
+        trusted_history=history,
+        run=_start(lake, args),
+        retries=args.retries,
+        retry_delay=timedelta(seconds=args.retry_seconds),
+    )
+    stages.show()
+    if any(stage["status"] == BREACH for stage in stages.collect()):
+        raise BreachError("the drift gate kept this run from being published")
+
+
+def _land(spark: SparkSession, args: Args) -> None:
+    """Copy source shards into bronze."""
+    land(spark, args.source, _lakehouse(spark, args).bronze.path, args.pattern, args.mixed_schemas)
+
+
+def _refine(spark: SparkSession, args: Args) -> None:
+    """Replace silver with bronze's accepted rows; store the rejects and an audit record."""
+    lake = _lakehouse(spark, args)
+    if args.quarantine_shards:
+        verdicts = guards.refine_with_quarantine(
+            lake, _floors(args), _options(args), _start(lake, args)
+        )
+        verdicts.where("verdict != 'pass'").show(truncate=False)
+    else:
+        refine(lake, _options(args), _start(lake, args))
+
+
+def _compact(spark: SparkSession, args: Args) -> None:
+    """Merge silver's small files."""
+    layout.compact(_lakehouse(spark, args).silver, args.target_mib * _MIB)
+
+
+def _cluster(spark: SparkSession, args: Args) -> None:
+    """Rewrite silver so that each file covers a narrow range of scores."""
+    silver = _lakehouse(spark, args).silver
+    layout.write_clustered(silver.read(), silver, args.files)
+
+
+def _profile(spark: SparkSession, args: Args) -> None:
+    """Publish silver's domain profile as gold."""
+    lake = _lakehouse(spark, args)
+    if args.only_if_healthy:
+        guards.publish_if_healthy(lake.silver.read(), lake.gold, _floors(args))
+    else:
+        gold.build_gold(lake)
+
+
+def _drift(spark: SparkSession, args: Args) -> None:
+    """Check silver's mean score and mean length against their floors."""
+    guards.drift_gate(_lakehouse(spark, args), _floors(args))
+
+
+def _screen(spark: SparkSession, args: Args) -> None:
+    """Check a delivery for poisoning, with silver as trusted history."""
+    lake = _lakehouse(spark, args)
+    delivery = _options(args).judge(_delivery(spark, args)).accepted
+    guards.screen_delivery(lake, lake.silver.read(), delivery)
+
+
+def _backfill(spark: SparkSession, args: Args) -> None:
+    """Land and refine a delivery, replacing only the shards that it names."""
+    lake = _lakehouse(spark, args)
+    shards = updates.backfill(lake, args.source, args.pattern, _options(args), _start(lake, args))
+    shards.groupBy("action").count().show()
+
+
+def _upsert(spark: SparkSession, args: Args) -> None:
+    """Merge a delivery into silver by id, keeping each document's newest version."""
+    lake = _lakehouse(spark, args)
+    updates.upsert(lake, _delivery(spark, args), _options(args), _start(lake, args))
+
+
+def _merge_gold(spark: SparkSession, args: Args) -> None:
+    """Update gold with a delivery, without reading any other document."""
+    gold.merge_into_gold(_lakehouse(spark, args), _delivery(spark, args), _options(args))
+
+
+def _revise_scores(spark: SparkSession, args: Args) -> None:
+    """Apply the score revisions in --source to silver."""
+    revisions = read_shards(spark, args.source, args.pattern)
+    updates.apply_score_revisions(_lakehouse(spark, args), revisions, _options(args))
+
+
+def _replay(spark: SparkSession, args: Args) -> None:
+    """Recover the dead letters that pass with the score revisions in --source."""
+    revisions = read_shards(spark, args.source, args.pattern)
+    recovery.replay_dead_letters(_lakehouse(spark, args), revisions, _options(args).rules)
+
+
+def _repair_dlq(spark: SparkSession, args: Args) -> None:
+    """Write a copy of the dead letters without the rows that retries doubled."""
+    runs = recovery.repair_dead_letters(_lakehouse(spark, args).dead_letters, args.output)
+    runs.where("writes > 1").show()
+
+
+def _unused(spark: SparkSession, args: Args) -> None:
+    """List the folders that silver's current version does not use. Nothing is deleted."""
+    for folder in _lakehouse(spark, args).silver.unused_folders():
+        print(folder)
+
+
+_STREAMS = {
+    "refine": streaming.refine_stream,
+    "gold": streaming.maintain_gold,
+    "gate-counts": streaming.maintain_gate_counts,
+    "drift": streaming.maintain_drift_report,
+}
+
+
+def _stream(spark: SparkSession, args: Args) -> None:
+    """Process the bronze files that a stream has not seen yet."""
+    pace = streaming.Pace(args.every, args.max_files)
+    _STREAMS[args.stream](_lakehouse(spark, args), _options(args), pace=pace).awaitTermination()
+
+
+def _release_days(spark: SparkSession, args: Args) -> None:
+    """Refine newly landed days, holding everything from the first that misses a floor."""
+    lake = _lakehouse(spark, args)
+    streaming.release_healthy_days(lake, _floors(args), _options(args)).awaitTermination()
+    breach = streaming.day_verdicts(lake).where("state = 'breached'").first()
+    if breach is not None:
+        raise BreachError(f"everything landed since {breach['landed_on']} is held")
+
+
+def _query(spark: SparkSession, args: Args) -> None:
+    """Run a ready-made query over a folder of exported tables."""
+    result = available_queries()[args.name](spark, args.data)
+    if args.output:
+        write_table(result, args.output, args.format)
+    else:
+        result.show()
+
+
+def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of :mod:`corpuslake.queries`, by name."""
+    found = {}
+    for listed in pkgutil.iter_modules(queries.__path__):
+        if listed.name in ("inputs", "sql"):
+            continue
+        module = import_module(f"{queries.__name__}.{listed.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                found[name] = function
+    return found
+
+
+def _lakehouse(spark: SparkSession, args: Args) -> Lakehouse:
+    return Lakehouse.at(spark, args.root, args.mode, bronze=args.bronze, warehouse=args.warehouse)
+
+
+def _start(lake: Lakehouse, args: Args) -> Run:
+    return start_run(lake, args.run_id, args.at)
+
+
+def _delivery(spark: SparkSession, args: Args) -> DataFrame:
+    return with_shard_name(read_shards(spark, args.source, args.pattern))
+
+
+def _floors(args: Args) -> list[Floor]:
+    return [Floor(floor.metric, getattr(args, f"min_{floor.metric}")) for floor in STANDARD_FLOORS]
+
+
+def _options(args: Args) -> RefineOptions:
+    return RefineOptions(
+        rules=standard_rules(args.min_length, args.min_score),
+        on_unknown=args.on_unknown,
+        row_cap=args.row_cap,
+        conform_to=BRONZE if args.mixed_schemas else None,
+        by_shard=args.by_shard,
+        name_failed_rules=args.name_failed_rules,
+    )
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _option(*flags: str, **details) -> list[tuple]:
+    return [(flags, details)]
+
+
+def _switch(flag: str, help: str) -> list[tuple]:
+    return _option(flag, action="store_true", help=help)
+
+
+def _parser() -> argparse.ArgumentParser:
+    session = [
+        *_option("--master", help="Spark master, unless spark-submit sets it"),
+        *_option("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE"),
+    ]
+    lake = [
+        *_option("--root", required=True, help="folder or URI that holds all tables"),
+        *_option("--mode", default=os.environ.get("ENV_MODE", DEV), help="default: $ENV_MODE, DEV"),
+        *_option("--bronze", help="landing zone, if it is not under the root"),
+        *_option("--warehouse", help="catalog database or JDBC URL for gold and the audit log"),
+    ]
+    source = [
+        *_option("--source", required=True, help="file, folder or glob of Parquet files"),
+        *_option("--pattern", default=DATA_FILES, help="file names to read (%(default)s)"),
+    ]
+    gate = [
+        *_option("--min-length", type=int, default=MIN_LENGTH, help="reject texts no longer"),
+        *_option("--min-score", type=int, default=MIN_SCORE, help="reject lower scores"),
+        *_option("--on-unknown", choices=["reject", "drop"], default="reject"),
+        *_switch("--name-failed-rules", "store the rules that each dead letter missed"),
+    ]
+    mixed = _switch("--mixed-schemas", "accept files whose schemas differ")
+    whole_zone = [
+        *mixed,
+        *_option("--row-cap", type=int, help="refine only this many rows, as a trial"),
+        *_switch("--by-shard", "keep each shard in silver files of its own"),
+    ]
+    run = [
+        *_option("--run-id", type=int, help="repeat or resume this run"),
+        *_option("--at", type=datetime.fromisoformat, help="the run's time (default: now)"),
+    ]
+    floors = []
+    for floor in STANDARD_FLOORS:
+        flag = f"--min-{floor.metric.replace('_', '-')}"
+        floors += _option(flag, type=float, default=floor.minimum, help="floor (%(default)s)")
+    stages = [
+        *_option("--retries", type=int, default=1, help="retries per stage (%(default)s)"),
+        *_option("--retry-seconds", type=float, default=300, help="wait before one (%(default)s)"),
+        *_option("--trusted-root", help="screen for poisoning against this lakehouse's silver"),
+    ]
+    pace = [
+        *_option("stream", choices=sorted(_STREAMS)),
+        *_option("--every", help="keep running at this interval, such as '5 minutes'"),
+        *_option("--max-files", type=int, help="the most files in one batch"),
+    ]
+    query = [
+        *_option("name", choices=sorted(available_queries()), metavar="NAME", help="%(choices)s"),
+        *_option("--data", required=True, help="folder with one <table>.parquet per table"),
+        *_option("--output", help="new folder for the result (default: print its first rows)"),
+        *_option("--format", default="parquet", help="format of the output (%(default)s)"),
+    ]
+    quarantine = _switch("--quarantine-shards", "set aside the shards that miss a floor")
+    commands = {
+        _run: lake + source + gate + whole_zone + floors + run + stages,
+        _land: lake + source + mixed,
+        _refine: lake + gate + whole_zone + quarantine + floors + run,
+        _compact: lake + _option("--target-mib", type=int, default=TARGET_FILE_BYTES // _MIB),
+        _profile: lake + _switch("--only-if-healthy", "check the floors first") + floors,
+        _drift: lake + floors,
+        _screen: lake + source + gate,
+        _backfill: lake + source + gate + run,
+        _upsert: lake + source + gate + run,
+        _merge_gold: lake + source + gate,
+        _revise_scores: lake + source + gate,
+        _replay: lake + source + gate,
+        _repair_dlq: lake + _option("--output", required=True, help="new folder for the copy"),
+        _cluster: lake + _option("--files", type=int, required=True, help="the most files"),
+        _unused: lake,
+        _stream: pace + lake + gate,
+        _release_days: lake + gate + floors,
+        _query: query,
+    }
+
+    parser = argparse.ArgumentParser(prog="corpuslake", description=__doc__)
+    parser.set_defaults(row_cap=None, mixed_schemas=False, by_shard=False)
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for handler, options in commands.items():
+        name = handler.__name__.strip("_").replace("_", "-")
+        command = subparsers.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command.set_defaults(handler=handler)
+        for flags, details in options + session:
+            command.add_argument(*flags, **details)
+    return parser

@@ -16,7 +16,9 @@ DATA_FILES = "*.parquet"
 # Folders are named after a copy of the shard column. The column itself stays inside the files,
 # because Spark retypes folder names when it reads them back ("007" would become 7, "" null).
 SHARD_FOLDER = "shard_folder"
-_UNNAMED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+# A table without any shard still needs one file to carry its schema.
+_SCHEMA_ONLY_FOLDER = f"{SHARD_FOLDER}=__NO_SHARD__"
 
 
 def read_shards(
@@ -113,8 +115,7 @@ class ParquetFolder:
         if now_empty or not written:
             folders = self._shard_folders()
             targets = [folders[shard] for shard in now_empty & folders.keys()]
-            # A table without any shard still needs one file to carry its schema.
-            for folder in targets if folders else [f"{SHARD_FOLDER}={_UNNAMED_FOLDER}"]:
+            for folder in targets if folders else [_SCHEMA_ONLY_FOLDER]:
                 rows.limit(0).write.parquet(filesystem.join(self.path, folder), mode="overwrite")
         return written
 
@@ -126,6 +127,6 @@ class ParquetFolder:
         folders = {}
         for folder in filesystem.child_names(self.spark, self.path):
             column, _, name = folder.partition("=")
-            if column == SHARD_FOLDER:
-                folders["" if name == _UNNAMED_FOLDER else unquote(name)] = folder
+            if column == SHARD_FOLDER and folder != _SCHEMA_ONLY_FOLDER:
+                folders["" if name == _EMPTY_NAME else unquote(name)] = folder
         return folders

@@ -4,7 +4,7 @@ Spark applies one schema to a whole scan and fails on a file that contradicts it
 are read first, in parallel, and the files of each schema get a scan of their own.
 """
 
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def file_schemas(spark: SparkSession, path: str, pattern: str = DATA_FILES) -> D
         from pyarrow.fs import FileSystem
 
         def columns(uri):
-            scheme, rest = uri.split(":", 1)
+            scheme, rest = quote(uri, safe=":/@%").split(":", 1)
             system, file = FileSystem.from_uri(f"{schemes.get(scheme, scheme)}:{rest}")
             schema = pq.read_schema(file, filesystem=system)
             return ", ".join(f"{column.name}: {column.type}" for column in schema)

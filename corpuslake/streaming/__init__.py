@@ -5,11 +5,12 @@ root, so a stopped query resumes where it left off when it is started again.
 """
 
 from corpuslake.streaming.intake import Pace
-from corpuslake.streaming.refine import refine_stream, release_healthy_days
+from corpuslake.streaming.refine import day_verdicts, refine_stream, release_healthy_days
 from corpuslake.streaming.reports import maintain_drift_report, maintain_gate_counts, maintain_gold
 
 __all__ = [
     "Pace",
+    "day_verdicts",
     "maintain_drift_report",
     "maintain_gate_counts",
     "maintain_gold",
