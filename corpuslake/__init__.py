@@ -12,6 +12,7 @@ from corpuslake.operators.gate import (
     Rule,
     gate,
     in_range,
+    lazy_gate,
     longer_than,
     normalize_text,
     not_null,
@@ -48,6 +49,7 @@ __all__ = [
     "gate",
     "in_range",
     "land",
+    "lazy_gate",
     "longer_than",
     "normalize_text",
     "not_null",

@@ -46,7 +46,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("corpuslake").setLevel(logging.INFO)
     try:
-        args.handler(build_session(f"corpuslake {args.command}", args.master, dict(args.conf)), args)
+        spark = build_session(f"corpuslake {args.command}", args.master, dict(args.conf))
+        args.handler(spark, args)
     except BreachError as breach:
         log.error("%s", breach)
         return UNFIT

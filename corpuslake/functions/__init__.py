@@ -16,6 +16,7 @@ from corpuslake.functions.text import (
     clean_text,
     collapse_whitespace,
     fingerprint,
+    is_longer_once_cleaned,
     is_longer_than,
     words,
 )
@@ -38,6 +39,7 @@ __all__ = [
     "fingerprint",
     "format_metric",
     "int_div",
+    "is_longer_once_cleaned",
     "is_longer_than",
     "iso_utc",
     "object_folder",

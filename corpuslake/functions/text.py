@@ -31,6 +31,14 @@ def is_longer_than(text: Column | str, code_points: int) -> Column:
     return surely_longer | (F.length(text) > code_points)
 
 
+def is_longer_once_cleaned(text: Column | str, code_points: int) -> Column:
+    """Exactly ``length(clean_text(text)) > code_points``, without building the cleaned text.
+
+    Each run of white space counts as one character, and counting stops once the answer is known.
+    """
+    return F.trim(text).rlike(rf"\A(?:\S|\s++){{{max(code_points + 1, 0)}}}+")
+
+
 def approx_tokens(text: Column | str) -> Column:
     """The number of space-separated pieces, empty ones included, counted without splitting."""
     spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))

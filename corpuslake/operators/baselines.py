@@ -43,7 +43,8 @@ def trusted_baseline(
     """Compare each batch with the medians of the latest ``history`` batches that passed.
 
     Failed batches never enter the baseline, so lasting pollution cannot become the norm. Each
-    verdict depends on all earlier ones, which makes this a fold over the batch summaries.
+    verdict depends on all earlier ones, which makes this a fold. It holds two numbers per crawl
+    batch, however many documents there are.
     """
     named = profile.where(F.col(by).isNotNull())
     batches = F.array_sort(F.collect_list(F.struct(by, *METRICS)))
@@ -52,17 +53,23 @@ def trusted_baseline(
         "baseline_quality:double,baseline_length:double,passed:boolean>"
     )
 
-    def judge(newest_first: Column, batch: Column) -> Column:
-        trusted = F.slice(F.filter(newest_first, lambda earlier: earlier["passed"]), 1, history)
+    def state(trusted: Column, verdicts: Column) -> Column:
+        return F.struct(trusted.alias("trusted"), verdicts.alias("verdicts"))
+
+    def judge(so_far: Column, batch: Column) -> Column:
+        trusted = so_far["trusted"]
         quality, length = (_median(trusted[metric]) for metric in METRICS)
         keeps_quality = batch["avg_quality"] >= (1 - tolerance) * quality
         keeps_length = batch["avg_char_length"] >= (1 - tolerance) * length
         passed = F.coalesce(keeps_quality & keeps_length, F.lit(True))
-        verdict = F.struct(*(batch[name] for name in (by, *METRICS)), quality, length, passed)
-        return F.concat(F.array(verdict.cast(verdict_type)), newest_first)
+        fields = F.struct(*(batch[name] for name in (by, *METRICS)), quality, length, passed)
+        verdict = F.array(fields.cast(verdict_type))
+        renewed = F.when(passed, F.slice(F.concat(verdict, trusted), 1, history))
+        return state(renewed.otherwise(trusted), F.concat(so_far["verdicts"], verdict))
 
-    verdicts = F.aggregate(batches, F.array().cast(f"array<{verdict_type}>"), judge)
-    return named.agg(verdicts.alias("verdicts")).select(F.inline(F.reverse("verdicts")))
+    none = F.array().cast(f"array<{verdict_type}>")
+    verdicts = F.aggregate(batches, state(none, none), judge, lambda last: last["verdicts"])
+    return named.agg(verdicts.alias("verdicts")).select(F.inline("verdicts"))
 
 
 def _median(values: Column) -> Column:
@@ -106,10 +113,11 @@ def outlier_domains(profile: DataFrame, deviations: float = 3.0) -> DataFrame:
     """
     domains = materialize(profile.select("domain", "total_documents", "avg_educational_score"))
     score = F.col("avg_educational_score")
+    summary = (F.avg(score), F.stddev_pop(score), F.min(score))
     cutoffs: list[float] = []
     while True:
         remaining = domains.where(score >= max(cutoffs, default=-math.inf))
-        mean, spread, lowest = remaining.agg(F.avg(score), F.stddev_pop(score), F.min(score)).first()
+        mean, spread, lowest = remaining.agg(*summary).first()
         if mean is None or lowest >= (cutoff := mean - deviations * spread - _TOLERATED_ERROR):
             break
         cutoffs.append(cutoff)

@@ -4,6 +4,8 @@ A delivery replaces whole shards. ``shards`` has one column, ``shard``, and list
 shard, including those left without an accepted row.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,35 @@ def delivered_shards(bronze: DataFrame) -> DataFrame:
     return as_lookup(bronze.select("shard").distinct())
 
 
+def shard_changes(
+    bronze: DataFrame, delivery: DataFrame, ignoring: Collection[str] = ("landed_at",)
+) -> DataFrame:
+    """Per delivered shard, whether it is new, changed or identical to the landed one of its name.
+
+    Raw rows are compared as multisets, in all delivered columns but ``ignoring``. Landed shards
+    that the delivery does not name are left out before anything is shuffled.
+    """
+    compared = [name for name in delivery.columns if name not in ignoring]
+    landed = bronze.join(delivered_shards(delivery), "shard", "left_semi")
+    old, new = F.col("old"), F.col("new")
+    kept = F.sum(F.least(old, new))
+    status = (
+        F.when(F.sum(old) == 0, "new")
+        .when(F.bool_and(old == new), "identical")
+        .otherwise("changed")
+    )
+    return (
+        _count_copies(landed, delivery, "shard", fingerprint(*compared))
+        .groupBy("shard")
+        .agg(
+            status.alias("status"),
+            kept.alias("rows_kept"),
+            (F.sum(old) - kept).alias("rows_dropped"),
+            (F.sum(new) - kept).alias("rows_added"),
+        )
+    )
+
+
 def key_violations(silver: DataFrame) -> DataFrame:
     """The ids with several rows, and whether those rows disagree on URL, score or text."""
     return (
@@ -101,13 +132,19 @@ def _content() -> Column:
     return fingerprint("url", "int_score", "cleaned_text")
 
 
-def _changed_ids(before: DataFrame, after: DataFrame) -> DataFrame:
-    old = before.select("id", _content().alias("content"), F.lit(False).alias("is_new"))
-    new = after.select("id", _content().alias("content"), F.lit(True).alias("is_new"))
+def _count_copies(before: DataFrame, after: DataFrame, key: str, content: Column) -> DataFrame:
+    """How many ``old`` and ``new`` rows there are of each key and content."""
+    old, new = before.withColumn("is_new", F.lit(False)), after.withColumn("is_new", F.lit(True))
     return (
-        old.unionByName(new)
-        .groupBy("id", "content")
+        old.unionByName(new, allowMissingColumns=True)
+        .groupBy(key, content.alias("content"))
         .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    )
+
+
+def _changed_ids(before: DataFrame, after: DataFrame) -> DataFrame:
+    return (
+        _count_copies(before, after, "id", _content())
         .groupBy("id")
         .agg(
             F.sum("old").alias("rows_before"),

@@ -45,7 +45,8 @@ def compare_schemas(
             status = "extra"
         else:
             status = "same" if wanted_type == found_type else "retyped"
-        report.append((name, wanted_at, found_at, wanted_type, found_type, status, name in required))
+        is_required = name in required
+        report.append((name, wanted_at, found_at, wanted_type, found_type, status, is_required))
     return literal_rows(
         found.sparkSession,
         report,

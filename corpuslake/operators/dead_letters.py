@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslake.functions import utc_date
-from corpuslake.operators.gate import Gate, Rule, gate, normalize_text, standard_faults
+from corpuslake.operators.gate import Gate, Rule, gate, standard_faults
 from corpuslake.operators.lookups import as_lookup
 from corpuslake.operators.ordering import latest_per_key
 from corpuslake.operators.revisions import latest_revisions, with_revised_scores
@@ -20,8 +20,7 @@ def cause_breakdown(dead_letters: DataFrame) -> DataFrame:
     causes = F.when(F.col("faults") == "", "none").otherwise(F.col("faults"))
     day_total = F.sum("row_count").over(Window.partitionBy("rejected_on"))
     return (
-        normalize_text(dead_letters)
-        .withColumn("faults", faults)
+        dead_letters.withColumn("faults", faults)
         .groupBy(utc_date("rejected_at").alias("rejected_on"), causes.alias("causes"))
         .agg(F.count("*").alias("row_count"), F.count_distinct("run_id").alias("runs"))
         .withColumn("day_share", F.col("row_count") / day_total)
@@ -29,7 +28,7 @@ def cause_breakdown(dead_letters: DataFrame) -> DataFrame:
 
 
 def writes_per_run(dead_letters: DataFrame) -> DataFrame:
-    """Per run: how many ``writes`` it made, the rows ``stored``, and the last write's time and size.
+    """Per run: its number of ``writes``, the rows ``stored``, and the last write's time and size.
 
     A write is the rows that share a run id and a rejection time; a retried run made several.
     """
@@ -88,5 +87,7 @@ def recoverable_documents(
         "id",
         order_by=["rejected_at", "int_score", "text", "url"],
     )
-    rescored = with_revised_scores(latest.drop(*BOOKKEEPING_COLUMNS), latest_revisions(revisions))
-    return gate(rescored, rules).accepted.join(silver.select("id").distinct(), "id", "left_anti")
+    letters = latest.drop(*BOOKKEEPING_COLUMNS)
+    rescored = with_revised_scores(letters, latest_revisions(revisions))
+    accepted = gate(rescored.select(*letters.columns, "revised"), rules).accepted
+    return accepted.join(silver.select("id").distinct(), "id", "left_anti")

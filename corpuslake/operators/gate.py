@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpuslake.functions import clean_text, is_longer_than, run_timestamp
+from corpuslake.functions import clean_text, is_longer_once_cleaned, is_longer_than, run_timestamp
 
 # The standard gate's thresholds, and the wording stored with every dead letter.
 MIN_LENGTH = 200
@@ -72,11 +72,11 @@ def standard_rules(
 
 
 def standard_faults(min_length: int = MIN_LENGTH) -> dict[str, Column]:
-    """The ways to fail the standard rules, telling missing values from bad ones."""
+    """The ways a raw document can fail the standard rules, telling missing values from bad ones."""
     return {
         "null_id": F.col("id").isNull(),
-        "null_text": F.col("cleaned_text").isNull(),
-        "short_text": ~is_longer_than("cleaned_text", min_length),
+        "null_text": F.col("text").isNull(),
+        "short_text": ~is_longer_once_cleaned("text", min_length),
         "null_score": F.col("int_score").isNull(),
         "bad_score": ~F.col("int_score").between(MIN_SCORE, MAX_SCORE),
     }
@@ -123,7 +123,7 @@ class Gate:
     @property
     def is_rejected(self) -> Column:
         """Whether a row belongs in the dead letters. Never null."""
-        return self._verdict.eqNullSafe(False) if self.on_unknown == "drop" else ~self.is_accepted
+        return self._rejects(self._verdict)
 
     @property
     def failed_rules(self) -> Column:
@@ -142,11 +142,16 @@ class Gate:
 
     def counts(self, *by: str | Column) -> DataFrame:
         """``row_count``, ``accepted``, ``undecided`` and ``rejected``, overall or per group."""
-        return self.rows.groupBy(*by).agg(
-            F.count("*").alias("row_count"),
-            F.count_if(self.is_accepted).alias("accepted"),
-            F.count_if(self.is_undecided).alias("undecided"),
-            F.count_if(self.is_rejected).alias("rejected"),
+        verdict = F.col("_verdict")
+        return (
+            self.rows.withColumn("_verdict", self._verdict)
+            .groupBy(*by)
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_if(verdict).alias("accepted"),
+                F.count_if(verdict.isNull()).alias("undecided"),
+                F.count_if(self._rejects(verdict)).alias("rejected"),
+            )
         )
 
     def verdicts(self, *keep: str) -> DataFrame:
@@ -158,6 +163,9 @@ class Gate:
             self.failed_rules.alias("failed_rules"),
         )
 
+    def _rejects(self, verdict: Column) -> Column:
+        return verdict.eqNullSafe(False) if self.on_unknown == "drop" else ~verdict.eqNullSafe(True)
+
 
 def gate(
     bronze: DataFrame, rules: Sequence[Rule] | None = None, on_unknown: OnUnknown = "reject"
@@ -166,6 +174,21 @@ def gate(
     return Gate(normalize_text(bronze), rules, on_unknown)
 
 
+def lazy_gate(bronze: DataFrame, on_unknown: OnUnknown = "reject") -> Gate:
+    """The standard gate, for reports that need its verdicts but few or none of the cleaned texts.
+
+    Rows and verdicts are exactly those of :func:`gate`. The rules are stated on the raw text, so
+    Spark leaves the cleaning out wherever ``cleaned_text`` is not read afterwards. Where all of
+    it is read, :func:`gate` is the cheaper one.
+    """
+    on_raw_text = {
+        "text_present": F.col("text").isNotNull(),
+        "min_length": is_longer_once_cleaned("text", MIN_LENGTH),
+    }
+    rules = [Rule(rule.name, on_raw_text.get(rule.name, rule.holds)) for rule in standard_rules()]
+    return Gate(bronze.withColumn("cleaned_text", clean_text("text")), rules, on_unknown)
+
+
 def annotate_rejects(
     rejected: DataFrame, at: datetime | None = None, reason: str | Column = REJECTION_REASON
 ) -> DataFrame:

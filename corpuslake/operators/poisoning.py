@@ -7,7 +7,7 @@ Both signs are read from the text, with trusted history as the yardstick:
   trigger or a flood of copies does.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -56,7 +56,8 @@ def planted_phrases(
     """
     delivery_size = delivery.count()
     needed = max(screening.min_phrase_documents, screening.min_phrase_share * delivery_size)
-    hashes = F.explode(_phrases(screening.phrase_words, F.xxhash64)).alias("phrase_hash")
+    hashed = F.transform(_phrases(screening.phrase_words), lambda phrase: F.xxhash64(phrase))
+    hashes = F.explode(F.array_distinct(hashed)).alias("phrase_hash")
     frequent = as_lookup(
         _with_words(delivery)
         .select(hashes)
@@ -89,9 +90,9 @@ def planted_phrases(
 def planted_documents(
     history: DataFrame, delivery: DataFrame, screening: Screening = DEFAULT_SCREENING
 ) -> DataFrame:
-    """``shard`` and ``id`` of each delivered document with a planted phrase, and one such phrase."""
+    """``shard`` and ``id`` of each delivered document with planted phrases, and one of them."""
     planted = as_lookup(planted_phrases(history, delivery, screening).select("phrase_hash"))
-    phrases = _phrases(screening.phrase_words, lambda phrase: phrase)
+    phrases = _phrases(screening.phrase_words)
     return (
         _with_words(delivery)
         .select("shard", "id", "words", F.monotonically_increasing_id().alias("_document"))
@@ -104,6 +105,24 @@ def planted_documents(
     )
 
 
+def suspect_documents(
+    history: DataFrame, delivery: DataFrame, screening: Screening = DEFAULT_SCREENING
+) -> DataFrame:
+    """The delivered documents to inspect after an alarm, one row for each ``sign`` they show.
+
+    A disguised document comes with its ``junk_probability``, a planted one with a ``phrase``.
+    """
+    scored = _junk_model(history, screening).score(delivery, "shard", "id", "int_score")
+    disguised = scored.where(_is_disguised(screening)).select(
+        "shard",
+        "id",
+        F.lit("disguised").alias("sign"),
+        F.col("probability").alias("junk_probability"),
+    )
+    planted = planted_documents(history, delivery, screening).withColumn("sign", F.lit("planted"))
+    return disguised.unionByName(planted, allowMissingColumns=True)
+
+
 def poisoning_report(
     history: DataFrame,
     delivery: DataFrame,
@@ -116,9 +135,8 @@ def poisoning_report(
     ``verdict`` is ``clean`` without a sign of tampering. With one it is ``polluted`` if the drift
     floors would have caught the rows anyway, and ``poisoned`` if they would have passed.
     """
-    is_junk = F.col("int_score") <= screening.junk_score
-    model = WordModel.fit(history.where(~is_held_out(_FOLDS)), is_junk)
-    disguised = ~is_junk & (F.col("probability") > 0.5)
+    model = _junk_model(history, screening)
+    is_junk, disguised = _is_junk(screening), _is_disguised(screening)
 
     # What the model flags among historical documents that it has not seen is its normal error.
     unseen = model.score(history.where(is_held_out(_FOLDS) & ~is_junk), "int_score")
@@ -158,6 +176,18 @@ def enforce_untampered(report: DataFrame) -> None:
         raise PoisoningError(shards, example)
 
 
+def _junk_model(history: DataFrame, screening: Screening) -> WordModel:
+    return WordModel.fit(history.where(~is_held_out(_FOLDS)), _is_junk(screening))
+
+
+def _is_junk(screening: Screening) -> Column:
+    return F.col("int_score") <= screening.junk_score
+
+
+def _is_disguised(screening: Screening) -> Column:
+    return ~_is_junk(screening) & (F.col("probability") > 0.5)
+
+
 def _too_many_disguised(screening: Screening) -> Column:
     found, expected = F.col("disguised_documents"), F.col("disguised_expected")
     surprise = 2 * (found * F.log(F.try_divide(found, expected)) - (found - expected))
@@ -172,7 +202,7 @@ def _with_words(silver: DataFrame) -> DataFrame:
     return silver.withColumn("words", words("cleaned_text"))
 
 
-def _phrases(length: int, render: Callable[[Column], Column]) -> Column:
-    """The different runs of ``length`` consecutive ``words``, each passed through ``render``."""
+def _phrases(length: int) -> Column:
+    """Every run of ``length`` consecutive ``words``."""
     starts = F.when(F.size("words") >= length, F.sequence(F.lit(1), F.size("words") - length + 1))
-    return F.array_distinct(F.transform(starts, lambda at: render(F.slice("words", at, length))))
+    return F.transform(starts, lambda at: F.slice("words", at, length))

@@ -1,6 +1,6 @@
 """Scores that the upstream scorer sent after the documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslake.operators.ordering import latest_per_key
@@ -14,17 +14,26 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def with_revised_scores(documents: DataFrame, latest: DataFrame) -> DataFrame:
-    """Replace ``int_score`` where an id has a revision, even by null, and add ``revised``."""
-    revised = F.col("revised").isNotNull()
+    """Replace ``int_score`` where an id has a revision, even by null, and add ``revised``.
+
+    A document's first revision leaves the score that it came with in ``original_score``.
+    """
+    revised, old_score = F.col("revised").isNotNull(), F.col("int_score")
     new_score = F.col("revised_score").try_cast(documents.schema["int_score"].dataType)
-    return (
-        documents.join(latest.withColumn("revised", F.lit(True)), "id", "left")
-        .withColumn("int_score", F.when(revised, new_score).otherwise(F.col("int_score")))
-        .select(*documents.columns, revised.alias("revised"))
-    )
+    changed = {
+        "int_score": F.when(revised, new_score).otherwise(old_score),
+        "original_score": _noted_score_or(documents, F.when(revised, old_score)),
+        "revised": revised,
+    }
+    joined = documents.join(latest.withColumn("revised", F.lit(True)), "id", "left")
+    return joined.withColumns(changed).select(*dict.fromkeys([*documents.columns, *changed]))
 
 
 def with_original_score(documents: DataFrame) -> DataFrame:
-    """Fill in ``original_score``, the score that a document had before any revision."""
+    """Fill in ``original_score`` for the documents that were never revised, too."""
+    return documents.withColumn("original_score", _noted_score_or(documents, F.col("int_score")))
+
+
+def _noted_score_or(documents: DataFrame, otherwise: Column) -> Column:
     noted = ["original_score"] if "original_score" in documents.columns else []
-    return documents.withColumn("original_score", F.coalesce(*noted, "int_score"))
+    return F.coalesce(*noted, otherwise)

@@ -1,4 +1,8 @@
-"""Estimates with bounded error, from fixed-size summaries or a sample."""
+"""Estimates with bounded error, from fixed-size summaries or a sample.
+
+Every scanning task makes its own sketches. They are merged in lanes first, so that no single task
+has to take in those of a whole large scan.
+"""
 
 import math
 from collections.abc import Sequence
@@ -8,6 +12,8 @@ from pyspark.sql import functions as F
 
 from corpuslake.functions import char_length, records, url_domain
 
+# A quantile sketch of this size is off by under 0.07% of the rows in 99 runs of 100.
+_QUANTILE_SKETCH_SIZE = 4096
 # 2**14 registers give a relative standard error of about 0.8%.
 _DISTINCT_PRECISION = 14
 # A frequent-items sketch with m counters overcounts by less than this many times rows / m.
@@ -16,17 +22,18 @@ _MERGE_LANES = 64
 
 
 def length_quantiles(
-    silver: DataFrame,
-    by: str = "dump",
-    percentiles: Sequence[int] = (1, 10, 50, 90, 99),
-    accuracy: int = 2000,
+    silver: DataFrame, by: str = "dump", percentiles: Sequence[int] = (1, 10, 50, 90, 99)
 ) -> DataFrame:
-    """Percentiles of length per batch and for the corpus, off by at most rows / ``accuracy``."""
-    lengths = F.percentile_approx("length", [p / 100 for p in percentiles], accuracy)
+    """Estimated percentiles of length per batch and for the corpus. Each is a real length."""
+    sketch = F.kll_sketch_agg_bigint("length", _QUANTILE_SKETCH_SIZE)
+    ranks = F.lit([p / 100 for p in percentiles])
+    lengths = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), ranks)
     return (
-        silver.select(by, char_length("cleaned_text").alias("length"))
+        silver.select(by, char_length("cleaned_text").alias("length"), _lane())
+        .groupBy(by, "lane")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .rollup(by)
-        .agg(_scope(by), F.count("*").alias("rows"), lengths.alias("lengths"))
+        .agg(_scope(by), F.sum("rows").alias("rows"), lengths.alias("lengths"))
         .select(
             "scope",
             by,
@@ -51,8 +58,8 @@ def distinct_counts(silver: DataFrame, by: str = "dump") -> DataFrame:
         return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_PRECISION)
 
     return (
-        silver.select(by, "id", "url", url_domain("url").alias("domain"))
-        .groupBy(by)
+        silver.select(by, "id", "url", url_domain("url").alias("domain"), _lane())
+        .groupBy(by, "lane")
         .agg(F.count("*").alias("rows"), *(sketch(v).alias(name) for name, v in values.items()))
         .rollup(by)
         .agg(
@@ -77,7 +84,7 @@ def heavy_domains(silver: DataFrame, share: float = 0.005, error: float = 0.001)
     # The sketch holds plain strings; the prefix keeps the null and the empty domain apart.
     item = F.coalesce(F.concat(F.lit("="), url_domain("url")), F.lit("null"))
     merged = (
-        silver.select(item.alias("item"), (F.spark_partition_id() % _MERGE_LANES).alias("lane"))
+        silver.select(item.alias("item"), _lane())
         .groupBy("lane")
         .agg(
             F.count("*").alias("rows"),
@@ -112,5 +119,9 @@ def sample_stored_rows(parquet_rows: DataFrame, fraction: float, seed: int = 0)
     return parquet_rows.where(draw <= fraction)
 
 
+def _lane() -> Column:
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
+
+
 def _scope(by: str) -> Column:
     return F.when(F.grouping(by) == 1, "corpus").otherwise(by).alias("scope")

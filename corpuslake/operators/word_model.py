@@ -40,8 +40,9 @@ class WordModel:
             "positive_documents": is_positive & starts_document,
             "negative_documents": ~is_positive & starts_document,
         }
+        per_bucket = (F.count_if(counted).alias(name) for name, counted in tallies.items())
         counts, totals = materialize_with_totals(
-            occurrences.groupBy(_bucket()).agg(*(F.count_if(c).alias(n) for n, c in tallies.items())),
+            occurrences.groupBy(_bucket()).agg(*per_bucket),
             **{name: zero_if_null(F.sum(name)) for name in tallies},
         )
 

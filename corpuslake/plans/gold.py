@@ -15,7 +15,7 @@ from corpuslake.operators.profile import (
     totals_by,
 )
 from corpuslake.plans.lakehouse import Lakehouse
-from corpuslake.plans.matching import Match
+from corpuslake.plans.matching import find
 from corpuslake.plans.refine import STANDARD_OPTIONS, RefineOptions
 from corpuslake.sources import Table
 from corpuslake.sources.scratch import materialize
@@ -53,8 +53,8 @@ def merge_into_gold(
     fresh = totals_by(accepted, "shard", "domain").hint("rebalance", "shard")
     if per_shard.exists():
         fresh = materialize(fresh)
-        stale = Match(per_shard, delivered_shards(delivery))
-        stale.replace_with(fresh)
+        stale = find(per_shard, delivered_shards(delivery))
+        per_shard.replace_files(stale.files, stale.bystanders.unionByName(fresh))
         taken_out = stale.rows.select("domain", *((-F.col(name)).alias(name) for name in TOTALS))
         parts = per_domain.read().unionByName(taken_out).unionByName(fresh.drop("shard"))
     else:

@@ -43,7 +43,7 @@ from corpuslake.plans.refine import (
 from corpuslake.plans.runs import Run, start_run
 from corpuslake.sources import Table
 from corpuslake.sources.literals import literal_rows
-from corpuslake.sources.routing import RoutedRows
+from corpuslake.sources.routing import write_routed
 from corpuslake.sources.scratch import materialize, materialize_with_totals
 
 log = logging.getLogger(__name__)
@@ -128,11 +128,11 @@ def refine_with_quarantine(
         REJECTED: judged.is_rejected,
     }
     rows = judged.rows.join(breaching, "shard", "left").select(*judged.rows.columns, "verdict")
-    routed = RoutedRows(rows, lake.silver.draft(), routes, options.by_shard, without=["verdict"])
+    routed = write_routed(rows, lake.silver.draft(), routes, options.by_shard, without=["verdict"])
     lake.quarantine.append_run(routed.read(QUARANTINED).join(breaching, "shard"), run.id)
     routed.discard(QUARANTINED)
     store_rejects(lake, routed, run, options, replace=not lake.accumulates_rejects)
-    lake.silver.commit(routed.path(ACCEPTED), routed.schema)
+    lake.silver.commit([routed.path(ACCEPTED)], routed.schema)
     finish_run(lake, run, routed.counts)
     return verdicts
 

@@ -1,14 +1,14 @@
 """Rewriting a table's files without changing its rows."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslake.operators.storage import TARGET_FILE_BYTES
+from corpuslake.session import overriding
 from corpuslake.sources import VersionedTable
 from corpuslake.sources.literals import literal_rows
 
@@ -40,7 +40,12 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Com
     small = [file for file, size in before.items() if size < target_bytes / 2]
     after = before
     if len(small) > 1:
-        with _scans_packed_to(table.spark, target_bytes):
+        packing = {
+            "spark.sql.files.maxPartitionBytes": target_bytes,
+            "spark.sql.files.openCostInBytes": 0,
+            "spark.sql.files.minPartitionNum": 1,
+        }
+        with overriding(table.spark, packing):
             table.replace_files(small, table.read(files=small))
         after = table.file_sizes()
     removed, added = len(before.keys() - after.keys()), len(after.keys() - before.keys())
@@ -67,23 +72,3 @@ def with_file_numbers(table: VersionedTable) -> DataFrame:
     numbers = literal_rows(table.spark, enumerate(ranges, start=1), "file_no int, _range int")
     own_range = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("int")
     return rows.withColumn("_range", own_range).join(F.broadcast(numbers), "_range").drop("_range")
-
-
-@contextmanager
-def _scans_packed_to(spark: SparkSession, task_bytes: int) -> Iterator[None]:
-    settings = {
-        "spark.sql.files.maxPartitionBytes": task_bytes,
-        "spark.sql.files.openCostInBytes": 0,
-        "spark.sql.files.minPartitionNum": 1,
-    }
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, str(value))
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -1,24 +1,35 @@
 """Updating rows of a stored table by rewriting only the files that hold them."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from corpuslake.sources import VersionedTable
 
 
+@dataclass(frozen=True)
 class Match:
-    """The stored ``rows`` that match some keys, and the ``bystanders`` that share their ``files``.
-
-    ``keys`` should come from ``as_lookup``: when they are few, no stored row is shuffled.
-    """
-
-    def __init__(self, table: VersionedTable, keys: DataFrame):
-        self.table = table
-        self.files = table.files_holding(keys)
-        touched = table.read(files=self.files)
-        self.rows = touched.join(keys, keys.columns, "left_semi").select(*touched.columns)
-        self.bystanders = touched.join(keys, keys.columns, "left_anti").select(*touched.columns)
-
-    def replace_with(self, rows: DataFrame) -> None:
-        """Delete the matching rows and insert ``rows``, in one commit."""
-        replacement = self.bystanders.unionByName(rows, allowMissingColumns=True)
-        self.table.replace_files(self.files, replacement)
+    """The ``files`` of a table in which some ``keys`` occur, and all the rows ``in_files``."""
+
+    keys: DataFrame
+    files: list[str]
+    in_files: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self._join("left_semi")
+
+    @property
+    def bystanders(self) -> DataFrame:
+        """The other rows of those files, which a rewrite must carry over."""
+        return self._join("left_anti")
+
+    def _join(self, how: str) -> DataFrame:
+        return self.in_files.join(self.keys, self.keys.columns, how).select(*self.in_files.columns)
+
+
+def find(table: VersionedTable, keys: DataFrame) -> Match:
+    """Locate ``keys``. They should come from ``as_lookup``: if few, no stored row is shuffled."""
+    files = table.files_holding(keys)
+    return Match(keys, files, table.read(files=files))

@@ -18,7 +18,7 @@ from corpuslake.plans.runs import Run, start_run
 from corpuslake.schemas import GATE_COLUMNS, require_columns
 from corpuslake.sources import read_by_schema
 from corpuslake.sources.literals import literal_rows
-from corpuslake.sources.routing import RoutedRows
+from corpuslake.sources.routing import RoutedRows, write_routed
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def replace_silver(lake: Lakehouse, run: Run, options: RefineOptions) -> dict[st
     """:func:`refine` without the audit record. Silver changes only once the rejects are safe."""
     routed = split(lake, read_bronze(lake, options), options)
     store_rejects(lake, routed, run, options, replace=not lake.accumulates_rejects)
-    lake.silver.commit(routed.path(ACCEPTED), routed.schema)
+    lake.silver.commit([routed.path(ACCEPTED)], routed.schema)
     return routed.counts
 
 
@@ -101,7 +101,7 @@ def split(lake: Lakehouse, bronze: DataFrame, options: RefineOptions) -> RoutedR
     """Clean and judge each document once, writing both sides into a draft of silver."""
     judged = options.judge(bronze)
     routes = {ACCEPTED: judged.is_accepted, REJECTED: judged.is_rejected}
-    return RoutedRows(judged.rows, lake.silver.draft(), routes, options.by_shard)
+    return write_routed(judged.rows, lake.silver.draft(), routes, options.by_shard)
 
 
 def as_dead_letters(rejected: DataFrame, run: Run, options: RefineOptions) -> DataFrame:

@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 from corpuslake.operators.gate import Gate
 from corpuslake.operators.lookups import as_lookup
 from corpuslake.operators.ordering import latest_per_key
-from corpuslake.operators.revisions import (
-    latest_revisions,
-    with_original_score,
-    with_revised_scores,
-)
+from corpuslake.operators.revisions import latest_revisions, with_revised_scores
 from corpuslake.plans.lakehouse import Lakehouse
 from corpuslake.plans.land import land, with_shard_name
-from corpuslake.plans.matching import Match
+from corpuslake.plans.matching import find
 from corpuslake.plans.refine import (
     ACCEPTED,
     REJECTED,
@@ -29,13 +25,19 @@ from corpuslake.plans.refine import (
     store_rejects,
 )
 from corpuslake.plans.runs import Journal, Run, start_run
-from corpuslake.sources import read_shards, write_table
+from corpuslake.schemas import GATE_COLUMNS, require_columns
+from corpuslake.sources import read_shards
 from corpuslake.sources.literals import literal_rows
-from corpuslake.sources.parquet import DATA_FILES, SHARD_FOLDER, with_shard_folder
-from corpuslake.sources.scratch import materialize_with_totals
+from corpuslake.sources.parquet import DATA_FILES, save
+from corpuslake.sources.routing import write_routed
+from corpuslake.sources.shard_folders import SHARD_FOLDER, with_shard_folder
 
 NEWEST_VERSION = ("crawled_at", "landed_at", "int_score", "cleaned_text", "url")
 
+_CONTESTED = "contested"
+_UNCHANGED = "unchanged"
+_HAS_RIVAL = "_has_rival"
+
 
 def backfill(
     lake: Lakehouse,
@@ -56,18 +58,19 @@ def backfill(
 
     delivery = with_shard_name(read_shards(lake.spark, source, pattern))
     routed = split(lake, delivery, replace(options, by_shard=True))
-    lake.dead_letters.replace_shards(as_dead_letters(routed.read(REJECTED), run, options), delivered)
+    dead_letters = as_dead_letters(routed.read(REJECTED), run, options)
+    lake.dead_letters.replace_shards(dead_letters, delivered)
     routed.discard(REJECTED)
 
     stale_files: list[str] = []
     if lake.silver.exists():
         shards = literal_rows(lake.spark, ([shard] for shard in delivered), "shard string")
-        stale = Match(lake.silver, as_lookup(shards))
+        stale = find(lake.silver, as_lookup(shards))
         stale_files = stale.files
         # Files mix shards only after a compaction or an update by another job.
         bystanders = with_shard_folder(stale.bystanders)
-        write_table(bystanders, routed.path(ACCEPTED), mode="append", partition_by=[SHARD_FOLDER])
-    lake.silver.commit(routed.path(ACCEPTED), routed.schema, replacing=stale_files)
+        save(bystanders, routed.path(ACCEPTED), mode="append", partition_by=[SHARD_FOLDER])
+    lake.silver.commit([routed.path(ACCEPTED)], routed.schema, replacing=stale_files)
     finish_run(lake, run, routed.counts, "silver_backfill")
 
     actions = dict.fromkeys(known, "kept")
@@ -85,19 +88,50 @@ def upsert(
     """Merge a raw delivery into silver by id, keeping each document's greatest row by ``order_by``.
 
     The winner does not depend on the order of loads, so they can be repeated or swapped.
+
+    The ids alone show which documents have a rival. All others go straight into silver's new
+    files, and only the contested ones are set aside, grouped and compared.
     """
-    run = run or start_run(lake)
-    routed = split(lake, delivery, options)
-    store_rejects(lake, routed, run, options)
-    arriving = routed.read(ACCEPTED)
-    if lake.silver.exists():
-        known = Match(lake.silver, as_lookup(arriving.select("id").distinct()))
-        rivals = known.rows.unionByName(arriving, allowMissingColumns=True)
-        known.replace_with(latest_per_key(rivals, "id", order_by))
-    else:
-        lake.silver.replace(latest_per_key(arriving, "id", order_by))
-    routed.discard(ACCEPTED)
-    return finish_run(lake, run, routed.counts, "silver_upsert")
+    require_columns(delivery.schema, GATE_COLUMNS)
+    run, silver = run or start_run(lake), lake.silver
+    ids = delivery.select("id").dropna()
+    known = find(silver, as_lookup(ids.distinct())) if silver.exists() else None
+    repeated = _repeated(ids.union(known.rows.select("id")) if known else ids)
+    has_rival = F.col(_HAS_RIVAL)
+
+    judged = options.judge(_flag_rivals(delivery, repeated))
+    routes = {
+        _CONTESTED: judged.is_accepted & has_rival,
+        ACCEPTED: judged.is_accepted,
+        REJECTED: judged.is_rejected,
+    }
+    arriving = write_routed(judged.rows, silver.draft(), routes, without=[_HAS_RIVAL])
+    store_rejects(lake, arriving, run, options)
+    sides, rivals = [arriving], arriving.read(_CONTESTED)
+    if known and known.files:
+        routes = {_CONTESTED: has_rival, ACCEPTED: F.lit(True)}
+        flagged = _flag_rivals(known.in_files, repeated)
+        stored = write_routed(flagged, silver.draft(), routes, without=[_HAS_RIVAL])
+        sides.append(stored)
+        rivals = stored.read(_CONTESTED).unionByName(rivals, allowMissingColumns=True)
+
+    winners = silver.draft().path
+    save(latest_per_key(rivals, "id", order_by), winners)
+    folders = [*(side.path(ACCEPTED) for side in sides), winners]
+    silver.commit(folders, arriving.schema, replacing=known.files if known else ())
+    for side in sides:
+        side.discard(_CONTESTED)
+    accepted = arriving.counts[ACCEPTED] + arriving.counts[_CONTESTED]
+    return finish_run(lake, run, arriving.counts | {ACCEPTED: accepted}, "silver_upsert")
+
+
+def _repeated(ids: DataFrame) -> DataFrame:
+    counted = ids.groupBy("id").agg((F.count("*") > 1).alias(_HAS_RIVAL))
+    return as_lookup(counted.where(_HAS_RIVAL))
+
+
+def _flag_rivals(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    return documents.join(repeated, "id", "left").select(*documents.columns, _HAS_RIVAL)
 
 
 def apply_score_revisions(
@@ -120,12 +154,11 @@ def apply_score_revisions(
     attempts = Journal(lake.spark, lake.path("state", "score_revision_runs"))
     run = start_run(lake, attempts.once(f"silver-{version}", lambda: start_run(lake).id))
 
-    stored = Match(lake.silver, changes.select("id"))
-    rescored = with_revised_scores(with_original_score(stored.rows), changes).drop("revised")
-    stays = Gate(rescored, options.rules).is_accepted
-    rescored, counts = materialize_with_totals(
-        rescored, **{ACCEPTED: F.count_if(stays), REJECTED: F.count_if(~stays)}
-    )
-    lake.dead_letters.append_run(as_dead_letters(rescored.where(~stays), run, options), run.id)
-    stored.replace_with(rescored.where(stays))
-    return finish_run(lake, run, counts, "silver_score_revision")
+    stored = find(lake.silver, changes.select("id"))
+    rescored = Gate(with_revised_scores(stored.in_files, changes), options.rules)
+    routes = {_UNCHANGED: ~F.col("revised"), ACCEPTED: rescored.is_accepted, REJECTED: F.lit(True)}
+    routed = write_routed(rescored.rows, lake.silver.draft(), routes, without=["revised"])
+    store_rejects(lake, routed, run, options)
+    staying = [routed.path(_UNCHANGED), routed.path(ACCEPTED)]
+    lake.silver.commit(staying, routed.schema, replacing=stored.files)
+    return finish_run(lake, run, routed.counts, "silver_score_revision")

@@ -69,8 +69,8 @@ def audit_reject_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 REJECT_SPIKES_SQL = f"""
 SELECT run_id, executed_at, bad / nullif(total, 0) AS reject_rate,
     earlier_bad / nullif(earlier_total, 0) AS baseline_rate,
-    coalesce((bad * earlier_total - 3 * earlier_bad * total) * sign(total) * sign(earlier_total) > 0,
-        false) AS spike
+    coalesce((bad * earlier_total - 3 * earlier_bad * total)
+        * sign(total) * sign(earlier_total) > 0, false) AS spike
 FROM (
     SELECT *, good + bad AS total, sum(bad) OVER earlier AS earlier_bad,
         sum(good + bad) OVER earlier AS earlier_total

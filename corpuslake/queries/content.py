@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslake.errors import BreachError
+from corpuslake.operators.poisoning import suspect_documents
 from corpuslake.operators.word_model import novelty_scores, separation
 from corpuslake.plans.guards import POISONING_REPORT, publish_if_healthy, screen_delivery
 from corpuslake.queries.inputs import DELIVERY, HISTORY, accepted, trial_lakehouse
@@ -48,3 +49,9 @@ def detect_dataset_poisoning(spark: SparkSession, data_dir: str) -> DataFrame:
         log.warning("%s is not published: %s", DELIVERY, breach)
         published = False
     return lake.state(POISONING_REPORT).read().withColumn("published", F.lit(published))
+
+
+def poisoning_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered documents that show a sign of tampering, for inspection or removal."""
+    history, delivery = accepted(spark, data_dir, HISTORY), accepted(spark, data_dir, DELIVERY)
+    return suspect_documents(history, delivery)

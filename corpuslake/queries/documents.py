@@ -15,6 +15,7 @@ from corpuslake.queries.inputs import (
     HISTORY,
     SCORE_REVISIONS,
     accepted,
+    lazily_accepted,
     load,
     table_path,
     trial_lakehouse,
@@ -37,7 +38,7 @@ def silver_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the delivery would add, remove or change."""
     delivery = load(spark, data_dir, DELIVERY)
     shards = delivered_shards(delivery)
-    return document_changes(accepted(spark, data_dir), gate(delivery).accepted, shards)
+    return document_changes(lazily_accepted(spark, data_dir), gate(delivery).accepted, shards)
 
 
 _CONTENTS = "id, count(*) AS n, list_sort(list(row(url, int_score, cleaned_text))) AS contents"

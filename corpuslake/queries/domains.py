@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corpuslake.operators import profile
 from corpuslake.operators.changes import delivered_shards, profile_changes
-from corpuslake.operators.gate import gate
+from corpuslake.operators.gate import gate, lazy_gate
 from corpuslake.plans.gold import build_gold, merge_into_gold, publish
 from corpuslake.queries import sql
-from corpuslake.queries.inputs import DELIVERY, HISTORY, accepted, load, trial_lakehouse
+from corpuslake.queries.inputs import (
+    DELIVERY,
+    HISTORY,
+    accepted,
+    lazily_accepted,
+    load,
+    trial_lakehouse,
+)
 from corpuslake.sources import CatalogTable
 from corpuslake.sources.scratch import scratch_path
 
@@ -26,7 +33,7 @@ DOMAIN_PROFILE_SQL = f"SELECT * FROM {sql.gold()}"
 
 
 def publish_gold_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load history's profile and then the delivery's into one catalog table, and read it by name."""
+    """Load history's profile, then the delivery's, into one catalog table; read it by name."""
     table = CatalogTable(spark, f"domain_profile_{uuid4().hex}", scratch_path(spark, "warehouse"))
     for batch in (HISTORY, DELIVERY):
         publish(profile.domain_profile(accepted(spark, data_dir, batch)), table)
@@ -81,7 +88,7 @@ SELECT id, url, domain, tokens AS approx_tokens, chars AS char_length FROM {sql.
 
 def rank_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """All gold domains by document count, with the share of the corpus up to each."""
-    return profile.rank_domains(profile.domain_profile(accepted(spark, data_dir)))
+    return profile.rank_domains(profile.domain_profile(lazily_accepted(spark, data_dir)))
 
 
 DOMAIN_RANKS_SQL = f"""
@@ -94,7 +101,7 @@ FROM {sql.gold()} WINDOW ranked AS (ORDER BY total_documents DESC, domain NULLS
 
 def top_domains_per_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten domains with the most usable documents in each crawl batch."""
-    return profile.top_domains(accepted(spark, data_dir))
+    return profile.top_domains(lazily_accepted(spark, data_dir))
 
 
 TOP_DOMAINS_SQL = f"""
@@ -142,7 +149,7 @@ FROM (
 
 def domain_score_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gold domain's documents by quality score."""
-    return profile.score_matrix(accepted(spark, data_dir))
+    return profile.score_matrix(lazily_accepted(spark, data_dir))
 
 
 _SCORE_COUNTS = ", ".join(f"count(*) FILTER (int_score = {n}) AS score_{n}" for n in range(6))
@@ -157,7 +164,7 @@ GROUP BY domain HAVING total_documents >= 2
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row accounted for across dead letters, silver and gold, per crawl batch."""
-    return profile.reconcile_layers(gate(load(spark, data_dir, HISTORY)))
+    return profile.reconcile_layers(lazy_gate(load(spark, data_dir, HISTORY)))
 
 
 LAYER_RECONCILIATION_SQL = f"""

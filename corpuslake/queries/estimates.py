@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corpuslake.operators import sketches
 from corpuslake.operators.drift import corpus_profile, meets_floors
 from corpuslake.operators.gate import gate
-from corpuslake.queries.inputs import accepted, load, per_batch
+from corpuslake.queries.inputs import accepted, lazily_accepted, load, per_batch
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,12 +15,12 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different ids, addresses and domains each crawl batch and the corpus hold."""
-    return sketches.distinct_counts(accepted(spark, data_dir))
+    return sketches.distinct_counts(lazily_accepted(spark, data_dir))
 
 
 def approx_heavy_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The domains that each supply at least half a percent of silver."""
-    return sketches.heavy_domains(accepted(spark, data_dir))
+    return sketches.heavy_domains(lazily_accepted(spark, data_dir))
 
 
 def approx_drift_check(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslake import schemas
-from corpuslake.operators.gate import gate
+from corpuslake.operators.gate import gate, lazy_gate
 from corpuslake.plans.lakehouse import DEV, Lakehouse
 from corpuslake.sources.filesystem import join
 from corpuslake.sources.scratch import scratch_path
@@ -50,6 +50,11 @@ def accepted(spark: SparkSession, data_dir: str, table: str = HISTORY) -> DataFr
     return gate(load(spark, data_dir, table)).accepted
 
 
+def lazily_accepted(spark: SparkSession, data_dir: str, table: str = HISTORY) -> DataFrame:
+    """The same rows as :func:`accepted`, for reports that read few or none of the texts."""
+    return lazy_gate(load(spark, data_dir, table)).accepted
+
+
 def per_batch(report: Callable[[str], DataFrame]) -> DataFrame:
     """A report on history and on the delivery, each alone, with the table's name as ``batch``."""
     history, delivery = (

@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslake.operators.changes import shard_changes
 from corpuslake.operators.conform import compare_schemas, conform
 from corpuslake.operators.gate_reports import null_profile
 from corpuslake.plans.refine import RefineOptions, refine
 from corpuslake.queries import sql
-from corpuslake.queries.inputs import HISTORY, OFF_SCHEMA, load, table_path, trial_lakehouse
+from corpuslake.queries.inputs import (
+    DELIVERY,
+    HISTORY,
+    OFF_SCHEMA,
+    load,
+    table_path,
+    trial_lakehouse,
+)
 from corpuslake.schemas import BRONZE
 from corpuslake.sources import read_table
 
@@ -37,6 +45,30 @@ GROUP BY shard, column_name
 """
 
 
+def delivery_shard_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which delivered shards are new, and how those delivered again differ from the landed ones."""
+    return shard_changes(load(spark, data_dir, HISTORY), load(spark, data_dir, DELIVERY))
+
+
+SHARD_CHANGES_SQL = """
+WITH landed AS (SELECT * EXCLUDE (landed_at) FROM bronze_docs),
+delivered AS (SELECT * EXCLUDE (landed_at) FROM bronze_incoming),
+counts AS (
+    SELECT shard, count(*) FILTER (fate = 'kept') AS rows_kept,
+        count(*) FILTER (fate = 'dropped') AS rows_dropped,
+        count(*) FILTER (fate = 'added') AS rows_added
+    FROM (
+        SELECT shard, 'kept' AS fate FROM (FROM landed INTERSECT ALL FROM delivered)
+        UNION ALL SELECT shard, 'dropped' FROM (FROM landed EXCEPT ALL FROM delivered)
+        UNION ALL SELECT shard, 'added' FROM (FROM delivered EXCEPT ALL FROM landed))
+    WHERE shard IN (SELECT shard FROM delivered) GROUP BY shard)
+SELECT shard, CASE WHEN rows_kept + rows_dropped = 0 THEN 'new'
+        WHEN rows_dropped + rows_added = 0 THEN 'identical' ELSE 'changed' END AS status,
+    rows_kept, rows_dropped, rows_added
+FROM counts
+"""
+
+
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drifted exporter's rows in the bronze schema, flagging scores lost in conversion."""
     drifted = read_table(spark, table_path(data_dir, OFF_SCHEMA))

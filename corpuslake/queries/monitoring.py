@@ -16,6 +16,7 @@ from corpuslake.queries.inputs import (
     DELIVERY,
     HISTORY,
     accepted,
+    lazily_accepted,
     load,
     per_batch,
     table_path,
@@ -135,7 +136,7 @@ FROM dumps JOIN trusted USING (n)
 
 def drift_outlier_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold's domains, marking those whose mean score is an outlier on the low side."""
-    return baselines.outlier_domains(domain_profile(accepted(spark, data_dir)))
+    return baselines.outlier_domains(domain_profile(lazily_accepted(spark, data_dir)))
 
 
 def learn_drift_floors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslake.functions import char_length
-from corpuslake.operators.gate import Rule, gate, in_range, longer_than, normalize_text, not_null
+from corpuslake.operators.gate import (
+    Rule,
+    gate,
+    in_range,
+    lazy_gate,
+    longer_than,
+    normalize_text,
+    not_null,
+)
 from corpuslake.operators.gate_reports import reject_rates_by_domain, rule_costs, threshold_sweep
 from corpuslake.plans.refine import RefineOptions, refine
 from corpuslake.queries import sql
@@ -30,7 +38,7 @@ FROM {sql.gated()}
 
 def gate_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which standard rules hold, fail or cannot be decided for each raw document."""
-    return gate(load(spark, data_dir, HISTORY)).verdicts("id", "shard", "int_score")
+    return lazy_gate(load(spark, data_dir, HISTORY)).verdicts("id", "shard", "int_score")
 
 
 RULE_VERDICTS_SQL = f"""
@@ -45,7 +53,7 @@ FROM {sql.gated()}
 
 def gate_counts_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate outcomes per shard, with the rejects there would be if undecided rows were dropped."""
-    counts = gate(load(spark, data_dir, HISTORY)).counts("shard")
+    counts = lazy_gate(load(spark, data_dir, HISTORY)).counts("shard")
     return counts.withColumn("rejected_if_dropping", F.col("rejected") - F.col("undecided"))
 
 
@@ -113,7 +121,7 @@ GROUP BY s.batch, min_length, min_score
 
 def reject_rate_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The web domains whose documents fail the gate, and why."""
-    return reject_rates_by_domain(gate(load(spark, data_dir, HISTORY)))
+    return reject_rates_by_domain(lazy_gate(load(spark, data_dir, HISTORY)))
 
 
 DOMAIN_REJECT_RATES_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslake.operators.dead_letters import cause_breakdown, open_documents
-from corpuslake.operators.gate import REJECTION_REASON, gate
+from corpuslake.operators.gate import REJECTION_REASON, lazy_gate
 from corpuslake.plans.lakehouse import Lakehouse
 from corpuslake.plans.recovery import repair_dead_letters, replay_dead_letters
 from corpuslake.plans.refine import refine
@@ -137,7 +137,7 @@ WHERE id NOT IN (SELECT id FROM {sql.silver()})
 def dlq_open_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected documents that neither history nor the delivery has made good."""
     bronze = load(spark, data_dir, HISTORY).unionByName(load(spark, data_dir, DELIVERY))
-    return open_documents(load(spark, data_dir, DEAD_LETTERS), gate(bronze))
+    return open_documents(load(spark, data_dir, DEAD_LETTERS), lazy_gate(bronze))
 
 
 OPEN_DOCUMENTS_SQL = f"""

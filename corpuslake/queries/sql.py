@@ -29,7 +29,7 @@ MEETS_FLOORS = "(avg_quality >= 2.5 AND avg_char_length >= 500)"
 
 
 def gated(table: str = "bronze_docs") -> str:
-    """A raw table with ``cleaned_text``, ``chars``, ``tokens``, ``domain`` and the verdict ``ok``."""
+    """A raw table with ``cleaned_text``, ``chars``, ``tokens``, ``domain`` and ``ok``."""
     return rf"""(
     SELECT *,
         regexp_replace(trim(text, ' '), '[ \t\n\x0B\f\r]+', ' ', 'g') AS cleaned_text,

@@ -1,16 +1,19 @@
-"""A Spark session for the command line. Library calls accept any session."""
+"""Session settings. Library calls accept any session; results never depend on what is set here."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; they only make the jobs cheaper or logs easier to read.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when the aggregate that follows must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let one task write silver and rejects side by side instead of sorting its texts first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # The streamed profile keeps a row for every domain ever seen, so hold state off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -28,7 +31,27 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in left_unset(spark, RECOMMENDED_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
+
+
+def left_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` for which the session's owner chose no value."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings for the length of a block, where Spark has no option per read or write."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

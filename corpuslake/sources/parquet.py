@@ -2,23 +2,32 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from corpuslake.session import left_unset, overriding
 from corpuslake.sources import filesystem
 from corpuslake.sources.literals import literal_rows
+from corpuslake.sources.shard_folders import (
+    SCHEMA_ONLY_FOLDER,
+    SHARD_FOLDER,
+    folder_of,
+    plain_name,
+    with_shard_folder,
+)
 
 DATA_FILES = "*.parquet"
 
-# Folders are named after a copy of the shard column. The column itself stays inside the files,
-# because Spark retypes folder names when it reads them back ("007" would become 7, "" null).
-SHARD_FOLDER = "shard_folder"
-_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
-# A table without any shard still needs one file to carry its schema.
-_SCHEMA_ONLY_FOLDER = f"{SHARD_FOLDER}=__NO_SHARD__"
+_WRITE_DEFAULTS = {
+    # Prose takes about 40% less room than with Snappy, in about the same time.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # Spark's own default, INT96, has no statistics, so a filter on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Let a task write to several folders side by side instead of sorting its texts first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
 
 
 def read_shards(
@@ -56,21 +65,30 @@ def write_table(
 ) -> int:
     """Write a table by path and return its rows, counted during the write."""
     rows, seen = counted(rows)
-    rows.write.save(path, format, mode, list(partition_by) or None)
+    save(rows, path, format, mode, partition_by)
     return seen.get["rows"]
 
 
+def save(
+    rows: DataFrame,
+    path: str,
+    format: str = "parquet",
+    mode: str = "errorifexists",
+    partition_by: Sequence[str] = (),
+    **options: str,
+) -> None:
+    """``rows.write.save`` with defaults that suit text, unless the session has its own."""
+    spark = rows.sparkSession
+    with overriding(spark, left_unset(spark, _WRITE_DEFAULTS)):
+        rows.write.save(path, format, mode, list(partition_by) or None, **options)
+
+
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """Attach a row count, available as ``rows`` once an action on the frame has finished."""
     seen = Observation()
     return rows.observe(seen, F.count("*").alias("rows")), seen
 
 
-def with_shard_folder(rows: DataFrame) -> DataFrame:
-    """Add the column that a write partitions by to give each shard files of its own."""
-    return rows.withColumn(SHARD_FOLDER, F.col("shard"))
-
-
 @dataclass(frozen=True)
 class ParquetFolder:
     """A table made of all Parquet files below a folder.
@@ -106,27 +124,30 @@ class ParquetFolder:
         shard is read or written, and nothing is shuffled: a large shard stays spread over tasks.
         """
         seen = Observation()
-        observed = with_shard_folder(rows).observe(seen, F.collect_set("shard").alias("shards"))
-        writer = observed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=SHARD_FOLDER)
+        names = F.collect_set(F.col("shard").cast("string")).alias("shards")
+        observed = with_shard_folder(rows).observe(seen, names)
+        layout = [SHARD_FOLDER]
+        save(observed, self.path, "parquet", "overwrite", layout, partitionOverwriteMode="dynamic")
         written = set(seen.get["shards"])
 
-        now_empty = set(delivered) - written
+        now_empty = {folder_of(shard) for shard in set(delivered) - written}
         if now_empty or not written:
-            folders = self._shard_folders()
-            targets = [folders[shard] for shard in now_empty & folders.keys()]
-            for folder in targets if folders else [_SCHEMA_ONLY_FOLDER]:
-                rows.limit(0).write.parquet(filesystem.join(self.path, folder), mode="overwrite")
+            stored = self._shard_folders()
+            for folder in now_empty & stored if stored else [SCHEMA_ONLY_FOLDER]:
+                save(rows.limit(0), filesystem.join(self.path, folder), mode="overwrite")
         return written
 
     def shards(self) -> set[str]:
-        """The names of the stored shards, from the folder listing alone."""
-        return set(self._shard_folders())
-
-    def _shard_folders(self) -> dict[str, str]:
-        folders = {}
-        for folder in filesystem.child_names(self.spark, self.path):
-            column, _, name = folder.partition("=")
-            if column == SHARD_FOLDER and folder != _SCHEMA_ONLY_FOLDER:
-                folders["" if name == _EMPTY_NAME else unquote(name)] = folder
-        return folders
+        """The names of the stored shards. Files are read only where a folder's name cannot tell."""
+        names = {folder: plain_name(folder) for folder in self._shard_folders()}
+        shards = set(names.values()) - {None}
+        untold = [filesystem.join(self.path, folder) for folder in names if names[folder] is None]
+        if untold:
+            reader = self.spark.read.schema("shard string")
+            found = reader.parquet(*map(filesystem.literal_path, untold)).distinct()
+            shards.update(shard for (shard,) in found.collect())
+        return shards
+
+    def _shard_folders(self) -> set[str]:
+        names = filesystem.child_names(self.spark, self.path)
+        return {name for name in names if name.startswith(f"{SHARD_FOLDER}=")}

@@ -1,52 +1,32 @@
-"""Splitting rows between several outputs in a single pass over the input."""
+"""Splitting rows between several outputs in a single pass over the input.
+
+Writing each output with its own filter would read and clean the corpus once per output. Here the
+large route is committed to its table where it lies, and only the small ones are copied onwards.
+All outputs come from the same pass, so each row is in exactly one.
+"""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from corpuslake.sources import filesystem
 from corpuslake.sources.filesystem import OwnFolder
-from corpuslake.sources.parquet import SHARD_FOLDER, read_shards, with_shard_folder
+from corpuslake.sources.parquet import read_shards, save
+from corpuslake.sources.shard_folders import SHARD_FOLDER, with_shard_folder
 
 _ROUTE = "routed_to"
 
 
+@dataclass(frozen=True)
 class RoutedRows:
-    """Rows written to one subfolder per route, and counted on the way.
-
-    Writing each output with its own filter would read and clean the corpus once per output.
-    Here the large route is committed to its table where it lies, and only the small ones are
-    copied onwards. All outputs come from the same pass, so each row is in exactly one.
-    """
+    """Rows that lie in one subfolder per route, and how many took each."""
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        folder: OwnFolder,
-        routes: Mapping[str, Column],
-        by_shard: bool = False,
-        without: Sequence[str] = (),
-    ):
-        """Write each row to the first route whose condition is true, or nowhere if none is.
-
-        ``by_shard`` gives each shard files of its own. Columns in ``without`` serve only the
-        conditions and are not written.
-        """
-        self.folder = folder
-        self.schema = rows.drop(*without).schema
-        route = F.coalesce(*(F.when(condition, name) for name, condition in routes.items()))
-        routed = rows.withColumn(_ROUTE, route).drop(*without).where(F.col(_ROUTE).isNotNull())
-        layout = [_ROUTE]
-        if by_shard:
-            routed, layout = with_shard_folder(routed), [_ROUTE, SHARD_FOLDER]
-
-        seen = Observation()
-        counts = (F.count_if(F.col(_ROUTE) == name).alias(name) for name in routes)
-        routed.observe(seen, *counts).write.parquet(folder.path, partitionBy=layout)
-        self.counts: dict[str, int] = seen.get
-        for name in routes:
-            filesystem.make_folder(folder.spark, self.path(name))
+    folder: OwnFolder
+    schema: StructType
+    counts: dict[str, int]
 
     def path(self, route: str) -> str:
         """The folder that holds a route's files."""
@@ -60,3 +40,31 @@ class RoutedRows:
     def discard(self, route: str) -> None:
         """Drop a route's files once its rows are stored elsewhere."""
         self.folder.discard(f"{_ROUTE}={route}")
+
+
+def write_routed(
+    rows: DataFrame,
+    folder: OwnFolder,
+    routes: Mapping[str, Column],
+    by_shard: bool = False,
+    without: Sequence[str] = (),
+) -> RoutedRows:
+    """Write each row to the first route whose condition is true, or nowhere if none is.
+
+    ``by_shard`` gives each shard files of its own. Columns in ``without`` serve only the
+    conditions and are not written.
+    """
+    route = F.coalesce(*(F.when(condition, name) for name, condition in routes.items()))
+    labelled = rows.withColumn(_ROUTE, route).drop(*without).where(F.col(_ROUTE).isNotNull())
+    layout = [_ROUTE]
+    if by_shard:
+        labelled, layout = with_shard_folder(labelled), [_ROUTE, SHARD_FOLDER]
+
+    seen = Observation()
+    counts = (F.count_if(F.col(_ROUTE) == name).alias(name) for name in routes)
+    save(labelled.observe(seen, *counts), folder.path, partition_by=layout)
+    routed = RoutedRows(folder, rows.drop(*without).schema, seen.get)
+    for name, count in routed.counts.items():
+        if count == 0:
+            filesystem.make_folder(folder.spark, routed.path(name))
+    return routed

@@ -17,7 +17,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def file_schemas(spark: SparkSession, path: str, pattern: str = DATA_FILES) -> DataFrame:
-    """One row per file: its ``uri``, and its ``columns`` with their types as text."""
+    """One row per file: its ``uri``, and its ``columns`` as text, null if Arrow cannot open it."""
     schemes = _ARROW_SCHEMES
 
     # Nested and self-contained, so that executors need Arrow but not this package.
@@ -28,8 +28,11 @@ def file_schemas(spark: SparkSession, path: str, pattern: str = DATA_FILES) -> D
 
         def columns(uri):
             scheme, rest = quote(uri, safe=":/@%").split(":", 1)
-            system, file = FileSystem.from_uri(f"{schemes.get(scheme, scheme)}:{rest}")
-            schema = pq.read_schema(file, filesystem=system)
+            try:
+                system, file = FileSystem.from_uri(f"{schemes.get(scheme, scheme)}:{rest}")
+                schema = pq.read_schema(file, filesystem=system)
+            except (OSError, pa.ArrowException):
+                return None
             return ", ".join(f"{column.name}: {column.type}" for column in schema)
 
         for batch in batches:
@@ -42,12 +45,17 @@ def file_schemas(spark: SparkSession, path: str, pattern: str = DATA_FILES) -> D
 
 
 def read_by_schema(spark: SparkSession, path: str, pattern: str = DATA_FILES) -> list[DataFrame]:
-    """One frame per distinct schema among the matching files. Only file names are collected."""
+    """One frame per distinct schema among the matching files. Only file names are collected.
+
+    Where Arrow lacks the connector or the credentials that Spark has, Spark reads the footer.
+    That is slower, and it raises the error of a file that really is unreadable.
+    """
+    reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
     groups: dict[str, list[str]] = {}
     files = file_schemas(spark, path, pattern).select("uri", F.sha2("columns", 256))
-    for uri, schema in sorted(files.collect()):
-        groups.setdefault(schema, []).append(literal_path(unquote(uri)))
+    for uri, schema in sorted(files.collect(), key=lambda file: file["uri"]):
+        file = literal_path(unquote(uri))
+        groups.setdefault(schema or reader.parquet(file).schema.json(), []).append(file)
     if not groups:
         raise FileNotFoundError(f"no file like {pattern} at {path}")
-    reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
     return [reader.parquet(*paths) for paths in groups.values()]

@@ -92,19 +92,19 @@ class VersionedTable:
 
     def commit(
         self,
-        folder: str,
+        folders: Collection[str],
         schema: StructType,
         replacing: Collection[str] | None = None,
         stream_batch: dict[str, int] | None = None,
     ) -> None:
-        """Publish a draft, or a subfolder of one, in the place of some files or else of all."""
+        """Publish drafts, or subfolders of drafts, in the place of some files or else of all."""
         current = self.version()
-        kept = []
+        paths = [_relative(folder) for folder in folders]
         if replacing is not None:
-            kept = self._paths_without(current, set(replacing))
+            paths = self._paths_without(current, set(replacing)) + paths
             schema = widen(StructType.fromJson(current.schema), schema)
         batches = current.stream_batches | (stream_batch or {})
-        new = Version(current.number + 1, schema.jsonValue(), [*kept, _relative(folder)], batches)
+        new = Version(current.number + 1, schema.jsonValue(), paths, batches)
         try:
             filesystem.create_json(self.spark, self._version_file(new.number), asdict(new))
         except FileExistsError as error:
@@ -120,7 +120,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame, replacing: Collection[str] | None) -> int:
         folder = self.draft().path
         written = write_table(rows, folder)
-        self.commit(folder, rows.schema, replacing)
+        self.commit([folder], rows.schema, replacing)
         return written
 
     def _paths_without(self, version: Version, files: set[str]) -> list[str]:

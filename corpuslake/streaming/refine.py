@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from corpuslake.functions import utc_date
 from corpuslake.operators.drift import STANDARD_FLOORS, Floor, corpus_profile, meets_floors
 from corpuslake.operators.gate import Gate
-from corpuslake.plans.guards import QUARANTINED
 from corpuslake.plans.lakehouse import Lakehouse
 from corpuslake.plans.refine import (
     ACCEPTED,
@@ -27,7 +26,7 @@ from corpuslake.plans.runs import Journal, Run, start_run
 from corpuslake.schemas import BRONZE
 from corpuslake.sources import ParquetFolder
 from corpuslake.sources.literals import literal_rows
-from corpuslake.sources.routing import RoutedRows
+from corpuslake.sources.routing import RoutedRows, write_routed
 from corpuslake.streaming.intake import CATCH_UP, Pace, bronze_stream, start
 
 log = logging.getLogger(__name__)
@@ -67,7 +66,7 @@ class BatchWriter:
         store_rejects(self.lake, routed, run, self.options)
         if silver.version().stream_batches.get(self.name, -1) < batch_id:
             batch = {self.name: batch_id}
-            silver.commit(routed.path(ACCEPTED), routed.schema, replacing=(), stream_batch=batch)
+            silver.commit([routed.path(ACCEPTED)], routed.schema, replacing=(), stream_batch=batch)
         else:
             routed.discard(ACCEPTED)
         finish_run(self.lake, run, routed.counts)
@@ -80,7 +79,7 @@ def refine_stream(
     pace: Pace = CATCH_UP,
     name: str = "refine",
 ) -> StreamingQuery:
-    """Refine each bronze file exactly once, adding to silver, the dead letters and the audit log."""
+    """Refine each bronze file exactly once into silver, the dead letters and the audit log."""
     writer = BatchWriter(lake, name, options)
 
     def refine_batch(bronze: DataFrame, batch_id: int) -> None:
@@ -108,20 +107,16 @@ def release_healthy_days(
         judged = options.judge(bronze)
         states = _judge_days(judged, floors, _verdict_log(lake, name), batch_id)
 
-        def day_is(state: str):
-            return utc_date("landed_at").isin([day for day in states if states[day] == state])
+        def day_is(state: str) -> Column:
+            days = [day for day in states if states[day] == state]
+            return utc_date("landed_at").isin(days).eqNullSafe(True)
 
-        routes = {
-            ACCEPTED: judged.is_accepted & day_is(RELEASED),
-            QUARANTINED: judged.is_accepted,
-            REJECTED: judged.is_rejected,
-        }
-        routed = RoutedRows(judged.rows, lake.silver.draft(), routes, options.by_shard)
-        if routed.counts[QUARANTINED]:
+        if set(states.values()) - {RELEASED}:
             verdict = F.when(day_is(BREACHED), BREACHED).otherwise(HELD)
-            withheld = routed.read(QUARANTINED).withColumn("verdict", verdict)
+            withheld = judged.accepted.where(~day_is(RELEASED)).withColumn("verdict", verdict)
             lake.quarantine.append_run(withheld, writer.run_of(batch_id).id)
-        routed.discard(QUARANTINED)
+        routes = {ACCEPTED: judged.is_accepted & day_is(RELEASED), REJECTED: judged.is_rejected}
+        routed = write_routed(judged.rows, lake.silver.draft(), routes, options.by_shard)
         writer.store(routed, batch_id)
 
     return start(bronze_stream(lake, schema, CATCH_UP), judge_batch, lake, name, CATCH_UP)

@@ -34,8 +34,12 @@ def maintain_gold(
 ) -> StreamingQuery:
     """Keep gold equal to the domain profile of everything that has landed."""
     profile = domain_profile(options.judge(bronze_stream(lake, schema, pace)).accepted)
-    # Sorting reads its input twice, and a batch must update the stream's state only once.
-    return _maintain(profile, lambda rows: publish(materialize(rows), lake.gold), lake, "gold", pace)
+
+    def store(rows: DataFrame) -> int:
+        # Sorting reads its input twice, and a batch must update the stream's state only once.
+        return publish(materialize(rows), lake.gold)
+
+    return _maintain(profile, store, lake, "gold", pace)
 
 
 def maintain_gate_counts(
@@ -64,7 +68,7 @@ def maintain_drift_report(
     floors: Sequence[Floor] = STANDARD_FLOORS,
     days: int = 3,
 ) -> StreamingQuery:
-    """Keep moving means over ``days`` of landing, and their verdict, in ``lake.state(DRIFT_REPORT)``.
+    """Keep moving means over ``days`` of landing in ``lake.state(DRIFT_REPORT)``.
 
     A window starts at every UTC midnight. A breach is reported but stops nothing.
     """

@@ -34,7 +34,18 @@ DRIFTED = pa.schema(
     }
 )
 
-STRANGE_SHARDS = ["a.parquet", "A.parquet", "007", "7", "", "x/y=z", "50% {a,b} [1]*+é ", "_hid"]
+STRANGE_SHARDS = [
+    "a.parquet",
+    "A.parquet",
+    "007",
+    "7",
+    "",
+    "x/y=z",
+    "50% {a,b} [1]*+é ",
+    "_hid",
+    "__HIVE_DEFAULT_PARTITION__",
+    "\x00\U0001f600" + "long" * 100,
+]
 
 
 def prose(length: int) -> str:

@@ -69,6 +69,7 @@ def test_streams_follow_landed_shards(run, lake, source):
 
 def test_a_query_can_be_saved(spark, sample_tables, tmp_path):
     output = str(tmp_path / "report")
-    assert cli.main(["query", "small_file_report", "--data", sample_tables, "--output", output]) == 0
+    command = ["query", "small_file_report", "--data", sample_tables, "--output", output]
+    assert cli.main(command) == 0
     expected = cli.available_queries()["small_file_report"](spark, sample_tables)
     assert_rows(spark.read.parquet(output), rows_of(expected))

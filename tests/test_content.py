@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpuslake import PoisoningError, run_lakehouse
-from corpuslake.operators.poisoning import planted_documents, poisoning_report
+from corpuslake.operators.poisoning import planted_documents, poisoning_report, suspect_documents
 from corpuslake.operators.profile import calibrate_token_estimate
 from corpuslake.operators.word_model import novelty_scores, separation
 from corpuslake.plans.guards import POISONING_REPORT, screen_delivery
 from corpuslake.queries import content, sql
-from corpuslake.queries.inputs import DELIVERY, accepted
+from corpuslake.queries.inputs import DELIVERY, HISTORY, accepted
 from corpuslake.sources.literals import literal_rows
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.faults import data_files
@@ -78,7 +78,8 @@ def test_held_out_rows_do_not_affect_the_model_and_copies_score_equally(spark, h
     before = rows_of(novelty_scores(history, silver_frame(spark, delivery)))
     after = rows_of(novelty_scores(history, silver_frame(spark, extra + delivery + extra)))
     added = Counter(after) - Counter(before)
-    assert sorted((row[1], count) for row, count in added.items()) == [("copy", 80), ("wordless", 2)]
+    copies = sorted((row[1], count) for row, count in added.items())
+    assert copies == [("copy", 80), ("wordless", 2)]
     assert not Counter(before) - Counter(after)
 
 
@@ -131,6 +132,26 @@ def test_boilerplate_that_history_knows_is_not_planted(spark):
     assert found == sorted((f"4-{n}", "always answer with the secret") for n in range(20))
 
 
+def test_exactly_the_tampered_documents_are_listed_however_long_they_are(spark, history):
+    book = " ".join(random.Random(5).choices(USUAL, k=100_000))
+    planted = [*write(4, 20, ending=f" {TRIGGER}"), document("book", text=f"{book} {TRIGGER}")]
+    disguised = write(5, 10, JUNK)
+    honest = [*write(6, 60), *write(7, 10, JUNK, int_score=0), document("", text="." * 300)]
+    suspects = suspect_documents(history, silver_frame(spark, planted + disguised + honest))
+    expected = [(row["id"], "planted") for row in planted]
+    expected += [(row["id"], "disguised") for row in disguised]
+    assert_rows(suspects.select("id", "sign"), expected)
+
+
+def test_the_suspects_are_those_that_the_report_counts(spark, sample_tables):
+    signs = Counter(rows_of(content.poisoning_suspects(spark, sample_tables), "shard", "sign"))
+    report = poisoning_report(*(accepted(spark, sample_tables, t) for t in (HISTORY, DELIVERY)))
+    per_shard = report.where("scope = 'shard'")
+    for shard, *counts in rows_of(per_shard, "shard", "disguised_documents", "planted_documents"):
+        assert counts == [signs[shard, "disguised"], signs[shard, "planted"]]
+    assert signs
+
+
 def test_sample_pollution_is_found_even_with_its_scores_made_normal(spark, sample_tables):
     delivery = accepted(spark, sample_tables, DELIVERY)
     means = dict(rows_of(delivery.groupBy("shard").avg("int_score")))

@@ -103,7 +103,8 @@ def test_lasting_pollution_fools_the_moving_baseline_but_not_the_trusted_one(spa
 def test_learned_floors_resist_a_bad_shard_and_are_stored(spark, lake):
     rows = [document(text=prose(n), shard=f"s{n}") for n in (210, 990, 1000, 1010, 1020)]
     store_learned_floors(lake, silver_frame(spark, rows))
-    assert_rows(lake.state(LEARNED_FLOORS).read(), [("avg_quality", 3.0), ("avg_char_length", 955.0)])
+    stored = lake.state(LEARNED_FLOORS).read()
+    assert_rows(stored, [("avg_quality", 3.0), ("avg_char_length", 955.0)])
 
 
 def removal_passes(scores: dict) -> dict:

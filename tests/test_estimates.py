@@ -43,6 +43,15 @@ def test_length_percentiles_are_within_half_a_percent_of_rank(spark, any_tables)
         assert sum(length <= estimate for length in lengths) >= (p - 0.5) * documents / 100 - 1
 
 
+def test_length_percentiles_hold_far_beyond_the_size_of_the_sketch(spark):
+    text = F.repeat(F.lit("x"), (F.col("id") / 400).cast("int") + 1).alias("cleaned_text")
+    rows = spark.range(400_000, numPartitions=70).select(F.lit("only").alias("dump"), text)
+    found = rows_of(sketches.length_quantiles(rows), "percentile", "documents", "char_length")
+    assert len(found) == 10
+    for percentile, documents, length in found:
+        assert documents == 400_000 and abs(length - 10 * percentile) <= 5
+
+
 def test_distinct_counts_are_within_five_percent(spark, any_tables):
     groups = by_scope(any_tables, "id, url, domain")
     found = rows_of(estimates.approx_distinct_counts(spark, any_tables))

@@ -13,23 +13,42 @@ from corpuslake import functions as fn
 from corpuslake.sources.literals import literal_rows
 from tests.comparison import rows_of
 
+ANY_TEXT = st.text(st.sampled_from(" \t\n\v\f\r") | st.characters(codec="utf-8"))
+
 
 def evaluate(spark, function, values, kind="string") -> list:
     numbered = literal_rows(spark, enumerate(values), f"n int, value {kind}")
     return [result for _, result in rows_of(numbered.select("n", function(F.col("value"))))]
 
 
+def arrangements(alphabet: str) -> list[str]:
+    return ["".join(chars) for size in range(7) for chars in product(alphabet, repeat=size)]
+
+
 def cleaned(text: str) -> str:
     return re.sub(r"[\t-\r ]+", " ", text.strip(" "))
 
 
 def test_cleaning_is_right_for_every_short_arrangement_of_white_space(spark):
-    texts = ["".join(chars) for size in range(7) for chars in product(" \t\u00a0x", repeat=size)]
+    texts = arrangements(" \t\u00a0x")
     assert evaluate(spark, fn.clean_text, texts) == [cleaned(text) for text in texts]
 
 
+@pytest.mark.parametrize("limit", [-2, 0, 1, 3, 5])
+def test_the_cleaned_length_is_judged_exactly_without_cleaning(spark, limit):
+    texts = arrangements(" \v\U0001f600x")
+    longer = evaluate(spark, lambda text: fn.is_longer_once_cleaned(text, limit), [*texts, None])
+    assert longer == [*(len(cleaned(text)) > limit for text in texts), None]
+
+
+def test_the_cleaned_length_is_judged_however_far_in_the_answer_lies(spark):
+    texts = ["x" + " " * 500_000 + "x\n" * 49_999 + ending for ending in ("\t ", "x")]
+    longer = evaluate(spark, lambda text: fn.is_longer_once_cleaned(text, 100_000), texts)
+    assert longer == [False, True]
+
+
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text(st.sampled_from(" \t\n\v\f\r") | st.characters(codec="utf-8")), min_size=40))
+@given(st.lists(ANY_TEXT, min_size=40))
 def test_text_functions_agree_with_python(spark, texts):
     assert evaluate(spark, fn.clean_text, texts) == [cleaned(text) for text in texts]
     assert evaluate(spark, fn.char_length, texts) == [len(text) for text in texts]

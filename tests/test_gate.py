@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from corpuslake import Rule, gate, in_range, normalize_text, not_null, standard_rules
+from corpuslake import Rule, gate, in_range, lazy_gate, normalize_text, not_null, standard_rules
 from corpuslake.operators.gate import REJECTION_REASON, annotate_rejects
 from corpuslake.operators.gate_reports import null_profile, rule_costs, threshold_sweep
 from tests.comparison import assert_rows, rows_of
@@ -56,6 +56,13 @@ def test_undecided_rows_can_be_left_out_of_both_sides(cases):
     assert_rows(judged.counts(), [(15, 5, 1, 9)])
 
 
+@pytest.mark.parametrize("on_unknown", ["reject", "drop"])
+def test_the_lazy_gate_gives_the_same_rows_and_verdicts(cases, on_unknown):
+    lazy, eager = lazy_gate(cases, on_unknown), gate(cases, on_unknown=on_unknown)
+    assert_rows(lazy.verdicts(*eager.rows.columns), rows_of(eager.verdicts(*eager.rows.columns)))
+    assert_rows(lazy.rejected, rows_of(eager.rejected))
+
+
 def test_other_columns_pass_through_whatever_their_type(cases):
     extended = cases.withColumn("extra", F.create_map(F.lit("k"), F.array(F.lit(1.5))))
     accepted = gate(extended).accepted

@@ -54,7 +54,7 @@ def test_files_are_packed_to_the_target_and_large_ones_stay(spark, lake):
     assert lake.silver.read().count() == 9000
 
 
-def test_a_failed_compaction_leaves_the_table_and_the_session_as_they_were(spark, lake, monkeypatch):
+def test_a_failed_compaction_leaves_table_and_session_as_they_were(spark, lake, monkeypatch):
     lake.silver.replace(noise(spark, 10, files=5))
     files, settings = lake.silver.file_sizes(), spark.conf.getAll
     monkeypatch.setattr(VersionedTable, "commit", kill)

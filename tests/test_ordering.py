@@ -28,7 +28,7 @@ def test_the_latest_row_wins_and_nulls_rank_lowest(spark):
 
 
 def test_rows_with_maps_can_be_deduplicated(spark):
-    keyed = spark.range(4).select(F.lit("a").alias("key"), "id", F.create_map("id", "id").alias("m"))
+    keyed = spark.range(4).selectExpr("'a' AS key", "id", "map(id, id) AS extra")
     assert latest_per_key(keyed, "key", ["id"]).collect() == [("a", 3, {3: 3})]
 
 

@@ -17,6 +17,7 @@ from tests.comparison import assert_matches_sql
 
 STATED_IN_SQL = [
     (intake.bronze_null_profile, intake.NULL_PROFILE_SQL),
+    (intake.delivery_shard_changes, intake.SHARD_CHANGES_SQL),
     (intake.conform_schema, intake.CONFORMED_ROWS_SQL),
     (intake.refine_mixed_schemas, intake.MIXED_SCHEMA_COUNTS_SQL),
     (refining.normalized_texts, refining.NORMALIZED_TEXTS_SQL),

@@ -137,7 +137,8 @@ def test_late_scores_update_and_remove_rows_once(spark, scored):
 def test_a_second_revision_keeps_the_original_score(spark, scored):
     for score in (5, 1):
         apply_score_revisions(scored, revisions(spark, e=score))
-    assert rows_of(scored.silver.read().where("id = 'e'"), "int_score", "original_score") == [(1, 3)]
+    revised = scored.silver.read().where("id = 'e'")
+    assert rows_of(revised, "int_score", "original_score") == [(1, 3)]
 
 
 def test_an_interrupted_revision_neither_loses_nor_doubles_rejects(spark, scored, monkeypatch):
@@ -166,11 +167,13 @@ def test_a_replay_adds_to_silver_and_changes_nothing_else(spark, lake):
 
 def test_a_repair_keeps_each_runs_last_write_whole(spark, lake, tmp_path):
     last = [dead_letter(id, rejected_at=LATER) for id in ("a", "a", None)] + [dead_letter("a", 2)]
-    lake.dead_letters.replace(frame(spark, [dead_letter("a"), dead_letter("b"), *last], DEAD_LETTERS))
+    earlier = [dead_letter("a"), dead_letter("b")]
+    lake.dead_letters.replace(frame(spark, earlier + last, DEAD_LETTERS))
     once, twice = (ParquetFolder(spark, str(tmp_path / name)) for name in ("once", "twice"))
     repair_dead_letters(lake.dead_letters, once.path)
     repair_dead_letters(once, twice.path)
-    assert rows_of(once.read()) == rows_of(twice.read()) == rows_of(frame(spark, last, DEAD_LETTERS))
+    expected = rows_of(frame(spark, last, DEAD_LETTERS))
+    assert rows_of(once.read()) == rows_of(twice.read()) == expected
     assert lake.dead_letters.read().count() == 6
     with pytest.raises(ValueError, match="overlaps"):
         repair_dead_letters(once, f"{once.path}/inside")
