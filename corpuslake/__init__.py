@@ -4,6 +4,7 @@ from corpuslake.errors import (
     BreachError,
     ConcurrentWriteError,
     DriftError,
+    LandingError,
     PoisoningError,
     SchemaError,
 )
@@ -35,6 +36,7 @@ __all__ = [
     "DriftError",
     "Floor",
     "Lakehouse",
+    "LandingError",
     "PoisoningError",
     "RefineOptions",
     "Rule",

@@ -23,9 +23,10 @@ from corpuslake.operators.storage import TARGET_FILE_BYTES
 from corpuslake.plans import gold, guards, layout, recovery, updates
 from corpuslake.plans.end_to_end import BREACH, run_lakehouse
 from corpuslake.plans.lakehouse import DEV, Lakehouse
-from corpuslake.plans.land import land, with_shard_name
+from corpuslake.plans.land import land, verify_landing, with_shard_name
 from corpuslake.plans.refine import RefineOptions, refine
 from corpuslake.plans.runs import Run, start_run
+from corpuslake.plans.upsert import upsert
 from corpuslake.schemas import BRONZE
 from corpuslake.session import build_session
 from corpuslake.sources import read_shards, write_table
@@ -82,6 +83,11 @@ def _land(spark: SparkSession, args: Args) -> None:
     land(spark, args.source, _lakehouse(spark, args).bronze.path, args.pattern, args.mixed_schemas)
 
 
+def _verify(spark: SparkSession, args: Args) -> None:
+    """Check that bronze holds exactly the rows of each source shard."""
+    verify_landing(spark, args.source, _lakehouse(spark, args).bronze.path, args.pattern)
+
+
 def _refine(spark: SparkSession, args: Args) -> None:
     """Replace silver with bronze's accepted rows; store the rejects and an audit record."""
     lake = _lakehouse(spark, args)
@@ -136,7 +142,7 @@ def _backfill(spark: SparkSession, args: Args) -> None:
 def _upsert(spark: SparkSession, args: Args) -> None:
     """Merge a delivery into silver by id, keeping each document's newest version."""
     lake = _lakehouse(spark, args)
-    updates.upsert(lake, _delivery(spark, args), _options(args), _start(lake, args))
+    upsert(lake, _delivery(spark, args), _options(args), _start(lake, args))
 
 
 def _merge_gold(spark: SparkSession, args: Args) -> None:
@@ -162,6 +168,11 @@ def _repair_dlq(spark: SparkSession, args: Args) -> None:
     runs.where("writes > 1").show()
 
 
+def _export(spark: SparkSession, args: Args) -> None:
+    """Write silver's current rows as a plain table, for readers without this library."""
+    write_table(_lakehouse(spark, args).silver.read(), args.output, args.format)
+
+
 def _unused(spark: SparkSession, args: Args) -> None:
     """List the folders that silver's current version does not use. Nothing is deleted."""
     for folder in _lakehouse(spark, args).silver.unused_folders():
@@ -302,12 +313,14 @@ def _parser() -> argparse.ArgumentParser:
         *_option("name", choices=sorted(available_queries()), metavar="NAME", help="%(choices)s"),
         *_option("--data", required=True, help="folder with one <table>.parquet per table"),
         *_option("--output", help="new folder for the result (default: print its first rows)"),
-        *_option("--format", default="parquet", help="format of the output (%(default)s)"),
     ]
+    copy = _option("--output", required=True, help="new folder for the copy")
+    output_format = _option("--format", default="parquet", help="output format (%(default)s)")
     quarantine = _switch("--quarantine-shards", "set aside the shards that miss a floor")
     commands = {
         _run: lake + source + gate + whole_zone + floors + run + stages,
         _land: lake + source + mixed,
+        _verify: lake + source,
         _refine: lake + gate + whole_zone + quarantine + floors + run,
         _compact: lake + _option("--target-mib", type=int, default=TARGET_FILE_BYTES // _MIB),
         _profile: lake + _switch("--only-if-healthy", "check the floors first") + floors,
@@ -318,12 +331,13 @@ def _parser() -> argparse.ArgumentParser:
         _merge_gold: lake + source + gate,
         _revise_scores: lake + source + gate,
         _replay: lake + source + gate,
-        _repair_dlq: lake + _option("--output", required=True, help="new folder for the copy"),
+        _repair_dlq: lake + copy,
         _cluster: lake + _option("--files", type=int, required=True, help="the most files"),
+        _export: lake + copy + output_format,
         _unused: lake,
         _stream: pace + lake + gate,
         _release_days: lake + gate + floors,
-        _query: query,
+        _query: query + output_format,
     }
 
     parser = argparse.ArgumentParser(prog="corpuslake", description=__doc__)

@@ -5,6 +5,10 @@ class SchemaError(ValueError):
     """Rows lack a required column, or their types conflict with the table they are bound for."""
 
 
+class LandingError(RuntimeError):
+    """Bronze lacks a source shard or holds other rows for it. Landing it again mends that."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed a table while this one was rewriting it. Nothing was committed."""
 

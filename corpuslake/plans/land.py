@@ -5,6 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslake.errors import LandingError
+from corpuslake.operators.changes import shard_changes
 from corpuslake.sources import ParquetFolder, filesystem, read_by_schema, read_shards
 from corpuslake.sources.parquet import DATA_FILES
 
@@ -35,6 +37,18 @@ def land(
     return landed
 
 
+def verify_landing(
+    spark: SparkSession, source: str, destination: str, pattern: str = DATA_FILES
+) -> None:
+    """Raise ``LandingError`` unless every source shard lies in bronze with exactly its rows."""
+    delivery = with_shard_name(read_shards(spark, source, pattern))
+    shards = shard_changes(ParquetFolder(spark, destination).read(), delivery, ignoring=())
+    differing = shards.where(F.col("status") != "identical")
+    count, example = differing.agg(F.count("*"), F.min("shard")).first()
+    if count:
+        raise LandingError(f"{count} shard(s) differ from their source, such as {example!r}")
+
+
 def with_shard_name(scan: DataFrame) -> DataFrame:
     """Name a row's shard after its file, unless the row already says where it came from."""
     escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))

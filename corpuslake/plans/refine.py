@@ -112,15 +112,28 @@ def as_dead_letters(rejected: DataFrame, run: Run, options: RefineOptions) -> Da
     return annotated.withColumn("run_id", F.lit(run.id).cast("bigint"))
 
 
+def write_rejects(
+    lake: Lakehouse,
+    rejected: DataFrame,
+    run: Run,
+    options: RefineOptions = STANDARD_OPTIONS,
+    replace: bool = False,
+) -> int:
+    """Add a run's rejected rows to the dead letters, or ``replace`` those; return their number.
+
+    A run that is retried leaves one copy.
+    """
+    dead_letters = as_dead_letters(rejected, run, options)
+    if replace:
+        return lake.dead_letters.replace(dead_letters)
+    return lake.dead_letters.append_run(dead_letters, run.id)
+
+
 def store_rejects(
     lake: Lakehouse, routed: RoutedRows, run: Run, options: RefineOptions, replace: bool = False
 ) -> None:
     """Move the rejected side of a split to the dead letters."""
-    dead_letters = as_dead_letters(routed.read(REJECTED), run, options)
-    if replace:
-        lake.dead_letters.replace(dead_letters)
-    else:
-        lake.dead_letters.append_run(dead_letters, run.id)
+    write_rejects(lake, routed.read(REJECTED), run, options, replace)
     routed.discard(REJECTED)
 
 

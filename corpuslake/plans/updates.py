@@ -1,6 +1,5 @@
-"""Changing part of silver: redelivered shards, newer versions of documents, and late scores."""
+"""Changing part of silver: shards that are delivered again, and scores that come late."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,6 @@ from pyspark.sql import functions as F
 
 from corpuslake.operators.gate import Gate
 from corpuslake.operators.lookups import as_lookup
-from corpuslake.operators.ordering import latest_per_key
 from corpuslake.operators.revisions import latest_revisions, with_revised_scores
 from corpuslake.plans.lakehouse import Lakehouse
 from corpuslake.plans.land import land, with_shard_name
@@ -25,18 +23,13 @@ from corpuslake.plans.refine import (
     store_rejects,
 )
 from corpuslake.plans.runs import Journal, Run, start_run
-from corpuslake.schemas import GATE_COLUMNS, require_columns
 from corpuslake.sources import read_shards
 from corpuslake.sources.literals import literal_rows
 from corpuslake.sources.parquet import DATA_FILES, save
 from corpuslake.sources.routing import write_routed
 from corpuslake.sources.shard_folders import SHARD_FOLDER, with_shard_folder
 
-NEWEST_VERSION = ("crawled_at", "landed_at", "int_score", "cleaned_text", "url")
-
-_CONTESTED = "contested"
 _UNCHANGED = "unchanged"
-_HAS_RIVAL = "_has_rival"
 
 
 def backfill(
@@ -78,62 +71,6 @@ def backfill(
     return literal_rows(lake.spark, sorted(actions.items()), "shard string, action string")
 
 
-def upsert(
-    lake: Lakehouse,
-    delivery: DataFrame,
-    options: RefineOptions = STANDARD_OPTIONS,
-    run: Run | None = None,
-    order_by: Sequence[str] = NEWEST_VERSION,
-) -> RefineResult:
-    """Merge a raw delivery into silver by id, keeping each document's greatest row by ``order_by``.
-
-    The winner does not depend on the order of loads, so they can be repeated or swapped.
-
-    The ids alone show which documents have a rival. All others go straight into silver's new
-    files, and only the contested ones are set aside, grouped and compared.
-    """
-    require_columns(delivery.schema, GATE_COLUMNS)
-    run, silver = run or start_run(lake), lake.silver
-    ids = delivery.select("id").dropna()
-    known = find(silver, as_lookup(ids.distinct())) if silver.exists() else None
-    repeated = _repeated(ids.union(known.rows.select("id")) if known else ids)
-    has_rival = F.col(_HAS_RIVAL)
-
-    judged = options.judge(_flag_rivals(delivery, repeated))
-    routes = {
-        _CONTESTED: judged.is_accepted & has_rival,
-        ACCEPTED: judged.is_accepted,
-        REJECTED: judged.is_rejected,
-    }
-    arriving = write_routed(judged.rows, silver.draft(), routes, without=[_HAS_RIVAL])
-    store_rejects(lake, arriving, run, options)
-    sides, rivals = [arriving], arriving.read(_CONTESTED)
-    if known and known.files:
-        routes = {_CONTESTED: has_rival, ACCEPTED: F.lit(True)}
-        flagged = _flag_rivals(known.in_files, repeated)
-        stored = write_routed(flagged, silver.draft(), routes, without=[_HAS_RIVAL])
-        sides.append(stored)
-        rivals = stored.read(_CONTESTED).unionByName(rivals, allowMissingColumns=True)
-
-    winners = silver.draft().path
-    save(latest_per_key(rivals, "id", order_by), winners)
-    folders = [*(side.path(ACCEPTED) for side in sides), winners]
-    silver.commit(folders, arriving.schema, replacing=known.files if known else ())
-    for side in sides:
-        side.discard(_CONTESTED)
-    accepted = arriving.counts[ACCEPTED] + arriving.counts[_CONTESTED]
-    return finish_run(lake, run, arriving.counts | {ACCEPTED: accepted}, "silver_upsert")
-
-
-def _repeated(ids: DataFrame) -> DataFrame:
-    counted = ids.groupBy("id").agg((F.count("*") > 1).alias(_HAS_RIVAL))
-    return as_lookup(counted.where(_HAS_RIVAL))
-
-
-def _flag_rivals(documents: DataFrame, repeated: DataFrame) -> DataFrame:
-    return documents.join(repeated, "id", "left").select(*documents.columns, _HAS_RIVAL)
-
-
 def apply_score_revisions(
     lake: Lakehouse, revisions: DataFrame, options: RefineOptions = STANDARD_OPTIONS
 ) -> RefineResult | None:

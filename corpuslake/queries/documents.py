@@ -8,7 +8,8 @@ from corpuslake.operators.changes import delivered_shards, document_changes, key
 from corpuslake.operators.gate import gate
 from corpuslake.operators.lookups import as_lookup
 from corpuslake.operators.revisions import with_original_score
-from corpuslake.plans.updates import apply_score_revisions, backfill, upsert
+from corpuslake.plans.updates import apply_score_revisions, backfill
+from corpuslake.plans.upsert import upsert
 from corpuslake.queries import sql
 from corpuslake.queries.inputs import (
     DELIVERY,

@@ -1,5 +1,6 @@
 """Storing, explaining, repairing and replaying dead letters."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,8 @@ from pyspark.sql import functions as F
 
 from corpuslake.operators.dead_letters import cause_breakdown, open_documents
 from corpuslake.operators.gate import REJECTION_REASON, lazy_gate
-from corpuslake.plans.lakehouse import Lakehouse
 from corpuslake.plans.recovery import repair_dead_letters, replay_dead_letters
-from corpuslake.plans.refine import refine
+from corpuslake.plans.refine import refine, write_rejects
 from corpuslake.plans.runs import start_run
 from corpuslake.queries import sql
 from corpuslake.queries.inputs import (
@@ -44,16 +44,14 @@ FROM {sql.gated()} WHERE NOT ok
 
 
 def dlq_append_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dead letters per run after two more production runs, the second of which is retried."""
-    lake = trial_lakehouse(spark, "PROD", bronze=table_path(data_dir, HISTORY))
+    """Dead letters per run after two more runs have added theirs, the second run being retried."""
+    lake = trial_lakehouse(spark, "PROD")
     lake.dead_letters.replace(load(spark, data_dir, DEAD_LETTERS))
     first = start_run(lake, at=HISTORY_RUN_AT)
-    refine(lake, run=first)
-
-    lake = Lakehouse.at(spark, lake.root, lake.mode, bronze=table_path(data_dir, DELIVERY))
     second = start_run(lake, at=DELIVERY_RUN_AT, after=first.id)
-    refine(lake, run=second)
-    refine(lake, run=start_run(lake, second.id))
+    retry = start_run(lake, second.id)
+    for table, run in ((HISTORY, first), (DELIVERY, second), (DELIVERY, retry)):
+        write_rejects(lake, lazy_gate(load(spark, data_dir, table)).rejected, run)
     return (
         lake.dead_letters.read()
         .groupBy("run_id")
@@ -112,9 +110,9 @@ GROUP BY run_id
 
 def dlq_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the dead letters through the gate with their revised scores; return those recovered."""
-    lake = trial_lakehouse(spark)
+    dead_letters = ParquetFolder(spark, table_path(data_dir, DEAD_LETTERS))
+    lake = replace(trial_lakehouse(spark), dead_letters=dead_letters)
     lake.silver.replace(accepted(spark, data_dir))
-    lake.dead_letters.replace(load(spark, data_dir, DEAD_LETTERS))
     recovered = replay_dead_letters(lake, load(spark, data_dir, SCORE_REVISIONS))
     return recovered.select("id", "url", "int_score", "cleaned_text", "revised")
 

@@ -14,17 +14,21 @@ from pyspark.sql.types import StructType
 
 from corpuslake.functions import utc_date, utc_midnight
 from corpuslake.operators.drift import METRICS, STANDARD_FLOORS, Floor, corpus_profile, meets_floors
+from corpuslake.operators.gate import lazy_gate
 from corpuslake.operators.profile import domain_profile
 from corpuslake.plans.gold import publish
 from corpuslake.plans.lakehouse import Lakehouse
 from corpuslake.plans.refine import STANDARD_OPTIONS, RefineOptions
 from corpuslake.schemas import BRONZE
-from corpuslake.sources.scratch import materialize
+from corpuslake.session import overriding
 from corpuslake.streaming.intake import CATCH_UP, Pace, bronze_stream, start
 
 GATE_COUNTS = "gate_counts"
 DRIFT_REPORT = "drift_report"
 
+# Each state partition writes a file per batch and is never coalesced. One row per day needs few.
+_DAILY_STATE_PARTITIONS = 4
+
 
 def maintain_gold(
     lake: Lakehouse,
@@ -36,8 +40,12 @@ def maintain_gold(
     profile = domain_profile(options.judge(bronze_stream(lake, schema, pace)).accepted)
 
     def store(rows: DataFrame) -> int:
-        # Sorting reads its input twice, and a batch must update the stream's state only once.
-        return publish(materialize(rows), lake.gold)
+        # Sorting reads its input twice, which would load and update the stream's state twice.
+        rows.persist()
+        try:
+            return publish(rows, lake.gold)
+        finally:
+            rows.unpersist()
 
     return _maintain(profile, store, lake, "gold", pace)
 
@@ -50,14 +58,16 @@ def maintain_gate_counts(
 ) -> StreamingQuery:
     """Keep accepted and rejected rows per UTC day of crawling in ``lake.state(GATE_COUNTS)``."""
     day = utc_midnight(utc_date(F.coalesce("crawled_at", "landed_at"))).alias("window_start")
-    counts = options.judge(bronze_stream(lake, schema, pace)).counts(day)
-    report = counts.select(
+    bronze = bronze_stream(lake, schema, pace)
+    is_standard = options.rules is None
+    judged = lazy_gate(bronze, options.on_unknown) if is_standard else options.judge(bronze)
+    report = judged.counts(day).select(
         "window_start",
         F.col("accepted").alias("records_processed_clean"),
         F.col("rejected").alias("records_rejected_dlq"),
         (F.col("rejected") / F.col("row_count")).alias("reject_rate"),
     )
-    return _maintain(report, lake.state(GATE_COUNTS).replace, lake, GATE_COUNTS, pace)
+    return _maintain_daily(report, lake, GATE_COUNTS, pace)
 
 
 def maintain_drift_report(
@@ -80,7 +90,12 @@ def maintain_drift_report(
         *METRICS,
         meets_floors(floors).alias("passed"),
     )
-    return _maintain(report, lake.state(DRIFT_REPORT).replace, lake, DRIFT_REPORT, pace)
+    return _maintain_daily(report, lake, DRIFT_REPORT, pace)
+
+
+def _maintain_daily(report: DataFrame, lake: Lakehouse, name: str, pace: Pace) -> StreamingQuery:
+    with overriding(lake.spark, {"spark.sql.shuffle.partitions": _DAILY_STATE_PARTITIONS}):
+        return _maintain(report, lake.state(name).replace, lake, name, pace)
 
 
 def _maintain(

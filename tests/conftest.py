@@ -11,7 +11,10 @@ from tests.tables import write_awkward_tables, write_empty_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone is far from UTC and has daylight saving, which must not matter."""
+    """A session whose time zone is far from UTC and has daylight saving, which must not matter.
+
+    As on a cluster, a task that fails is tried again.
+    """
     home = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.checkpoint.dir": str(home / "checkpoints"),
@@ -25,7 +28,7 @@ def spark(tmp_path_factory):
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
-    session = build_session("corpuslake tests", "local[*]", settings)
+    session = build_session("corpuslake tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

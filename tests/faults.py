@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,18 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where(F.assert_true(F.rand() > F.spark_partition_id() + 2, STAGED).isNull())
 
 
+def losing_first_attempts(rows: DataFrame, trace: Path) -> DataFrame:
+    """The same rows, but each task first passes them all on and then fails, touching ``trace``."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            trace.touch()
+            raise OSError("the task was lost")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def data_files(folder: str) -> dict[Path, int]:
     """The Parquet files below a folder with their modification times, to detect rewrites."""
     files = (path for path in Path(folder).rglob("*.parquet") if path.is_file())

@@ -21,11 +21,18 @@ def source(tmp_path):
 
 
 def test_the_stages_can_be_run_one_by_one(run, lake, source):
-    assert run("land", "--source", source) == 0
+    assert run("land", "--source", source) == run("verify", "--source", source) == 0
     assert [run(stage) for stage in ("refine", "compact", "profile", "drift")] == [0] * 4
     assert_rows(lake.gold.read(), [("a.test", 2, 120.0, 3.0)])
 
 
+def test_silver_can_be_exported_for_other_readers(spark, run, lake, source, tmp_path):
+    output = str(tmp_path / "export")
+    assert run("refine", "--bronze", source) == run("export", "--output", output) == 0
+    assert_rows(spark.read.parquet(output), rows_of(lake.silver.read()))
+    assert run("export", "--output", output) == cli.FAILED
+
+
 def test_a_breach_and_a_failure_have_different_statuses(run, source, caplog):
     assert run("drift") == cli.FAILED
     assert run("run", "--source", source, "--min-avg-quality", "4") == cli.UNFIT

@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
-from corpuslake import land
+from corpuslake import LandingError, land
+from corpuslake.plans.land import verify_landing
 from corpuslake.schemas import BRONZE
 from corpuslake.sources import read_by_schema
 from tests.comparison import assert_rows, rows_of
@@ -42,6 +43,22 @@ def test_a_rerun_replaces_its_shards_and_leaves_the_others_alone(spark, tmp_path
     assert untouched and untouched.items() <= data_files(lake.bronze.path).items()
 
 
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [document()] * 3,
+        [document(), document(url=None)],
+        [document(), document(), document(shard="never landed")],
+    ],
+)
+def test_verification_notices_any_difference_from_the_source(spark, tmp_path, lake, rows):
+    source = write_file(tmp_path / "1.parquet", [document()] * 2)
+    land(spark, source, lake.bronze.path)
+    verify_landing(spark, source, lake.bronze.path)
+    with pytest.raises(LandingError, match=rows[-1]["shard"]):
+        verify_landing(spark, write_file(tmp_path / "2.parquet", rows), lake.bronze.path)
+
+
 def test_files_of_conflicting_schemas_land_with_their_own_types(spark, tmp_path, lake):
     write_file(tmp_path / "source" / "a.parquet", [document("a")])
     write_file(tmp_path / "source" / "b.parquet", [document(7, int_score="x", shard="s2")], DRIFTED)

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,6 +159,26 @@ def test_files_are_grouped_by_schema(spark, tmp_path):
         read_by_schema(spark, str(tmp_path), "*.orc")
 
 
+def test_files_that_only_spark_can_open_are_grouped_too(spark, tmp_path, configure):
+    write_file(tmp_path / "a.parquet", [document("a")])
+    write_file(tmp_path / "b.parquet", [document(7, int_score="3")], DRIFTED)
+    write_file(tmp_path / "c.parquet", [document("c")])
+    configure({"fs.viewfs.mounttable.tests.link./zone": tmp_path.as_uri()})
+    groups = read_by_schema(spark, "viewfs://tests/zone")
+    assert [rows_of(group, "id") for group in groups] == [[("a",), ("c",)], [(7,)]]
+
+
+@pytest.mark.parametrize(("chosen", "codec"), [(None, "ZSTD"), ("gzip", "GZIP")])
+def test_write_defaults_yield_to_the_session(spark, folder, configure, chosen, codec):
+    configure({"spark.sql.parquet.compression.codec": chosen} if chosen else {})
+    settings = spark.conf.getAll
+    folder.replace(frame(spark, [document()]).select("landed_at"))
+    [file] = data_files(folder.path)
+    column = pq.read_metadata(file).row_group(0).column(0)
+    assert column.compression == codec and column.statistics.has_min_max
+    assert spark.conf.getAll == settings
+
+
 def test_overlap_compares_whole_path_segments(spark):
     assert filesystem.overlap(spark, "/lake/a/b", "file:/lake/a/")
     assert not filesystem.overlap(spark, "/lake/a", "/lake/ab")

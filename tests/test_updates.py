@@ -9,7 +9,8 @@ from corpuslake import build_gold, compact, refine
 from corpuslake.operators.changes import diff_documents
 from corpuslake.plans.gold import merge_into_gold
 from corpuslake.plans.recovery import repair_dead_letters, replay_dead_letters
-from corpuslake.plans.updates import apply_score_revisions, backfill, upsert
+from corpuslake.plans.updates import apply_score_revisions, backfill
+from corpuslake.plans.upsert import upsert
 from corpuslake.schemas import DEAD_LETTERS, SCORE_REVISIONS
 from corpuslake.sources import ParquetFolder, VersionedTable
 from tests.comparison import assert_rows, rows_of
