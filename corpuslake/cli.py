@@ -14,6 +14,7 @@ from datetime import datetime, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from corpuslake import queries, streaming
 from corpuslake.errors import BreachError
@@ -26,7 +27,7 @@ from corpuslake.plans.lakehouse import DEV, Lakehouse
 from corpuslake.plans.land import land, verify_landing, with_shard_name
 from corpuslake.plans.refine import RefineOptions, refine
 from corpuslake.plans.runs import Run, start_run
-from corpuslake.plans.upsert import upsert
+from corpuslake.plans.upsert import NEWEST_VERSION, upsert
 from corpuslake.schemas import BRONZE
 from corpuslake.session import build_session
 from corpuslake.sources import read_shards, write_table
@@ -142,12 +143,15 @@ def _backfill(spark: SparkSession, args: Args) -> None:
 def _upsert(spark: SparkSession, args: Args) -> None:
     """Merge a delivery into silver by id, keeping each document's newest version."""
     lake = _lakehouse(spark, args)
-    upsert(lake, _delivery(spark, args), _options(args), _start(lake, args))
+    upsert(lake, _delivery(spark, args), _options(args), _start(lake, args), args.order_by)
 
 
 def _merge_gold(spark: SparkSession, args: Args) -> None:
     """Update gold with a delivery, without reading any other document."""
-    gold.merge_into_gold(_lakehouse(spark, args), _delivery(spark, args), _options(args))
+    lake = _lakehouse(spark, args)
+    if args.reseed:
+        gold.seed_totals(lake)
+    gold.merge_into_gold(lake, _delivery(spark, args), _options(args))
 
 
 def _revise_scores(spark: SparkSession, args: Args) -> None:
@@ -190,13 +194,15 @@ _STREAMS = {
 def _stream(spark: SparkSession, args: Args) -> None:
     """Process the bronze files that a stream has not seen yet."""
     pace = streaming.Pace(args.every, args.max_files)
-    _STREAMS[args.stream](_lakehouse(spark, args), _options(args), pace=pace).awaitTermination()
+    start = _STREAMS[args.stream]
+    start(_lakehouse(spark, args), _options(args), _schema(args), pace).awaitTermination()
 
 
 def _release_days(spark: SparkSession, args: Args) -> None:
     """Refine newly landed days, holding everything from the first that misses a floor."""
     lake = _lakehouse(spark, args)
-    streaming.release_healthy_days(lake, _floors(args), _options(args)).awaitTermination()
+    stream = streaming.release_healthy_days(lake, _floors(args), _options(args), _schema(args))
+    stream.awaitTermination()
     breach = streaming.day_verdicts(lake).where("state = 'breached'").first()
     if breach is not None:
         raise BreachError(f"everything landed since {breach['landed_on']} is held")
@@ -240,12 +246,16 @@ def _floors(args: Args) -> list[Floor]:
     return [Floor(floor.metric, getattr(args, f"min_{floor.metric}")) for floor in STANDARD_FLOORS]
 
 
+def _schema(args: Args) -> StructType:
+    return StructType.fromDDL(args.schema) if args.schema else BRONZE
+
+
 def _options(args: Args) -> RefineOptions:
     return RefineOptions(
         rules=standard_rules(args.min_length, args.min_score),
         on_unknown=args.on_unknown,
         row_cap=args.row_cap,
-        conform_to=BRONZE if args.mixed_schemas else None,
+        conform_to=_schema(args) if args.mixed_schemas else None,
         by_shard=args.by_shard,
         name_failed_rules=args.name_failed_rules,
     )
@@ -286,8 +296,10 @@ def _parser() -> argparse.ArgumentParser:
         *_switch("--name-failed-rules", "store the rules that each dead letter missed"),
     ]
     mixed = _switch("--mixed-schemas", "accept files whose schemas differ")
+    schema = _option("--schema", help="the declared columns of bronze, as 'name type, ...'")
     whole_zone = [
         *mixed,
+        *schema,
         *_option("--row-cap", type=int, help="refine only this many rows, as a trial"),
         *_switch("--by-shard", "keep each shard in silver files of its own"),
     ]
@@ -317,6 +329,8 @@ def _parser() -> argparse.ArgumentParser:
     copy = _option("--output", required=True, help="new folder for the copy")
     output_format = _option("--format", default="parquet", help="output format (%(default)s)")
     quarantine = _switch("--quarantine-shards", "set aside the shards that miss a floor")
+    newest = _option("--order-by", nargs="+", default=NEWEST_VERSION, help="the greatest row wins")
+    reseed = _switch("--reseed", "start from silver again, after other jobs have changed it")
     commands = {
         _run: lake + source + gate + whole_zone + floors + run + stages,
         _land: lake + source + mixed,
@@ -327,16 +341,16 @@ def _parser() -> argparse.ArgumentParser:
         _drift: lake + floors,
         _screen: lake + source + gate,
         _backfill: lake + source + gate + run,
-        _upsert: lake + source + gate + run,
-        _merge_gold: lake + source + gate,
+        _upsert: lake + source + gate + run + newest,
+        _merge_gold: lake + source + gate + reseed,
         _revise_scores: lake + source + gate,
         _replay: lake + source + gate,
         _repair_dlq: lake + copy,
         _cluster: lake + _option("--files", type=int, required=True, help="the most files"),
         _export: lake + copy + output_format,
         _unused: lake,
-        _stream: pace + lake + gate,
-        _release_days: lake + gate + floors,
+        _stream: pace + lake + schema + gate,
+        _release_days: lake + schema + gate + floors,
         _query: query + output_format,
     }
 

@@ -80,7 +80,8 @@ def _median(values: Column) -> Column:
 def learn_floors(profile: DataFrame, deviations: float = 4.5) -> DataFrame:
     """Per metric, a floor ``deviations`` median absolute deviations below the median batch.
 
-    Medians keep the bad batches that any history contains from dragging the floors down.
+    Medians keep the bad batches that any history contains from dragging the floors down. They
+    hold one number per batch, and one row per metric is broadcast.
     """
     observed = materialize(by_metric(profile))
     centres = observed.groupBy("metric").agg(F.median("observed").alias("centre"))

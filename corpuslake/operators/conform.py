@@ -64,10 +64,13 @@ def conform(
     turned a value of that column into null.
     """
     converted = {field.name: _convert(rows, field) for field in schema}
-    flags = {
-        flag: F.lit(name in rows.columns and F.col(name).isNotNull() & converted[name].isNull())
-        for name, flag in (flag_lost or {}).items()
-    }
+
+    def was_lost(name: str) -> Column:
+        if name not in rows.columns:
+            return F.lit(False)
+        return F.col(name).isNotNull() & converted[name].isNull()
+
+    flags = {flag: was_lost(name) for name, flag in (flag_lost or {}).items()}
     return rows.select(*(value.alias(name) for name, value in (converted | flags).items()))
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslake.functions import approx_tokens, char_length, records, url_domain, zero_if_null
@@ -17,13 +17,13 @@ def null_profile(
     bronze: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS, by: str = "shard"
 ) -> DataFrame:
     """Per group and column, how many raw values are null or the empty string."""
-    types = dict(bronze.dtypes)
+    texts = {name for name, data_type in bronze.dtypes if data_type == "string"}
     per_column = records(
         {
             "column_name": name,
             "row_count": F.count("*"),
             "null_count": F.count_if(F.col(name).isNull()),
-            "empty_count": F.count_if(F.lit(types[name] == "string" and F.col(name) == "")),
+            "empty_count": F.count_if(F.col(name) == "" if name in texts else F.lit(False)),
         }
         for name in columns
     )
@@ -97,7 +97,7 @@ def threshold_sweep(
     zeros = ((length, score, 0, 0, 0) for length, score in product(lengths, scores))
     cells = cells.union(literal_rows(normalized.sparkSession, zeros, cells.schema))
 
-    def mean(total):
+    def mean(total: Column | str) -> Column:
         return zero_if_null(F.try_divide(F.sum(total), F.sum("rows")))
 
     return (

@@ -9,6 +9,7 @@ from corpuslake.sources.literals import literal_rows
 from corpuslake.sources.scratch import materialize
 
 _MERGE_TASKS = 32
+# The low 33 bits of monotonically_increasing_id() count the rows of a partition.
 _POSITION_IN_PARTITION = 2**33 - 1
 
 

@@ -99,8 +99,9 @@ def planted_documents(
         .select("_document", "shard", "id", F.explode(phrases).alias("phrase"))
         .withColumn("phrase_hash", F.xxhash64("phrase"))
         .join(planted, "phrase_hash", "left_semi")
+        .withColumn("phrase", F.concat_ws(" ", "phrase.*"))
         .groupBy("_document", "shard", "id")
-        .agg(F.min(F.array_join("phrase", " ")).alias("phrase"))
+        .agg(F.min("phrase").alias("phrase"))
         .drop("_document")
     )
 
@@ -203,6 +204,6 @@ def _with_words(silver: DataFrame) -> DataFrame:
 
 
 def _phrases(length: int) -> Column:
-    """Every run of ``length`` consecutive ``words``."""
-    starts = F.when(F.size("words") >= length, F.sequence(F.lit(1), F.size("words") - length + 1))
-    return F.transform(starts, lambda at: F.slice("words", at, length))
+    """Every run of ``length`` consecutive ``words``, made by zipping shifted copies of them."""
+    count = F.greatest(F.size("words") - length + 1, F.lit(0))
+    return F.arrays_zip(*(F.slice("words", start, count) for start in range(1, length + 1)))

@@ -22,6 +22,9 @@ from corpuslake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_SHARD_TOTALS = "shard_domain_totals"
+_DOMAIN_TOTALS = "domain_totals"
+
 
 def publish(profile: DataFrame, target: Table) -> int:
     """Replace a table with a domain profile, largest domain first, and return the rows loaded."""
@@ -35,6 +38,15 @@ def build_gold(lake: Lakehouse) -> int:
     return publish(domain_profile(lake.silver.read()), lake.gold)
 
 
+def seed_totals(lake: Lakehouse) -> None:
+    """Make silver the state that :func:`merge_into_gold` continues from.
+
+    The first merge does this by itself. Do it again after silver has changed in a way that was
+    not merged, as by a full refine run, an upsert or late scores.
+    """
+    lake.state(_SHARD_TOTALS).replace(_shard_totals(lake.silver.read()))
+
+
 def merge_into_gold(
     lake: Lakehouse, delivery: DataFrame, options: RefineOptions = STANDARD_OPTIONS
 ) -> int:
@@ -44,13 +56,14 @@ def merge_into_gold(
     totals out of the domains' and adds the new ones, so its work follows the delivery and the
     number of domains, and no other document is read. Merging a delivery again changes nothing.
     """
-    per_shard, per_domain = lake.state("shard_domain_totals"), lake.state("domain_totals")
-    # Each merge writes both tables once. If they are out of step, one stopped in between.
+    per_shard, per_domain = lake.state(_SHARD_TOTALS), lake.state(_DOMAIN_TOTALS)
+    if not per_shard.exists() and lake.silver.exists():
+        seed_totals(lake)
+    # Each merge writes both tables once. Seeding, or a merge that stopped, leaves them out of step.
     if per_shard.version().number != per_domain.version().number:
         per_domain.replace(add_totals(per_shard.read(), "domain"))
 
-    accepted = options.judge(delivery).accepted
-    fresh = totals_by(accepted, "shard", "domain").hint("rebalance", "shard")
+    fresh = _shard_totals(options.judge(delivery).accepted)
     if per_shard.exists():
         fresh = materialize(fresh)
         stale = find(per_shard, delivered_shards(delivery))
@@ -62,3 +75,8 @@ def merge_into_gold(
         parts = per_shard.read()
     per_domain.replace(add_totals(parts, "domain").where(F.greatest(*TOTALS) > 0))
     return publish(profile_from_totals(per_domain.read()), lake.gold)
+
+
+def _shard_totals(silver: DataFrame) -> DataFrame:
+    """Totals per shard and domain, laid out so that a shard's rows share few files."""
+    return totals_by(silver, "shard", "domain").hint("rebalance", "shard")

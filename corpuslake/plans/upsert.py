@@ -23,7 +23,7 @@ from corpuslake.plans.refine import (
     store_rejects,
 )
 from corpuslake.plans.runs import Run, start_run
-from corpuslake.schemas import GATE_COLUMNS, require_columns
+from corpuslake.schemas import require_columns
 from corpuslake.sources import VersionedTable
 from corpuslake.sources.parquet import save
 from corpuslake.sources.routing import RoutedRows, write_routed
@@ -46,7 +46,7 @@ def upsert(
     The winner does not depend on the order of loads, so they can be repeated or swapped. Only the
     files that hold a delivered id are rewritten, and silver changes in one commit.
     """
-    require_columns(delivery.schema, GATE_COLUMNS)
+    require_columns(options.judge(delivery).rows.schema, order_by)
     run, silver = run or start_run(lake), lake.silver
     contested, stale_files = _find_contested(silver, delivery)
 

@@ -1,5 +1,7 @@
 """Declared schemas of the lakehouse's input tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -73,7 +75,7 @@ GATE_COLUMNS = ("id", "text", "int_score")
 REQUIRED_COLUMNS = ("id", "text", "url", "int_score")
 
 
-def require_columns(schema: StructType, names: tuple[str, ...]) -> None:
+def require_columns(schema: StructType, names: Sequence[str]) -> None:
     """Fail early, naming every missing column at once."""
     missing = [name for name in names if name not in schema.names]
     if missing:

@@ -21,8 +21,9 @@ from corpuslake.sources.shard_folders import (
 DATA_FILES = "*.parquet"
 
 _WRITE_DEFAULTS = {
-    # Prose takes about 40% less room than with Snappy, in about the same time.
+    # At this level prose takes about 30% less room than with Snappy, in about the same time.
     "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
     # Spark's own default, INT96, has no statistics, so a filter on time could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Let a task write to several folders side by side instead of sorting its texts first.
@@ -133,7 +134,8 @@ class ParquetFolder:
         now_empty = {folder_of(shard) for shard in set(delivered) - written}
         if now_empty or not written:
             stored = self._shard_folders()
-            for folder in now_empty & stored if stored else [SCHEMA_ONLY_FOLDER]:
+            to_empty = (now_empty & stored) if stored else {SCHEMA_ONLY_FOLDER}
+            for folder in to_empty:
                 save(rows.limit(0), filesystem.join(self.path, folder), mode="overwrite")
         return written
 

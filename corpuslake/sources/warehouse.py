@@ -96,7 +96,7 @@ class JdbcTable:
         """
         rows, totals = materialize_with_totals(rows, loaded=F.count("*"))
         self._load(rows, "overwrite")
-        count = f"(SELECT COUNT(*) AS stored FROM {self.name}) counted"
+        count = f"(SELECT COUNT(*) AS row_total FROM {self.name}) counted"
         stored = self.spark.read.jdbc(self.url, count, properties=dict(self.options)).first()[0]
         if stored != totals["loaded"]:
             raise RuntimeError(f"{self.name} holds {stored} rows after loading {totals['loaded']}")

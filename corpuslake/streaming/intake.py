@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -28,13 +29,18 @@ CATCH_UP = Pace()
 
 
 def bronze_stream(lake: Lakehouse, schema: StructType, pace: Pace) -> DataFrame:
-    """The rows of each bronze file, once. Files must appear whole and never change."""
+    """The rows of each bronze file, once. Files must appear whole and never be replaced.
+
+    A row that does not say when it landed gets the time of its file as ``landed_at``.
+    """
     reader = lake.spark.readStream.schema(schema).options(
         pathGlobFilter=DATA_FILES, recursiveFileLookup=True, maxFileAge=_NEVER_TOO_OLD
     )
     if pace.max_files is not None:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
-    return reader.parquet(lake.bronze.path)
+    stated = ["landed_at"] if "landed_at" in schema.names else []
+    landed_at = F.coalesce(*stated, "_metadata.file_modification_time")
+    return reader.parquet(lake.bronze.path).withColumn("landed_at", landed_at)
 
 
 def start(

@@ -74,6 +74,12 @@ def test_streams_follow_landed_shards(run, lake, source):
     assert run("release-days", "--min-avg-quality", "4") == run("release-days") == cli.UNFIT
 
 
+def test_a_stream_keeps_the_declared_columns(run, lake, source):
+    assert run("land", "--source", source) == 0
+    assert run("stream", "refine", "--schema", "id string, text string, int_score bigint") == 0
+    assert lake.silver.read().columns == ["id", "text", "int_score", "landed_at", "cleaned_text"]
+
+
 def test_a_query_can_be_saved(spark, sample_tables, tmp_path):
     output = str(tmp_path / "report")
     command = ["query", "small_file_report", "--data", sample_tables, "--output", output]

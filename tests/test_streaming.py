@@ -2,7 +2,7 @@
 
 import os
 import time
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -133,3 +133,14 @@ def test_a_breach_holds_all_later_days_through_crashes_and_restarts(lake, monkey
     assert_rows(lake.refined("id"), [("a", "silver"), (None, "dlq")])
     withheld = rows_of(lake.quarantine.read(), "id", "verdict")
     assert withheld == [("b", "breached"), ("c", "held"), ("d", "held")]
+
+
+def test_rows_without_a_landing_time_belong_to_the_day_of_their_file(lake):
+    file = arrive(lake, "undated", document("a", landed_at=None), on_day(-1, "b"))
+    os.utime(file, (LANDED.timestamp(), LANDED.timestamp()))
+    streaming.release_healthy_days(lake).awaitTermination()
+    assert rows_of(streaming.day_verdicts(lake), "landed_on", "state") == [
+        (date(2026, 1, 9), "released"),
+        (date(2026, 1, 10), "released"),
+    ]
+    assert rows_of(lake.silver.read(), "id") == [("a",), ("b",)]

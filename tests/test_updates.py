@@ -5,9 +5,9 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from corpuslake import build_gold, compact, refine
+from corpuslake import SchemaError, build_gold, compact, gate, refine, start_run
 from corpuslake.operators.changes import diff_documents
-from corpuslake.plans.gold import merge_into_gold
+from corpuslake.plans.gold import merge_into_gold, seed_totals
 from corpuslake.plans.recovery import repair_dead_letters, replay_dead_letters
 from corpuslake.plans.updates import apply_score_revisions, backfill
 from corpuslake.plans.upsert import upsert
@@ -113,6 +113,26 @@ def test_an_upsert_of_new_ids_rewrites_no_file(spark, lake):
     assert before.items() <= lake.silver.file_sizes().items()
 
 
+def test_an_interrupted_upsert_changes_nothing_until_it_is_repeated(spark, lake, monkeypatch):
+    upsert(lake, frame(spark, [document("a"), document("b")]).coalesce(1))
+    delivery = frame(spark, [document("a", int_score=5), document("c"), document(None)])
+    run = start_run(lake)
+    with monkeypatch.context() as patched, pytest.raises(Killed):
+        patched.setattr(VersionedTable, "commit", kill)
+        upsert(lake, delivery, run=run)
+    assert rows_of(lake.silver.read(), "id", "int_score") == [("a", 3), ("b", 3)]
+
+    upsert(lake, delivery, run=run)
+    assert rows_of(lake.silver.read(), "id", "int_score") == [("a", 5), ("b", 3), ("c", 3)]
+    assert lake.dead_letters.read().count() == 1
+
+
+def test_an_upsert_needs_the_columns_that_tell_versions_apart(spark, lake):
+    with pytest.raises(SchemaError, match="crawled_at"):
+        upsert(lake, frame(spark, [document()]).drop("crawled_at"))
+    assert not data_files(lake.root)
+
+
 @pytest.fixture
 def scored(spark, lake):
     lake.bronze.replace(frame(spark, [document(id) for id in "aabcde"]))
@@ -192,6 +212,17 @@ def test_merged_domains_enter_and_leave_gold(spark, lake):
     assert rows_of(lake.gold.read(), "domain", "total_documents") == [("c", 3)]
 
 
+def test_merging_continues_from_silver(spark, lake):
+    lake.silver.replace(gate(on_domains(spark, "s1", "aab")).accepted)
+    merge_into_gold(lake, on_domains(spark, "s2", "b"))
+    assert rows_of(lake.gold.read(), "domain", "total_documents") == [("a", 2), ("b", 2)]
+
+    lake.silver.replace(gate(on_domains(spark, "s3", "c")).accepted)
+    seed_totals(lake)
+    merge_into_gold(lake, on_domains(spark, "s4", "ac"))
+    assert rows_of(lake.gold.read(), "domain", "total_documents") == [("c", 2)]
+
+
 def test_a_merge_that_stopped_between_its_tables_is_completed(spark, lake, monkeypatch):
     merge_into_gold(lake, on_domains(spark, "s1", "aa"))
     with monkeypatch.context() as patched, pytest.raises(Killed):
