@@ -14,16 +14,19 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def with_revised_scores(documents: DataFrame, latest: DataFrame) -> DataFrame:
-    """Replace ``int_score`` where an id has a revision, even by null, and add ``revised``.
+    """Replace ``int_score`` where an id has a revision, even by null.
 
-    A document's first revision leaves the score that it came with in ``original_score``.
+    ``revised`` tells whether there was one, and ``score_changed`` whether it made a difference.
+    A document's first change leaves the score that it came with in ``original_score``.
     """
     revised, old_score = F.col("revised").isNotNull(), F.col("int_score")
     new_score = F.col("revised_score").try_cast(documents.schema["int_score"].dataType)
+    differs = revised & ~old_score.eqNullSafe(new_score)
     changed = {
         "int_score": F.when(revised, new_score).otherwise(old_score),
-        "original_score": _noted_score_or(documents, F.when(revised, old_score)),
+        "original_score": _noted_score_or(documents, F.when(differs, old_score)),
         "revised": revised,
+        "score_changed": differs,
     }
     joined = documents.join(latest.withColumn("revised", F.lit(True)), "id", "left")
     return joined.withColumns(changed).select(*dict.fromkeys([*documents.columns, *changed]))

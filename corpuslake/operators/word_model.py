@@ -93,6 +93,14 @@ def novelty_scores(history: DataFrame, delivery: DataFrame, folds: int = 5) -> D
     return materialize(model.score(labelled.where(held_out), *keep, out="incoming_probability"))
 
 
+def semantic_drift(history: DataFrame, delivery: DataFrame) -> DataFrame:
+    """One row: how well held-out texts of the two sides are told apart, and how many there were."""
+    scores = novelty_scores(history, delivery)
+    return separation(scores, "is_incoming", "incoming_probability").withColumnsRenamed(
+        {"negatives": "baseline_documents", "positives": "current_documents"}
+    )
+
+
 def is_held_out(folds: int) -> Column:
     """Whether a document is kept out of training. Equal texts always agree."""
     return char_length("cleaned_text") % folds == 0

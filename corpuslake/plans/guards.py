@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslake.operators.baselines import learn_floors
+from corpuslake.operators.baselines import judge_by_floors, learn_floors
 from corpuslake.operators.drift import (
     STANDARD_FLOORS,
     Floor,
@@ -105,6 +105,15 @@ def store_learned_floors(lake: Lakehouse, history: DataFrame) -> DataFrame:
     return floors.read()
 
 
+def judge_by_learned_floors(
+    lake: Lakehouse, delivery: DataFrame, options: RefineOptions = STANDARD_OPTIONS
+) -> DataFrame:
+    """Each shard of a raw delivery against the floors that :func:`store_learned_floors` kept."""
+    judged = options.judge(delivery)
+    shards = corpus_profile(judged.rows, "shard", counting=judged.is_accepted)
+    return judge_by_floors(shards, lake.state(LEARNED_FLOORS).read())
+
+
 def refine_with_quarantine(
     lake: Lakehouse,
     floors: Sequence[Floor] = STANDARD_FLOORS,

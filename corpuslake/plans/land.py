@@ -32,7 +32,13 @@ def land(
     else:
         scans = [read_shards(spark, source, pattern)]
     bronze = ParquetFolder(spark, destination)
-    landed = set().union(*(bronze.replace_shards(with_shard_name(scan)) for scan in scans))
+    first, *others = map(with_shard_name, scans)
+    landed = bronze.replace_shards(first)
+    for rows in others:
+        # A shard can span files of several schemas, and one part must not replace another.
+        begun = F.col("shard").cast("string").isin(landed)
+        bronze.extend_shards(rows.where(begun))
+        landed |= bronze.replace_shards(rows.where(~begun))
     log.info("landed %d shard(s) in %s", len(landed), destination)
     return landed
 

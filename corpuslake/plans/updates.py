@@ -79,23 +79,26 @@ def apply_score_revisions(
     Changed rows keep their first score as ``original_score``, and their counts are returned. If
     no score changes, nothing is written and the result is ``None``.
     """
-    version = lake.silver.version().number
+    silver = lake.silver
     latest = as_lookup(latest_revisions(revisions))
-    scores = lake.silver.read(version).select("id", "int_score").join(latest, "id")
-    outdated = scores.where(~F.col("int_score").eqNullSafe(F.col("revised_score")))
-    changes = as_lookup(outdated.select(*latest.columns).distinct())
-    if changes.isEmpty():
+    other_score = ~F.col("int_score").eqNullSafe(F.col("revised_score"))
+    outdated = (F.col("id") == F.col("revised_id")) & other_score
+    files = silver.files_holding(latest.withColumnRenamed("id", "revised_id"), on=outdated)
+    if not files:
         return None
 
     # Every attempt on one version of silver is the same run, so a retry cannot double its rejects.
     attempts = Journal(lake.spark, lake.path("state", "score_revision_runs"))
-    run = start_run(lake, attempts.once(f"silver-{version}", lambda: start_run(lake).id))
+    run_id = attempts.once(f"silver-{silver.version().number}", lambda: start_run(lake).id)
+    run = start_run(lake, run_id)
 
-    stored = find(lake.silver, changes.select("id"))
-    rescored = Gate(with_revised_scores(stored.in_files, changes), options.rules)
-    routes = {_UNCHANGED: ~F.col("revised"), ACCEPTED: rescored.is_accepted, REJECTED: F.lit(True)}
-    routed = write_routed(rescored.rows, lake.silver.draft(), routes, without=["revised"])
+    rescored = with_revised_scores(silver.read(files=files), latest)
+    routes = {
+        _UNCHANGED: ~F.col("score_changed"),
+        ACCEPTED: Gate(rescored, options.rules).is_accepted,
+        REJECTED: F.lit(True),
+    }
+    routed = write_routed(rescored, silver.draft(), routes, without=["revised", "score_changed"])
     store_rejects(lake, routed, run, options)
-    staying = [routed.path(_UNCHANGED), routed.path(ACCEPTED)]
-    lake.silver.commit(staying, routed.schema, replacing=stored.files)
+    silver.commit([routed.path(_UNCHANGED), routed.path(ACCEPTED)], routed.schema, replacing=files)
     return finish_run(lake, run, routed.counts, "silver_score_revision")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpuslake.errors import BreachError
 from corpuslake.operators.poisoning import suspect_documents
-from corpuslake.operators.word_model import novelty_scores, separation
+from corpuslake.operators.word_model import novelty_scores, semantic_drift, separation
 from corpuslake.plans.guards import POISONING_REPORT, publish_if_healthy, screen_delivery
 from corpuslake.queries.inputs import DELIVERY, HISTORY, accepted, trial_lakehouse
 
@@ -28,10 +28,7 @@ def learn_drift_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def semantic_drift_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Semantic drift as one number to track: the held-out AUC of :func:`learn_drift_detector`."""
-    scores = novelty_scores(accepted(spark, data_dir, HISTORY), accepted(spark, data_dir, DELIVERY))
-    return separation(scores, "is_incoming", "incoming_probability").withColumnsRenamed(
-        {"negatives": "baseline_documents", "positives": "current_documents"}
-    )
+    return semantic_drift(accepted(spark, data_dir, HISTORY), accepted(spark, data_dir, DELIVERY))
 
 
 def detect_dataset_poisoning(spark: SparkSession, data_dir: str) -> DataFrame:

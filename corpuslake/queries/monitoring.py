@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from corpuslake.errors import DriftError
 from corpuslake.operators import baselines, distributions
 from corpuslake.operators.drift import check_drift, corpus_profile
-from corpuslake.operators.gate import gate
 from corpuslake.operators.profile import domain_profile
-from corpuslake.plans.guards import publish_if_healthy, refine_with_quarantine, store_learned_floors
+from corpuslake.plans.guards import (
+    judge_by_learned_floors,
+    publish_if_healthy,
+    refine_with_quarantine,
+    store_learned_floors,
+)
 from corpuslake.queries import sql
 from corpuslake.queries.inputs import (
     DELIVERY,
@@ -141,10 +145,9 @@ def drift_outlier_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_drift_floors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store floors from history's shards, and judge the delivery's shards by them."""
-    floors = store_learned_floors(trial_lakehouse(spark), accepted(spark, data_dir))
-    delivery = gate(load(spark, data_dir, DELIVERY))
-    shards = corpus_profile(delivery.rows, "shard", counting=delivery.is_accepted)
-    return baselines.judge_by_floors(shards, floors)
+    lake = trial_lakehouse(spark)
+    store_learned_floors(lake, accepted(spark, data_dir))
+    return judge_by_learned_floors(lake, load(spark, data_dir, DELIVERY))
 
 
 LEARNED_FLOOR_VERDICTS_SQL = f"""

@@ -1,5 +1,6 @@
 """Where rows are read from and written to."""
 
+from corpuslake.sources.listing import list_objects
 from corpuslake.sources.parquet import ParquetFolder, read_shards, read_table, write_table
 from corpuslake.sources.schema_groups import file_schemas, read_by_schema
 from corpuslake.sources.versioned import VersionedTable
@@ -16,6 +17,7 @@ __all__ = [
     "Table",
     "VersionedTable",
     "file_schemas",
+    "list_objects",
     "read_by_schema",
     "read_shards",
     "read_table",

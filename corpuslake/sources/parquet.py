@@ -27,7 +27,7 @@ _WRITE_DEFAULTS = {
     # Spark's own default, INT96, has no statistics, so a filter on time could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Let a task write to several folders side by side instead of sorting its texts first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 
@@ -63,10 +63,11 @@ def write_table(
     format: str = "parquet",
     mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
+    **options: str,
 ) -> int:
     """Write a table by path and return its rows, counted during the write."""
     rows, seen = counted(rows)
-    save(rows, path, format, mode, partition_by)
+    save(rows, path, format, mode, partition_by, **options)
     return seen.get["rows"]
 
 
@@ -139,6 +140,10 @@ class ParquetFolder:
                 save(rows.limit(0), filesystem.join(self.path, folder), mode="overwrite")
         return written
 
+    def extend_shards(self, rows: DataFrame) -> None:
+        """Add rows to their shards, keeping what those already hold."""
+        save(with_shard_folder(rows), self.path, mode="append", partition_by=[SHARD_FOLDER])
+
     def shards(self) -> set[str]:
         """The names of the stored shards. Files are read only where a folder's name cannot tell."""
         names = {folder: plain_name(folder) for folder in self._shard_folders()}

@@ -13,7 +13,7 @@ from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -68,10 +68,14 @@ class VersionedTable:
         listing = self._load(self.spark.read.format("binaryFile"), self._committed().paths)
         return {_relative(path): size for path, size in listing.select("path", "length").collect()}
 
-    def files_holding(self, keys: DataFrame) -> list[str]:
-        """The data files with a row that matches ``keys``, found by reading key columns only."""
-        located = self.read().select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        files = located.join(keys, keys.columns, "left_semi").select("_file").distinct()
+    def files_holding(self, keys: DataFrame, on: Column | None = None) -> list[str]:
+        """The data files with a row that matches ``keys``, by default in all of their columns.
+
+        Only the columns that are compared are read.
+        """
+        located = self.read().withColumn("_file", F.col("_metadata.file_path"))
+        matching = located.join(keys, keys.columns if on is None else on, "left_semi")
+        files = matching.select("_file").distinct()
         return [_relative(unquote(path)) for (path,) in files.collect()]
 
     def replace(self, rows: DataFrame) -> int:

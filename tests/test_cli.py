@@ -3,6 +3,8 @@
 import pytest
 
 from corpuslake import Lakehouse, cli
+from corpuslake.cli.commands import COMMANDS
+from corpuslake.queries.housekeeping import small_file_report
 from corpuslake.schemas import SCORE_REVISIONS
 from tests.comparison import assert_rows, rows_of
 from tests.tables import LANDED, document, write_file
@@ -80,9 +82,26 @@ def test_a_stream_keeps_the_declared_columns(run, lake, source):
     assert lake.silver.read().columns == ["id", "text", "int_score", "landed_at", "cleaned_text"]
 
 
+def test_reports_can_be_printed_and_saved(spark, run, source, tmp_path, capsys):
+    assert run("refine", "--bronze", source) == run("report", "reject-causes") == 0
+    assert "null_score" in capsys.readouterr().out
+
+    saving = ["--output", str(tmp_path / "verdicts"), "--format", "csv"]
+    assert run("learn-floors") == run("compare", "learned-floors", "--source", source, *saving) == 0
+    saved = spark.read.csv(str(tmp_path / "verdicts"), header=True)
+    assert set(rows_of(saved, "shard", "passed")) == {("s1", "true"), ("s2", "true")}
+
+
+@pytest.mark.parametrize("command", COMMANDS)
+def test_every_command_explains_itself(command, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main([command, "--help"])
+    assert "--master" in capsys.readouterr().out
+
+
 def test_a_query_can_be_saved(spark, sample_tables, tmp_path):
     output = str(tmp_path / "report")
     command = ["query", "small_file_report", "--data", sample_tables, "--output", output]
     assert cli.main(command) == 0
-    expected = cli.available_queries()["small_file_report"](spark, sample_tables)
+    expected = small_file_report(spark, sample_tables)
     assert_rows(spark.read.parquet(output), rows_of(expected))

@@ -67,6 +67,15 @@ def test_files_of_conflicting_schemas_land_with_their_own_types(spark, tmp_path,
     assert landed == [[("a", 3)], [(7, "x")]]
 
 
+def test_a_shard_that_spans_two_schemas_lands_whole(spark, tmp_path, lake):
+    write_file(tmp_path / "source" / "a.parquet", [document("a")])
+    write_file(tmp_path / "source" / "b.parquet", [document(7, int_score="x")], DRIFTED)
+    for _ in range(2):
+        assert land(spark, str(tmp_path / "source"), lake.bronze.path, mixed_schemas=True) == {"s1"}
+    scans = read_by_schema(spark, lake.bronze.path)
+    assert sorted(str(id) for scan in scans for (id,) in rows_of(scan, "id")) == ["7", "a"]
+
+
 def test_an_unreadable_source_fails_and_changes_nothing(spark, tmp_path, lake, configure):
     configure({"spark.sql.files.ignoreCorruptFiles": "true"})
     source = tmp_path / "source"
