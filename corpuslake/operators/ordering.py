@@ -1,5 +1,6 @@
 """Operations that depend on order, without sending a table or a hot key through one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 from corpuslake.sources.literals import literal_rows
 from corpuslake.sources.scratch import materialize
 
-_MERGE_TASKS = 32
 # The low 33 bits of monotonically_increasing_id() count the rows of a partition.
 _POSITION_IN_PARTITION = 2**33 - 1
 
@@ -73,8 +73,8 @@ def cap_rows(rows: DataFrame, limit: int, order_by: Sequence[str]) -> DataFrame:
 
 
 def _first(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
-    """``orderBy().limit()`` as a tree: the last task sees ``_MERGE_TASKS * limit`` rows at most."""
-    slots = rows.sparkSession.sparkContext.defaultParallelism
+    """``orderBy().limit()`` in two levels, so that no task merges the heads of a whole scan."""
+    mergers = math.isqrt(rows.rdd.getNumPartitions()) + 1
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_IN_PARTITION)
-    heads = rows.coalesce(slots).sortWithinPartitions(*order).where(position < limit)
-    return heads.repartition(min(slots, _MERGE_TASKS)).orderBy(*order).limit(limit)
+    heads = rows.sortWithinPartitions(*order).where(position < limit)
+    return heads.repartition(mergers).orderBy(*order).limit(limit)

@@ -1,8 +1,10 @@
 """Screening a delivery for tampering that leaves scores and lengths looking normal.
 
-Both signs are read from the text, with trusted history as the yardstick:
+Three signs are read from the text, with trusted history as the yardstick:
 
 * *disguised* documents carry an acceptable score but read like history's low-scored ones;
+* *unfamiliar* documents carry an acceptable score but lack history's common words, as gibberish
+  or an encoded payload does;
 * *planted* phrases recur across the delivery although history hardly knows them, as an injected
   trigger or a flood of copies does.
 """
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslake.errors import PoisoningError
-from corpuslake.functions import char_length, words, zero_if_null
+from corpuslake.functions import char_length, records, words, zero_if_null
 from corpuslake.operators.drift import STANDARD_FLOORS, Floor, meets_floors
 from corpuslake.operators.lookups import as_lookup
 from corpuslake.operators.word_model import WordModel, is_held_out
@@ -26,10 +28,12 @@ class Screening:
 
     junk_score: int = 1
     """Historical documents scored this or lower show what junk reads like."""
-    min_disguised: int = 5
-    """Fewer disguised documents than this never raise an alarm."""
-    disguised_lift: float = 2.0
-    """How many times history's rate of disguised documents is alarming."""
+    min_common_share: float = 0.2
+    """A document is unfamiliar if a smaller share of its words is common in history."""
+    min_flagged: int = 5
+    """Fewer disguised, or unfamiliar, documents than this never raise an alarm."""
+    flagged_lift: float = 2.0
+    """How many times history's own rate of such documents is alarming."""
     min_surprise: float = 20.0
     """The G statistic that this excess must reach; 20 is about one chance in 250,000."""
     phrase_words: int = 5
@@ -111,17 +115,15 @@ def suspect_documents(
 ) -> DataFrame:
     """The delivered documents to inspect after an alarm, one row for each ``sign`` they show.
 
-    A disguised document comes with its ``junk_probability``, a planted one with a ``phrase``.
+    A planted document comes with a ``phrase``, the others with their ``junk_probability`` and
+    their ``common_share`` of words.
     """
     scored = _junk_model(history, screening).score(delivery, "shard", "id", "int_score")
-    disguised = scored.where(_is_disguised(screening)).select(
-        "shard",
-        "id",
-        F.lit("disguised").alias("sign"),
-        F.col("probability").alias("junk_probability"),
-    )
+    signs = records({"sign": name, "shown": shown} for name, shown in _signs(screening).items())
+    junk_probability = F.col("probability").alias("junk_probability")
+    flagged = scored.select("shard", "id", signs, junk_probability, "common_share").where("shown")
     planted = planted_documents(history, delivery, screening).withColumn("sign", F.lit("planted"))
-    return disguised.unionByName(planted, allowMissingColumns=True)
+    return flagged.drop("shown").unionByName(planted, allowMissingColumns=True)
 
 
 def poisoning_report(
@@ -137,12 +139,12 @@ def poisoning_report(
     floors would have caught the rows anyway, and ``poisoned`` if they would have passed.
     """
     model = _junk_model(history, screening)
-    is_junk, disguised = _is_junk(screening), _is_disguised(screening)
-
-    # What the model flags among historical documents that it has not seen is its normal error.
-    unseen = model.score(history.where(is_held_out(_FOLDS) & ~is_junk), "int_score")
-    flagged, checked = unseen.agg(F.count_if(disguised), F.count("*")).first()
-    usual_rate = (flagged + 1) / (checked + 2)
+    usual_rates = _usual_rates(model, history, screening)
+    tallies = []
+    for sign, shown in _signs(screening).items():
+        expected = F.count_if(~_is_junk(screening)) * usual_rates[sign]
+        tallies.append(F.count_if(shown).alias(f"{sign}_documents"))
+        tallies.append(expected.alias(f"{sign}_expected"))
 
     measured = delivery.withColumn("char_length", char_length("cleaned_text"))
     evidence = model.score(measured, "shard", "int_score", "char_length").unionByName(
@@ -153,12 +155,12 @@ def poisoning_report(
         F.count("probability").alias("documents"),
         F.avg("int_score").alias("avg_quality"),
         F.avg("char_length").alias("avg_char_length"),
-        F.count_if(disguised).alias("disguised_documents"),
-        (F.count_if(~is_junk) * usual_rate).alias("disguised_expected"),
+        *tallies,
         F.count("phrase").alias("planted_documents"),
         F.min("phrase").alias("planted_phrase"),
     )
-    tampered = _too_many_disguised(screening) | (F.col("planted_documents") > 0)
+    excess = _too_many("disguised", screening) | _too_many("unfamiliar", screening)
+    tampered = excess | (F.col("planted_documents") > 0)
     passes = meets_floors(floors)
     verdict = F.when(~tampered, "clean").when(passes, "poisoned").otherwise("polluted")
     return groups.select(
@@ -185,16 +187,31 @@ def _is_junk(screening: Screening) -> Column:
     return F.col("int_score") <= screening.junk_score
 
 
-def _is_disguised(screening: Screening) -> Column:
-    return ~_is_junk(screening) & (F.col("probability") > 0.5)
+def _signs(screening: Screening) -> dict[str, Column]:
+    """The signs that a single document can show, given its scores from the word model."""
+    acceptable = ~_is_junk(screening)
+    return {
+        "disguised": acceptable & (F.col("probability") > 0.5),
+        "unfamiliar": acceptable & (F.col("common_share") < screening.min_common_share),
+    }
+
+
+def _usual_rates(model: WordModel, history: DataFrame, screening: Screening) -> dict[str, float]:
+    """How often each sign shows in acceptable historical documents that the model has not seen."""
+    unseen = model.score(history.where(is_held_out(_FOLDS) & ~_is_junk(screening)), "int_score")
+    rates = (
+        ((F.count_if(shown) + 1) / (F.count("*") + 1)).alias(sign)
+        for sign, shown in _signs(screening).items()
+    )
+    return unseen.agg(*rates).first().asDict()
 
 
-def _too_many_disguised(screening: Screening) -> Column:
-    found, expected = F.col("disguised_documents"), F.col("disguised_expected")
+def _too_many(sign: str, screening: Screening) -> Column:
+    found, expected = F.col(f"{sign}_documents"), F.col(f"{sign}_expected")
     surprise = 2 * (found * F.log(F.try_divide(found, expected)) - (found - expected))
     return (
-        (found >= screening.min_disguised)
-        & (found >= screening.disguised_lift * expected)
+        (found >= screening.min_flagged)
+        & (found >= screening.flagged_lift * expected)
         & (surprise >= screening.min_surprise)
     )
 

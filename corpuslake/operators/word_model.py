@@ -14,11 +14,16 @@ from corpuslake.sources.scratch import materialize, materialize_with_totals
 BUCKETS = 2**18
 # Weights are whole multiples of this unit, so their sum does not depend on the order of adding.
 _WEIGHT_UNIT = 1e-6
+# A word is common if at least this share of the training documents hold it.
+_COMMON_SHARE = 0.01
 
 
 @dataclass(frozen=True)
 class WordModel:
-    """The log-odds that each word bucket, and the prior, give to the positive class."""
+    """The log-odds that each word bucket, and the prior, give to the positive class.
+
+    ``weights`` also marks the buckets of common words.
+    """
 
     weights: DataFrame
     prior: float
@@ -52,13 +57,17 @@ class WordModel:
 
         saw_both = totals["positive"] > 0 and totals["negative"] > 0
         weight = log_rate("positive") - log_rate("negative") if saw_both else F.lit(0)
-        return cls(
-            counts.select("bucket", (weight / _WEIGHT_UNIT).cast("bigint").alias("weight")),
-            math.log((totals["positive_documents"] + 1) / (totals["negative_documents"] + 1)),
+        positives, negatives = totals["positive_documents"], totals["negative_documents"]
+        holders = F.col("positive") + F.col("negative")
+        weights = counts.select(
+            "bucket",
+            (weight / _WEIGHT_UNIT).cast("bigint").alias("weight"),
+            (holders >= _COMMON_SHARE * (positives + negatives)).alias("common"),
         )
+        return cls(weights, math.log((positives + 1) / (negatives + 1)))
 
-    def score(self, silver: DataFrame, *keep: str, out: str = "probability") -> DataFrame:
-        """The columns ``keep`` and each document's probability of being positive.
+    def score(self, silver: DataFrame, *keep: str) -> DataFrame:
+        """Per document: ``keep``, its ``probability`` of being positive, and its ``common_share``.
 
         A document's words meet the broadcast weights and are summed again within the same
         task, so one narrow row per document is shuffled. The sum is damped by the square root
@@ -68,10 +77,13 @@ class WordModel:
         return (
             silver.select(*keep, "cleaned_text", F.monotonically_increasing_id().alias("_document"))
             .select("_document", *keep, F.explode_outer(_vocabulary()).alias("word"))
-            .select("_document", *keep, _bucket())
+            .select("_document", *keep, "word", _bucket())
             .join(F.broadcast(self.weights), "bucket", "left")
             .groupBy("_document", *keep)
-            .agg((1 / (1 + F.exp(-self.prior - evidence))).alias(out))
+            .agg(
+                (1 / (1 + F.exp(-self.prior - evidence))).alias("probability"),
+                F.try_divide(F.count_if("common"), F.count("word")).alias("common_share"),
+            )
             .drop("_document")
         )
 
@@ -90,7 +102,8 @@ def novelty_scores(history: DataFrame, delivery: DataFrame, folds: int = 5) -> D
     held_out = is_held_out(folds)
     model = WordModel.fit(labelled.where(~held_out), F.col("is_incoming"))
     keep = ("is_incoming", "id", "char_length")
-    return materialize(model.score(labelled.where(held_out), *keep, out="incoming_probability"))
+    scores = model.score(labelled.where(held_out), *keep)
+    return materialize(scores.select(*keep, F.col("probability").alias("incoming_probability")))
 
 
 def semantic_drift(history: DataFrame, delivery: DataFrame) -> DataFrame:

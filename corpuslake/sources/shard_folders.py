@@ -17,7 +17,8 @@ SHARD_FOLDER = "shard_folder"
 # A table without any shard still needs one file to carry its schema.
 SCHEMA_ONLY_FOLDER = f"{SHARD_FOLDER}=~"
 
-_PLAIN_NAME = r"[A-Za-z0-9._-]{1,200}"
+# The ending matters because Spark's readers skip folders that end in "._COPYING_".
+_PLAIN_NAME = r"[A-Za-z0-9._-]{0,199}[A-Za-z0-9]"
 _SPECIAL_CHARACTER = r"[^A-Za-z0-9._-]"
 _SIMPLIFIED_LENGTH = 100
 

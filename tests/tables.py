@@ -43,6 +43,7 @@ STRANGE_SHARDS = [
     "x/y=z",
     "50% {a,b} [1]*+é ",
     "_hid",
+    "x._COPYING_",
     "__HIVE_DEFAULT_PARTITION__",
     "\x00\U0001f600" + "long" * 100,
 ]

@@ -115,6 +115,21 @@ def test_each_kind_of_tampering_is_pinned_on_its_shard(spark, history, as_if_lar
     )
 
 
+def test_gibberish_is_found_although_it_neither_repeats_nor_reads_like_junk(spark, history):
+    gibberish = [f"zx{n}" for n in range(50_000)]
+    rows = write(3, 60, shard="honest") + write(4, 60) + write(5, 15, gibberish)
+    report = poisoning_report(history, silver_frame(spark, rows)).where("scope = 'shard'")
+    assert_rows(
+        report.select("shard", "unfamiliar_documents", "disguised_documents", "verdict"),
+        [("honest", 0, 0, "clean"), ("s1", 15, 0, "poisoned")],
+    )
+
+
+def test_without_history_no_wording_counts_as_unusual(spark):
+    report = poisoning_report(silver_frame(spark, []), silver_frame(spark, write(3, 200)))
+    assert set(verdicts(report).values()) == {"clean"}
+
+
 def test_thinly_spread_poison_shows_in_the_delivery_as_a_whole(spark, history, lake):
     rows = write(3, 200) + write(4, 40, JUNK)
     delivery = silver_frame(spark, (row | {"shard": f"s{n % 20}"} for n, row in enumerate(rows)))
