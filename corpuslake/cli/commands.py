@@ -30,6 +30,7 @@ from corpuslake.plans import gold, guards, layout, recovery, updates
 from corpuslake.plans.end_to_end import BREACH, run_lakehouse
 from corpuslake.plans.lakehouse import Lakehouse
 from corpuslake.plans.land import land, verify_landing
+from corpuslake.plans.quarantine import refine_with_quarantine, release_from_quarantine
 from corpuslake.plans.refine import refine
 from corpuslake.plans.reports import COMPARISONS, REPORTS
 from corpuslake.plans.upsert import NEWEST_VERSION, upsert
@@ -122,7 +123,7 @@ def _refine(spark: SparkSession, args: Namespace) -> None:
     lake = options.lakehouse(spark, args)
     refining, run = options.refining(args), options.run(lake, args)
     if args.quarantine_shards:
-        verdicts = guards.refine_with_quarantine(lake, options.floors(args), refining, run)
+        verdicts = refine_with_quarantine(lake, options.floors(args), refining, run)
         verdicts.where("verdict != 'pass'").show(truncate=False)
     else:
         refine(lake, refining, run)
@@ -275,9 +276,25 @@ def _release_days(spark: SparkSession, args: Namespace) -> None:
     lake, floors = options.lakehouse(spark, args), options.floors(args)
     stream = streaming.release_healthy_days(lake, floors, options.gate(args), options.schema(args))
     stream.awaitTermination()
-    breach = streaming.day_verdicts(lake).where("state = 'breached'").first()
-    if breach is not None:
-        raise BreachError(f"everything landed since {breach['landed_on']} is held")
+    if since := streaming.held_since(lake):
+        raise BreachError(f"everything landed since {since} is held")
+
+
+@_command("lift-hold", LAKE)
+def _lift_hold(spark: SparkSession, args: Namespace) -> None:
+    """Let release-days release new days again, after a breach has been dealt with."""
+    streaming.lift_hold(options.lakehouse(spark, args))
+
+
+@_command(
+    "unquarantine",
+    LAKE,
+    option("--run-id", "the run that set the rows aside", type=int, required=True),
+    option("--where", "SQL condition on the rows to release", default="true"),
+)
+def _unquarantine(spark: SparkSession, args: Namespace) -> None:
+    """Add a run's quarantined rows to silver. Each run can be released once."""
+    release_from_quarantine(options.lakehouse(spark, args), args.run_id, args.where)
 
 
 @_command("report", _one_of(REPORTS), LAKE, OUTPUT)

@@ -49,16 +49,19 @@ def shard_changes(
 
 
 def key_violations(silver: DataFrame) -> DataFrame:
-    """The ids with several rows, and whether those rows disagree on URL, score or text."""
+    """The ids with several rows, and whether those rows disagree on URL, score or text.
+
+    Nearly all ids are unique, so they are counted first and only the others are compared.
+    """
+    counts = silver.groupBy("id").agg(F.count("*").alias("row_count"))
     return (
         silver.select("id", "shard", _content().alias("content"))
-        .groupBy("id")
+        .join(as_lookup(counts.where(F.col("row_count") > 1)), "id")
+        .groupBy("id", "row_count")
         .agg(
-            F.count("*").alias("row_count"),
             F.count_distinct("shard").alias("shards"),
             F.count_distinct("content").alias("versions"),
         )
-        .where(F.col("row_count") > 1)
         .withColumn("conflicting", F.col("versions") > 1)
     )
 

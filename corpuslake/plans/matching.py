@@ -1,5 +1,6 @@
 """Updating rows of a stored table by rewriting only the files that hold them."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -29,7 +30,7 @@ class Match:
         return self.in_files.join(self.keys, self.keys.columns, how).select(*self.in_files.columns)
 
 
-def find(table: VersionedTable, keys: DataFrame) -> Match:
+def find(table: VersionedTable, keys: DataFrame, among: Collection[str] | None = None) -> Match:
     """Locate ``keys``. They should come from ``as_lookup``: if few, no stored row is shuffled."""
-    files = table.files_holding(keys)
+    files = table.files_holding(keys, among=among)
     return Match(keys, files, table.read(files=files))

@@ -29,10 +29,14 @@ class Journal:
 
     def once(self, step: str, action: Callable[[], Result]) -> Result:
         """The stored result of a step, running it first if needed. The result must fit JSON."""
-        if not filesystem.exists(self.spark, self._entry(step)):
+        if not self.has(step):
             self.record(step, action())
         return filesystem.read_json(self.spark, self._entry(step))
 
+    def has(self, step: str) -> bool:
+        """Whether a step has finished."""
+        return filesystem.exists(self.spark, self._entry(step))
+
     def record(self, step: str, result: object) -> None:
         """Store a step's result, or raise ``FileExistsError`` if it already has one."""
         filesystem.create_json(self.spark, self._entry(step), result)

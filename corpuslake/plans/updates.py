@@ -23,11 +23,11 @@ from corpuslake.plans.refine import (
     store_rejects,
 )
 from corpuslake.plans.runs import Journal, Run, start_run
-from corpuslake.sources import read_shards
+from corpuslake.sources import ParquetFolder, VersionedTable, read_shards
 from corpuslake.sources.literals import literal_rows
-from corpuslake.sources.parquet import DATA_FILES, save
+from corpuslake.sources.parquet import DATA_FILES
 from corpuslake.sources.routing import write_routed
-from corpuslake.sources.shard_folders import SHARD_FOLDER, with_shard_folder
+from corpuslake.sources.shard_folders import folder_holding, folder_of
 
 _UNCHANGED = "unchanged"
 
@@ -55,14 +55,7 @@ def backfill(
     lake.dead_letters.replace_shards(dead_letters, delivered)
     routed.discard(REJECTED)
 
-    stale_files: list[str] = []
-    if lake.silver.exists():
-        shards = literal_rows(lake.spark, ([shard] for shard in delivered), "shard string")
-        stale = find(lake.silver, as_lookup(shards))
-        stale_files = stale.files
-        # Files mix shards only after a compaction or an update by another job.
-        bystanders = with_shard_folder(stale.bystanders)
-        save(bystanders, routed.path(ACCEPTED), mode="append", partition_by=[SHARD_FOLDER])
+    stale_files = _vacate(lake.silver, delivered, routed.path(ACCEPTED))
     lake.silver.commit([routed.path(ACCEPTED)], routed.schema, replacing=stale_files)
     finish_run(lake, run, routed.counts, "silver_backfill")
 
@@ -71,6 +64,24 @@ def backfill(
     return literal_rows(lake.spark, sorted(actions.items()), "shard string, action string")
 
 
+def _vacate(silver: VersionedTable, shards: set[str], draft: str) -> list[str]:
+    """The files that hold some shards, after any other rows in them were copied to ``draft``.
+
+    A file in a shard's own folder is known by its path and is not opened. Only those written by
+    a compaction or by another job can mix shards and must be searched.
+    """
+    folders = {file: folder_holding(file) for file in silver.files()} if silver.exists() else {}
+    replaced = {folder_of(shard) for shard in shards}
+    own = [file for file, folder in folders.items() if folder in replaced]
+    mixed = [file for file, folder in folders.items() if folder is None]
+    if not mixed:
+        return own
+    names = literal_rows(silver.spark, ([shard] for shard in shards), "shard string")
+    shared = find(silver, as_lookup(names), among=mixed)
+    ParquetFolder(silver.spark, draft).extend_shards(shared.bystanders)
+    return own + shared.files
+
+
 def apply_score_revisions(
     lake: Lakehouse, revisions: DataFrame, options: RefineOptions = STANDARD_OPTIONS
 ) -> RefineResult | None:

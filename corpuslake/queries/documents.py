@@ -25,7 +25,7 @@ from corpuslake.queries.inputs import (
 
 def silver_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that passed the gate more than once, and whether their rows conflict."""
-    return key_violations(accepted(spark, data_dir))
+    return key_violations(lazily_accepted(spark, data_dir))
 
 
 KEY_VIOLATIONS_SQL = f"""

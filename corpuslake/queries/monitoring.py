@@ -12,9 +12,9 @@ from corpuslake.operators.profile import domain_profile
 from corpuslake.plans.guards import (
     judge_by_learned_floors,
     publish_if_healthy,
-    refine_with_quarantine,
     store_learned_floors,
 )
+from corpuslake.plans.quarantine import refine_with_quarantine
 from corpuslake.queries import sql
 from corpuslake.queries.inputs import (
     DELIVERY,

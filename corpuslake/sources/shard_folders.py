@@ -9,6 +9,7 @@ is simplified and followed by ``~`` and its SHA-256, which keeps different names
 
 import hashlib
 import re
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,3 +45,9 @@ def plain_name(folder: str) -> str | None:
     """The name of a folder's shard, or ``None`` if only the files inside can tell it."""
     name = folder.removeprefix(f"{SHARD_FOLDER}=")
     return name if re.fullmatch(_PLAIN_NAME, name) else None
+
+
+def folder_holding(file: str) -> str | None:
+    """The shard folder that a file lies in, or ``None`` if the file may mix shards."""
+    folder = PurePosixPath(file).parent.name
+    return folder if folder.startswith(f"{SHARD_FOLDER}=") else None

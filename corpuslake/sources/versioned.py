@@ -28,12 +28,12 @@ _RELATIVE_PATH = re.compile(r"/(data-[0-9a-f]{32}(/.*)?)\Z", re.DOTALL)
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folders and files, and the last batch of each stream in it."""
+    """One state of a table: its folders and files, and the last run that each writer added."""
 
     number: int = 0
     schema: dict = field(default_factory=StructType().jsonValue)
     paths: list[str] = field(default_factory=list)
-    stream_batches: dict[str, int] = field(default_factory=dict)
+    last_runs: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -63,17 +63,23 @@ class VersionedTable:
         reader = self.spark.read.schema(StructType.fromJson(state.schema)).format("parquet")
         return self._load(reader, state.paths if files is None else files)
 
+    def files(self, version: int | None = None) -> set[str]:
+        """The data files of a version, relative to the table."""
+        return {_relative(unquote(uri)) for uri in self.read(version).inputFiles()}
+
     def file_sizes(self) -> dict[str, int]:
         """The bytes of each current data file. No file is opened."""
         listing = self._load(self.spark.read.format("binaryFile"), self._committed().paths)
         return {_relative(path): size for path, size in listing.select("path", "length").collect()}
 
-    def files_holding(self, keys: DataFrame, on: Column | None = None) -> list[str]:
+    def files_holding(
+        self, keys: DataFrame, on: Column | None = None, among: Collection[str] | None = None
+    ) -> list[str]:
         """The data files with a row that matches ``keys``, by default in all of their columns.
 
-        Only the columns that are compared are read.
+        Only the columns that are compared are read, and only ``among`` these files if given.
         """
-        located = self.read().withColumn("_file", F.col("_metadata.file_path"))
+        located = self.read(files=among).withColumn("_file", F.col("_metadata.file_path"))
         matching = located.join(keys, keys.columns if on is None else on, "left_semi")
         files = matching.select("_file").distinct()
         return [_relative(unquote(path)) for (path,) in files.collect()]
@@ -82,9 +88,14 @@ class VersionedTable:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         return self._write(rows, replacing=None)
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, last_run: dict[str, int] | None = None) -> int:
         """Add rows without touching the files already stored."""
-        return self._write(rows, replacing=())
+        return self._write(rows, replacing=(), last_run=last_run)
+
+    def holds_run(self, writer: str, run_id: int) -> bool:
+        """Whether a commit has noted this run, or a later one, as the ``last_run`` of a writer."""
+        last = self.version().last_runs.get(writer)
+        return last is not None and last >= run_id
 
     def replace_files(self, files: Collection[str], rows: DataFrame) -> int:
         """Put ``rows`` in the place of some files, leaving all other files where they are."""
@@ -99,16 +110,19 @@ class VersionedTable:
         folders: Collection[str],
         schema: StructType,
         replacing: Collection[str] | None = None,
-        stream_batch: dict[str, int] | None = None,
+        last_run: dict[str, int] | None = None,
     ) -> None:
-        """Publish drafts, or subfolders of drafts, in the place of some files or else of all."""
+        """Publish drafts, or subfolders of drafts, in the place of some files or else of all.
+
+        A writer that must not add a run twice notes its name and the run's id as ``last_run``.
+        """
         current = self.version()
         paths = [_relative(folder) for folder in folders]
         if replacing is not None:
             paths = self._paths_without(current, set(replacing)) + paths
             schema = widen(StructType.fromJson(current.schema), schema)
-        batches = current.stream_batches | (stream_batch or {})
-        new = Version(current.number + 1, schema.jsonValue(), paths, batches)
+        last_runs = current.last_runs | (last_run or {})
+        new = Version(current.number + 1, schema.jsonValue(), paths, last_runs)
         try:
             filesystem.create_json(self.spark, self._version_file(new.number), asdict(new))
         except FileExistsError as error:
@@ -121,17 +135,22 @@ class VersionedTable:
         unused = (name for name in names if name.startswith("data-") and name not in used)
         return [filesystem.join(self.path, name) for name in unused]
 
-    def _write(self, rows: DataFrame, replacing: Collection[str] | None) -> int:
+    def _write(
+        self,
+        rows: DataFrame,
+        replacing: Collection[str] | None,
+        last_run: dict[str, int] | None = None,
+    ) -> int:
         folder = self.draft().path
         written = write_table(rows, folder)
-        self.commit([folder], rows.schema, replacing)
+        self.commit([folder], rows.schema, replacing, last_run)
         return written
 
     def _paths_without(self, version: Version, files: set[str]) -> list[str]:
         """Folders that lose no file stay one entry; the others are listed file by file."""
         if not files:
             return version.paths
-        stored = {_relative(unquote(path)) for path in self.read(version.number).inputFiles()}
+        stored = self.files(version.number)
         if not files <= stored:
             raise ConcurrentWriteError(f"files of {self.path} were replaced meanwhile")
         touched = {_top_folder(file) for file in files}

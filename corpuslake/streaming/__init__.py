@@ -4,13 +4,16 @@ Each function starts a query and returns it. Progress lives in a checkpoint unde
 root, so a stopped query resumes where it left off when it is started again.
 """
 
+from corpuslake.streaming.breaker import day_verdicts, held_since, lift_hold, release_healthy_days
 from corpuslake.streaming.intake import Pace
-from corpuslake.streaming.refine import day_verdicts, refine_stream, release_healthy_days
+from corpuslake.streaming.refine import refine_stream
 from corpuslake.streaming.reports import maintain_drift_report, maintain_gate_counts, maintain_gold
 
 __all__ = [
     "Pace",
     "day_verdicts",
+    "held_since",
+    "lift_hold",
     "maintain_drift_report",
     "maintain_gate_counts",
     "maintain_gold",

@@ -51,12 +51,15 @@ def start(
     pace: Pace,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start or resume the stream ``name``. After a crash its last batch is handled again."""
+    """Start or resume the stream ``name``. After a crash its last batch is handled again.
+
+    What a stream notes about its batches lies in its checkpoint folder, so both are reset together.
+    """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
         .foreachBatch(handle_batch)
-        .option("checkpointLocation", lake.path("streams", name, "checkpoint"))
+        .option("checkpointLocation", lake.path("streams", name))
         .trigger(**trigger)
         .start()
     )

@@ -1,21 +1,12 @@
-"""Refining shards as they land, with or without a circuit breaker."""
+"""Refining shards as they land."""
 
-import logging
-from collections.abc import Sequence
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from corpuslake.functions import utc_date
-from corpuslake.operators.drift import STANDARD_FLOORS, Floor, corpus_profile, meets_floors
-from corpuslake.operators.gate import Gate
 from corpuslake.plans.lakehouse import Lakehouse
 from corpuslake.plans.refine import (
     ACCEPTED,
-    REJECTED,
     STANDARD_OPTIONS,
     RefineOptions,
     finish_run,
@@ -24,26 +15,15 @@ from corpuslake.plans.refine import (
 )
 from corpuslake.plans.runs import Journal, Run, start_run
 from corpuslake.schemas import BRONZE
-from corpuslake.sources import ParquetFolder
-from corpuslake.sources.literals import literal_rows
-from corpuslake.sources.routing import RoutedRows, write_routed
+from corpuslake.sources.routing import RoutedRows
 from corpuslake.streaming.intake import CATCH_UP, Pace, bronze_stream, start
 
-log = logging.getLogger(__name__)
-
-RELEASED, BREACHED, HELD = "released", "breached", "held"
-_BREAKER = "circuit_breaker"
-_DAY_VERDICTS = (
-    "landed_on date, documents bigint, avg_quality double, avg_char_length double, "
-    "state string, batch_id bigint"
-)
-
 
 class BatchWriter:
     """Stores a stream's batches so that one handled twice leaves one copy in every output.
 
     A batch keeps the run id of its first attempt, which makes its dead letters and audit record
-    replace themselves. Silver notes the batch in the same commit that adds its rows.
+    replace themselves. Silver notes that id in the same commit that adds its rows.
     """
 
     def __init__(self, lake: Lakehouse, name: str, options: RefineOptions):
@@ -64,11 +44,11 @@ class BatchWriter:
         """Add a batch's accepted rows to silver and its rejects to the dead letters, and log it."""
         run, silver = self.run_of(batch_id), self.lake.silver
         store_rejects(self.lake, routed, run, self.options)
-        if silver.version().stream_batches.get(self.name, -1) < batch_id:
-            batch = {self.name: batch_id}
-            silver.commit([routed.path(ACCEPTED)], routed.schema, replacing=(), stream_batch=batch)
-        else:
+        if silver.holds_run(self.name, run.id):
             routed.discard(ACCEPTED)
+        else:
+            noted = {self.name: run.id}
+            silver.commit([routed.path(ACCEPTED)], routed.schema, replacing=(), last_run=noted)
         finish_run(self.lake, run, routed.counts)
 
 
@@ -86,70 +66,3 @@ def refine_stream(
         writer.store(split(lake, bronze, options), batch_id)
 
     return start(bronze_stream(lake, schema, pace), refine_batch, lake, name, pace)
-
-
-def release_healthy_days(
-    lake: Lakehouse,
-    floors: Sequence[Floor] = STANDARD_FLOORS,
-    options: RefineOptions = STANDARD_OPTIONS,
-    schema: StructType = BRONZE,
-    name: str = _BREAKER,
-) -> StreamingQuery:
-    """Like :func:`refine_stream`, but hold everything from the first day that misses a floor.
-
-    Each UTC day of ``landed_at`` is judged alone, before any of its rows is released. The accepted
-    rows of the breaching day and of all later days go to the quarantine, also after a restart.
-    The stream takes all that has landed in one batch and stops, so start it once a day is whole.
-    """
-    writer = BatchWriter(lake, name, options)
-
-    def judge_batch(bronze: DataFrame, batch_id: int) -> None:
-        judged = options.judge(bronze)
-        states = _judge_days(judged, floors, _verdict_log(lake, name), batch_id)
-
-        def day_is(state: str) -> Column:
-            days = [day for day in states if states[day] == state]
-            return utc_date("landed_at").isin(days).eqNullSafe(True)
-
-        if set(states.values()) - {RELEASED}:
-            verdict = F.when(day_is(BREACHED), BREACHED).otherwise(HELD)
-            withheld = judged.accepted.where(~day_is(RELEASED)).withColumn("verdict", verdict)
-            lake.quarantine.append_run(withheld, writer.run_of(batch_id).id)
-        routes = {ACCEPTED: judged.is_accepted & day_is(RELEASED), REJECTED: judged.is_rejected}
-        routed = write_routed(judged.rows, lake.silver.draft(), routes, options.by_shard)
-        writer.store(routed, batch_id)
-
-    return start(bronze_stream(lake, schema, CATCH_UP), judge_batch, lake, name, CATCH_UP)
-
-
-def day_verdicts(lake: Lakehouse, name: str = _BREAKER) -> DataFrame:
-    """The metrics and state of every day that :func:`release_healthy_days` has judged."""
-    return _verdict_log(lake, name).read_or_empty(_DAY_VERDICTS).drop("batch_id")
-
-
-def _verdict_log(lake: Lakehouse, name: str) -> ParquetFolder:
-    return ParquetFolder(lake.spark, lake.path("streams", name, "days"))
-
-
-def _judge_days(
-    judged: Gate, floors: Sequence[Floor], verdict_log: ParquetFolder, batch_id: int
-) -> dict[date, str]:
-    """Decide and store the state of a batch's days. One row per calendar day is collected."""
-    earlier = verdict_log.read_or_empty(_DAY_VERDICTS).where(F.col("batch_id") < batch_id)
-    tripped = not earlier.where(F.col("state") == BREACHED).isEmpty()
-    day = utc_date("landed_at").alias("landed_on")
-    days = corpus_profile(judged.rows, day, counting=judged.is_accepted)
-
-    states, verdicts = {}, []
-    for landed_on, *metrics, healthy in sorted(days.select("*", meets_floors(floors)).collect()):
-        if tripped:
-            states[landed_on] = HELD
-        elif healthy:
-            states[landed_on] = RELEASED
-        else:
-            states[landed_on], tripped = BREACHED, True
-            log.error("%s misses a drift floor; it and all later days are held", landed_on)
-        verdicts.append((landed_on, *metrics, states[landed_on], batch_id))
-    rows = literal_rows(verdict_log.spark, verdicts, _DAY_VERDICTS)
-    verdict_log.append_run(rows.coalesce(1), batch_id)
-    return states

@@ -74,6 +74,8 @@ def test_streams_follow_landed_shards(run, lake, source):
     assert run("land", "--source", source) == run("stream", "gold", "--max-files", "1") == 0
     assert_rows(lake.gold.read(), [("a.test", 2, 120.0, 3.0)])
     assert run("release-days", "--min-avg-quality", "4") == run("release-days") == cli.UNFIT
+    assert run("lift-hold") == run("release-days") == run("unquarantine", "--run-id", "1") == 0
+    assert rows_of(lake.silver.read(), "id") == [("a",), ("b",)]
 
 
 def test_a_stream_keeps_the_declared_columns(run, lake, source):

@@ -6,12 +6,8 @@ import pytest
 
 from corpuslake import DriftError, Floor, check_drift, drift_gate, enforce
 from corpuslake.operators import baselines, distributions
-from corpuslake.plans.guards import (
-    LEARNED_FLOORS,
-    publish_if_healthy,
-    refine_with_quarantine,
-    store_learned_floors,
-)
+from corpuslake.plans.guards import LEARNED_FLOORS, publish_if_healthy, store_learned_floors
+from corpuslake.plans.quarantine import refine_with_quarantine, release_from_quarantine
 from corpuslake.queries import sql
 from corpuslake.queries.monitoring import drift_outlier_domains
 from corpuslake.sources.literals import literal_rows
@@ -92,6 +88,16 @@ def test_breaching_shards_are_quarantined_and_no_row_is_lost(spark, lake):
     assert quarantined == [("cut", "length_breach"), ("low", "quality_breach")]
 
 
+def test_cleared_rows_leave_the_quarantine_once(spark, lake):
+    lake.bronze.replace(frame(spark, [document(id, int_score=1, shard=id) for id in "ab"]))
+    refine_with_quarantine(lake)
+    columns = lake.silver.read().columns
+    with pytest.raises(LookupError):
+        release_from_quarantine(lake, 1, "shard = 'misspelt'")
+    assert [release_from_quarantine(lake, 1, "shard = 'b'") for _ in range(2)] == [1, 0]
+    assert rows_of(lake.silver.read(), "id") == [("b",)] and lake.silver.read().columns == columns
+
+
 def test_lasting_pollution_fools_the_moving_baseline_but_not_the_trusted_one(spark):
     dumps = summaries(spark, 4, 2, 2, 2, 2, 4)
     moving = baselines.moving_baseline(dumps).where("metric = 'avg_quality' AND breached")

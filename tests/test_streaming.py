@@ -65,6 +65,17 @@ def test_a_restart_takes_only_new_files_however_old_they_look(lake):
     assert rows_of(lake.silver.read(), "id") == [("a",), ("b",)]
 
 
+def test_a_stream_that_starts_afresh_does_not_take_its_batches_for_stored_ones(lake):
+    old = arrive(lake, "first", document("a"))
+    streaming.refine_stream(lake).awaitTermination()
+    os.rename(old, f"{old}.archived")
+    os.rename(lake.path("streams", "refine"), lake.path("streams", "archived"))
+
+    arrive(lake, "second", document("b"))
+    streaming.refine_stream(lake).awaitTermination()
+    assert rows_of(lake.silver.read(), "id") == [("a",), ("b",)]
+
+
 @pytest.mark.parametrize("crash", [(VersionedTable, "commit"), (BatchWriter, "store")])
 def test_a_replayed_batch_leaves_one_copy_even_after_compaction(lake, monkeypatch, crash):
     arrive(lake, "first", document("a"))
@@ -135,6 +146,25 @@ def test_a_breach_holds_all_later_days_through_crashes_and_restarts(lake, monkey
     assert withheld == [("b", "breached"), ("c", "held"), ("d", "held")]
 
 
+def test_lifting_the_hold_releases_new_days_only_until_the_next_breach(lake, monkeypatch):
+    arrive(lake, "first", on_day(0, "a", int_score=0))
+    streaming.release_healthy_days(lake).awaitTermination()
+    arrive(lake, "second", on_day(1, "b"))
+    crash_after(monkeypatch, BatchWriter, "store", lambda: streaming.release_healthy_days(lake))
+    assert streaming.held_since(lake) == date(2026, 1, 10)
+
+    streaming.lift_hold(lake)
+    streaming.release_healthy_days(lake).awaitTermination()
+    assert streaming.held_since(lake) is None
+    arrive(lake, "third", on_day(2, "c"), on_day(3, "d", int_score=0), on_day(4, "e"))
+    streaming.release_healthy_days(lake).awaitTermination()
+
+    states = [state for _, state in rows_of(streaming.day_verdicts(lake), "landed_on", "state")]
+    assert states == ["breached", "held", "released", "breached", "held"]
+    assert rows_of(lake.silver.read(), "id") == [("c",)]
+    assert streaming.held_since(lake) == date(2026, 1, 13)
+
+
 def test_rows_without_a_landing_time_belong_to_the_day_of_their_file(lake):
     file = arrive(lake, "undated", document("a", landed_at=None), on_day(-1, "b"))
     os.utime(file, (LANDED.timestamp(), LANDED.timestamp()))
