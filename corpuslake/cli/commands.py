@@ -250,9 +250,10 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 @_command("unused", LAKE)
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that silver's current version does not use. Nothing is deleted."""
-    for folder in options.lakehouse(spark, args).silver.unused_folders():
-        print(folder)
+    """List the folders and files that silver no longer uses. Nothing is deleted."""
+    silver = options.lakehouse(spark, args).silver
+    for path in silver.unused_folders() + silver.unused_files():
+        print(path)
 
 
 @_command(

@@ -72,6 +72,9 @@ class WordModel:
         A document's words meet the broadcast weights and are summed again within the same
         task, so one narrow row per document is shuffled. The sum is damped by the square root
         of the word count, as words are not independent and long texts would saturate.
+
+        Documents are told apart by position, so a task that is run again must get them in the
+        same order. Scans and checkpoints give that; checkpoint a shuffled frame first.
         """
         evidence = zero_if_null(F.sum("weight")) * _WEIGHT_UNIT / F.sqrt(F.count("*"))
         return (

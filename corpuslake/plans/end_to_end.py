@@ -56,6 +56,8 @@ def run_lakehouse(
     log.info("run %d in %s mode under %s", run.id, lake.mode, lake.root)
 
     def step(name: str, action: Callable[[], Result]) -> Result:
+        if run.journal.has(name):
+            log.info("run %d has finished %s before and does not repeat it", run.id, name)
         return run.journal.once(name, lambda: _attempt(name, action, retries, retry_delay))
 
     def land_source() -> dict:

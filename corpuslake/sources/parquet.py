@@ -40,7 +40,8 @@ def read_shards(
     """Read the Parquet files named like ``pattern`` at or below ``path``, which may be a glob.
 
     Without a declared schema the columns of all files are merged, so none is silently lost.
-    Missing or unreadable input is an error, whatever the session's settings say.
+    Folder names do not become columns. Missing or unreadable input is an error, whatever the
+    session's settings say.
     """
     reader = spark.read.options(
         pathGlobFilter=pattern,

@@ -5,7 +5,7 @@ So every write goes to a new folder, and a small numbered file then names the pa
 the table. Readers follow the highest number and never see a write that broke off.
 
 A table has one writer at a time. Earlier versions are never deleted here;
-:meth:`VersionedTable.unused_folders` tells an operator what is safe to expire.
+``unused_folders`` and ``unused_files`` tell an operator what is safe to expire.
 """
 
 import re
@@ -65,7 +65,7 @@ class VersionedTable:
 
     def files(self, version: int | None = None) -> set[str]:
         """The data files of a version, relative to the table."""
-        return {_relative(unquote(uri)) for uri in self.read(version).inputFiles()}
+        return _files_of(self.read(version))
 
     def file_sizes(self) -> dict[str, int]:
         """The bytes of each current data file. No file is opened."""
@@ -135,6 +135,13 @@ class VersionedTable:
         unused = (name for name in names if name.startswith("data-") and name not in used)
         return [filesystem.join(self.path, name) for name in unused]
 
+    def unused_files(self) -> list[str]:
+        """Replaced files that lie in folders of which the current version still uses a part."""
+        current = self.version()
+        folders = {_top_folder(path) for path in current.paths}
+        unused = _files_of(self.read(current.number, folders)) - self.files(current.number)
+        return [filesystem.join(self.path, file) for file in sorted(unused)]
+
     def _write(
         self,
         rows: DataFrame,
@@ -173,6 +180,10 @@ class VersionedTable:
         return filesystem.join(self.path, "_versions", f"{number:010d}.json")
 
 
+def _files_of(scan: DataFrame) -> set[str]:
+    return {_relative(unquote(uri)) for uri in scan.inputFiles()}
+
+
 def _relative(path: str) -> str:
     return _RELATIVE_PATH.search(path).group(1)
 

@@ -130,6 +130,8 @@ def test_only_the_named_files_are_replaced(spark, versioned):
     versioned.replace_files(files, numbers(spark, 7))
     assert rows_of(versioned.read(), "n") == [(0,), (2,), (7,)]
     assert before - set(versioned.file_sizes()) == set(files)
+    assert versioned.unused_folders() == []
+    assert versioned.unused_files() == [f"{versioned.path}/{file}" for file in files]
     with pytest.raises(ConcurrentWriteError):
         versioned.replace_files(files, numbers(spark, 8))
 
