@@ -29,7 +29,7 @@ from corpuslake.sources.parquet import DATA_FILES
 from corpuslake.sources.routing import write_routed
 from corpuslake.sources.shard_folders import folder_holding, folder_of
 
-_UNCHANGED = "unchanged"
+_STAYING = "staying"
 
 
 def backfill(
@@ -104,12 +104,14 @@ def apply_score_revisions(
     run = start_run(lake, run_id)
 
     rescored = with_revised_scores(silver.read(files=files), latest)
-    routes = {
-        _UNCHANGED: ~F.col("score_changed"),
-        ACCEPTED: Gate(rescored, options.rules).is_accepted,
-        REJECTED: F.lit(True),
-    }
-    routed = write_routed(rescored, silver.draft(), routes, without=["revised", "score_changed"])
+    changed, passes = F.col("score_changed"), Gate(rescored, options.rules).is_accepted
+    routed = write_routed(
+        rescored,
+        silver.draft(),
+        {_STAYING: passes | ~changed, REJECTED: F.lit(True)},
+        without=["revised", "score_changed"],
+        also_count={ACCEPTED: passes & changed},
+    )
     store_rejects(lake, routed, run, options)
-    silver.commit([routed.path(_UNCHANGED), routed.path(ACCEPTED)], routed.schema, replacing=files)
+    silver.commit([routed.path(_STAYING)], routed.schema, replacing=files)
     return finish_run(lake, run, routed.counts, "silver_score_revision")

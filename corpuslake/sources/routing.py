@@ -48,23 +48,25 @@ def write_routed(
     routes: Mapping[str, Column],
     by_shard: bool = False,
     without: Sequence[str] = (),
+    also_count: Mapping[str, Column] | None = None,
 ) -> RoutedRows:
     """Write each row to the first route whose condition is true, or nowhere if none is.
 
-    ``by_shard`` gives each shard files of its own. Columns in ``without`` serve only the
-    conditions and are not written.
+    ``by_shard`` gives each shard files of its own. ``also_count`` names further conditions whose
+    rows are counted. Columns in ``without`` serve only the conditions and are not written.
     """
     route = F.coalesce(*(F.when(condition, name) for name, condition in routes.items()))
-    labelled = rows.withColumn(_ROUTE, route).drop(*without).where(F.col(_ROUTE).isNotNull())
+    labelled = rows.withColumn(_ROUTE, route).where(F.col(_ROUTE).isNotNull())
     layout = [_ROUTE]
     if by_shard:
         labelled, layout = with_shard_folder(labelled), [_ROUTE, SHARD_FOLDER]
 
     seen = Observation()
-    counts = (F.count_if(F.col(_ROUTE) == name).alias(name) for name in routes)
-    save(labelled.observe(seen, *counts), folder.path, partition_by=layout)
+    counted = {**{name: F.col(_ROUTE) == name for name in routes}, **(also_count or {})}
+    counts = (F.count_if(condition).alias(name) for name, condition in counted.items())
+    save(labelled.observe(seen, *counts).drop(*without), folder.path, partition_by=layout)
     routed = RoutedRows(folder, rows.drop(*without).schema, seen.get)
-    for name, count in routed.counts.items():
-        if count == 0:
+    for name in routes:
+        if routed.counts[name] == 0:
             filesystem.make_folder(folder.spark, routed.path(name))
     return routed
