@@ -61,12 +61,17 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a small JSON file that readers see whole or not at all. It must not exist yet."""
+    """Create a small JSON file, as :func:`create_file` does."""
+    create_file(spark, path, json.dumps(content).encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see whole or not at all. It must not exist yet."""
     system, location = _resolve(spark, path)
     pending = location.suffix(f".{uuid4().hex}.pending")
     stream = system.create(pending, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(pending, location):
@@ -81,9 +86,9 @@ class OwnFolder:
         self.spark = spark
         self.path = join(parent, f"{prefix}-{uuid4().hex}")
 
-    def discard(self, child: str) -> None:
-        """Remove a subfolder that was only an intermediate result."""
-        system, location = _resolve(self.spark, join(self.path, child))
+    def discard(self, *child: str) -> None:
+        """Remove the folder, or one of its subfolders, if it was only an intermediate result."""
+        system, location = _resolve(self.spark, join(self.path, *child))
         system.delete(location, True)
 
 
