@@ -25,7 +25,7 @@ from corpuslake.llm.workspace import Workspace
 
 # Each phase's share of the documents and its learning rate. The first are short, so that tasks
 # agree on what the weights mean before they work apart for long.
-DEFAULT_PHASES = ((0.03, 0.02), (0.12, 0.01), (0.85, 0.004))
+DEFAULT_PHASES = ((0.03, 0.06), (0.12, 0.04), (0.85, 0.02))
 
 _BATCH_TOKENS = 4096
 _SHUFFLED_BYTES = 2 << 20
