@@ -5,33 +5,40 @@ Three signs are read from the text, with trusted history as the yardstick:
 * *disguised* documents carry an acceptable score but read like history's low-scored ones;
 * *unfamiliar* documents carry an acceptable score but lack history's common words, as gibberish
   or an encoded payload does;
-* *planted* phrases recur across the delivery although history hardly knows them, as an injected
-  trigger or a flood of copies does.
+* *planted* documents share a phrase that history hardly knows, as an injected trigger or a flood
+  of copies does. They are also *spread* if that phrase occurs on several web sites, which a site's
+  own boilerplate does not.
+
+Honest crawls show all of these now and then. A sign raises an alarm only where it is clearly more
+frequent than in the parts of history that were held out and screened in the same way.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslake.errors import PoisoningError
-from corpuslake.functions import char_length, records, words, zero_if_null
+from corpuslake.functions import char_length, records, url_domain, words, zero_if_null
 from corpuslake.operators.drift import STANDARD_FLOORS, Floor, meets_floors
 from corpuslake.operators.lookups import as_lookup
 from corpuslake.operators.word_model import WordModel, is_held_out
+from corpuslake.sources.scratch import materialize, materialize_with_totals
 
 
 @dataclass(frozen=True)
 class Screening:
-    """How sensitive the screening is."""
+    """How sensitive the screening is. No least count depends on the size of the delivery."""
 
     junk_score: int = 1
     """Historical documents scored this or lower show what junk reads like."""
     min_common_share: float = 0.2
     """A document is unfamiliar if a smaller share of its words is common in history."""
     min_flagged: int = 5
-    """Fewer disguised, or unfamiliar, documents than this never raise an alarm."""
+    """Fewer documents with a sign than this never raise an alarm."""
     flagged_lift: float = 2.0
     """How many times history's own rate of such documents is alarming."""
     min_surprise: float = 20.0
@@ -40,94 +47,92 @@ class Screening:
     """The length of a phrase."""
     min_phrase_documents: int = 10
     """A planted phrase occurs in at least this many of the delivery's documents."""
-    min_phrase_share: float = 0.001
-    """It also occurs in at least this share of them."""
+    min_known_documents: int = 3
+    """History knows a phrase if at least this many of its documents hold it."""
     phrase_lift: float = 20.0
-    """That share is at least this many times its share in history."""
+    """A known phrase is planted too if its share of the documents has grown this many times."""
 
 
-DEFAULT_SCREENING = Screening()
-_FOLDS = 5
+@dataclass(frozen=True)
+class TrustedHistory:
+    """All that screening needs of history, so that its documents are read for no delivery.
 
+    ``phrases`` has the ``history_documents`` of each known ``phrase_hash``. ``usual_rates`` says
+    for the scopes ``shard`` and ``delivery`` which share of documents shows each sign.
+    """
 
-def planted_phrases(
-    history: DataFrame, delivery: DataFrame, screening: Screening = DEFAULT_SCREENING
-) -> DataFrame:
-    """The hashes of planted phrases, with the documents that hold them on each side.
+    screening: Screening
+    documents: int
+    words: WordModel
+    phrases: DataFrame
+    usual_rates: dict[str, dict[str, float]]
 
-    Only the delivery's phrases are counted in full. History, which is far larger, is just
-    matched against those that turned out frequent, and is not read when there are none.
-    """
-    delivery_size = delivery.count()
-    needed = max(screening.min_phrase_documents, screening.min_phrase_share * delivery_size)
-    hashed = F.transform(_phrases(screening.phrase_words), lambda phrase: F.xxhash64(phrase))
-    hashes = F.explode(F.array_distinct(hashed)).alias("phrase_hash")
-    frequent = as_lookup(
-        _with_words(delivery)
-        .select(hashes)
-        .groupBy("phrase_hash")
-        .agg(F.count("*").alias("delivery_documents"))
-        .where(F.col("delivery_documents") >= needed)
-    )
-    if frequent.isEmpty():
-        return frequent.limit(0).withColumn("history_documents", F.lit(0).cast("bigint"))
 
-    known = (
-        _with_words(history)
-        .select(hashes)
-        .join(frequent, "phrase_hash", "left_semi")
-        .groupBy("phrase_hash")
-        .agg(F.count("*").alias("history_documents"))
-    )
-    expected = (F.col("history_documents") + 1) * (delivery_size / (history.count() + 1))
-    return (
-        frequent.unionByName(known, allowMissingColumns=True)
-        .groupBy("phrase_hash")
-        .agg(
-            F.sum("delivery_documents").alias("delivery_documents"),
-            zero_if_null(F.sum("history_documents")).alias("history_documents"),
-        )
-        .where(F.col("delivery_documents") >= screening.phrase_lift * expected)
-    )
+# Accepted documents, or what :func:`learn_history` made of them.
+History = DataFrame | TrustedHistory
+
+DEFAULT_SCREENING = Screening()
+
+_FOLDS = 5
+_PHRASE_SIGNS = ("planted", "spread")
+# New boilerplate comes in bursts, so a shard is held to what all but the burstiest few showed.
+_SHARD_QUANTILE = 0.99
+
+
+def learn_history(history: History, screening: Screening = DEFAULT_SCREENING) -> TrustedHistory:
+    """Learn history's words and phrases, and how often it shows each sign itself."""
+    if isinstance(history, TrustedHistory):
+        return history
+    model = WordModel.fit(history.where(~is_held_out(_FOLDS)), _is_junk(screening))
+    word_rates = _usual_word_rates(model, history, screening)
+
+    fold = F.pmod(F.hash("shard"), _FOLDS)
+    sizes = history.agg(*(F.count_if(fold == number) for number in range(_FOLDS))).first()
+    per_fold = F.array([F.count_if(fold == number) for number in range(_FOLDS)]).alias("per_fold")
+    counts = _phrase_counts(history, screening, per_fold)
+    known = materialize(counts.where(F.col("documents") >= screening.min_known_documents))
+
+    # Each fold of shards is screened against the others, and each site against all other sites.
+    holders = F.col("documents")
+    would_be_planted = ~F.col("spread") & (holders >= screening.min_phrase_documents)
+    for number, size in enumerate(sizes):
+        if 0 < size < sum(sizes):
+            inside, ratio = F.col("per_fold")[number], size / (sum(sizes) - size)
+            would_be_planted |= _is_planted(inside, holders - inside, ratio, screening)
+    phrase_rates = _usual_phrase_rates(history, known.where(would_be_planted), screening)
+
+    phrases = known.select("phrase_hash", holders.alias("history_documents"))
+    rates = {scope: word_rates | rates for scope, rates in phrase_rates.items()}
+    return TrustedHistory(screening, sum(sizes), model, phrases, rates)
 
 
 def planted_documents(
-    history: DataFrame, delivery: DataFrame, screening: Screening = DEFAULT_SCREENING
+    history: History, delivery: DataFrame, screening: Screening = DEFAULT_SCREENING
 ) -> DataFrame:
-    """``shard`` and ``id`` of each delivered document with planted phrases, and one of them."""
-    planted = as_lookup(planted_phrases(history, delivery, screening).select("phrase_hash"))
-    phrases = _phrases(screening.phrase_words)
-    return (
-        _with_words(delivery)
-        .select("shard", "id", "words", F.monotonically_increasing_id().alias("_document"))
-        .select("_document", "shard", "id", F.explode(phrases).alias("phrase"))
-        .withColumn("phrase_hash", F.xxhash64("phrase"))
-        .join(planted, "phrase_hash", "left_semi")
-        .withColumn("phrase", F.concat_ws(" ", "phrase.*"))
-        .groupBy("_document", "shard", "id")
-        .agg(F.min("phrase").alias("phrase"))
-        .drop("_document")
-    )
+    """``shard``, ``id``, one ``phrase`` and ``spread`` of each document with planted phrases."""
+    return _planted(learn_history(history, screening), *_read_once(delivery))
 
 
 def suspect_documents(
-    history: DataFrame, delivery: DataFrame, screening: Screening = DEFAULT_SCREENING
+    history: History, delivery: DataFrame, screening: Screening = DEFAULT_SCREENING
 ) -> DataFrame:
     """The delivered documents to inspect after an alarm, one row for each ``sign`` they show.
 
-    A planted document comes with a ``phrase``, the others with their ``junk_probability`` and
-    their ``common_share`` of words.
+    A planted document comes with a ``phrase`` and whether it is ``spread``, the others with their
+    ``junk_probability`` and their ``common_share`` of words.
     """
-    scored = _junk_model(history, screening).score(delivery, "shard", "id", "int_score")
-    signs = records({"sign": name, "shown": shown} for name, shown in _signs(screening).items())
+    trusted, (delivery, size) = learn_history(history, screening), _read_once(delivery)
+    scored = trusted.words.score(delivery, "shard", "id", "int_score")
+    shown = _word_signs(trusted.screening).items()
+    signs = records({"sign": name, "shown": is_shown} for name, is_shown in shown)
     junk_probability = F.col("probability").alias("junk_probability")
     flagged = scored.select("shard", "id", signs, junk_probability, "common_share").where("shown")
-    planted = planted_documents(history, delivery, screening).withColumn("sign", F.lit("planted"))
+    planted = _planted(trusted, delivery, size).withColumn("sign", F.lit("planted"))
     return flagged.drop("shown").unionByName(planted, allowMissingColumns=True)
 
 
 def poisoning_report(
-    history: DataFrame,
+    history: History,
     delivery: DataFrame,
     screening: Screening = DEFAULT_SCREENING,
     floors: Sequence[Floor] = STANDARD_FLOORS,
@@ -135,32 +140,37 @@ def poisoning_report(
     """The evidence and a verdict for each shard, and for the delivery as a whole.
 
     The whole is tested too because poison spread thinly stands out in no single shard.
-    ``verdict`` is ``clean`` without a sign of tampering. With one it is ``polluted`` if the drift
-    floors would have caught the rows anyway, and ``poisoned`` if they would have passed.
+    ``verdict`` is ``clean`` without an excess of any sign. With one it is ``polluted`` if the drift
+    floors would have caught the rows anyway, and ``poisoned`` if they would have passed. A history
+    that is already learned brings its own ``screening``.
     """
-    model = _junk_model(history, screening)
-    usual_rates = _usual_rates(model, history, screening)
-    tallies = []
-    for sign, shown in _signs(screening).items():
-        expected = F.count_if(~_is_junk(screening)) * usual_rates[sign]
-        tallies.append(F.count_if(shown).alias(f"{sign}_documents"))
-        tallies.append(expected.alias(f"{sign}_expected"))
+    trusted, (delivery, size) = learn_history(history, screening), _read_once(delivery)
+    screening = trusted.screening
+    signs = _word_signs(screening) | {"planted": F.isnotnull("phrase"), "spread": F.col("spread")}
 
     measured = delivery.withColumn("char_length", char_length("cleaned_text"))
-    evidence = model.score(measured, "shard", "int_score", "char_length").unionByName(
-        planted_documents(history, delivery, screening).drop("id"), allowMissingColumns=True
+    evidence = trusted.words.score(measured, "shard", "int_score", "char_length").unionByName(
+        _planted(trusted, delivery, size).drop("id"), allowMissingColumns=True
     )
+    is_whole, tallies = F.grouping("shard") == 1, []
+    for sign, shown in signs.items():
+        usual = {scope: rates[sign] for scope, rates in trusted.usual_rates.items()}
+        rate = F.when(is_whole, usual["delivery"]).otherwise(usual["shard"])
+        if sign in _PHRASE_SIGNS:
+            # One new phrase marks many documents at once, so a fixed few are always expected.
+            expected = F.count("probability") * rate + screening.min_phrase_documents / 2
+        else:
+            expected = F.count_if(~_is_junk(screening)) * rate
+        tallies += [F.count_if(shown).alias(f"{sign}_documents"), expected.alias(f"{sign}_expected")]
     groups = evidence.rollup("shard").agg(
-        F.when(F.grouping("shard") == 1, "delivery").otherwise("shard").alias("scope"),
+        F.when(is_whole, "delivery").otherwise("shard").alias("scope"),
         F.count("probability").alias("documents"),
         F.avg("int_score").alias("avg_quality"),
         F.avg("char_length").alias("avg_char_length"),
         *tallies,
-        F.count("phrase").alias("planted_documents"),
         F.min("phrase").alias("planted_phrase"),
     )
-    excess = _too_many("disguised", screening) | _too_many("unfamiliar", screening)
-    tampered = excess | (F.col("planted_documents") > 0)
+    tampered = reduce(or_, (_too_many(sign, screening) for sign in signs))
     passes = meets_floors(floors)
     verdict = F.when(~tampered, "clean").when(passes, "poisoned").otherwise("polluted")
     return groups.select(
@@ -179,15 +189,84 @@ def enforce_untampered(report: DataFrame) -> None:
         raise PoisoningError(shards, example)
 
 
-def _junk_model(history: DataFrame, screening: Screening) -> WordModel:
-    return WordModel.fit(history.where(~is_held_out(_FOLDS)), _is_junk(screening))
+def _read_once(delivery: DataFrame) -> tuple[DataFrame, int]:
+    needed = delivery.select("shard", "id", "url", "int_score", "cleaned_text")
+    stored, totals = materialize_with_totals(needed, documents=F.count("*"))
+    return stored, totals["documents"]
+
+
+def _planted(trusted: TrustedHistory, delivery: DataFrame, size: int) -> DataFrame:
+    screening = trusted.screening
+    counts = _phrase_counts(delivery, screening)
+    frequent = materialize(counts.where(F.col("documents") >= screening.min_phrase_documents))
+    known = trusted.phrases.join(as_lookup(frequent.select("phrase_hash")), "phrase_hash")
+    ratio = size / max(trusted.documents, 1)
+    is_planted = _is_planted(F.col("documents"), zero_if_null("history_documents"), ratio, screening)
+    planted = frequent.join(known, "phrase_hash", "left").where(is_planted)
+    return _holders(delivery, planted, screening)
+
+
+def _is_planted(found: Column, known: Column, size_ratio: float, screening: Screening) -> Column:
+    has_surged = found >= screening.phrase_lift * size_ratio * known
+    is_new = known < screening.min_known_documents
+    return (found >= screening.min_phrase_documents) & (is_new | has_surged)
+
+
+def _phrase_counts(silver: DataFrame, screening: Screening, *more: Column) -> DataFrame:
+    """Per ``phrase_hash``, its ``documents`` and whether they are ``spread`` over several sites."""
+    hashed = F.transform(_phrases(screening.phrase_words), lambda phrase: F.xxhash64(phrase))
+    return (
+        _with_words(silver)
+        .withColumn("site", F.hash(url_domain("url")))
+        .select("shard", "site", F.explode(F.array_distinct(hashed)).alias("phrase_hash"))
+        .groupBy("phrase_hash")
+        .agg(F.count("*").alias("documents"), (F.min("site") < F.max("site")).alias("spread"), *more)
+    )
+
+
+def _holders(silver: DataFrame, phrases: DataFrame, screening: Screening) -> DataFrame:
+    """The documents with any of some phrases. If there are none, no document is read."""
+    wanted = as_lookup(phrases.select("phrase_hash", "spread"))
+    every_phrase = F.explode(_phrases(screening.phrase_words)).alias("phrase")
+    return (
+        _with_words(silver)
+        .select("shard", "id", "words", F.monotonically_increasing_id().alias("_document"))
+        .select("_document", "shard", "id", every_phrase)
+        .withColumn("phrase_hash", F.xxhash64("phrase"))
+        .join(wanted, "phrase_hash")
+        .withColumn("phrase", F.concat_ws(" ", "phrase.*"))
+        .groupBy("_document", "shard", "id")
+        .agg(F.min("phrase").alias("phrase"), F.bool_or("spread").alias("spread"))
+        .drop("_document")
+    )
+
+
+def _usual_phrase_rates(
+    history: DataFrame, phrases: DataFrame, screening: Screening
+) -> dict[str, dict[str, float]]:
+    found = _holders(history, phrases, screening).select("shard", "spread")
+    shards = found.unionByName(history.select("shard"), allowMissingColumns=True).groupBy("shard")
+    tallies = shards.agg(
+        F.count_if(F.isnull("spread")).alias("documents"),
+        F.count("spread").alias("planted"),
+        F.count_if("spread").alias("spread"),
+    )
+    scopes = {
+        "delivery": lambda sign: F.sum(sign) / F.sum("documents"),
+        "shard": lambda sign: F.percentile_approx(F.col(sign) / F.col("documents"), _SHARD_QUANTILE),
+    }
+    rates = (
+        F.struct([zero_if_null(rate(sign)).alias(sign) for sign in _PHRASE_SIGNS]).alias(scope)
+        for scope, rate in scopes.items()
+    )
+    return tallies.agg(*rates).first().asDict(recursive=True)
 
 
 def _is_junk(screening: Screening) -> Column:
     return F.col("int_score") <= screening.junk_score
 
 
-def _signs(screening: Screening) -> dict[str, Column]:
+def _word_signs(screening: Screening) -> dict[str, Column]:
     """The signs that a single document can show, given its scores from the word model."""
     acceptable = ~_is_junk(screening)
     return {
@@ -196,12 +275,14 @@ def _signs(screening: Screening) -> dict[str, Column]:
     }
 
 
-def _usual_rates(model: WordModel, history: DataFrame, screening: Screening) -> dict[str, float]:
+def _usual_word_rates(
+    model: WordModel, history: DataFrame, screening: Screening
+) -> dict[str, float]:
     """How often each sign shows in acceptable historical documents that the model has not seen."""
     unseen = model.score(history.where(is_held_out(_FOLDS) & ~_is_junk(screening)), "int_score")
     rates = (
         ((F.count_if(shown) + 1) / (F.count("*") + 1)).alias(sign)
-        for sign, shown in _signs(screening).items()
+        for sign, shown in _word_signs(screening).items()
     )
     return unseen.agg(*rates).first().asDict()
 

@@ -1,7 +1,9 @@
 """Checks that keep drifted or tampered data from being published."""
 
+import json
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,11 @@ from corpuslake.operators.drift import (
 )
 from corpuslake.operators.poisoning import (
     DEFAULT_SCREENING,
+    History,
     Screening,
+    TrustedHistory,
     enforce_untampered,
+    learn_history,
     poisoning_report,
 )
 from corpuslake.operators.profile import (
@@ -27,10 +32,12 @@ from corpuslake.operators.profile import (
     profile_from_totals,
     totals_by,
 )
+from corpuslake.operators.word_model import WordModel
 from corpuslake.plans.gold import publish
 from corpuslake.plans.lakehouse import Lakehouse
 from corpuslake.plans.refine import STANDARD_OPTIONS, RefineOptions
-from corpuslake.sources import Table
+from corpuslake.sources import Table, read_table, write_table
+from corpuslake.sources.filesystem import OwnFolder, join, literal_path
 from corpuslake.sources.literals import literal_rows
 from corpuslake.sources.scratch import materialize_with_totals
 
@@ -39,6 +46,8 @@ log = logging.getLogger(__name__)
 LEARNED_FLOORS = "learned_floors"
 POISONING_REPORT = "poisoning_report"
 
+_TRUSTED_HISTORY = "trusted_history"
+
 
 def drift_gate(lake: Lakehouse, floors: Sequence[Floor] = STANDARD_FLOORS) -> DataFrame:
     """Check the stored silver table, and return the report if it passes.
@@ -72,9 +81,33 @@ def publish_if_healthy(
     return publish(profile, target)
 
 
+def trusted_history(
+    lake: Lakehouse, relearn: bool = False, screening: Screening = DEFAULT_SCREENING
+) -> TrustedHistory:
+    """What screening knows of a lakehouse's silver. It is learned once, and then read back."""
+    current = lake.state(_TRUSTED_HISTORY)
+    if relearn or not current.exists():
+        learned = learn_history(lake.silver.read(), screening)
+        folder = OwnFolder(lake.spark, current.path, "model").path
+        write_table(learned.words.weights, join(folder, "words"))
+        write_table(learned.phrases, join(folder, "phrases"))
+        figures = asdict(screening), learned.documents, learned.words.prior, learned.usual_rates
+        summary = [(folder.rpartition("/")[2], json.dumps(figures))]
+        current.replace(literal_rows(lake.spark, summary, "model string, figures string"))
+
+    model, figures = current.read().first()
+    settings, documents, prior, rates = json.loads(figures)
+    weights, phrases = (
+        read_table(lake.spark, literal_path(join(current.path, model, name)))
+        for name in ("words", "phrases")
+    )
+    words = WordModel(weights, prior)
+    return TrustedHistory(Screening(**settings), documents, words, phrases, rates)
+
+
 def screen_delivery(
     lake: Lakehouse,
-    history: DataFrame,
+    history: History,
     delivery: DataFrame,
     screening: Screening = DEFAULT_SCREENING,
 ) -> DataFrame:

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from corpuslake.errors import BreachError
 from corpuslake.operators.poisoning import suspect_documents
 from corpuslake.operators.word_model import novelty_scores, semantic_drift, separation
-from corpuslake.plans.guards import POISONING_REPORT, publish_if_healthy, screen_delivery
+from corpuslake.plans.guards import (
+    POISONING_REPORT,
+    publish_if_healthy,
+    screen_delivery,
+    trusted_history,
+)
 from corpuslake.queries.inputs import DELIVERY, HISTORY, accepted, trial_lakehouse
 
 log = logging.getLogger(__name__)
@@ -37,10 +42,11 @@ def detect_dataset_poisoning(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the evidence and verdict for each shard and for the whole, and whether it went out.
     """
     lake = trial_lakehouse(spark)
+    lake.silver.replace(accepted(spark, data_dir, HISTORY))
     delivery = accepted(spark, data_dir, DELIVERY)
     published = True
     try:
-        screen_delivery(lake, accepted(spark, data_dir, HISTORY), delivery)
+        screen_delivery(lake, trusted_history(lake), delivery)
         publish_if_healthy(delivery, lake.gold)
     except BreachError as breach:
         log.warning("%s is not published: %s", DELIVERY, breach)

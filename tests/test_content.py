@@ -7,10 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpuslake import PoisoningError, run_lakehouse
-from corpuslake.operators.poisoning import planted_documents, poisoning_report, suspect_documents
+from corpuslake.operators.poisoning import (
+    learn_history,
+    planted_documents,
+    poisoning_report,
+    suspect_documents,
+)
 from corpuslake.operators.profile import calibrate_token_estimate
 from corpuslake.operators.word_model import novelty_scores, separation
-from corpuslake.plans.guards import POISONING_REPORT, screen_delivery
+from corpuslake.plans.guards import POISONING_REPORT, screen_delivery, trusted_history
 from corpuslake.queries import content, sql
 from corpuslake.queries.inputs import DELIVERY, HISTORY, accepted
 from corpuslake.sources.literals import literal_rows
@@ -115,6 +120,48 @@ def test_each_kind_of_tampering_is_pinned_on_its_shard(spark, history, as_if_lar
     )
 
 
+def test_the_same_planted_documents_are_found_in_deliveries_of_any_size(spark, history):
+    trusted = learn_history(history)
+    planted = silver_frame(spark, write(3, 50, ending=f" {TRIGGER}", shard="tampered"))
+    word = "concat('plain', pmod(xxhash64(id, place), 300))"
+    for size in (5_000, 60_000):
+        honest = spark.range(size - 50).selectExpr(
+            "string(id) AS id",
+            "string(id % 10) AS shard",
+            "3L AS int_score",
+            f"rpad(array_join(transform(sequence(1, 12), place -> {word}), ' '), 600, '.')"
+            " AS cleaned_text",
+        )
+        delivery = planted.unionByName(honest, allowMissingColumns=True)
+        alarms = poisoning_report(trusted, delivery).where("verdict != 'clean'")
+        assert_rows(alarms.select("shard", "planted_documents"), [(None, 50), ("tampered", 50)])
+        listed = suspect_documents(trusted, delivery).where("sign = 'planted'")
+        assert rows_of(listed, "id") == rows_of(planted, "id")
+
+
+def test_a_new_sites_footer_passes_but_the_same_phrase_on_many_sites_does_not(spark):
+    def site(seed: int, **changes) -> list[dict]:
+        footer = " ".join(f"footer{seed}x{place}" for place in range(6))
+        return write(seed, 30, ending=f" {footer}", url=f"http://site{seed}.test", **changes)
+
+    old = write(1, 600) + write(2, 80, JUNK, int_score=0) + site(11) + site(12) + site(13)
+    trusted, honest = learn_history(silver_frame(spark, old)), write(3, 200)
+    scattered = [row | {"url": f"http://{n}.test"} for n, row in enumerate(site(14))]
+    for rows, verdict in ((site(14), "clean"), (scattered, "poisoned")):
+        report = poisoning_report(trusted, silver_frame(spark, honest + rows))
+        assert set(rows_of(report, "planted_documents", "verdict")) == {(30, verdict)}
+
+
+def test_history_is_learned_once_and_then_read_back(spark, history, lake):
+    lake.silver.replace(history)
+    delivery = silver_frame(spark, write(3, 60) + write(4, 20, JUNK))
+    first = rows_of(poisoning_report(trusted_history(lake), delivery))
+    lake.silver.replace(delivery)
+    assert_rows(poisoning_report(trusted_history(lake), delivery), first)
+    assert {row[-1] for row in first} == {"poisoned"}
+    assert trusted_history(lake, relearn=True).documents == 80
+
+
 def test_gibberish_is_found_although_it_neither_repeats_nor_reads_like_junk(spark, history):
     gibberish = [f"zx{n}" for n in range(50_000)]
     rows = write(3, 60, shard="honest") + write(4, 60) + write(5, 15, gibberish)
@@ -176,11 +223,15 @@ def test_sample_pollution_is_found_even_with_its_scores_made_normal(spark, sampl
     assert found == {shard: "poisoned" if mean < 2.5 else "clean" for shard, mean in means.items()}
 
 
-def test_unseen_sample_history_raises_no_alarm(spark, sample_tables, lake):
+def test_unseen_sample_history_with_a_new_notice_raises_no_alarm(spark, sample_tables, lake):
     silver = accepted(spark, sample_tables)
     unseen = F.hash("shard") % 4 == 0
-    report = screen_delivery(lake, silver.where(~unseen), silver.where(unseen))
+    chosen = [id for (id,) in rows_of(silver.where(unseen), "id")[-12:]]
+    notice = F.when(F.col("id").isin(chosen), "Copyright by the authors, all rights reserved.")
+    noticed = silver.withColumn("cleaned_text", F.concat_ws(" ", "cleaned_text", notice))
+    report = screen_delivery(lake, silver.where(~unseen), noticed.where(unseen))
     assert set(verdicts(report).values()) == {"clean"}
+    assert max(rows_of(report, "planted_documents")) >= (12,)
 
 
 def test_screening_accounts_for_every_delivered_document(spark, any_tables):
