@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from corpuslake.functions import fingerprint, sum_if, zero_if_null
 from corpuslake.operators.lookups import as_lookup
 from corpuslake.operators.profile import MIN_DOCUMENTS, with_features
+from corpuslake.sources.scratch import materialize
 
 
 def delivered_shards(bronze: DataFrame) -> DataFrame:
@@ -75,10 +76,11 @@ def document_changes(silver: DataFrame, delivery: DataFrame, shards: DataFrame)
     """:func:`diff_documents` of silver before and after a delivery.
 
     Untouched shards are the same on both sides. Their texts are not compared; their rows are
-    only counted, for the ids that changed elsewhere.
+    only counted, for the ids that changed elsewhere, which are picked out before the shuffle.
     """
-    changed = _changed_ids(silver.join(shards, "shard", "left_semi"), delivery)
-    untouched = silver.join(shards, "shard", "left_anti").groupBy("id").count()
+    changed = materialize(_changed_ids(silver.join(shards, "shard", "left_semi"), delivery))
+    concerned = silver.join(as_lookup(changed.select("id")), "id", "left_semi")
+    untouched = concerned.join(shards, "shard", "left_anti").groupBy("id").count()
     kept = zero_if_null("count")
     return _label_changes(
         changed.join(untouched, "id", "left").withColumns(

@@ -10,6 +10,7 @@ from corpuslake.operators.gate import Gate, Rule, gate, standard_faults
 from corpuslake.operators.lookups import as_lookup
 from corpuslake.operators.ordering import latest_per_key
 from corpuslake.operators.revisions import latest_revisions, with_revised_scores
+from corpuslake.sources.scratch import materialize
 
 BOOKKEEPING_COLUMNS = ("run_id", "rejection_reason", "rejected_at", "failed_rules")
 
@@ -53,7 +54,7 @@ def drop_retry_copies(dead_letters: DataFrame) -> DataFrame:
 
 def open_documents(dead_letters: DataFrame, deliveries: Gate) -> DataFrame:
     """The rejected ids that no delivery has made good, with how often and since when they fail."""
-    failing = (
+    failing = materialize(
         dead_letters.where(F.col("id").isNotNull())
         .groupBy("id")
         .agg(
@@ -63,7 +64,9 @@ def open_documents(dead_letters: DataFrame, deliveries: Gate) -> DataFrame:
             F.max("rejected_at").alias("last_rejected_at"),
         )
     )
-    delivered = deliveries.rows.groupBy("id").agg(F.bool_or(deliveries.is_accepted).alias("good"))
+    verdicts = deliveries.rows.select("id", deliveries.is_accepted.alias("good"))
+    concerned = verdicts.join(as_lookup(failing.select("id")), "id")
+    delivered = concerned.groupBy("id").agg(F.bool_or("good").alias("good"))
     return (
         failing.join(delivered, "id", "left")
         .where(~F.col("good").eqNullSafe(True))
@@ -80,7 +83,7 @@ def recoverable_documents(
     """Each id's latest dead letter, if it passes with its latest score and is not in silver.
 
     The result has silver's columns and ``revised``. All three inputs are reduced to one row per
-    id before they are joined, so no id can be hot.
+    id before they are joined, so no id can be hot, and silver is first cut to the ids in question.
     """
     latest = latest_per_key(
         dead_letters.where(F.col("id").isNotNull()).drop("cleaned_text"),
@@ -89,5 +92,6 @@ def recoverable_documents(
     )
     letters = latest.drop(*BOOKKEEPING_COLUMNS)
     rescored = with_revised_scores(letters, latest_revisions(revisions))
-    accepted = gate(rescored.select(*letters.columns, "revised"), rules).accepted
-    return accepted.join(silver.select("id").distinct(), "id", "left_anti")
+    accepted = materialize(gate(rescored.select(*letters.columns, "revised"), rules).accepted)
+    present = silver.select("id").join(as_lookup(accepted.select("id")), "id", "left_semi")
+    return accepted.join(present.distinct(), "id", "left_anti")
