@@ -1,6 +1,6 @@
 """Judging batches and domains against expectations that come from the data itself.
 
-The inputs are summaries with one row per crawl batch, shard or domain, never documents.
+The judging is done on summaries per crawl batch, shard or domain, never on documents.
 """
 
 import math
@@ -37,6 +37,66 @@ def moving_baseline(
     )
 
 
+def language_totals(silver: DataFrame, by: str = "dump", confident: float = 0.8) -> DataFrame:
+    """Per batch and language: its documents, the confident ones, and the sum of their scores."""
+    score = F.nanvl(F.col("language_score"), F.lit(None))
+    return silver.groupBy(by, "language").agg(
+        F.count("*").alias("documents"),
+        F.count_if(score >= confident).alias("confident"),
+        F.count(score).alias("scores"),
+        F.sum(score).alias("score_sum"),
+    )
+
+
+def language_baseline(
+    totals: DataFrame,
+    by: str = "dump",
+    history: int = 3,
+    tolerance: float = 0.1,
+    max_distance: float = 0.1,
+) -> DataFrame:
+    """Compare each batch of :func:`language_totals` with the mean of the batches before it.
+
+    A batch breaches when its share of confidently identified documents falls more than
+    ``tolerance`` below the baseline, or when ``mix_distance``, the share of its documents that
+    would have to change language to match the baseline's mix, exceeds ``max_distance``.
+    """
+    totals = materialize(totals.where(F.col(by).isNotNull()))
+    in_order = Window.orderBy(by)
+    earlier = in_order.rowsBetween(-history, -1)
+    means = totals.groupBy(by).agg(
+        F.sum("documents").alias("documents"),
+        F.try_divide(F.sum("score_sum"), F.sum("scores")).alias("avg_language_score"),
+        (F.sum("confident") / F.sum("documents")).alias("confident_share"),
+    )
+    batches = means.select(
+        by,
+        "documents",
+        "avg_language_score",
+        F.avg("avg_language_score").over(earlier).alias("baseline_language_score"),
+        "confident_share",
+        F.avg("confident_share").over(earlier).alias("baseline_confident_share"),
+        (F.row_number().over(in_order) - 1).alias("place"),
+    )
+
+    # A language's share counts for its own batch, and against each one whose baseline it is in.
+    shares = totals.withColumnRenamed("documents", "rows").join(batches, by)
+    counts_at = F.explode(F.sequence("place", F.col("place") + history)).alias("at")
+    weight = F.when(F.col("at") == F.col("place"), 1).otherwise(-1 / F.least("at", F.lit(history)))
+    distances = (
+        shares.select("language", "place", "rows", "documents", counts_at)
+        .where(F.col("at") > 0)
+        .groupBy("at", "language")
+        .agg(F.sum(weight * F.col("rows") / F.col("documents")).alias("difference"))
+        .groupBy(F.col("at").alias("place"))
+        .agg((F.sum(F.abs("difference")) / 2).alias("mix_distance"))
+    )
+    shortfall = (1 - tolerance) * F.col("baseline_confident_share") - F.col("confident_share")
+    breached = F.greatest(shortfall, F.col("mix_distance") - max_distance) > _TOLERATED_ERROR
+    compared = batches.join(distances, "place", "left").drop("place")
+    return compared.withColumn("breached", breached.eqNullSafe(True))
+
+
 def trusted_baseline(
     profile: DataFrame, by: str = "dump", history: int = 3, tolerance: float = 0.1
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reports on the stored tables of a live lakehouse, by name. None of them changes a table.
+"""Reports on the stored tables of a live lakehouse, by name. None of them changes a layer.
 
 Those that judge raw rows use the standard gate; call their operators to use another.
 """
@@ -23,7 +23,7 @@ from corpuslake.operators import (
 )
 from corpuslake.operators.drift import corpus_profile, with_verdict
 from corpuslake.operators.gate import Gate, gate, lazy_gate, normalize_text
-from corpuslake.plans.guards import judge_by_learned_floors
+from corpuslake.plans.guards import judge_by_learned_floors, trusted_history
 from corpuslake.plans.lakehouse import Lakehouse
 from corpuslake.sources import list_objects
 
@@ -43,6 +43,10 @@ def _means(lake: Lakehouse, by: str) -> DataFrame:
     return corpus_profile(lake.silver.read(), by)
 
 
+def _languages(lake: Lakehouse) -> DataFrame:
+    return baselines.language_baseline(baselines.language_totals(lake.silver.read()))
+
+
 def _logged_rejects(lake: Lakehouse) -> DataFrame:
     return audit.reconcile_with_dead_letters(lake.audit_log.read(), lake.dead_letters.read())
 
@@ -51,6 +55,10 @@ def _open_documents(lake: Lakehouse) -> DataFrame:
     return dead_letters.open_documents(lake.dead_letters.read(), _verdicts(lake))
 
 
+def _suspects(lake: Lakehouse, delivery: DataFrame) -> DataFrame:
+    return poisoning.suspect_documents(trusted_history(lake), gate(delivery).accepted)
+
+
 def _beside_silver(operator: Callable[..., DataFrame]) -> Comparison:
     return lambda lake, delivery: operator(lake.silver.read(), gate(delivery).accepted)
 
@@ -93,6 +101,7 @@ REPORTS: dict[str, Report] = {
     "shard-health": lambda lake: with_verdict(_means(lake, "shard")),
     "moving-baseline": lambda lake: baselines.moving_baseline(_means(lake, "dump")),
     "trusted-baseline": lambda lake: baselines.trusted_baseline(_means(lake, "dump")),
+    "languages": _languages,
     "distances": lambda lake: distributions.distribution_distance(lake.silver.read()),
     "outlier-domains": lambda lake: baselines.outlier_domains(_domains(lake)),
     # Files
@@ -111,5 +120,5 @@ COMPARISONS: dict[str, Comparison] = {
     "domains": _beside_silver(distributions.domain_attribution),
     "vocabulary": _beside_silver(distributions.vocabulary_shift),
     "wording": _beside_silver(word_model.semantic_drift),
-    "suspects": _beside_silver(poisoning.suspect_documents),
+    "suspects": _suspects,
 }

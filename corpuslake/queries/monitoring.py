@@ -114,6 +114,40 @@ FROM (SELECT dump, {_BY_METRIC} FROM {_DUMPS})
 """
 
 
+def drift_language_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each crawl batch's language mix and confidence against the three batches before it."""
+    return baselines.language_baseline(baselines.language_totals(lazily_accepted(spark, data_dir)))
+
+
+LANGUAGE_BASELINE_SQL = f"""
+WITH named AS (
+    SELECT dump, language, nullif(language_score, 'NaN') AS score,
+        dense_rank() OVER (ORDER BY dump) AS n
+    FROM {sql.silver()} WHERE dump IS NOT NULL),
+shares AS (
+    SELECT n, l.language, avg((d.language IS NOT DISTINCT FROM l.language)::INT) AS share
+    FROM named d, (SELECT DISTINCT language FROM named) l GROUP BY ALL),
+distances AS (
+    SELECT n, sum(abs(share - baseline)) / 2 AS mix_distance
+    FROM (
+        SELECT *, avg(share) OVER (
+            PARTITION BY language ORDER BY n ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS baseline
+        FROM shares)
+    GROUP BY n)
+SELECT dump, documents, avg_language_score,
+    avg(avg_language_score) OVER earlier AS baseline_language_score, confident_share,
+    avg(confident_share) OVER earlier AS baseline_confident_share, mix_distance,
+    coalesce(confident_share < 0.9 * baseline_confident_share - 1e-9 OR mix_distance > 0.1 + 1e-9,
+        false) AS breached
+FROM (
+    SELECT dump, n, count(*) AS documents, avg(score) AS avg_language_score,
+        count(*) FILTER (score >= 0.8) / count(*) AS confident_share
+    FROM named GROUP BY dump, n)
+JOIN distances USING (n)
+WINDOW earlier AS (ORDER BY n ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+"""
+
+
 def drift_trusted_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl batch's means against those of the latest three batches that passed."""
     return baselines.trusted_baseline(corpus_profile(accepted(spark, data_dir), "dump"))

@@ -158,3 +158,27 @@ def test_distance_sees_a_shift_that_leaves_the_mean_alone(spark):
 def test_nothing_is_compared_with_an_empty_side(spark, compare):
     assert compare(batch(spark, (3, 600)), batch(spark)).isEmpty()
     assert compare(batch(spark), batch(spark, (3, 600))).isEmpty()
+
+
+def test_a_shift_in_language_or_in_confidence_breaches(spark):
+    batches = {
+        "c1": [("en", 0.9), ("en", 0.8), ("de", 1.0), (None, float("nan"))],
+        "c2": [("en", 0.9), ("en", 0.9), ("de", 0.9), (None, None)],
+        "c3": [("en", 1.0), ("EN", 1.0)],
+        "c4": [("en", 0.5)] * 3 + [("de", 0.5), (None, 0.5), ("EN", 0.5)],
+        None: [("fr", 0.1)],
+    }
+    rows = [
+        document(dump=dump, language=language, language_score=score)
+        for dump, languages in batches.items()
+        for language, score in languages
+    ]
+    assert_rows(
+        baselines.language_baseline(baselines.language_totals(silver_frame(spark, rows))),
+        [
+            ("c1", 4, 0.9, None, 0.75, None, None, False),
+            ("c2", 4, 0.9, 0.9, 0.75, 0.75, 0.0, False),
+            ("c3", 2, 1.0, 0.9, 1.0, 0.75, 0.5, True),
+            ("c4", 6, 0.5, 2.8 / 3, 0.0, 2.5 / 3, 0.0, True),
+        ],
+    )
