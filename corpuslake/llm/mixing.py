@@ -52,9 +52,9 @@ def source_targets(docs: DataFrame, mixture: Mixture) -> DataFrame:
     ranked, totals = running_totals(
         sources.where(weight > 0), [size / weight], words=size, weights=weight
     )
-    spent = mixture.max_repeats * (F.col("words") - size)
+    left = mixture.budget * (corpus["words"] or 0) - mixture.max_repeats * (F.col("words") - size)
     sharing = totals["weights"] - (F.col("weights") - weight)
-    level = ranked.agg(F.max((mixture.budget * (corpus["words"] or 0) - spent) / sharing)).first()[0]
+    level = ranked.agg(F.max(left / sharing)).first()[0]
 
     target = F.least(weight * F.lit(level or 0.0), mixture.max_repeats * size)
     rate = F.coalesce(F.try_divide(target, size), F.lit(0.0))

@@ -115,7 +115,8 @@ def apply_quality_rules(
     if sketches is None:
         sketches = materialize(signal_sketches(docs, rules))
     allowed = unused_name(docs, "allowed")
-    by_signal = F.map_from_entries(F.collect_list(F.struct("signal", F.struct("lowest", "highest"))))
+    entry = F.struct("signal", F.struct("lowest", "highest"))
+    by_signal = F.map_from_entries(F.collect_list(entry))
     limits = adaptive_limits(sketches, rules).groupBy(*_GROUP).agg(by_signal.alias(allowed))
     groups = {name: string_column(name) for name in _GROUP}
     joined = attach(with_base_rules(docs, rules), as_lookup(limits), groups)

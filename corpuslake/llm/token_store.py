@@ -13,7 +13,6 @@ from functools import partial
 from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -22,7 +22,7 @@ def test_any_stretch_of_a_store_reads_back_as_it_was_written(spark, as_if_large,
     path = str(tmp_path / "a [store]")
     assert write_tokens(frame(spark, docs[::-1]), path, end_id=7, shard_tokens=2000) == total
     assert_rows(read_tokens(spark, path), expected)
-    for start, stop in ((expected[50][1], expected[120][1]), (total - 1, total), (total, 2 * total)):
+    for start, stop in ((expected[50][1], expected[120][1]), (total - 1, total), (total, 10**9)):
         overlapping = [row for row in expected if row[1] < stop and row[1] + row[2] > start]
         assert_rows(read_tokens(spark, path, start, stop), overlapping)
     with pytest.raises(AnalysisException, match="already exists"):
