@@ -2,7 +2,7 @@
 
 from argparse import Namespace
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
@@ -26,7 +26,7 @@ from corpuslake.cli.options import (
 )
 from corpuslake.errors import BreachError
 from corpuslake.operators.storage import TARGET_FILE_BYTES
-from corpuslake.plans import gold, guards, layout, recovery, updates
+from corpuslake.plans import deliveries, gold, guards, layout, recovery, updates
 from corpuslake.plans.end_to_end import BREACH, run_lakehouse
 from corpuslake.plans.lakehouse import Lakehouse
 from corpuslake.plans.land import land, verify_landing
@@ -86,7 +86,7 @@ def _one_of(names: dict) -> Group:
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run all five stages, or with --run-id carry on a run that stopped."""
     lake = options.lakehouse(spark, args)
-    history = Lakehouse.at(spark, args.trusted_root).silver.read() if args.trusted_root else None
+    history = args.trusted_root and guards.trusted_history(Lakehouse.at(spark, args.trusted_root))
     stages = run_lakehouse(
         lake,
         args.source,
@@ -107,7 +107,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Copy source shards into bronze."""
     bronze = options.lakehouse(spark, args).bronze
-    land(spark, args.source, bronze.path, args.pattern, args.mixed_schemas)
+    land(spark, args.source, bronze.path, args.pattern, args.mixed_schemas, args.name_depth)
 
 
 @_command(
@@ -115,13 +115,14 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     LAKE,
     REFINING,
     RUN,
+    option("--row-cap", "refine only this many rows, as a trial", type=int),
     switch("--quarantine-shards", "set aside the shards that miss a floor"),
     FLOORS,
 )
 def _refine(spark: SparkSession, args: Namespace) -> None:
     """Replace silver with bronze's accepted rows; store the rejects and an audit record."""
     lake = options.lakehouse(spark, args)
-    refining, run = options.refining(args), options.run(lake, args)
+    refining, run = replace(options.refining(args), row_cap=args.row_cap), options.run(lake, args)
     if args.quarantine_shards:
         verdicts = refine_with_quarantine(lake, options.floors(args), refining, run)
         verdicts.where("verdict != 'pass'").show(truncate=False)
@@ -158,15 +159,16 @@ def _drift(spark: SparkSession, args: Namespace) -> None:
 @_command("verify", LAKE, SOURCE)
 def _verify(spark: SparkSession, args: Namespace) -> None:
     """Check that bronze holds exactly the rows of each source shard."""
-    verify_landing(spark, args.source, options.lakehouse(spark, args).bronze.path, args.pattern)
+    bronze = options.lakehouse(spark, args).bronze
+    verify_landing(spark, args.source, bronze.path, args.pattern, args.name_depth)
 
 
-@_command("screen", LAKE, SOURCE, GATE)
+@_command("screen", LAKE, SOURCE, GATE, switch("--relearn", "learn from the current silver first"))
 def _screen(spark: SparkSession, args: Namespace) -> None:
-    """Check a delivery for poisoning, with silver as trusted history."""
+    """Check a delivery for poisoning, against what was learned from silver."""
     lake = options.lakehouse(spark, args)
     delivery = options.gate(args).judge(options.delivery(spark, args)).accepted
-    guards.screen_delivery(lake, lake.silver.read(), delivery)
+    guards.screen_delivery(lake, guards.trusted_history(lake, args.relearn), delivery)
 
 
 @_command("learn-floors", LAKE)
@@ -176,12 +178,21 @@ def _learn_floors(spark: SparkSession, args: Namespace) -> None:
     guards.store_learned_floors(lake, lake.silver.read()).show()
 
 
-@_command("backfill", LAKE, SOURCE, GATE, RUN)
+@_command("admit", LAKE, SOURCE, REFINING, FLOORS, RUN)
+def _admit(spark: SparkSession, args: Namespace) -> None:
+    """Take a delivery's healthy shards through all layers to gold, and hold the others back."""
+    lake, floors = options.lakehouse(spark, args), options.floors(args)
+    refining, run = options.refining(args), options.run(lake, args)
+    shards = deliveries.admit_delivery(lake, args.source, args.pattern, floors, refining, run)
+    shards.groupBy("verdict").count().show()
+
+
+@_command("backfill", LAKE, SOURCE, REFINING, RUN)
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Land and refine a delivery, replacing only the shards that it names."""
     lake = options.lakehouse(spark, args)
     run = options.run(lake, args)
-    shards = updates.backfill(lake, args.source, args.pattern, options.gate(args), run)
+    shards = deliveries.backfill(lake, args.source, args.pattern, options.refining(args), run)
     shards.groupBy("action").count().show()
 
 
@@ -242,6 +253,12 @@ def _cluster(spark: SparkSession, args: Namespace) -> None:
     layout.write_clustered(silver.read(), silver, args.files)
 
 
+@_command("expose", LAKE, option("--name", "a name in the session's catalog", required=True))
+def _expose(spark: SparkSession, args: Namespace) -> None:
+    """Let SQL users read the current silver in place, under a name that follows all changes."""
+    options.lakehouse(spark, args).silver.expose(args.name)
+
+
 @_command("export", LAKE, _COPY, FORMAT)
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write silver's current rows as a plain table, for readers without this library."""
@@ -250,9 +267,8 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 @_command("unused", LAKE)
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders and files that silver no longer uses. Nothing is deleted."""
-    silver = options.lakehouse(spark, args).silver
-    for path in silver.unused_folders() + silver.unused_files():
+    """List the folders that silver no longer uses. Nothing is deleted."""
+    for path in options.lakehouse(spark, args).silver.unused_folders():
         print(path)
 
 
@@ -269,6 +285,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Process the bronze files that a stream has not seen yet."""
     lake, pace = options.lakehouse(spark, args), streaming.Pace(args.every, args.max_files)
     _STREAMS[args.name](lake, options.gate(args), options.schema(args), pace).awaitTermination()
+    if args.name == "gold":
+        streaming.fold_gold(lake)
 
 
 @_command("release-days", LAKE, SCHEMA, GATE, FLOORS)

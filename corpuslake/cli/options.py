@@ -51,13 +51,15 @@ LAKE = {
     **option("--mode", f"{DEV} or any other name (default: $ENV_MODE, else {DEV})"),
     **option("--bronze", "landing zone, if it is not under the root"),
     **option("--warehouse", "catalog database or JDBC URL for gold and the audit log"),
+    **option("--name-depth", "path segments that name a source file's shard", type=int, default=1),
 }
 
 
 def lakehouse(spark: SparkSession, args: Namespace) -> Lakehouse:
     """The lakehouse that :data:`LAKE` describes."""
     mode = args.mode or os.environ.get("ENV_MODE", DEV)
-    return Lakehouse.at(spark, args.root, mode, bronze=args.bronze, warehouse=args.warehouse)
+    places = {"bronze": args.bronze, "warehouse": args.warehouse, "name_depth": args.name_depth}
+    return Lakehouse.at(spark, args.root, mode, **places)
 
 
 SOURCE = {
@@ -73,7 +75,7 @@ def source(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def delivery(spark: SparkSession, args: Namespace) -> DataFrame:
     """The raw documents that :data:`SOURCE` names, each with its shard."""
-    return with_shard_name(source(spark, args))
+    return with_shard_name(source(spark, args), args.name_depth)
 
 
 GATE = {
@@ -104,19 +106,12 @@ def schema(args: Namespace) -> StructType:
     return StructType.fromDDL(args.schema) if args.schema else BRONZE
 
 
-REFINING = {
-    **GATE,
-    **MIXED_SCHEMAS,
-    **SCHEMA,
-    **option("--row-cap", "refine only this many rows, as a trial", type=int),
-    **switch("--by-shard", "keep each shard in silver files of its own"),
-}
+REFINING = GATE | MIXED_SCHEMAS | SCHEMA
 
 
 def refining(args: Namespace) -> RefineOptions:
-    """How :data:`REFINING` asks for the whole landing zone to be refined."""
-    conform_to = schema(args) if args.mixed_schemas else None
-    return replace(gate(args), row_cap=args.row_cap, conform_to=conform_to, by_shard=args.by_shard)
+    """How :data:`REFINING` asks for raw files to be read and judged."""
+    return replace(gate(args), conform_to=schema(args) if args.mixed_schemas else None)
 
 
 FLOORS = {

@@ -6,7 +6,7 @@ class SchemaError(ValueError):
 
 
 class LandingError(RuntimeError):
-    """Bronze lacks a source shard or holds other rows for it. Landing it again mends that."""
+    """Source shards cannot land as they are, or bronze does not hold exactly their rows."""
 
 
 class ConcurrentWriteError(RuntimeError):

@@ -19,14 +19,27 @@ def latest_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFr
     This is an aggregate rather than a window, so each task reduces a hot key to one row before
     the shuffle. Remaining ties go by the other columns, unless their types have no order.
     """
-    ranked = [*order_by, *(name for name in rows.columns if name != key and name not in order_by)]
-    if any("map<" in data_type or "variant" in data_type for _, data_type in rows.dtypes):
-        winner = F.max_by(F.struct(*ranked), F.struct(*order_by))
-    else:
+    ranked = _ranked_columns(rows, key, order_by)
+    if _has_order(rows):
         winner = F.max(F.struct(*ranked))
+    else:
+        winner = F.max_by(F.struct(*ranked), F.struct(*order_by))
     return rows.groupBy(key).agg(winner.alias("_row")).select(key, "_row.*").select(*rows.columns)
 
 
+def version_rank(rows: DataFrame, key: str, order_by: Sequence[str]) -> Column:
+    """The value of which :func:`latest_per_key` keeps the greatest."""
+    return F.struct(*(_ranked_columns(rows, key, order_by) if _has_order(rows) else order_by))
+
+
+def _ranked_columns(rows: DataFrame, key: str, order_by: Sequence[str]) -> list[str]:
+    return [*order_by, *(name for name in rows.columns if name != key and name not in order_by)]
+
+
+def _has_order(rows: DataFrame) -> bool:
+    return not any("map<" in data_type or "variant" in data_type for _, data_type in rows.dtypes)
+
+
 def running_totals(
     rows: DataFrame, order: Sequence[Column], **amounts: Column
 ) -> tuple[DataFrame, dict[str, int]]:

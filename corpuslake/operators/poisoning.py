@@ -161,7 +161,8 @@ def poisoning_report(
             expected = F.count("probability") * rate + screening.min_phrase_documents / 2
         else:
             expected = F.count_if(~_is_junk(screening)) * rate
-        tallies += [F.count_if(shown).alias(f"{sign}_documents"), expected.alias(f"{sign}_expected")]
+        tallies.append(F.count_if(shown).alias(f"{sign}_documents"))
+        tallies.append(expected.alias(f"{sign}_expected"))
     groups = evidence.rollup("shard").agg(
         F.when(is_whole, "delivery").otherwise("shard").alias("scope"),
         F.count("probability").alias("documents"),
@@ -200,8 +201,8 @@ def _planted(trusted: TrustedHistory, delivery: DataFrame, size: int) -> DataFra
     counts = _phrase_counts(delivery, screening)
     frequent = materialize(counts.where(F.col("documents") >= screening.min_phrase_documents))
     known = trusted.phrases.join(as_lookup(frequent.select("phrase_hash")), "phrase_hash")
-    ratio = size / max(trusted.documents, 1)
-    is_planted = _is_planted(F.col("documents"), zero_if_null("history_documents"), ratio, screening)
+    before, ratio = zero_if_null("history_documents"), size / max(trusted.documents, 1)
+    is_planted = _is_planted(F.col("documents"), before, ratio, screening)
     planted = frequent.join(known, "phrase_hash", "left").where(is_planted)
     return _holders(delivery, planted, screening)
 
@@ -215,12 +216,13 @@ def _is_planted(found: Column, known: Column, size_ratio: float, screening: Scre
 def _phrase_counts(silver: DataFrame, screening: Screening, *more: Column) -> DataFrame:
     """Per ``phrase_hash``, its ``documents`` and whether they are ``spread`` over several sites."""
     hashed = F.transform(_phrases(screening.phrase_words), lambda phrase: F.xxhash64(phrase))
+    spread = F.min("site") < F.max("site")
     return (
         _with_words(silver)
         .withColumn("site", F.hash(url_domain("url")))
         .select("shard", "site", F.explode(F.array_distinct(hashed)).alias("phrase_hash"))
         .groupBy("phrase_hash")
-        .agg(F.count("*").alias("documents"), (F.min("site") < F.max("site")).alias("spread"), *more)
+        .agg(F.count("*").alias("documents"), spread.alias("spread"), *more)
     )
 
 
@@ -251,9 +253,10 @@ def _usual_phrase_rates(
         F.count("spread").alias("planted"),
         F.count_if("spread").alias("spread"),
     )
+    size = F.col("documents")
     scopes = {
-        "delivery": lambda sign: F.sum(sign) / F.sum("documents"),
-        "shard": lambda sign: F.percentile_approx(F.col(sign) / F.col("documents"), _SHARD_QUANTILE),
+        "delivery": lambda sign: F.sum(sign) / F.sum(size),
+        "shard": lambda sign: F.percentile_approx(F.col(sign) / size, _SHARD_QUANTILE),
     }
     rates = (
         F.struct([zero_if_null(rate(sign)).alias(sign) for sign in _PHRASE_SIGNS]).alias(scope)

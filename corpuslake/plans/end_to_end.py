@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from corpuslake.errors import BreachError
 from corpuslake.operators.audit import SUCCESS
 from corpuslake.operators.drift import STANDARD_FLOORS, Floor
+from corpuslake.operators.poisoning import History
 from corpuslake.plans.gold import publish
 from corpuslake.plans.guards import enforce_floors, measure_corpus, screen_delivery
 from corpuslake.plans.lakehouse import Lakehouse
@@ -38,7 +39,7 @@ def run_lakehouse(
     *,
     options: RefineOptions = STANDARD_OPTIONS,
     floors: Sequence[Floor] = STANDARD_FLOORS,
-    trusted_history: DataFrame | None = None,
+    trusted_history: History | None = None,
     run: Run | None = None,
     retries: int = 1,
     retry_delay: timedelta = timedelta(0),
@@ -50,7 +51,9 @@ def run_lakehouse(
 
     Gold is published only if silver meets the floors and, given ``trusted_history``, shows no
     sign of poisoning. Otherwise the last stage has status ``BREACH`` and earlier gold stays.
+    An audit record that cannot be stored stops nothing, and is made up for by the next call.
     """
+    options.refuse_cap()
     run = run or start_run(lake)
     staged = staged_profile(lake, run.id)
     log.info("run %d in %s mode under %s", run.id, lake.mode, lake.root)
@@ -61,7 +64,8 @@ def run_lakehouse(
         return run.journal.once(name, lambda: _attempt(name, action, retries, retry_delay))
 
     def land_source() -> dict:
-        land(lake.spark, source, lake.bronze.path, pattern, options.conform_to is not None)
+        mixed_schemas = options.conform_to is not None
+        land(lake.spark, source, lake.bronze.path, pattern, mixed_schemas, lake.name_depth)
         return {"rows": lake.bronze.read("shard string").count()}
 
     def refine_bronze() -> dict:
@@ -87,7 +91,8 @@ def run_lakehouse(
         return {"rows": publish(staged.read(), lake.gold)}
 
     stages = {"land": step("land", land_source), "refine": step("refine", refine_bronze)}
-    step("audit", lambda: finish_run(lake, run, stages["refine"]["counts"]).audited)
+    if not run.journal.has("audit") and finish_run(lake, run, stages["refine"]["counts"]).audited:
+        run.journal.record("audit", True)
     stages["compact"] = step("compact", compact_silver)
     stages["profile"] = step("profile", profile_silver)
     stages["drift_gate"] = step("drift_gate", publish_gold)

@@ -15,15 +15,16 @@ from corpuslake.operators.profile import (
     totals_by,
 )
 from corpuslake.plans.lakehouse import Lakehouse
-from corpuslake.plans.matching import find
 from corpuslake.plans.refine import STANDARD_OPTIONS, RefineOptions
 from corpuslake.sources import Table
 from corpuslake.sources.scratch import materialize
+from corpuslake.sources.versioned import PART, WRITE, mixed_part, parts_of
 
 log = logging.getLogger(__name__)
 
 _SHARD_TOTALS = "shard_domain_totals"
 _DOMAIN_TOTALS = "domain_totals"
+_SILVER_VERSION = "silver"
 
 
 def publish(profile: DataFrame, target: Table) -> int:
@@ -44,18 +45,31 @@ def seed_totals(lake: Lakehouse) -> None:
     The first merge does this by itself. Do it again after silver has changed in a way that was
     not merged, as by a full refine run, an upsert or late scores.
     """
-    lake.state(_SHARD_TOTALS).replace(_shard_totals(lake.silver.read()))
+    follows = {_SILVER_VERSION: lake.silver.version().number}
+    lake.state(_SHARD_TOTALS).replace(_shard_totals(lake.silver.read()), follows)
+
+
+def totals_follow_silver(lake: Lakehouse) -> bool:
+    """Whether the stored totals are known to be those of the current silver."""
+    noted = lake.state(_SHARD_TOTALS).version().last_runs
+    return noted.get(_SILVER_VERSION) == lake.silver.version().number
 
 
 def merge_into_gold(
-    lake: Lakehouse, delivery: DataFrame, options: RefineOptions = STANDARD_OPTIONS
+    lake: Lakehouse,
+    delivery: DataFrame,
+    options: RefineOptions = STANDARD_OPTIONS,
+    silver_version: int = -1,
 ) -> int:
     """Update gold with a raw delivery, whose shards replace those of the same name.
 
     Totals are kept per shard and domain, and per domain. A merge takes a replaced shard's old
     totals out of the domains' and adds the new ones, so its work follows the delivery and the
     number of domains, and no other document is read. Merging a delivery again changes nothing.
+    A caller that has made the same change to silver gives the resulting ``silver_version``.
     """
+    fresh = _shard_totals(options.judge(delivery).accepted)
+    follows = {_SILVER_VERSION: silver_version}
     per_shard, per_domain = lake.state(_SHARD_TOTALS), lake.state(_DOMAIN_TOTALS)
     if not per_shard.exists() and lake.silver.exists():
         seed_totals(lake)
@@ -63,20 +77,22 @@ def merge_into_gold(
     if per_shard.version().number != per_domain.version().number:
         per_domain.replace(add_totals(per_shard.read(), "domain"))
 
-    fresh = _shard_totals(options.judge(delivery).accepted)
     if per_shard.exists():
-        fresh = materialize(fresh)
-        stale = find(per_shard, delivered_shards(delivery))
-        per_shard.replace_files(stale.files, stale.bystanders.unionByName(fresh))
-        taken_out = stale.rows.select("domain", *((-F.col(name)).alias(name) for name in TOTALS))
-        parts = per_domain.read().unionByName(taken_out).unionByName(fresh.drop("shard"))
+        fresh, shards = materialize(fresh), delivered_shards(delivery)
+        touched = parts_of(per_shard.located().join(shards, "shard", "left_semi"))
+        stored = per_shard.located(touched).drop(WRITE)
+        staying, stale = (stored.join(shards, "shard", how) for how in ("left_anti", "left_semi"))
+        per_shard.replace_parts(touched, staying.unionByName(fresh), follows)
+        taken_out = stale.select("domain", *((-F.col(name)).alias(name) for name in TOTALS))
+        parts = per_domain.read().unionByName(taken_out).unionByName(fresh.drop("shard", PART))
     else:
-        per_shard.replace(fresh)
+        per_shard.replace(fresh, follows)
         parts = per_shard.read()
     per_domain.replace(add_totals(parts, "domain").where(F.greatest(*TOTALS) > 0))
     return publish(profile_from_totals(per_domain.read()), lake.gold)
 
 
 def _shard_totals(silver: DataFrame) -> DataFrame:
-    """Totals per shard and domain, laid out so that a shard's rows share few files."""
-    return totals_by(silver, "shard", "domain").hint("rebalance", "shard")
+    """Totals per shard and domain, laid out so that a shard's rows share few parts."""
+    totals = totals_by(silver, "shard", "domain").hint("rebalance", "shard")
+    return totals.withColumn(PART, mixed_part())

@@ -22,8 +22,11 @@ class Lakehouse:
     silver: VersionedTable
     dead_letters: ParquetFolder
     quarantine: ParquetFolder
+    held_shards: ParquetFolder
     audit_log: LogTable
+    hold_log: LogTable
     gold: Table
+    name_depth: int = 1
 
     @classmethod
     def at(
@@ -34,17 +37,19 @@ class Lakehouse:
         *,
         bronze: str | None = None,
         warehouse: str | None = None,
+        name_depth: int = 1,
     ) -> "Lakehouse":
         """Lay out a lakehouse under ``root``, which may be on any Hadoop file system.
 
         ``bronze`` names a landing zone elsewhere. ``warehouse``, a catalog database or JDBC URL,
-        receives gold and the audit log; ``DEV`` mode never touches it.
+        receives gold and the logs; ``DEV`` mode never touches it. ``name_depth`` is how many
+        segments from the end of a source file's path name its shard.
         """
         mode = mode.upper()
 
-        def published(layer: str, name: str) -> LogTable:
+        def published(layer: str, name: str, kind: type = ParquetFolder) -> Table:
             if warehouse is None or mode == DEV:
-                return ParquetFolder(spark, join(root, layer, name))
+                return kind(spark, join(root, layer, name))
             return warehouse_table(spark, warehouse, name, join(root, "warehouse", name))
 
         return cls(
@@ -55,8 +60,11 @@ class Lakehouse:
             silver=VersionedTable(spark, join(root, "silver")),
             dead_letters=ParquetFolder(spark, join(root, "dlq")),
             quarantine=ParquetFolder(spark, join(root, "quarantine")),
+            held_shards=ParquetFolder(spark, join(root, "held")),
             audit_log=published("audit", "audit_log"),
-            gold=published("gold", "domain_quality_profile"),
+            hold_log=published("audit", "hold_log"),
+            gold=published("gold", "domain_quality_profile", VersionedTable),
+            name_depth=name_depth,
         )
 
     @property

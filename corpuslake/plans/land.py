@@ -1,8 +1,9 @@
 """Landing: copying source shards into bronze."""
 
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslake.errors import LandingError
@@ -19,20 +20,18 @@ def land(
     destination: str,
     pattern: str = DATA_FILES,
     mixed_schemas: bool = False,
+    name_depth: int = 1,
 ) -> set[str]:
     """Copy each matching shard into a folder of its own name, and return the names.
 
     Rows are not cleaned, filtered or retyped. Landing a shard again replaces it and leaves all
     others alone. With ``mixed_schemas``, files may disagree about column types.
+
+    Rows without a ``shard`` are named by the last ``name_depth`` segments of their file's path. If
+    that gives two files one name, ``LandingError`` is raised before anything is written.
     """
-    if filesystem.overlap(spark, source, destination):
-        raise ValueError(f"the source {source} and the landing zone {destination} overlap")
-    if mixed_schemas:
-        scans = read_by_schema(spark, source, pattern)
-    else:
-        scans = [read_shards(spark, source, pattern)]
+    first, *others = read_source(spark, source, destination, pattern, mixed_schemas, name_depth)
     bronze = ParquetFolder(spark, destination)
-    first, *others = map(with_shard_name, scans)
     landed = bronze.replace_shards(first)
     for rows in others:
         # A shard can span files of several schemas, and one part must not replace another.
@@ -43,11 +42,34 @@ def land(
     return landed
 
 
+def read_source(
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    pattern: str,
+    mixed_schemas: bool,
+    name_depth: int,
+) -> list[DataFrame]:
+    """What :func:`land` would write, one frame per schema, after checking that it safely can."""
+    if filesystem.overlap(spark, source, destination):
+        raise ValueError(f"the source {source} and the landing zone {destination} overlap")
+    if mixed_schemas:
+        scans = read_by_schema(spark, source, pattern)
+    else:
+        scans = [read_shards(spark, source, pattern)]
+    _refuse_shared_names(scans, name_depth)
+    return [with_shard_name(scan, name_depth) for scan in scans]
+
+
 def verify_landing(
-    spark: SparkSession, source: str, destination: str, pattern: str = DATA_FILES
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    pattern: str = DATA_FILES,
+    name_depth: int = 1,
 ) -> None:
     """Raise ``LandingError`` unless every source shard lies in bronze with exactly its rows."""
-    delivery = with_shard_name(read_shards(spark, source, pattern))
+    delivery = with_shard_name(read_shards(spark, source, pattern), name_depth)
     shards = shard_changes(ParquetFolder(spark, destination).read(), delivery, ignoring=())
     differing = shards.where(F.col("status") != "identical")
     count, example = differing.agg(F.count("*"), F.min("shard")).first()
@@ -55,8 +77,28 @@ def verify_landing(
         raise LandingError(f"{count} shard(s) differ from their source, such as {example!r}")
 
 
-def with_shard_name(scan: DataFrame) -> DataFrame:
+def with_shard_name(scan: DataFrame, name_depth: int = 1) -> DataFrame:
     """Name a row's shard after its file, unless the row already says where it came from."""
-    escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
     stated = [F.col("shard")] if "shard" in scan.columns else []
-    return scan.withColumn("shard", F.coalesce(*stated, F.url_decode(escaped)))
+    return scan.withColumn("shard", F.coalesce(*stated, _file_name(name_depth)))
+
+
+def _file_name(depth: int) -> Column:
+    ending = F.substring_index("_metadata.file_path", "/", -depth)
+    return F.url_decode(F.replace(ending, F.lit("+"), F.lit("%2B")))
+
+
+def _refuse_shared_names(scans: list[DataFrame], depth: int) -> None:
+    def unnamed(scan: DataFrame) -> DataFrame:
+        rows = scan.where(F.col("shard").isNull()) if "shard" in scan.columns else scan
+        return rows.select(_file_name(depth).alias("name"), "_metadata.file_path")
+
+    files = reduce(DataFrame.union, map(unnamed, scans))
+    if files.isEmpty():
+        return
+    paths = F.min("file_path").alias("one"), F.max("file_path").alias("other")
+    if clash := files.groupBy("name").agg(*paths).where("one != other").first():
+        raise LandingError(
+            f"{clash['one']} and {clash['other']} would both land as {clash['name']!r}; "
+            f"choose a name depth above {depth}, so that names include their folder"
+        )

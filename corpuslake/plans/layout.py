@@ -11,6 +11,8 @@ from corpuslake.operators.storage import TARGET_FILE_BYTES
 from corpuslake.session import overriding
 from corpuslake.sources import VersionedTable
 from corpuslake.sources.literals import literal_rows
+from corpuslake.sources.scratch import materialize_with_totals
+from corpuslake.sources.versioned import PART, mixed_part
 
 log = logging.getLogger(__name__)
 
@@ -30,27 +32,29 @@ class Compaction:
 def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     """Merge a table's small files into files of about ``target_bytes``.
 
-    Files of at least half that size stay as they are. Nothing is shuffled: the scan packs small
-    files into tasks of the target size, and each task writes one file. Readers keep the old
-    files until the new ones are complete.
+    Parts whose files average at least half that size stay as they are. No document is shuffled:
+    the scan packs the other files into tasks of the target size, and each task writes one file.
+    Readers keep the old files until the new ones are complete.
     """
     if target_bytes <= 0:
         raise ValueError("target_bytes must be positive")
-    before = table.file_sizes()
-    small = [file for file, size in before.items() if size < target_bytes / 2]
-    after = before
-    if len(small) > 1:
+    sizes, totals = materialize_with_totals(table.part_sizes(), files=F.sum("files"))
+    fragmented = sizes.where(F.col("bytes") < F.col("files") * (target_bytes / 2))
+    small = dict(fragmented.select("part", "files").collect())
+    before = after = totals["files"] or 0
+    removed = sum(small.values()) if sum(small.values()) > 1 else 0
+    if removed:
         packing = {
             "spark.sql.files.maxPartitionBytes": target_bytes,
             "spark.sql.files.openCostInBytes": 0,
             "spark.sql.files.minPartitionNum": 1,
         }
         with overriding(table.spark, packing):
-            table.replace_files(small, table.read(files=small))
-        after = table.file_sizes()
-    removed, added = len(before.keys() - after.keys()), len(after.keys() - before.keys())
+            table.replace_parts(small, table.located(small).withColumn(PART, mixed_part()))
+        after = table.part_sizes().agg(F.sum("files")).first()[0] or 0
+    added = after - before + removed
     log.info("compacted %s: %d file(s) removed, %d added", table.path, removed, added)
-    return Compaction(len(before), removed, added, len(after))
+    return Compaction(before, removed, added, after)
 
 
 def write_clustered(
@@ -61,7 +65,8 @@ def write_clustered(
     A filter on the leading column then skips most files by their statistics. There are only six
     scores, so the id is part of the layout: it lets a common score span many files.
     """
-    return table.replace(rows.repartitionByRange(files, *by).sortWithinPartitions(*by))
+    ranges = rows.repartitionByRange(files, *by).withColumn(PART, mixed_part())
+    return table.replace(ranges.sortWithinPartitions(PART, *by))
 
 
 def with_file_numbers(table: VersionedTable) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,13 @@ from corpuslake.operators.lookups import as_lookup
 from corpuslake.plans.lakehouse import Lakehouse
 from corpuslake.plans.refine import (
     ACCEPTED,
+    HELD,
     REJECTED,
     STANDARD_OPTIONS,
     RefineOptions,
     finish_run,
     read_bronze,
+    silver_part,
     store_rejects,
 )
 from corpuslake.plans.runs import Run, start_run
@@ -24,8 +27,6 @@ from corpuslake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_QUARANTINED = "quarantined"
-
 
 def refine_with_quarantine(
     lake: Lakehouse,
@@ -35,26 +36,27 @@ def refine_with_quarantine(
 ) -> DataFrame:
     """Refine bronze, but quarantine the shards that miss a floor instead of stopping the run.
 
-    Returns each shard's metrics and verdict. Quarantined rows do not appear in silver, and the
-    audit record counts only the released rows as clean.
+    Returns each shard's metrics and verdict. Quarantined rows do not appear in silver. The audit
+    record counts only the released rows as clean, and the hold log counts these too.
     """
     run = run or start_run(lake)
-    judged = options.judge(read_bronze(lake, options))
+    judged = replace(options, row_cap=None).judge(read_bronze(lake, options))
     profile = corpus_profile(judged.rows, "shard", counting=judged.is_accepted)
     verdicts = materialize(with_verdict(profile, floors))
     breaching = as_lookup(verdicts.where(F.col("verdict") != "pass").select("shard", "verdict"))
 
     routes = {
         ACCEPTED: judged.is_accepted & F.col("verdict").isNull(),
-        _QUARANTINED: judged.is_accepted,
+        HELD: judged.is_accepted,
         REJECTED: judged.is_rejected,
     }
     rows = judged.rows.join(breaching, "shard", "left").select(*judged.rows.columns, "verdict")
-    routed = write_routed(rows, lake.silver.draft(), routes, options.by_shard, without=["verdict"])
-    quarantine(lake, routed.read(_QUARANTINED).join(breaching, "shard"), run)
-    routed.discard(_QUARANTINED)
+    layout = {ACCEPTED: silver_part(lake, rows)}
+    routed = write_routed(rows, lake.silver.draft(), routes, layout, without=["verdict"])
+    quarantine(lake, routed.read(HELD).join(breaching, "shard"), run)
+    routed.discard(HELD)
     store_rejects(lake, routed, run, options, replace=not lake.accumulates_rejects)
-    lake.silver.commit([routed.path(ACCEPTED)], routed.schema)
+    lake.silver.commit([routed.folder], routed.schema)
     finish_run(lake, run, routed.counts)
     return verdicts
 

@@ -2,10 +2,10 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,35 +19,49 @@ from corpuslake.schemas import GATE_COLUMNS, require_columns
 from corpuslake.sources import read_by_schema
 from corpuslake.sources.literals import literal_rows
 from corpuslake.sources.routing import RoutedRows, write_routed
+from corpuslake.sources.shard_folders import shard_folder
+from corpuslake.sources.versioned import mixed_part
 
 log = logging.getLogger(__name__)
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
+HELD = "held"
 CAP_ORDER = ("id", "shard", "int_score", "text")
 
+_AUDIT_ATTEMPTS = 2
+
 
 @dataclass(frozen=True)
 class RefineOptions:
-    """How documents are read, judged and laid out."""
+    """How documents are read and judged."""
 
     rules: Sequence[Rule] | None = None
     """The gate's rules; by default the standard ones."""
     on_unknown: OnUnknown = "reject"
     """What becomes of rows that no rule fails but one cannot decide."""
     row_cap: int | None = None
-    """Refine only this many rows, the first in ``CAP_ORDER``. Meant for trial runs."""
+    """Refine only this many rows, the first in ``CAP_ORDER``. Only for trial runs of refine."""
     conform_to: StructType | None = None
     """Accept files of any schema and convert them to this one."""
-    by_shard: bool = False
-    """Keep shards in separate silver files, so that replacing one rewrites no other."""
     name_failed_rules: bool = False
     """Store ``failed_rules`` with each dead letter."""
 
+    def conformed(self, raw: DataFrame) -> DataFrame:
+        """Raw documents in the schema ``conform_to``, if there is one."""
+        return raw if self.conform_to is None else conform(raw, self.conform_to)
+
     def judge(self, bronze: DataFrame) -> Gate:
-        """Put raw documents before the gate that these options describe."""
-        require_columns(bronze.schema, GATE_COLUMNS)
-        return gate(bronze, self.rules, self.on_unknown)
+        """Put all of some raw documents before the gate that these options describe."""
+        self.refuse_cap()
+        conformed = self.conformed(bronze)
+        require_columns(conformed.schema, GATE_COLUMNS)
+        return gate(conformed, self.rules, self.on_unknown)
+
+    def refuse_cap(self) -> None:
+        """For jobs whose outputs would pass off a part of the corpus as the whole."""
+        if self.row_cap is not None:
+            raise ValueError("this job takes all of its input; only refine accepts a row cap")
 
 
 STANDARD_OPTIONS = RefineOptions()
@@ -73,9 +87,9 @@ def refine(
 
 def replace_silver(lake: Lakehouse, run: Run, options: RefineOptions) -> dict[str, int]:
     """:func:`refine` without the audit record. Silver changes only once the rejects are safe."""
-    routed = split(lake, read_bronze(lake, options), options)
+    routed = split(lake, read_bronze(lake, options), replace(options, row_cap=None))
     store_rejects(lake, routed, run, options, replace=not lake.accumulates_rejects)
-    lake.silver.commit([routed.path(ACCEPTED)], routed.schema)
+    lake.silver.commit([routed.folder], routed.schema)
     return routed.counts
 
 
@@ -87,10 +101,8 @@ def read_bronze(lake: Lakehouse, options: RefineOptions = STANDARD_OPTIONS) -> D
         scans = read_by_schema(lake.spark, lake.bronze.path)
     for scan in scans:
         log.info("found in bronze: %s", scan.schema.simpleString())
-    if options.conform_to is not None:
-        scans = [conform(scan, options.conform_to) for scan in scans]
 
-    bronze = reduce(DataFrame.unionByName, scans)
+    bronze = reduce(DataFrame.unionByName, map(options.conformed, scans))
     require_columns(bronze.schema, GATE_COLUMNS)
     if options.row_cap is None:
         return bronze
@@ -101,7 +113,21 @@ def split(lake: Lakehouse, bronze: DataFrame, options: RefineOptions) -> RoutedR
     """Clean and judge each document once, writing both sides into a draft of silver."""
     judged = options.judge(bronze)
     routes = {ACCEPTED: judged.is_accepted, REJECTED: judged.is_rejected}
-    return write_routed(judged.rows, lake.silver.draft(), routes, options.by_shard)
+    layout = {ACCEPTED: silver_part(lake, judged.rows)}
+    return write_routed(judged.rows, lake.silver.draft(), routes, layout)
+
+
+def silver_part(lake: Lakehouse, rows: DataFrame) -> Column:
+    """The part of silver that each of some refined rows goes to."""
+    return F.coalesce(shard_folder(), mixed_part()) if _by_shard(lake, rows) else mixed_part()
+
+
+def _by_shard(lake: Lakehouse, rows: DataFrame) -> bool:
+    """Silver and the dead letters follow bronze's layout, so a shard is replaced in all alike.
+
+    Files that were not landed may each mix many shards, and splitting those would shatter them.
+    """
+    return "shard" in rows.columns and lake.bronze.is_sharded()
 
 
 def as_dead_letters(rejected: DataFrame, run: Run, options: RefineOptions) -> DataFrame:
@@ -124,8 +150,11 @@ def write_rejects(
     A run that is retried leaves one copy.
     """
     dead_letters = as_dead_letters(rejected, run, options)
+    by_shard = _by_shard(lake, rejected)
     if replace:
-        return lake.dead_letters.replace(dead_letters)
+        return lake.dead_letters.replace(dead_letters, by_shard)
+    if by_shard:
+        return lake.dead_letters.append_run_by_shard(dead_letters, run.id)
     return lake.dead_letters.append_run(dead_letters, run.id)
 
 
@@ -140,14 +169,23 @@ def store_rejects(
 def finish_run(
     lake: Lakehouse, run: Run, counts: Mapping[str, int], job_name: str = REFINE_JOB
 ) -> RefineResult:
-    """Append a run's audit record. The data is already stored, so a failure here is only logged."""
+    """Append a run's audit record, trying twice. The data is stored, so a failure is only logged.
+
+    A job that can hold rows back also appends the record to the hold log, with ``records_held``,
+    so that the three counts there sum to its input.
+    """
     accepted, rejected = counts[ACCEPTED], counts[REJECTED]
     log.info("run %d accepted %d row(s) and rejected %d", run.id, accepted, rejected)
     totals = literal_rows(lake.spark, [(accepted, rejected)], "accepted bigint, rejected bigint")
     record = audit_record(totals, run.id, lake.mode, run.started_at, job_name)
-    try:
-        lake.audit_log.append_run(record, run.id)
-    except Exception as error:
-        log.warning("run %d succeeded, but its audit record was not stored: %s", run.id, error)
-        return RefineResult(run.id, accepted, rejected, audited=False)
-    return RefineResult(run.id, accepted, rejected, audited=True)
+    for _ in range(_AUDIT_ATTEMPTS):
+        try:
+            lake.audit_log.append_run(record, run.id)
+            if HELD in counts:
+                held = F.lit(counts[HELD]).cast("bigint")
+                lake.hold_log.append_run(record.withColumn("records_held", held), run.id)
+        except Exception as error:
+            log.warning("run %d succeeded, but its audit record was not stored: %s", run.id, error)
+        else:
+            return RefineResult(run.id, accepted, rejected, audited=True)
+    return RefineResult(run.id, accepted, rejected, audited=False)

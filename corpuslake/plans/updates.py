@@ -1,6 +1,4 @@
-"""Changing part of silver: shards that are delivered again, and scores that come late."""
-
-from dataclasses import replace
+"""Changing silver's scores when revisions come late."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,93 +7,39 @@ from corpuslake.operators.gate import Gate
 from corpuslake.operators.lookups import as_lookup
 from corpuslake.operators.revisions import latest_revisions, with_revised_scores
 from corpuslake.plans.lakehouse import Lakehouse
-from corpuslake.plans.land import land, with_shard_name
-from corpuslake.plans.matching import find
 from corpuslake.plans.refine import (
     ACCEPTED,
     REJECTED,
     STANDARD_OPTIONS,
     RefineOptions,
     RefineResult,
-    as_dead_letters,
     finish_run,
-    split,
     store_rejects,
 )
-from corpuslake.plans.runs import Journal, Run, start_run
-from corpuslake.sources import ParquetFolder, VersionedTable, read_shards
-from corpuslake.sources.literals import literal_rows
-from corpuslake.sources.parquet import DATA_FILES
+from corpuslake.plans.runs import Journal, start_run
 from corpuslake.sources.routing import write_routed
-from corpuslake.sources.shard_folders import folder_holding, folder_of
+from corpuslake.sources.scratch import materialize
+from corpuslake.sources.versioned import PART, WRITE, parts_of
 
 _STAYING = "staying"
 
 
-def backfill(
-    lake: Lakehouse,
-    source: str,
-    pattern: str = DATA_FILES,
-    options: RefineOptions = STANDARD_OPTIONS,
-    run: Run | None = None,
-) -> DataFrame:
-    """Land a delivery and refine only its shards, which replace those of the same name.
-
-    They are replaced in bronze, in silver and in the dead letters of earlier backfills; rejects
-    that other jobs filed under their run stay as history. Returns every shard now in bronze with
-    its ``action``: added, replaced or kept.
-    """
-    run = run or start_run(lake)
-    known = lake.bronze.shards()
-    delivered = land(lake.spark, source, lake.bronze.path, pattern)
-
-    delivery = with_shard_name(read_shards(lake.spark, source, pattern))
-    routed = split(lake, delivery, replace(options, by_shard=True))
-    dead_letters = as_dead_letters(routed.read(REJECTED), run, options)
-    lake.dead_letters.replace_shards(dead_letters, delivered)
-    routed.discard(REJECTED)
-
-    stale_files = _vacate(lake.silver, delivered, routed.path(ACCEPTED))
-    lake.silver.commit([routed.path(ACCEPTED)], routed.schema, replacing=stale_files)
-    finish_run(lake, run, routed.counts, "silver_backfill")
-
-    actions = dict.fromkeys(known, "kept")
-    actions |= {shard: "replaced" if shard in known else "added" for shard in delivered}
-    return literal_rows(lake.spark, sorted(actions.items()), "shard string, action string")
-
-
-def _vacate(silver: VersionedTable, shards: set[str], draft: str) -> list[str]:
-    """The files that hold some shards, after any other rows in them were copied to ``draft``.
-
-    A file in a shard's own folder is known by its path and is not opened. Only those written by
-    a compaction or by another job can mix shards and must be searched.
-    """
-    folders = {file: folder_holding(file) for file in silver.files()} if silver.exists() else {}
-    replaced = {folder_of(shard) for shard in shards}
-    own = [file for file, folder in folders.items() if folder in replaced]
-    mixed = [file for file, folder in folders.items() if folder is None]
-    if not mixed:
-        return own
-    names = literal_rows(silver.spark, ([shard] for shard in shards), "shard string")
-    shared = find(silver, as_lookup(names), among=mixed)
-    ParquetFolder(silver.spark, draft).extend_shards(shared.bystanders)
-    return own + shared.files
-
-
 def apply_score_revisions(
     lake: Lakehouse, revisions: DataFrame, options: RefineOptions = STANDARD_OPTIONS
 ) -> RefineResult | None:
     """Give silver's documents their latest scores; those that now fail go to the dead letters.
 
-    Changed rows keep their first score as ``original_score``, and their counts are returned. If
-    no score changes, nothing is written and the result is ``None``.
+    Changed rows keep their first score as ``original_score``, and their counts are returned.
+    Only the parts of silver in which a score changes are rewritten; they are found from ids and
+    scores alone. If there are none, nothing is written and the result is ``None``.
     """
+    options.refuse_cap()
     silver = lake.silver
-    latest = as_lookup(latest_revisions(revisions))
-    other_score = ~F.col("int_score").eqNullSafe(F.col("revised_score"))
-    outdated = (F.col("id") == F.col("revised_id")) & other_score
-    files = silver.files_holding(latest.withColumnRenamed("id", "revised_id"), on=outdated)
-    if not files:
+    scores = silver.located().select("id", "int_score", WRITE, PART)
+    revised = scores.join(as_lookup(latest_revisions(revisions)), "id")
+    outdated = materialize(revised.where(~F.col("int_score").eqNullSafe(F.col("revised_score"))))
+    parts = parts_of(outdated)
+    if not parts:
         return None
 
     # Every attempt on one version of silver is the same run, so a retry cannot double its rejects.
@@ -103,15 +47,17 @@ def apply_score_revisions(
     run_id = attempts.once(f"silver-{silver.version().number}", lambda: start_run(lake).id)
     run = start_run(lake, run_id)
 
-    rescored = with_revised_scores(silver.read(files=files), latest)
+    changes = as_lookup(outdated.select("id", "revised_score").distinct())
+    rescored = with_revised_scores(silver.located(parts), changes)
     changed, passes = F.col("score_changed"), Gate(rescored, options.rules).is_accepted
     routed = write_routed(
         rescored,
         silver.draft(),
         {_STAYING: passes | ~changed, REJECTED: F.lit(True)},
+        staying={_STAYING: F.col(PART)},
         without=["revised", "score_changed"],
         also_count={ACCEPTED: passes & changed},
     )
     store_rejects(lake, routed, run, options)
-    silver.commit([routed.path(_STAYING)], routed.schema, replacing=files)
+    silver.commit([routed.folder], routed.schema, replacing=parts)
     return finish_run(lake, run, routed.counts, "silver_score_revision")

@@ -1,18 +1,21 @@
 """Keeping one row per id in silver: each document's newest version.
 
-The ids alone show which documents have a rival, in the delivery or in silver. All others go
-straight into silver's new files, and only the contested ones are set aside, grouped and compared.
+A delivery is gated and reduced to one version per id before silver is looked at. Versions are then
+compared on their narrow columns, and a part of silver is rewritten only if one of its rows loses.
 """
 
+import math
 from collections.abc import Sequence
+from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpuslake.functions import fingerprint
+from corpuslake.operators.conform import conform
 from corpuslake.operators.lookups import as_lookup
-from corpuslake.operators.ordering import latest_per_key
+from corpuslake.operators.ordering import latest_per_key, version_rank
 from corpuslake.plans.lakehouse import Lakehouse
-from corpuslake.plans.matching import find
 from corpuslake.plans.refine import (
     ACCEPTED,
     REJECTED,
@@ -23,15 +26,17 @@ from corpuslake.plans.refine import (
     store_rejects,
 )
 from corpuslake.plans.runs import Run, start_run
-from corpuslake.schemas import require_columns
+from corpuslake.schemas import require_columns, widen
 from corpuslake.sources import VersionedTable
-from corpuslake.sources.parquet import save
-from corpuslake.sources.routing import RoutedRows, write_routed
+from corpuslake.sources.routing import write_routed
+from corpuslake.sources.scratch import materialize
+from corpuslake.sources.versioned import PART, WRITE, mixed_part, parts_of
 
 NEWEST_VERSION = ("crawled_at", "landed_at", "int_score", "cleaned_text", "url")
 
-_CONTESTED = "contested"
-_HAS_RIVAL = "_has_rival"
+_TEXTS = ("text", "cleaned_text")
+_BUCKET_ROWS = 250_000
+_FEWEST_BUCKETS = 4
 
 
 def upsert(
@@ -43,56 +48,65 @@ def upsert(
 ) -> RefineResult:
     """Merge a raw delivery into silver by id, keeping each document's greatest row by ``order_by``.
 
-    The winner does not depend on the order of loads, so they can be repeated or swapped. Only the
-    files that hold a delivered id are rewritten, and silver changes in one commit.
+    The winner does not depend on the order of loads, so they can be repeated or swapped. Rejected,
+    older and repeated rows cause no rewrite, and silver changes in one commit.
     """
-    require_columns(options.judge(delivery).rows.schema, order_by)
-    run, silver = run or start_run(lake), lake.silver
-    contested, stale_files = _find_contested(silver, delivery)
-
-    arriving = _split_delivery(silver, _flag_rivals(delivery, contested), options)
-    store_rejects(lake, arriving, run, options)
-    sides, rivals = [arriving], arriving.read(_CONTESTED)
-    if stale_files:
-        stored = _split_stored(silver, _flag_rivals(silver.read(files=stale_files), contested))
-        sides.append(stored)
-        rivals = stored.read(_CONTESTED).unionByName(rivals, allowMissingColumns=True)
-
-    winners = silver.draft().path
-    save(latest_per_key(rivals, "id", order_by), winners)
-    unopposed = [side.path(ACCEPTED) for side in sides]
-    silver.commit([*unopposed, winners], arriving.schema, replacing=stale_files)
-    for side in sides:
-        side.discard(_CONTESTED)
-
-    accepted = arriving.counts[ACCEPTED] + arriving.counts[_CONTESTED]
-    return finish_run(lake, run, arriving.counts | {ACCEPTED: accepted}, "silver_upsert")
-
-
-def _find_contested(silver: VersionedTable, delivery: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The delivered ids with more than one row in all, and silver's files that hold any."""
-    ids, files = delivery.select("id").dropna(), []
-    if silver.exists():
-        known = find(silver, as_lookup(ids.distinct()))
-        ids, files = ids.union(known.rows.select("id")), known.files
-    counted = ids.groupBy("id").agg((F.count("*") > 1).alias(_HAS_RIVAL))
-    return as_lookup(counted.where(_HAS_RIVAL)), files
-
-
-def _flag_rivals(documents: DataFrame, contested: DataFrame) -> DataFrame:
-    return documents.join(contested, "id", "left").select(*documents.columns, _HAS_RIVAL)
-
-
-def _split_delivery(silver: VersionedTable, raw: DataFrame, options: RefineOptions) -> RoutedRows:
-    judged = options.judge(raw)
-    routes = {
-        _CONTESTED: judged.is_accepted & F.col(_HAS_RIVAL),
-        ACCEPTED: judged.is_accepted,
-        REJECTED: judged.is_rejected,
-    }
-    return write_routed(judged.rows, silver.draft(), routes, without=[_HAS_RIVAL])
-
-
-def _split_stored(silver: VersionedTable, stored: DataFrame) -> RoutedRows:
-    routes = {_CONTESTED: F.col(_HAS_RIVAL), ACCEPTED: F.lit(True)}
-    return write_routed(stored, silver.draft(), routes, without=[_HAS_RIVAL])
+    judged, silver = options.judge(delivery), lake.silver
+    require_columns(judged.rows.schema, order_by)
+    if known := silver.exists():
+        widen(silver.read().schema, judged.rows.schema)
+    run = run or start_run(lake)
+    routes = {ACCEPTED: judged.is_accepted, REJECTED: judged.is_rejected}
+    routed = write_routed(judged.rows, silver.draft(), routes, staying={})
+    store_rejects(lake, routed, run, options)
+
+    newest = latest_per_key(routed.read(ACCEPTED), "id", order_by)
+    bucket = _id_bucket(lake, routed.counts[ACCEPTED])
+    if not known:
+        silver.replace(newest.withColumn(PART, bucket))
+    elif routed.counts[ACCEPTED]:
+        _merge(silver, materialize(newest), order_by, bucket)
+    routed.folder.discard()
+    return finish_run(lake, run, routed.counts, "silver_upsert")
+
+
+def _id_bucket(lake: Lakehouse, rows: int) -> Column:
+    """Ranges of the partitions that a shuffle by id makes, so that no second one is needed."""
+    partitions = int(lake.spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(_FEWEST_BUCKETS, math.ceil(rows / _BUCKET_ROWS))
+    return mixed_part("ids", F.floor(F.pmod(F.hash("id"), partitions) / partitions * buckets))
+
+
+def _merge(
+    silver: VersionedTable, newest: DataFrame, order_by: Sequence[str], bucket: Column
+) -> None:
+    located = newest.schema[:].add(WRITE, "string").add(PART, "string")
+
+    def compare(rank: Column, among: DataFrame | None = None) -> DataFrame:
+        """The stored rows of delivered ids, and whether each is ``ahead`` or ``level`` by rank."""
+        parts, offers = None, newest.select("id", rank.alias("offer"))
+        if among is not None:
+            if not (parts := parts_of(among)):
+                return among
+            offers = offers.join(as_lookup(among.select("id")), "id", "left_semi")
+        stored = conform(silver.located(parts), located)
+        ranked = stored.select("id", WRITE, PART, rank.alias("rank"))
+        met = ranked.join(as_lookup(offers), "id")
+        outcome = "rank > offer AS ahead", "rank = offer AS level"
+        return materialize(met.selectExpr("id", WRITE, PART, *outcome))
+
+    # Texts are read only to break a tie, and shuffled only if their digests differ.
+    leading = takewhile(lambda name: name not in _TEXTS, order_by)
+    rivals = compare(F.struct("id", *leading))
+    tied = compare(fingerprint(*newest.columns), among=rivals.where("level"))
+    differing = compare(version_rank(newest, "id", order_by), among=tied.where("NOT level"))
+    standing = rivals.where("ahead").union(tied.where("level"))
+    losers = as_lookup(standing.union(differing.where("ahead OR level")).select("id").distinct())
+
+    winners = newest.join(losers, "id", "left_anti").withColumn(PART, bucket)
+    displaced = rivals.join(losers, "id", "left_anti")
+    if parts := parts_of(displaced):
+        leaving = as_lookup(displaced.select("id").distinct())
+        staying = silver.located(parts).join(leaving, "id", "left_anti")
+        winners = staying.unionByName(winners, allowMissingColumns=True)
+    silver.replace_parts(parts, winners)

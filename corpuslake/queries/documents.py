@@ -1,5 +1,9 @@
 """Silver document by document: its key, and the jobs that update it."""
 
+from dataclasses import replace
+from functools import reduce
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +12,10 @@ from corpuslake.operators.changes import delivered_shards, document_changes, key
 from corpuslake.operators.gate import gate
 from corpuslake.operators.lookups import as_lookup
 from corpuslake.operators.revisions import with_original_score
-from corpuslake.plans.updates import apply_score_revisions, backfill
+from corpuslake.plans.deliveries import backfill
+from corpuslake.plans.layout import compact
+from corpuslake.plans.refine import refine
+from corpuslake.plans.updates import apply_score_revisions
 from corpuslake.plans.upsert import upsert
 from corpuslake.queries import sql
 from corpuslake.queries.inputs import (
@@ -18,9 +25,13 @@ from corpuslake.queries.inputs import (
     accepted,
     lazily_accepted,
     load,
+    refined_lakehouse,
     table_path,
     trial_lakehouse,
 )
+from corpuslake.sources import ParquetFolder
+from corpuslake.sources.literals import literal_rows
+from corpuslake.sources.scratch import materialize
 
 
 def silver_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +66,8 @@ WHERE b.contents IS DISTINCT FROM a.contents
 
 
 def refine_redelivered_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the delivery over history, and report each shard's fate and stored rows."""
-    lake = trial_lakehouse(spark)
-    backfill(lake, table_path(data_dir, HISTORY))
+    """Land and refine history, backfill the delivery, and report each shard's fate and rows."""
+    lake = refined_lakehouse(spark, data_dir)
     actions = backfill(lake, table_path(data_dir, DELIVERY))
     in_silver = F.col("destination") == "silver"
     stored = (
@@ -125,3 +135,31 @@ SELECT id, shard, s.int_score AS previous_score, coalesce(revised_score, s.int_s
 FROM {sql.silver()} s LEFT JOIN {sql.LATEST_REVISIONS} r USING (id)
 WHERE r.revised IS NULL OR revised_score BETWEEN 0 AND 5
 """
+
+
+def silver_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL finds under silver's catalog name at first, once compacted, and once replaced."""
+    lake = refined_lakehouse(spark, data_dir)
+    name, phases = f"silver_{uuid4().hex}", []
+
+    def look(phase: str) -> None:
+        per_shard = f"""
+            SELECT '{phase}' AS phase, shard, count(*) AS row_count,
+                sum(length(cleaned_text)) AS total_chars, sum(int_score) AS score_sum
+            FROM {name} GROUP BY shard"""
+        phases.append(materialize(spark.newSession().sql(per_shard)))
+
+    lake.silver.expose(name)
+    look("named")
+    compact(lake.silver)
+    look("compacted")
+    refine(replace(lake, bronze=ParquetFolder(spark, table_path(data_dir, DELIVERY))))
+    look("replaced")
+    return reduce(DataFrame.union, phases, literal_rows(spark, [], phases[0].schema))
+
+
+CATALOG_PHASES_SQL = f"""
+SELECT unnest(if(batch = 'bronze_docs', ['named', 'compacted'], ['replaced'])) AS phase, shard,
+    count(*) AS row_count, sum(chars)::BIGINT AS total_chars, sum(int_score)::BIGINT AS score_sum
+FROM {sql.silver(sql.BOTH_BATCHES)} GROUP BY batch, shard
+"""

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from corpuslake import schemas
 from corpuslake.operators.gate import gate, lazy_gate
 from corpuslake.plans.lakehouse import DEV, Lakehouse
+from corpuslake.plans.land import land
+from corpuslake.plans.refine import refine
 from corpuslake.sources.filesystem import join
 from corpuslake.sources.scratch import scratch_path
 
@@ -66,3 +68,11 @@ def per_batch(report: Callable[[str], DataFrame]) -> DataFrame:
 def trial_lakehouse(spark: SparkSession, mode: str = DEV, bronze: str | None = None) -> Lakehouse:
     """An empty lakehouse in the shared scratch folder."""
     return Lakehouse.at(spark, scratch_path(spark, "lakehouse"), mode, bronze=bronze)
+
+
+def refined_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """A production lakehouse in the shared scratch folder that has landed and refined history."""
+    lake = trial_lakehouse(spark, "PROD")
+    land(spark, table_path(data_dir, HISTORY), lake.bronze.path)
+    refine(lake)
+    return lake

@@ -1,10 +1,20 @@
 """The whole chain of stages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from corpuslake.functions import url_domain
+from corpuslake.plans.deliveries import admit_delivery
 from corpuslake.plans.end_to_end import run_lakehouse
+from corpuslake.plans.gold import build_gold
 from corpuslake.queries import sql
-from corpuslake.queries.inputs import HISTORY, table_path, trial_lakehouse
+from corpuslake.queries.inputs import (
+    DELIVERY,
+    HISTORY,
+    refined_lakehouse,
+    table_path,
+    trial_lakehouse,
+)
 
 
 def lakehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +30,43 @@ UNION ALL SELECT 4, 'profile', count(*), 'SUCCESS' FROM {sql.gold()}
 UNION ALL SELECT 5, 'drift_gate', if({sql.is_healthy()}, count(*), 0),
     if({sql.is_healthy()}, 'SUCCESS', 'BREACH') FROM {sql.gold()}
 """
+
+
+def lakehouse_admit_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admit the delivery, twice, to a lakehouse of history; count each domain in every layer."""
+    lake = refined_lakehouse(spark, data_dir)
+    build_gold(lake)
+    for _ in range(2):
+        admit_delivery(lake, table_path(data_dir, DELIVERY))
+
+    layers = {
+        "bronze_rows": lake.bronze,
+        "silver_rows": lake.silver,
+        "dlq_rows": lake.dead_letters,
+        "held_rows": lake.held_shards,
+    }
+    stored = gold = lake.gold.read()
+    for name, table in layers.items():
+        rows = table.read().select(url_domain("url").alias("domain"), F.lit(name).alias("layer"))
+        stored = stored.unionByName(rows, allowMissingColumns=True)
+    return stored.groupBy("domain").agg(
+        *(F.count_if(F.col("layer") == name).alias(name) for name in layers),
+        *(F.max(name).alias(name) for name in gold.columns[1:]),
+    )
+
+
+ADMITTED_LAYERS_SQL = f"""
+WITH admitted AS (
+    SELECT shard
+    FROM (SELECT shard, {sql.DRIFT_METRICS} FROM {sql.gated("bronze_incoming")} GROUP BY shard)
+    WHERE {sql.MEETS_FLOORS}),
+stored AS (
+    SELECT *, true AS landed FROM bronze_docs WHERE shard NOT IN (FROM admitted)
+    UNION ALL SELECT *, shard IN (FROM admitted) FROM bronze_incoming)
+SELECT domain, count(*) FILTER (landed) AS bronze_rows,
+    count(*) FILTER (landed AND ok) AS silver_rows, bronze_rows - silver_rows AS dlq_rows,
+    count(*) - bronze_rows AS held_rows, if(silver_rows >= 2, silver_rows, NULL) AS total_documents,
+    if(silver_rows >= 2, avg(tokens) FILTER (landed AND ok), NULL) AS avg_tokens_per_doc,
+    if(silver_rows >= 2, avg(int_score) FILTER (landed AND ok), NULL) AS avg_educational_score
+FROM {sql.gated("stored")} GROUP BY domain
+"""

@@ -35,7 +35,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in _paths(spark, system.listStatus(location)))
+
+
+def matching(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """The paths below a folder that match a glob, relative to that folder."""
+    system, location = _resolve(spark, join(literal_path(folder), glob))
+    depth = glob.count("/") + 1
+    found = _paths(spark, system.globStatus(location))
+    return ["/".join(path.split("/")[-depth:]) for path in found]
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -92,6 +100,13 @@ class OwnFolder:
         system.delete(location, True)
 
 
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The paths of a listing, fetched from the JVM in one piece however many there are."""
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = paths and getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

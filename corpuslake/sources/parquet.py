@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,12 +14,13 @@ from corpuslake.sources.shard_folders import (
     SCHEMA_ONLY_FOLDER,
     SHARD_FOLDER,
     folder_of,
-    plain_name,
     with_shard_folder,
 )
 
 DATA_FILES = "*.parquet"
 
+_RUN_FOLDER = "run_folder"
+
 _WRITE_DEFAULTS = {
     # At this level prose takes about 30% less room than with Snappy, in about the same time.
     "spark.sql.parquet.compression.codec": "zstd",
@@ -33,7 +34,7 @@ _WRITE_DEFAULTS = {
 
 def read_shards(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     pattern: str = DATA_FILES,
     schema: StructType | str | None = None,
 ) -> DataFrame:
@@ -43,14 +44,17 @@ def read_shards(
     Folder names do not become columns. Missing or unreadable input is an error, whatever the
     session's settings say.
     """
-    reader = spark.read.options(
-        pathGlobFilter=pattern,
-        recursiveFileLookup=True,
-        ignoreCorruptFiles=False,
-        ignoreMissingFiles=False,
-    )
+    reader = spark.read.format("parquet").options(pathGlobFilter=pattern, recursiveFileLookup=True)
     reader = reader.option("mergeSchema", True) if schema is None else reader.schema(schema)
-    return reader.parquet(path)
+    return strict_load(spark, reader, path)
+
+
+def strict_load(spark: SparkSession, reader: DataFrameReader, paths: str | list[str]) -> DataFrame:
+    """``reader.load`` that skips no bad file, and lists folders with a task per core, not each."""
+    cores = spark.sparkContext.defaultParallelism
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    with overriding(spark, left_unset(spark, listing)):
+        return reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False).load(paths)
 
 
 def read_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
@@ -112,49 +116,63 @@ class ParquetFolder:
             return self.read(schema)
         return literal_rows(self.spark, [], schema)
 
-    def replace(self, rows: DataFrame) -> int:
-        """Replace the whole content. Readers can find the folder empty while this runs."""
+    def replace(self, rows: DataFrame, by_shard: bool = False) -> int:
+        """Replace the whole content, in place. Use a versioned table where that must be atomic."""
+        if by_shard:
+            laid_out = with_shard_folder(rows)
+            if written := write_table(laid_out, self.path, "parquet", "overwrite", [SHARD_FOLDER]):
+                return written
         return write_table(rows, self.path, mode="overwrite")
 
     def append_run(self, rows: DataFrame, run_id: int) -> int:
         """Add a run's rows. Repeating a run id leaves one copy."""
         return write_table(rows, filesystem.join(self.path, f"run-{run_id}"), mode="overwrite")
 
+    def append_run_by_shard(self, rows: DataFrame, run_id: int) -> int:
+        """Like :meth:`append_run`, but so that :meth:`replace_shards` replaces these rows too."""
+        run = f"{_RUN_FOLDER}={run_id}"
+        attempted = filesystem.matching(self.spark, self.path, f"{SHARD_FOLDER}=*/{run}")
+        numbered, seen = counted(rows.withColumn(_RUN_FOLDER, F.lit(run_id)))
+        written = self._overwrite_folders(numbered, _RUN_FOLDER)
+        self._leave_empty(rows, set(attempted) - {f"{folder_of(name)}/{run}" for name in written})
+        return seen.get["rows"]
+
     def replace_shards(self, rows: DataFrame, delivered: Collection[str] = ()) -> set[str]:
         """Replace the shards that occur in ``rows`` and return their names.
 
         Shards named in ``delivered`` are replaced even when they now have no rows. No other
         shard is read or written, and nothing is shuffled: a large shard stays spread over tasks.
         """
-        seen = Observation()
-        names = F.collect_set(F.col("shard").cast("string")).alias("shards")
-        observed = with_shard_folder(rows).observe(seen, names)
-        layout = [SHARD_FOLDER]
-        save(observed, self.path, "parquet", "overwrite", layout, partitionOverwriteMode="dynamic")
-        written = set(seen.get["shards"])
-
-        now_empty = {folder_of(shard) for shard in set(delivered) - written}
-        if now_empty or not written:
-            stored = self._shard_folders()
-            to_empty = (now_empty & stored) if stored else {SCHEMA_ONLY_FOLDER}
-            for folder in to_empty:
-                save(rows.limit(0), filesystem.join(self.path, folder), mode="overwrite")
+        written = self._overwrite_folders(rows)
+        vacated = {folder_of(shard) for shard in set(delivered) - written}
+        self._leave_empty(rows, vacated and vacated & self._shard_folders())
         return written
 
     def extend_shards(self, rows: DataFrame) -> None:
         """Add rows to their shards, keeping what those already hold."""
         save(with_shard_folder(rows), self.path, mode="append", partition_by=[SHARD_FOLDER])
 
-    def shards(self) -> set[str]:
-        """The names of the stored shards. Files are read only where a folder's name cannot tell."""
-        names = {folder: plain_name(folder) for folder in self._shard_folders()}
-        shards = set(names.values()) - {None}
-        untold = [filesystem.join(self.path, folder) for folder in names if names[folder] is None]
-        if untold:
-            reader = self.spark.read.schema("shard string")
-            found = reader.parquet(*map(filesystem.literal_path, untold)).distinct()
-            shards.update(shard for (shard,) in found.collect())
-        return shards
+    def is_sharded(self) -> bool:
+        """Whether shards have folders of their own here."""
+        return bool(self._shard_folders())
+
+    def shard_folders(self) -> DataFrame:
+        """The name of each shard's ``folder``, from a listing. No file is opened."""
+        names = ([name.partition("=")[2]] for name in self._shard_folders())
+        return literal_rows(self.spark, names, "folder string")
+
+    def _overwrite_folders(self, rows: DataFrame, *below_shard: str) -> set[str]:
+        seen = Observation()
+        names = F.collect_set(F.col("shard").cast("string")).alias("shards")
+        observed = with_shard_folder(rows).observe(seen, names)
+        layout = [SHARD_FOLDER, *below_shard]
+        save(observed, self.path, "parquet", "overwrite", layout, partitionOverwriteMode="dynamic")
+        return set(seen.get["shards"])
+
+    def _leave_empty(self, rows: DataFrame, folders: set[str]) -> None:
+        for folder in folders if self.is_sharded() else [SCHEMA_ONLY_FOLDER]:
+            nothing = literal_rows(self.spark, [], rows.schema)
+            save(nothing, filesystem.join(self.path, folder), mode="overwrite")
 
     def _shard_folders(self) -> set[str]:
         names = filesystem.child_names(self.spark, self.path)

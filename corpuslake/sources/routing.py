@@ -15,58 +15,59 @@ from pyspark.sql.types import StructType
 from corpuslake.sources import filesystem
 from corpuslake.sources.filesystem import OwnFolder
 from corpuslake.sources.parquet import read_shards, save
-from corpuslake.sources.shard_folders import SHARD_FOLDER, with_shard_folder
+from corpuslake.sources.versioned import MIXED, PART, WRITE
 
 _ROUTE = "routed_to"
 
 
 @dataclass(frozen=True)
 class RoutedRows:
-    """Rows that lie in one subfolder per route, and how many took each."""
+    """A draft of a versioned table, and how many rows took each route into it.
+
+    The side routes must be discarded before the draft is committed.
+    """
 
     folder: OwnFolder
     schema: StructType
     counts: dict[str, int]
 
-    def path(self, route: str) -> str:
-        """The folder that holds a route's files."""
-        return filesystem.join(self.folder.path, f"{_ROUTE}={route}")
-
     def read(self, route: str) -> DataFrame:
-        """The rows that took a route."""
-        path = filesystem.literal_path(self.path(route))
-        return read_shards(self.folder.spark, path, schema=self.schema)
+        """The rows that took a side route."""
+        spark, path = self.folder.spark, filesystem.join(self.folder.path, _subfolder(route))
+        filesystem.make_folder(spark, path)
+        return read_shards(spark, filesystem.literal_path(path), schema=self.schema)
 
     def discard(self, route: str) -> None:
-        """Drop a route's files once its rows are stored elsewhere."""
-        self.folder.discard(f"{_ROUTE}={route}")
+        """Drop a side route's files once its rows are stored elsewhere."""
+        self.folder.discard(_subfolder(route))
 
 
 def write_routed(
     rows: DataFrame,
     folder: OwnFolder,
     routes: Mapping[str, Column],
-    by_shard: bool = False,
+    staying: Mapping[str, Column],
     without: Sequence[str] = (),
     also_count: Mapping[str, Column] | None = None,
 ) -> RoutedRows:
     """Write each row to the first route whose condition is true, or nowhere if none is.
 
-    ``by_shard`` gives each shard files of its own. ``also_count`` names further conditions whose
-    rows are counted. Columns in ``without`` serve only the conditions and are not written.
+    ``staying`` gives the part of each row on a route that is to be committed; all others are side
+    routes. ``also_count`` names further conditions whose rows are counted. Columns in ``without``
+    serve only the conditions and are not written.
     """
     route = F.coalesce(*(F.when(condition, name) for name, condition in routes.items()))
     labelled = rows.withColumn(_ROUTE, route).where(F.col(_ROUTE).isNotNull())
-    layout = [_ROUTE]
-    if by_shard:
-        labelled, layout = with_shard_folder(labelled), [_ROUTE, SHARD_FOLDER]
+    laid_out = (F.when(F.col(_ROUTE) == name, part) for name, part in staying.items())
+    placed = labelled.withColumn(PART, F.coalesce(*laid_out, F.concat(F.lit(MIXED), _ROUTE)))
 
     seen = Observation()
     counted = {**{name: F.col(_ROUTE) == name for name in routes}, **(also_count or {})}
     counts = (F.count_if(condition).alias(name) for name, condition in counted.items())
-    save(labelled.observe(seen, *counts).drop(*without), folder.path, partition_by=layout)
-    routed = RoutedRows(folder, rows.drop(*without).schema, seen.get)
-    for name in routes:
-        if routed.counts[name] == 0:
-            filesystem.make_folder(folder.spark, routed.path(name))
-    return routed
+    written = placed.observe(seen, *counts).drop(_ROUTE, WRITE, *without)
+    save(written, folder.path, partition_by=[PART])
+    return RoutedRows(folder, written.drop(PART).schema, seen.get)
+
+
+def _subfolder(route: str) -> str:
+    return f"{PART}={MIXED}{route}"

@@ -4,13 +4,18 @@ Spark applies one schema to a whole scan and fails on a file that contradicts it
 are read first, in parallel, and the files of each schema get a scan of their own.
 """
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote, unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslake.sources.filesystem import literal_path
-from corpuslake.sources.parquet import DATA_FILES
+from corpuslake.sources.filesystem import literal_path, qualified
+from corpuslake.sources.parquet import DATA_FILES, read_shards, strict_load
+from corpuslake.sources.scratch import materialize_with_totals
 
 # Hadoop's URI schemes that Arrow knows by another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -40,22 +45,76 @@ def file_schemas(spark: SparkSession, path: str, pattern: str = DATA_FILES) -> D
             yield batch.append_column("columns", pa.array(found, pa.string()))
 
     reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    files = reader.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("uri"))
-    return files.mapInArrow(read_footers, "uri string, columns string")
+    files = strict_load(spark, reader.format("binaryFile"), path)
+    uris = files.select(F.col("_metadata.file_path").alias("uri"))
+    return uris.mapInArrow(read_footers, "uri string, columns string")
 
 
 def read_by_schema(spark: SparkSession, path: str, pattern: str = DATA_FILES) -> list[DataFrame]:
-    """One frame per distinct schema among the matching files. Only file names are collected.
+    """One frame per distinct schema among the matching files.
 
-    Where Arrow lacks the connector or the credentials that Spark has, Spark reads the footer.
-    That is slower, and it raises the error of a file that really is unreadable.
+    Whatever has one schema is opened whole: ``path`` itself, or else a folder. Files are named one
+    by one only in a folder that mixes schemas or has subfolders. Where Arrow lacks the connector
+    or the credentials that Spark has, Spark reads the footers. That is slower, and it raises the
+    error of a file that really is unreadable.
     """
-    reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    groups: dict[str, list[str]] = {}
-    files = file_schemas(spark, path, pattern).select("uri", F.sha2("columns", 256))
-    for uri, schema in sorted(files.collect(), key=lambda file: file["uri"]):
-        file = literal_path(unquote(uri))
-        groups.setdefault(schema or reader.parquet(file).schema.json(), []).append(file)
-    if not groups:
+    folder = F.regexp_replace("uri", "/[^/]*$", "").alias("folder")
+    kind = F.coalesce(F.sha2("columns", 256), F.lit("")).alias("kind")
+    agree = F.min("kind") == F.max("kind")
+    files, found = materialize_with_totals(
+        file_schemas(spark, path, pattern).select("uri", folder, kind),
+        files=F.count("*"),
+        kind=F.when(agree, F.min("kind")),
+    )
+    if not found["files"]:
         raise FileNotFoundError(f"no file like {pattern} at {path}")
-    return [reader.parquet(*paths) for paths in groups.values()]
+    if found["kind"]:
+        return [_open(spark, [path], pattern)]
+
+    kinds = dict(files.groupBy("folder").agg(F.when(agree, F.min("kind"))).collect())
+    whole = {name: kinds[name] for name in _whole_folders(list(kinds), qualified(spark, path))}
+    whole = _tell_kinds(whole, lambda name: _merged_schema(spark, name, pattern))
+    whole = {name: kind for name, kind in whole.items() if kind}
+    single = files.where(F.col("folder").isin([*kinds.keys() - whole.keys()])).select("uri", "kind")
+    named = _tell_kinds(
+        dict(single.collect()), lambda name: _open(spark, [name], pattern).schema.json()
+    )
+
+    groups: dict[str, list[str]] = {}
+    for uri, kind in sorted((whole | named).items()):
+        groups.setdefault(kind, []).append(_as_path(uri))
+    return [read_shards(spark, paths, pattern) for paths in groups.values()]
+
+
+def _whole_folders(folders: list[str], source: str) -> list[str]:
+    """Those that have no subfolder with data, and of which ``source`` takes in every file."""
+    outer = {name[:end] for name in folders for end, letter in enumerate(name) if letter == "/"}
+
+    def depth(uri: str) -> int:
+        return len([segment for segment in uri.split("/") if segment])
+
+    return [name for name in folders if name not in outer and depth(name) >= depth(source)]
+
+
+def _tell_kinds(kinds: dict, schema_at: Callable[[str], str | None]) -> dict:
+    """Fill in, side by side, the schemas that Arrow could not read."""
+    untold = [uri for uri, kind in kinds.items() if kind == ""]
+    with ThreadPoolExecutor() as pool:
+        return kinds | dict(zip(untold, pool.map(schema_at, map(_as_path, untold)), strict=True))
+
+
+def _merged_schema(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """``None`` if the files conflict or one is unreadable; reading them singly then tells which."""
+    try:
+        return read_shards(spark, folder, pattern).schema.json()
+    except (Py4JJavaError, PySparkException):
+        return None
+
+
+def _open(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame:
+    reader = spark.read.format("parquet").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    return strict_load(spark, reader, paths)
+
+
+def _as_path(uri: str) -> str:
+    return literal_path(unquote(uri))

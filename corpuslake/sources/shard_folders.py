@@ -9,9 +9,8 @@ is simplified and followed by ``~`` and its SHA-256, which keeps different names
 
 import hashlib
 import re
-from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHARD_FOLDER = "shard_folder"
@@ -24,30 +23,27 @@ _SPECIAL_CHARACTER = r"[^A-Za-z0-9._-]"
 _SIMPLIFIED_LENGTH = 100
 
 
-def with_shard_folder(rows: DataFrame) -> DataFrame:
-    """Add the column that a write partitions by to give each shard files of its own."""
+def shard_folder() -> Column:
+    """The name under which a row's shard is filed."""
     shard = F.col("shard").cast("string")
     simplified = F.regexp_replace(shard, _SPECIAL_CHARACTER, "_").substr(1, _SIMPLIFIED_LENGTH)
     stand_in = F.concat(simplified, F.lit("~"), F.sha2(shard, 256))
-    is_plain = shard.rlike(rf"\A{_PLAIN_NAME}\z")
-    return rows.withColumn(SHARD_FOLDER, F.when(is_plain, shard).otherwise(stand_in))
+    return F.when(shard.rlike(rf"\A{_PLAIN_NAME}\z"), shard).otherwise(stand_in)
 
 
-def folder_of(shard: str) -> str:
-    """The folder in which such a write puts a shard."""
+def folder_name(shard: str) -> str:
+    """The value of :func:`shard_folder` for one shard."""
     if re.fullmatch(_PLAIN_NAME, shard):
-        return f"{SHARD_FOLDER}={shard}"
+        return shard
     simplified = re.sub(_SPECIAL_CHARACTER, "_", shard)[:_SIMPLIFIED_LENGTH]
-    return f"{SHARD_FOLDER}={simplified}~{hashlib.sha256(shard.encode()).hexdigest()}"
+    return f"{simplified}~{hashlib.sha256(shard.encode()).hexdigest()}"
 
 
-def plain_name(folder: str) -> str | None:
-    """The name of a folder's shard, or ``None`` if only the files inside can tell it."""
-    name = folder.removeprefix(f"{SHARD_FOLDER}=")
-    return name if re.fullmatch(_PLAIN_NAME, name) else None
+def with_shard_folder(rows: DataFrame) -> DataFrame:
+    """Add the column that a write partitions by to give each shard files of its own."""
+    return rows.withColumn(SHARD_FOLDER, shard_folder())
 
 
-def folder_holding(file: str) -> str | None:
-    """The shard folder that a file lies in, or ``None`` if the file may mix shards."""
-    folder = PurePosixPath(file).parent.name
-    return folder if folder.startswith(f"{SHARD_FOLDER}=") else None
+def folder_of(shard: str) -> str:
+    """The folder in which such a write puts a shard."""
+    return f"{SHARD_FOLDER}={folder_name(shard)}"

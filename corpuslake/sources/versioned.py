@@ -1,17 +1,18 @@
 """Parquet tables that change all at once.
 
-Overwriting a Parquet folder exposes a missing or partial table, and cannot read its own input.
-So every write goes to a new folder, and a small numbered file then names the paths that make up
+Overwriting a Parquet folder exposes a missing or partial table, and cannot read its own input. So
+every write goes to a new folder, and a small numbered pointer then names the writes that make up
 the table. Readers follow the highest number and never see a write that broke off.
 
-A table has one writer at a time. Earlier versions are never deleted here;
-``unused_folders`` and ``unused_files`` tell an operator what is safe to expire.
+The folders are ordinary partitions, ``table_write=ID/table_part=NAME``. A *part* is a shard, an id
+bucket or the output of a few tasks, and is only ever replaced whole. Superseded parts are left out
+by a partition filter, so an update does not make a table slower to open.
+
+A table has one writer at a time. Nothing is deleted here; see ``unused_folders``.
 """
 
-import re
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
-from urllib.parse import unquote
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,172 +22,214 @@ from corpuslake.errors import ConcurrentWriteError
 from corpuslake.schemas import widen
 from corpuslake.sources import filesystem
 from corpuslake.sources.filesystem import OwnFolder
-from corpuslake.sources.parquet import write_table
+from corpuslake.sources.literals import literal_rows
+from corpuslake.sources.parquet import strict_load, write_table
+from corpuslake.sources.warehouse import define_view
+
+WRITE, PART = "table_write", "table_part"
+# No shard's folder starts like this, so it marks the parts that may hold any shard.
+MIXED = "~~"
+
+_PART_ID = f"concat({WRITE}, '/', {PART})"
+_TASKS_PER_PART = 8
+
 
-_RELATIVE_PATH = re.compile(r"/(data-[0-9a-f]{32}(/.*)?)\Z", re.DOTALL)
+def mixed_part(name: str = "tasks", number: Column | None = None) -> Column:
+    """A value for ``PART``, by default one that keeps parts near a gigabyte without a shuffle."""
+    number = F.floor(F.spark_partition_id() / _TASKS_PER_PART) if number is None else number
+    return F.concat(F.lit(f"{MIXED}{name}-"), number.cast("string"))
+
+
+def parts_of(located: DataFrame) -> list[str]:
+    """The parts that some rows of :meth:`VersionedTable.located` came from."""
+    return [part for (part,) in located.selectExpr(_PART_ID).distinct().collect()]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folders and files, and the last run that each writer added."""
+    """A table's pointer: its writes, less some parts; each writer's last run; its catalog names."""
 
     number: int = 0
     schema: dict = field(default_factory=StructType().jsonValue)
-    paths: list[str] = field(default_factory=list)
+    writes: list[str] = field(default_factory=list)
+    superseded: list[str] = field(default_factory=list)
     last_runs: dict[str, int] = field(default_factory=dict)
+    names: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table whose readers find the old or the new content whole."""
+    """A table whose readers find the old or the new content whole.
+
+    Rows that are written with a ``PART`` column are laid out by it; others form a single part.
+    """
 
     spark: SparkSession
     path: str
 
-    def version(self, number: int | None = None) -> Version:
-        """A committed version, by default the current one; number 0 before the first write."""
-        if number is None:
-            names = filesystem.child_names(self.spark, filesystem.join(self.path, "_versions"))
-            numbers = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
-            number = max(numbers, default=0)
-        if number == 0:
+    def version(self) -> Version:
+        """The current pointer; number 0 before the first write."""
+        names = filesystem.child_names(self.spark, filesystem.join(self.path, "_versions"))
+        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        if not numbers:
             return Version()
-        return Version(**filesystem.read_json(self.spark, self._version_file(number)))
+        return Version(**filesystem.read_json(self.spark, self._version_file(max(numbers))))
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return self.version().number > 0
 
-    def read(self, version: int | None = None, files: Collection[str] | None = None) -> DataFrame:
-        """The rows of a version, or of some of its files. Later writes do not disturb the frame."""
-        state = self._committed(version)
-        reader = self.spark.read.schema(StructType.fromJson(state.schema)).format("parquet")
-        return self._load(reader, state.paths if files is None else files)
-
-    def files(self, version: int | None = None) -> set[str]:
-        """The data files of a version, relative to the table."""
-        return _files_of(self.read(version))
-
-    def file_sizes(self) -> dict[str, int]:
-        """The bytes of each current data file. No file is opened."""
-        listing = self._load(self.spark.read.format("binaryFile"), self._committed().paths)
-        return {_relative(path): size for path, size in listing.select("path", "length").collect()}
-
-    def files_holding(
-        self, keys: DataFrame, on: Column | None = None, among: Collection[str] | None = None
-    ) -> list[str]:
-        """The data files with a row that matches ``keys``, by default in all of their columns.
-
-        Only the columns that are compared are read, and only ``among`` these files if given.
-        """
-        located = self.read(files=among).withColumn("_file", F.col("_metadata.file_path"))
-        matching = located.join(keys, keys.columns if on is None else on, "left_semi")
-        files = matching.select("_file").distinct()
-        return [_relative(unquote(path)) for (path,) in files.collect()]
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not disturb the frame."""
+        return self.located().drop(WRITE, PART)
+
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        """The declared columns of all rows; no rows before the first write."""
+        if self.exists():
+            return self.read().select(*schema.names)
+        return literal_rows(self.spark, [], schema)
+
+    def located(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some parts, with their ``WRITE`` and ``PART``."""
+        version = self._committed()
+        schema = StructType.fromJson(version.schema).add(WRITE, "string").add(PART, "string")
+        reader = self.spark.read.format("parquet").schema(schema).option("basePath", self.path)
+        if parts is None:
+            return self._load(reader, version.writes).where(_is_current(version))
+        writes = {_write_of(part) for part in parts}
+        return self._load(reader, writes).where(_is_among(_PART_ID, parts))
+
+    def part_sizes(self) -> DataFrame:
+        """Each current ``part`` with its number of ``files`` and ``bytes``. None is opened."""
+        version = self._committed()
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        place = rf"/{WRITE}=([^/]+)/{PART}=([^/]+)/[^/]+\z"
+        files = self._load(reader, version.writes).withColumns(
+            {WRITE: F.regexp_extract("path", place, 1), PART: F.regexp_extract("path", place, 2)}
+        )
+        parts = files.where(_is_current(version)).groupBy(F.expr(_PART_ID).alias("part"))
+        return parts.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, last_run: dict[str, int] | None = None) -> int:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._write(rows, replacing=None)
+        return self.replace_parts(None, rows, last_run)
 
     def append(self, rows: DataFrame, last_run: dict[str, int] | None = None) -> int:
-        """Add rows without touching the files already stored."""
-        return self._write(rows, replacing=(), last_run=last_run)
+        """Add rows without touching those already stored."""
+        return self.replace_parts((), rows, last_run)
+
+    def replace_parts(
+        self, parts: Collection[str] | None, rows: DataFrame, last_run: dict[str, int] | None = None
+    ) -> int:
+        """Put ``rows`` in the place of some parts, or of all, and return their number."""
+        draft = self.draft()
+        written = write_parts(rows, draft)
+        self.commit([draft], rows.drop(WRITE, PART).schema, parts, last_run)
+        return written
 
     def holds_run(self, writer: str, run_id: int) -> bool:
         """Whether a commit has noted this run, or a later one, as the ``last_run`` of a writer."""
         last = self.version().last_runs.get(writer)
         return last is not None and last >= run_id
 
-    def replace_files(self, files: Collection[str], rows: DataFrame) -> int:
-        """Put ``rows`` in the place of some files, leaving all other files where they are."""
-        return self._write(rows, replacing=files)
-
     def draft(self) -> OwnFolder:
         """A new folder inside the table, which readers ignore until it is committed."""
-        return OwnFolder(self.spark, self.path, "data")
+        return OwnFolder(self.spark, self.path, f"{WRITE}=data")
 
     def commit(
         self,
-        folders: Collection[str],
+        drafts: Collection[OwnFolder],
         schema: StructType,
         replacing: Collection[str] | None = None,
         last_run: dict[str, int] | None = None,
     ) -> None:
-        """Publish drafts, or subfolders of drafts, in the place of some files or else of all.
+        """Publish drafts in the place of some parts, or else of everything.
 
         A writer that must not add a run twice notes its name and the run's id as ``last_run``.
         """
         current = self.version()
-        paths = [_relative(folder) for folder in folders]
+        writes, superseded = [draft.path.rpartition("=")[2] for draft in drafts], set()
+        changed = {*writes, *map(_write_of, replacing or ())}
         if replacing is not None:
-            paths = self._paths_without(current, set(replacing)) + paths
+            if not changed <= {*writes, *current.writes} or {*replacing} & {*current.superseded}:
+                raise ConcurrentWriteError(f"parts of {self.path} were replaced meanwhile")
+            writes, superseded = current.writes + writes, {*current.superseded, *replacing}
             schema = widen(StructType.fromJson(current.schema), schema)
-        last_runs = current.last_runs | (last_run or {})
-        new = Version(current.number + 1, schema.jsonValue(), paths, last_runs)
+        emptied = {write for write in changed if self._parts_in(write) <= superseded}
+        self._switch(
+            current,
+            schema=schema.jsonValue(),
+            writes=[write for write in writes if write not in emptied],
+            superseded=sorted(part for part in superseded if _write_of(part) not in emptied),
+            last_runs=current.last_runs | (last_run or {}),
+        )
+
+    def expose(self, name: str) -> None:
+        """Show the current rows under a catalog name, from now on and without copying any."""
+        current = self._committed()
+        if name not in current.names:
+            self._define(name, current)
+        self._switch(current, names=sorted({*current.names, name}))
+
+    def unused_folders(self) -> list[str]:
+        """Superseded parts, and the folders of earlier and unfinished writes: safe to expire."""
+        current = self.version()
+        stored = filesystem.child_names(self.spark, self.path)
+        unused = {name for name in stored if name.startswith(f"{WRITE}=")}
+        unused -= {f"{WRITE}={write}" for write in current.writes}
+        unused |= {f"{WRITE}={part}".replace("/", f"/{PART}=") for part in current.superseded}
+        return [filesystem.join(self.path, name) for name in sorted(unused)]
+
+    def _switch(self, current: Version, **changes) -> None:
+        new = replace(current, number=current.number + 1, **changes)
         try:
             filesystem.create_json(self.spark, self._version_file(new.number), asdict(new))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} got another version meanwhile") from error
+        for name in new.names:
+            self._define(name, new)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and unfinished writes that the current one does not use."""
-        used = {_top_folder(path) for path in self.version().paths}
-        names = filesystem.child_names(self.spark, self.path)
-        unused = (name for name in names if name.startswith("data-") and name not in used)
-        return [filesystem.join(self.path, name) for name in unused]
-
-    def unused_files(self) -> list[str]:
-        """Replaced files that lie in folders of which the current version still uses a part."""
-        current = self.version()
-        folders = {_top_folder(path) for path in current.paths}
-        unused = _files_of(self.read(current.number, folders)) - self.files(current.number)
-        return [filesystem.join(self.path, file) for file in sorted(unused)]
+    def _define(self, name: str, version: Version) -> None:
+        condition = f"{_is_among(WRITE, version.writes)} AND {_is_current(version)}"
+        schema = StructType.fromJson(version.schema)
+        define_view(self.spark, name, self.path, schema, (WRITE, PART), condition)
 
-    def _write(
-        self,
-        rows: DataFrame,
-        replacing: Collection[str] | None,
-        last_run: dict[str, int] | None = None,
-    ) -> int:
-        folder = self.draft().path
-        written = write_table(rows, folder)
-        self.commit([folder], rows.schema, replacing, last_run)
-        return written
+    def _parts_in(self, write: str) -> set[str]:
+        names = filesystem.child_names(self.spark, self._folder(write))
+        return {f"{write}/{name.partition('=')[2]}" for name in names if name.startswith(PART)}
 
-    def _paths_without(self, version: Version, files: set[str]) -> list[str]:
-        """Folders that lose no file stay one entry; the others are listed file by file."""
-        if not files:
-            return version.paths
-        stored = self.files(version.number)
-        if not files <= stored:
-            raise ConcurrentWriteError(f"files of {self.path} were replaced meanwhile")
-        touched = {_top_folder(file) for file in files}
-        whole = [path for path in version.paths if _top_folder(path) not in touched]
-        return whole + sorted(file for file in stored - files if _top_folder(file) in touched)
-
-    def _committed(self, number: int | None = None) -> Version:
-        version = self.version(number)
+    def _committed(self) -> Version:
+        version = self.version()
         if version.number == 0:
             raise FileNotFoundError(f"no table at {self.path}")
         return version
 
-    def _load(self, reader, paths: Collection[str]) -> DataFrame:
-        strict = reader.options(
-            recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False
-        )
-        return strict.load([filesystem.literal_path(filesystem.join(self.path, p)) for p in paths])
+    def _load(self, reader, writes: Collection[str]) -> DataFrame:
+        folders = [filesystem.literal_path(self._folder(write)) for write in writes]
+        return strict_load(self.spark, reader, folders)
+
+    def _folder(self, write: str) -> str:
+        return filesystem.join(self.path, f"{WRITE}={write}")
 
     def _version_file(self, number: int) -> str:
         return filesystem.join(self.path, "_versions", f"{number:010d}.json")
 
 
-def _files_of(scan: DataFrame) -> set[str]:
-    return {_relative(unquote(uri)) for uri in scan.inputFiles()}
+def write_parts(rows: DataFrame, draft: OwnFolder) -> int:
+    """Fill a draft, and return the rows written."""
+    if PART in rows.columns:
+        return write_table(rows.drop(WRITE), draft.path, partition_by=[PART])
+    return write_table(rows, filesystem.join(draft.path, f"{PART}={MIXED}all"))
+
+
+def _is_current(version: Version) -> str:
+    return f"NOT ({_is_among(_PART_ID, version.superseded)})"
 
 
-def _relative(path: str) -> str:
-    return _RELATIVE_PATH.search(path).group(1)
+def _is_among(expression: str, names: Collection[str]) -> str:
+    """Names of writes and parts hold no character that would need quoting."""
+    return f"{expression} IN ({', '.join(map(repr, names))})" if names else "false"
 
 
-def _top_folder(relative_path: str) -> str:
-    return relative_path.partition("/")[0]
+def _write_of(part: str) -> str:
+    return part.partition("/")[0]

@@ -1,6 +1,7 @@
 """Named warehouse tables, loaded straight from the executors."""
 
-from collections.abc import Mapping
+import zlib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +46,7 @@ class CatalogTable:
         folder = self._new_folder()
         loaded = write_table(rows, folder)
         if known:
-            quoted = folder.replace("\\", "\\\\").replace("'", "\\'")
-            statement = f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{quoted}'"
+            statement = f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {_quoted(folder)}"
             self.spark.sql(statement, args={"name": self.name})
         else:
             self.spark.catalog.createTable(self.name, folder, "parquet", rows.schema)
@@ -124,5 +124,41 @@ def warehouse_table(
     return CatalogTable(spark, f"{warehouse}.{name}", location)
 
 
+def define_view(
+    spark: SparkSession,
+    name: str,
+    location: str,
+    schema: StructType,
+    partitions: Sequence[str],
+    condition: str,
+) -> None:
+    """Make ``name`` show the partitions of a Parquet folder that meet an SQL condition.
+
+    The folder becomes an external table beside the view, one for each schema that it has had, and
+    the view switches in one step. Readers need only the catalog and Parquet.
+    """
+    location = filesystem.qualified(spark, location)
+    columns = {f"`{column.name.replace('`', '``')}`": column.dataType for column in schema}
+    declared = [f"{column} {kind.simpleString()}" for column, kind in columns.items()]
+    declared += [f"{partition} string" for partition in partitions]
+    variant = zlib.crc32(repr((location, declared)).encode())
+    files = f"IDENTIFIER({_quoted(f'{name}_files_{variant:08x}')})"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {files} ({', '.join(declared)}) USING parquet "
+        f"PARTITIONED BY ({', '.join(partitions)}) LOCATION {_quoted(location)}"
+    )
+    spark.sql(f"MSCK REPAIR TABLE {files} SYNC PARTITIONS")
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(
+        f"{verb} VIEW IDENTIFIER({_quoted(name)}) AS "
+        f"SELECT {', '.join(columns)} FROM {files} WHERE {condition}"
+    )
+
+
+def _quoted(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def _holds_run(stored: DataFrame, run_id: int) -> bool:
     return not stored.where(F.col("run_id") == run_id).isEmpty()

@@ -7,11 +7,18 @@ root, so a stopped query resumes where it left off when it is started again.
 from corpuslake.streaming.breaker import day_verdicts, held_since, lift_hold, release_healthy_days
 from corpuslake.streaming.intake import Pace
 from corpuslake.streaming.refine import refine_stream
-from corpuslake.streaming.reports import maintain_drift_report, maintain_gate_counts, maintain_gold
+from corpuslake.streaming.reports import (
+    fold_gold,
+    maintain_drift_report,
+    maintain_gate_counts,
+    maintain_gold,
+    streamed_gold,
+)
 
 __all__ = [
     "Pace",
     "day_verdicts",
+    "fold_gold",
     "held_since",
     "lift_hold",
     "maintain_drift_report",
@@ -19,4 +26,5 @@ __all__ = [
     "maintain_gold",
     "refine_stream",
     "release_healthy_days",
+    "streamed_gold",
 ]

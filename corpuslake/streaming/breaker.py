@@ -14,7 +14,14 @@ from corpuslake.operators.drift import STANDARD_FLOORS, Floor, corpus_profile, m
 from corpuslake.operators.gate import Gate
 from corpuslake.plans.lakehouse import Lakehouse
 from corpuslake.plans.quarantine import quarantine
-from corpuslake.plans.refine import ACCEPTED, REJECTED, STANDARD_OPTIONS, RefineOptions
+from corpuslake.plans.refine import (
+    ACCEPTED,
+    HELD,
+    REJECTED,
+    STANDARD_OPTIONS,
+    RefineOptions,
+    silver_part,
+)
 from corpuslake.plans.runs import Journal
 from corpuslake.schemas import BRONZE
 from corpuslake.sources import ParquetFolder
@@ -25,7 +32,7 @@ from corpuslake.streaming.refine import BatchWriter
 
 log = logging.getLogger(__name__)
 
-RELEASED, BREACHED, HELD = "released", "breached", "held"
+RELEASED, BREACHED = "released", "breached"
 
 _STREAM = "circuit_breaker"
 _DAY_VERDICTS = (
@@ -55,12 +62,18 @@ def release_healthy_days(
         def day_is(state: str) -> Column:
             return utc_date("landed_at").isin([day for day in states if states[day] == state])
 
-        if set(states.values()) - {RELEASED}:
+        routes = {
+            ACCEPTED: judged.is_accepted & day_is(RELEASED),
+            HELD: judged.is_accepted,
+            REJECTED: judged.is_rejected,
+        }
+        layout = {ACCEPTED: silver_part(lake, judged.rows)}
+        routed = write_routed(judged.rows, lake.silver.draft(), routes, layout)
+        if routed.counts[HELD]:
             verdict = F.when(day_is(BREACHED), BREACHED).otherwise(HELD)
-            withheld = judged.accepted.where(~day_is(RELEASED)).withColumn("verdict", verdict)
+            withheld = routed.read(HELD).withColumn("verdict", verdict)
             quarantine(lake, withheld, writer.run_of(batch_id))
-        routes = {ACCEPTED: judged.is_accepted & day_is(RELEASED), REJECTED: judged.is_rejected}
-        routed = write_routed(judged.rows, lake.silver.draft(), routes, options.by_shard)
+            routed.discard(HELD)
         writer.store(routed, batch_id)
 
     return start(bronze_stream(lake, schema, CATCH_UP), judge_batch, lake, _STREAM, CATCH_UP)

@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from corpuslake.plans.lakehouse import Lakehouse
 from corpuslake.plans.refine import (
-    ACCEPTED,
     STANDARD_OPTIONS,
     RefineOptions,
     finish_run,
@@ -27,6 +26,7 @@ class BatchWriter:
     """
 
     def __init__(self, lake: Lakehouse, name: str, options: RefineOptions):
+        options.refuse_cap()
         self.lake = lake
         self.name = name
         self.options = options
@@ -45,10 +45,10 @@ class BatchWriter:
         run, silver = self.run_of(batch_id), self.lake.silver
         store_rejects(self.lake, routed, run, self.options)
         if silver.holds_run(self.name, run.id):
-            routed.discard(ACCEPTED)
+            routed.folder.discard()
         else:
             noted = {self.name: run.id}
-            silver.commit([routed.path(ACCEPTED)], routed.schema, replacing=(), last_run=noted)
+            silver.commit([routed.folder], routed.schema, replacing=(), last_run=noted)
         finish_run(self.lake, run, routed.counts)
 
 

@@ -1,11 +1,11 @@
 """Reports that stay current while shards arrive.
 
 There is no watermark, because a row counts however late it comes. State is a few sums per domain
-or day, and each batch is summed within its tasks before it is shuffled. Parquet files cannot be
-updated in place, so after each batch the stored report is written afresh from that state.
+or day, and each batch is summed within its tasks before it is shuffled. The daily reports are
+small and are written afresh from that state; of the profile, only what changed is written.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +15,20 @@ from pyspark.sql.types import StructType
 from corpuslake.functions import utc_date, utc_midnight
 from corpuslake.operators.drift import METRICS, STANDARD_FLOORS, Floor, corpus_profile, meets_floors
 from corpuslake.operators.gate import lazy_gate
+from corpuslake.operators.ordering import latest_per_key
 from corpuslake.operators.profile import domain_profile
 from corpuslake.plans.gold import publish
 from corpuslake.plans.lakehouse import Lakehouse
 from corpuslake.plans.refine import STANDARD_OPTIONS, RefineOptions
-from corpuslake.schemas import BRONZE
+from corpuslake.schemas import BRONZE, GOLD
 from corpuslake.session import overriding
+from corpuslake.sources import VersionedTable
 from corpuslake.streaming.intake import CATCH_UP, Pace, bronze_stream, start
 
 GATE_COUNTS = "gate_counts"
 DRIFT_REPORT = "drift_report"
 
+_GOLD_STREAM = "gold"
 # Each state partition writes a file per batch and is never coalesced. One row per day needs few.
 _DAILY_STATE_PARTITIONS = 4
 
@@ -35,19 +38,44 @@ def maintain_gold(
     options: RefineOptions = STANDARD_OPTIONS,
     schema: StructType = BRONZE,
     pace: Pace = CATCH_UP,
+    fold_every: int = 20,
 ) -> StreamingQuery:
-    """Keep gold equal to the domain profile of everything that has landed."""
+    """Keep :func:`streamed_gold` equal to the domain profile of everything that has landed.
+
+    A batch stores only the domains that it changed. Every ``fold_every`` batches the stream calls
+    :func:`fold_gold`; call that yourself, too, once a stream has stopped.
+    """
     profile = domain_profile(options.judge(bronze_stream(lake, schema, pace)).accepted)
 
-    def store(rows: DataFrame) -> int:
-        # Sorting reads its input twice, which would load and update the stream's state twice.
-        rows.persist()
-        try:
-            return publish(rows, lake.gold)
-        finally:
-            rows.unpersist()
+    def store_changes(rows: DataFrame, batch_id: int) -> None:
+        # A batch that is handled twice stores the same rows twice, which readers do not notice.
+        _gold_changes(lake).append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if (batch_id + 1) % fold_every == 0:
+            fold_gold(lake)
+
+    return start(profile, store_changes, lake, _GOLD_STREAM, pace, output_mode="update")
+
+
+def streamed_gold(lake: Lakehouse) -> DataFrame:
+    """The stored profile as of the last batch of :func:`maintain_gold`."""
+    return _latest_changes(lake).drop("batch_id")
+
+
+def fold_gold(lake: Lakehouse) -> None:
+    """Reduce the stored changes to one row per domain, and publish those as ``lake.gold``."""
+    changes = _gold_changes(lake)
+    if changes.exists():
+        changes.replace(_latest_changes(lake))
+        publish(changes.read().drop("batch_id"), lake.gold)
+
 
-    return _maintain(profile, store, lake, "gold", pace)
+def _gold_changes(lake: Lakehouse) -> VersionedTable:
+    return VersionedTable(lake.spark, lake.path("streams", _GOLD_STREAM, "profile"))
+
+
+def _latest_changes(lake: Lakehouse) -> DataFrame:
+    changes = _gold_changes(lake).read_or_empty(GOLD[:].add("batch_id", "long"))
+    return latest_per_key(changes, "domain", ["batch_id"])
 
 
 def maintain_gate_counts(
@@ -94,14 +122,8 @@ def maintain_drift_report(
 
 
 def _maintain_daily(report: DataFrame, lake: Lakehouse, name: str, pace: Pace) -> StreamingQuery:
-    with overriding(lake.spark, {"spark.sql.shuffle.partitions": _DAILY_STATE_PARTITIONS}):
-        return _maintain(report, lake.state(name).replace, lake, name, pace)
-
+    def store(rows: DataFrame, _batch_id: int) -> None:
+        lake.state(name).replace(rows)
 
-def _maintain(
-    report: DataFrame, store: Callable[[DataFrame], int], lake: Lakehouse, name: str, pace: Pace
-) -> StreamingQuery:
-    def store_batch(rows: DataFrame, _batch_id: int) -> None:
-        store(rows)
-
-    return start(report, store_batch, lake, name, pace, output_mode="complete")
+    with overriding(lake.spark, {"spark.sql.shuffle.partitions": _DAILY_STATE_PARTITIONS}):
+        return start(report, store, lake, name, pace, output_mode="complete")

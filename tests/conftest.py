@@ -27,6 +27,10 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "2g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Hadoop starts a process to set each local file's mode, so skip checksums and markers.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("corpuslake tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -1,11 +1,17 @@
-"""Failures made up for the tests."""
+"""Failures made up for the tests, and ways to see what a job did."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import unquote, urlparse
+from uuid import uuid4
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslake.sources import VersionedTable
+
 STAGED = "staged failure"
 
 
@@ -39,3 +45,25 @@ def data_files(folder: str) -> dict[Path, int]:
     """The Parquet files below a folder with their modification times, to detect rewrites."""
     files = (path for path in Path(folder).rglob("*.parquet") if path.is_file())
     return {path: path.stat().st_mtime_ns for path in files}
+
+
+def stored_files(table: VersionedTable) -> dict[Path, int]:
+    """The files that a table's current rows lie in, with their sizes."""
+    uris = table.read().select(F.input_file_name()).distinct().collect()
+    paths = (Path(unquote(urlparse(uri).path)) for (uri,) in uris)
+    return {path: path.stat().st_size for path in paths}
+
+
+@contextmanager
+def shuffles(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """After the block, the ``rows`` and ``bytes`` that its jobs wrote to shuffles."""
+    context, group, moved = spark.sparkContext, uuid4().hex, {}
+    context.setJobGroup(group, "measured")
+    yield moved
+    context.setJobGroup("", "")
+    context._jsc.sc().listenerBus().waitUntilEmpty(30_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = (tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group))
+    stages = [store.lastStageAttempt(stage) for job in jobs for stage in job.stageIds]
+    moved["rows"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    moved["bytes"] = sum(stage.shuffleWriteBytes() for stage in stages)

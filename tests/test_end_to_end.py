@@ -5,8 +5,9 @@ import pytest
 from corpuslake import Lakehouse, RefineOptions, run_lakehouse, start_run
 from corpuslake.plans import end_to_end
 from corpuslake.schemas import BRONZE
+from corpuslake.sources import ParquetFolder
 from tests.comparison import assert_rows, rows_of
-from tests.faults import STAGED, Killed, data_files, kill
+from tests.faults import STAGED, Killed, data_files, kill, stored_files
 from tests.tables import DRIFTED, document, write_file
 
 SUMMARY = [
@@ -30,7 +31,7 @@ def test_a_second_run_gives_the_same_result(lake, source):
     for _ in range(2):
         assert_rows(run_lakehouse(lake, source), SUMMARY)
     assert_rows(lake.gold.read(), GOLD)
-    assert len(lake.silver.file_sizes()) == 1
+    assert len(stored_files(lake.silver)) == 1
     assert rows_of(lake.audit_log.read(), "run_id") == [(1,), (2,)]
 
 
@@ -62,6 +63,24 @@ def test_a_killed_run_carries_on_without_redoing_anything(spark, lake, source, m
     assert data_files(lake.root) == files
 
 
+@pytest.mark.parametrize(("failures", "logged_at_once"), [(1, True), (2, False)])
+def test_a_failed_audit_write_is_retried_or_made_up_for(
+    lake, source, monkeypatch, failures, logged_at_once
+):
+    errors, append = [OSError(STAGED)] * failures, ParquetFolder.append_run
+
+    def flaky(table, rows, run_id):
+        if errors and table == lake.audit_log:
+            raise errors.pop()
+        return append(table, rows, run_id)
+
+    monkeypatch.setattr(ParquetFolder, "append_run", flaky)
+    assert_rows(run_lakehouse(lake, source), SUMMARY)
+    assert bool(data_files(lake.audit_log.path)) == logged_at_once
+    run_lakehouse(lake, source, run=start_run(lake, 1))
+    assert rows_of(lake.audit_log.read(), "run_id", "records_processed_clean") == [(1, 3)]
+
+
 @pytest.fixture
 def flaky_compaction(monkeypatch):
     """Make compaction fail once for each error put into the returned list."""

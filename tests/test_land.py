@@ -30,10 +30,24 @@ def test_shards_are_named_after_the_files_that_match(spark, tmp_path, lake):
     for name in ("web 1+1%.parquet", "web-2.parquet", "other.parquet"):
         write_file(tmp_path / "source" / name, [document(name)], WITHOUT_SHARD)
     landed = land(spark, str(tmp_path / "source"), lake.bronze.path, "web*.parquet")
-    assert landed == lake.bronze.shards() == {"web 1+1%.parquet", "web-2.parquet"}
+    assert landed == {"web 1+1%.parquet", "web-2.parquet"}
     assert rows_of(lake.bronze.read(), "id", "shard") == [(name, name) for name in sorted(landed)]
 
 
+def test_files_of_one_name_in_two_folders_never_merge(spark, tmp_path, lake):
+    source = tmp_path / "source"
+    for folder, rows in {"w1": 5, "w2": 3}.items():
+        write_file(source / folder / "000.parquet", [document()] * rows, WITHOUT_SHARD)
+    with pytest.raises(LandingError, match="both land as '000.parquet'"):
+        land(spark, str(source), lake.bronze.path)
+    assert not Path(lake.bronze.path).exists()
+
+    for again in (source, source / "w2"):
+        land(spark, str(again), lake.bronze.path, name_depth=2)
+    shards = lake.bronze.read().groupBy("shard").count()
+    assert_rows(shards, [("w1/000.parquet", 5), ("w2/000.parquet", 3)])
+
+
 def test_a_rerun_replaces_its_shards_and_leaves_the_others_alone(spark, tmp_path, lake):
     first = write_file(tmp_path / "1.parquet", [document("a"), document("b", shard="s2")])
     land(spark, first, lake.bronze.path)

@@ -15,7 +15,7 @@ from corpuslake.queries.housekeeping import cluster_by_score
 from corpuslake.queries.inputs import accepted
 from corpuslake.sources import VersionedTable
 from tests.comparison import assert_rows, rows_of, run_sql
-from tests.faults import Killed, kill
+from tests.faults import Killed, kill, stored_files
 
 
 def noise(spark, rows: int, files: int):
@@ -41,12 +41,12 @@ def test_a_compact_table_is_not_rewritten(spark, lake):
 def test_files_are_packed_to_the_target_and_large_ones_stay(spark, lake):
     target = 100_000
     lake.silver.replace(noise(spark, 3000, files=2))
-    large = lake.silver.file_sizes()
+    large = stored_files(lake.silver)
     lake.silver.append(noise(spark, 6000, files=30))
-    total = sum(lake.silver.file_sizes().values())
+    total = sum(stored_files(lake.silver).values())
 
     result = compact(lake.silver, target)
-    after = lake.silver.file_sizes()
+    after = stored_files(lake.silver)
     assert (result.files_before, result.files_removed, result.files_after) == (32, 30, len(after))
     assert 1 < result.files_added and len(after) <= math.ceil(total / (target / 2))
     assert large.items() <= after.items()
@@ -56,11 +56,11 @@ def test_files_are_packed_to_the_target_and_large_ones_stay(spark, lake):
 
 def test_a_failed_compaction_leaves_table_and_session_as_they_were(spark, lake, monkeypatch):
     lake.silver.replace(noise(spark, 10, files=5))
-    files, settings = lake.silver.file_sizes(), spark.conf.getAll
+    files, settings = stored_files(lake.silver), spark.conf.getAll
     monkeypatch.setattr(VersionedTable, "commit", kill)
     with pytest.raises(Killed):
         compact(lake.silver)
-    assert lake.silver.file_sizes() == files and lake.silver.read().count() == 10
+    assert stored_files(lake.silver) == files and lake.silver.read().count() == 10
     assert spark.conf.getAll == settings
 
 
@@ -84,7 +84,7 @@ def test_clustered_files_cover_consecutive_balanced_ranges(spark, any_tables):
 def test_clustered_files_are_sorted_and_keep_all_columns(spark, sample_tables, lake):
     silver = accepted(spark, sample_tables)
     write_clustered(silver, lake.silver, files=3)
-    files = [pq.read_table(f"{lake.silver.path}/{file}") for file in lake.silver.file_sizes()]
+    files = [pq.ParquetFile(file).read() for file in stored_files(lake.silver)]
     assert len(files) == 3
     for content in files:
         keys = list(zip(content["int_score"].to_pylist(), content["id"].to_pylist(), strict=True))

@@ -44,6 +44,7 @@ STATED_IN_SQL = [
     (documents.refine_redelivered_shards, documents.BACKFILLED_SHARDS_SQL),
     (documents.silver_upsert, documents.NEWEST_DOCUMENTS_SQL),
     (documents.silver_apply_score_revisions, documents.REVISED_SCORES_SQL),
+    (documents.silver_catalog_table, documents.CATALOG_PHASES_SQL),
     (housekeeping.small_file_report, housekeeping.SMALL_FILES_SQL),
     (housekeeping.retention_filter, housekeeping.RETAINED_ROWS_SQL),
     (housekeeping.retention_expired_objects, housekeeping.EXPIRED_OBJECTS_SQL),
@@ -63,6 +64,7 @@ STATED_IN_SQL = [
     (monitoring.drift_circuit_breaker, monitoring.GUARDED_GOLD_SQL),
     (monitoring.drift_quarantine_shards, monitoring.SHARD_VERDICTS_SQL),
     (monitoring.drift_moving_baseline, monitoring.MOVING_BASELINE_SQL),
+    (monitoring.drift_language_quality, monitoring.LANGUAGE_BASELINE_SQL),
     (monitoring.drift_trusted_baseline, monitoring.TRUSTED_BASELINE_SQL),
     (monitoring.learn_drift_floors, monitoring.LEARNED_FLOOR_VERDICTS_SQL),
     (monitoring.drift_distribution, monitoring.DISTRIBUTION_DIFF_SQL),
@@ -70,6 +72,7 @@ STATED_IN_SQL = [
     (monitoring.drift_domain_attribution, monitoring.DOMAIN_ATTRIBUTION_SQL),
     (monitoring.drift_vocabulary_shift, monitoring.VOCABULARY_SHIFT_SQL),
     (stages.lakehouse_end_to_end, stages.STAGE_SUMMARY_SQL),
+    (stages.lakehouse_admit_delivery, stages.ADMITTED_LAYERS_SQL),
 ]
 
 

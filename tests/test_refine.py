@@ -9,7 +9,7 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import AnalysisException
 
-from corpuslake import Lakehouse, RefineOptions, SchemaError, build_gold, refine, start_run
+from corpuslake import Lakehouse, RefineOptions, SchemaError, build_gold, land, refine, start_run
 from corpuslake.plans.refine import RefineResult
 from corpuslake.schemas import AUDIT_LOG, DEAD_LETTERS
 from corpuslake.sources import ParquetFolder
@@ -65,6 +65,14 @@ def test_a_retried_run_changes_nothing(landed):
     assert stored() == before
 
 
+def test_a_retry_on_mended_shards_keeps_no_reject_of_the_first_attempt(spark, lake, tmp_path):
+    for score in (9, 3):
+        rows = [document("a", int_score=score), document("b", int_score=9, shard="s2")]
+        land(spark, write_file(tmp_path / f"{score}.parquet", rows), lake.bronze.path)
+        refine(lake, run=start_run(lake, 1))
+    assert_rows(lake.refined("id"), [("a", "silver"), ("b", "dlq")])
+
+
 def test_run_ids_continue_after_any_known_run(lake):
     write_file(f"{lake.audit_log.path}/old.parquet", [{"run_id": 7}], AUDIT_LOG)
     assert start_run(lake).id == 8

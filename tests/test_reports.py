@@ -8,14 +8,31 @@ import pytest
 from corpuslake import Lakehouse, refine
 from corpuslake.plans.guards import store_learned_floors
 from corpuslake.plans.reports import COMPARISONS, REPORTS
-from corpuslake.queries import auditing, documents, domains, intake, monitoring, refining, rejects
+from corpuslake.queries import (
+    auditing,
+    content,
+    documents,
+    domains,
+    estimates,
+    intake,
+    monitoring,
+    refining,
+    rejects,
+    sql,
+)
 from corpuslake.queries.inputs import AUDIT_LOG, DEAD_LETTERS, DELIVERY, HISTORY, load, table_path
 from corpuslake.sources import ParquetFolder, list_objects
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.faults import data_files
 from tests.tables import document, write_file
 
 REPORT_SQL = {
     "missing-values": intake.NULL_PROFILE_SQL,
+    "gate-counts": f"FROM ({refining.SHARD_GATE_COUNTS_SQL}) SELECT * EXCLUDE rejected_if_dropping",
+    "thresholds": f"""
+        SELECT * EXCLUDE batch FROM ({refining.THRESHOLD_SWEEP_SQL}) WHERE batch = '{HISTORY}'""",
+    "open-documents": rejects.OPEN_DOCUMENTS_SQL.replace(sql.BOTH_BATCHES, HISTORY),
+    "shard-health": monitoring.SHARD_VERDICTS_SQL,
     "reject-rates": refining.DOMAIN_REJECT_RATES_SQL,
     "layers": domains.LAYER_RECONCILIATION_SQL,
     "reject-causes": rejects.CAUSE_BREAKDOWN_SQL,
@@ -31,6 +48,7 @@ REPORT_SQL = {
     "token-calibration": domains.TOKEN_CALIBRATION_SQL,
     "moving-baseline": monitoring.MOVING_BASELINE_SQL,
     "trusted-baseline": monitoring.TRUSTED_BASELINE_SQL,
+    "languages": monitoring.LANGUAGE_BASELINE_SQL,
     "distances": monitoring.DISTRIBUTION_DISTANCE_SQL,
 }
 COMPARISON_SQL = {
@@ -42,6 +60,17 @@ COMPARISON_SQL = {
     "domains": monitoring.DOMAIN_ATTRIBUTION_SQL,
     "vocabulary": monitoring.VOCABULARY_SHIFT_SQL,
 }
+# The rest, by the query that has tests of its own for the same operator.
+REPORT_QUERIES = {
+    "distinct-counts": estimates.approx_distinct_counts,
+    "heavy-domains": estimates.approx_heavy_domains,
+    "length-quantiles": estimates.approx_length_quantiles,
+    "outlier-domains": monitoring.drift_outlier_domains,
+}
+COMPARISON_QUERIES = {
+    "suspects": content.poisoning_suspects,
+    "wording": content.semantic_drift_score,
+}
 
 
 @pytest.fixture(scope="module")
@@ -63,9 +92,29 @@ def test_report_matches_sql(live, sample_tables, name):
     assert_matches_sql(REPORTS[name](live), REPORT_SQL[name], sample_tables)
 
 
-@pytest.mark.parametrize("name", sorted(REPORTS.keys() - REPORT_SQL.keys()))
-def test_other_reports_return_rows(live, name):
-    assert rows_of(REPORTS[name](live))
+@pytest.mark.parametrize("name", REPORT_QUERIES)
+def test_report_matches_its_query(spark, live, sample_tables, name):
+    assert_rows(REPORTS[name](live), rows_of(REPORT_QUERIES[name](spark, sample_tables)))
+
+
+def test_the_last_rule_leaves_what_silver_holds(live):
+    assert rows_of(REPORTS["rule-costs"](live))[-1][-1] == live.silver.read().count()
+
+
+def test_schemas_are_reported_column_by_column(spark, live, sample_tables):
+    expected = [(place, *column) for place, column in enumerate(live.bronze.read().dtypes, 1)]
+    assert_rows(REPORTS["schema"](live), expected)
+    compared = COMPARISONS["schema"](live, load(spark, sample_tables, DELIVERY).drop("url"))
+    differences = compared.where("status != 'same'")
+    assert rows_of(differences, "column_name", "status") == [("url", "missing")]
+
+
+def test_file_reports_add_up_to_what_is_stored(live):
+    sizes = [file.stat().st_size for file in data_files(live.silver.path)]
+    in_silver = "startswith(folder, 'silver')"
+    small, expiry = (REPORTS[name](live).where(in_silver) for name in ("small-files", "expiry"))
+    assert_rows(small.groupBy().sum("data_files", "total_bytes"), [(len(sizes), sum(sizes))])
+    assert_rows(expiry.groupBy().sum("expired_objects", "kept_bytes"), [(0, sum(sizes))])
 
 
 @pytest.mark.parametrize("name", COMPARISON_SQL)
@@ -74,9 +123,10 @@ def test_comparison_matches_sql(spark, live, sample_tables, name):
     assert_matches_sql(result, COMPARISON_SQL[name], sample_tables)
 
 
-@pytest.mark.parametrize("name", sorted(COMPARISONS.keys() - COMPARISON_SQL.keys()))
-def test_other_comparisons_return_rows(spark, live, sample_tables, name):
-    assert rows_of(COMPARISONS[name](live, load(spark, sample_tables, DELIVERY)))
+@pytest.mark.parametrize("name", COMPARISON_QUERIES)
+def test_comparison_matches_its_query(spark, live, sample_tables, name):
+    result = COMPARISONS[name](live, load(spark, sample_tables, DELIVERY))
+    assert_rows(result, rows_of(COMPARISON_QUERIES[name](spark, sample_tables)))
 
 
 def test_objects_are_listed_relative_to_the_root(spark, tmp_path):

@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslake import check_drift, compact, domain_profile, gate, land, refine
+from corpuslake.operators.changes import delivered_shards, document_changes
+from corpuslake.operators.dead_letters import open_documents, recoverable_documents
 from corpuslake.operators.lookups import BROADCAST_SETTING, as_lookup
 from corpuslake.operators.ordering import latest_per_key
 from corpuslake.plans.gold import merge_into_gold
 from corpuslake.plans.upsert import upsert
 from corpuslake.queries import auditing, documents, domains, housekeeping, refining, rejects
 from corpuslake.queries.inputs import HISTORY, accepted, load, table_path
+from corpuslake.schemas import DEAD_LETTERS, SCORE_REVISIONS
 from tests.comparison import assert_rows, rows_of
-from tests.faults import losing_first_attempts
+from tests.faults import losing_first_attempts, shuffles
 from tests.tables import document, frame
 
 
@@ -92,16 +95,30 @@ def test_a_hot_id_is_reduced_before_the_shuffle(spark, sample_tables):
     assert "partial_max" in plan_of(latest)
 
 
-def test_landing_refining_and_compacting_shuffle_nothing(spark, sample_tables, lake):
-    context = spark.sparkContext
-    context.setJobGroup(lake.root, "the stages that write whole texts")
-    land(spark, table_path(sample_tables, HISTORY), lake.bronze.path)
-    refine(lake)
-    assert compact(lake.silver).files_removed > 1
-    context.setJobGroup("", "")
-    tracker = context.statusTracker()
-    jobs = tracker.getJobIdsForGroup(lake.root)
-    assert {len(tracker.getJobInfo(job).stageIds) for job in jobs} == {1}
+def test_landing_refining_and_compacting_shuffle_no_document(spark, sample_tables, lake):
+    with shuffles(spark) as moved:
+        land(spark, table_path(sample_tables, HISTORY), lake.bronze.path)
+        refine(lake)
+    assert moved["rows"] == 0
+    with shuffles(spark) as listed:
+        files = compact(lake.silver)
+    assert files.files_removed > 1
+    assert listed["rows"] <= files.files_before + 2 * files.files_after
+
+
+def test_a_question_about_a_few_ids_shuffles_only_those(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    corpus = gate(frame(spark, [document(f"d{n}") for n in range(2000)]))
+    delivery = frame(spark, [document("d1", shard="new")])
+    letters = frame(spark, [document("d2", run_id=1), document("lost", run_id=1)], DEAD_LETTERS)
+    with shuffles(spark) as moved:
+        shards, revisions = delivered_shards(delivery), frame(spark, [], SCORE_REVISIONS)
+        changes = document_changes(corpus.accepted, gate(delivery).accepted, shards)
+        assert_rows(changes, [("d1", "changed", 1, 2)])
+        assert rows_of(open_documents(letters, corpus), "id") == [("lost",)]
+        recovered = recoverable_documents(letters, revisions, corpus.accepted)
+        assert rows_of(recovered, "id") == [("lost",)]
+    assert moved["rows"] < 100
 
 
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHash"), (10**4, "SortMerge")])

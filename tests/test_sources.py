@@ -22,8 +22,9 @@ from corpuslake.sources import (
 )
 from corpuslake.sources.literals import literal_rows
 from corpuslake.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, shared_folder
+from corpuslake.sources.versioned import PART, parts_of
 from tests.comparison import assert_rows, rows_of
-from tests.faults import STAGED, data_files, failing
+from tests.faults import STAGED, data_files, failing, stored_files
 from tests.tables import DRIFTED, STRANGE_SHARDS, document, frame, write_file
 
 
@@ -41,6 +42,11 @@ def versioned(spark, tmp_path):
     return VersionedTable(spark, str(tmp_path / "it's 100% [versioned]"))
 
 
+@pytest.fixture
+def gold(lake):
+    return lake.gold
+
+
 @pytest.fixture
 def catalog(spark, tmp_path):
     return CatalogTable(spark, f"default.t_{uuid4().hex}", str(tmp_path / "the table's files"))
@@ -61,7 +67,7 @@ def test_replacing_leaves_only_the_new_rows(spark, request, kind):
         assert_rows(table.read(), [(0, value) for value in values])
 
 
-@pytest.mark.parametrize("kind", ["versioned", "catalog", "jdbc"])
+@pytest.mark.parametrize("kind", ["gold", "versioned", "catalog", "jdbc"])
 def test_a_failed_replacement_leaves_the_old_rows(spark, request, kind):
     table = request.getfixturevalue(kind)
     table.replace(numbers(spark, 1))
@@ -112,7 +118,7 @@ def test_a_table_can_be_rebuilt_from_itself_while_it_is_read(spark, versioned):
     reader = versioned.read()
     versioned.replace(reader.withColumn("n", F.col("n") * 10))
     assert rows_of(versioned.read(), "n") == [(10,), (20,)]
-    assert rows_of(reader, "n") == rows_of(versioned.read(version=1), "n") == [(1,), (2,)]
+    assert rows_of(reader, "n") == [(1,), (2,)]
 
 
 def test_appends_may_add_columns_but_not_retype_them(spark, versioned):
@@ -123,22 +129,48 @@ def test_appends_may_add_columns_but_not_retype_them(spark, versioned):
     assert_rows(versioned.read(), [(0, 1, None), (0, 2, "new")])
 
 
-def test_only_the_named_files_are_replaced(spark, versioned):
-    versioned.replace(numbers(spark, 0, 1, 2).repartitionById(3, F.col("n").cast("int")))
-    before = set(versioned.file_sizes())
-    files = versioned.files_holding(numbers(spark, 1).select("n"))
-    versioned.replace_files(files, numbers(spark, 7))
-    assert rows_of(versioned.read(), "n") == [(0,), (2,), (7,)]
-    assert before - set(versioned.file_sizes()) == set(files)
-    assert versioned.unused_folders() == []
-    assert versioned.unused_files() == [f"{versioned.path}/{file}" for file in files]
+def test_only_the_named_parts_are_replaced_and_no_file_is_ever_named(spark, versioned):
+    versioned.replace(numbers(spark, 0, 1, 2).withColumn(PART, F.lpad("n", 3, "0")))
+    before = stored_files(versioned)
+    parts = parts_of(versioned.located().where("n = 1"))
+    versioned.replace_parts(parts, numbers(spark, 7))
     with pytest.raises(ConcurrentWriteError):
-        versioned.replace_files(files, numbers(spark, 8))
+        versioned.commit([], numbers(spark).schema, replacing=parts)
+    assert rows_of(versioned.read(), "n") == [(0,), (2,), (7,)]
+    [replaced] = before.keys() - stored_files(versioned).keys()
+    assert versioned.unused_folders() == [str(replaced.parent)]
+    assert "parquet" not in repr(versioned.version()) and len(versioned.version().writes) == 2
+
+    versioned.replace_parts(parts_of(versioned.located().where("n < 3")), numbers(spark, 8))
+    assert rows_of(versioned.read(), "n") == [(7,), (8,)]
+    assert versioned.unused_folders() == [str(replaced.parent.parent)]
+
+
+def test_a_catalog_name_follows_every_change_without_a_copy(spark, tmp_path):
+    table, name = VersionedTable(spark, str(tmp_path / "it's named")), f"t_{uuid4().hex}"
+
+    def shown():
+        return spark.newSession().sql(f"SELECT * FROM {name}")
+
+    table.replace(numbers(spark, 1, 2).withColumn(PART, F.lpad("n", 3, "0")))
+    files = data_files(tmp_path)
+    table.expose(name)
+    assert_rows(shown(), [(0, 1), (0, 2)])
+    assert data_files(tmp_path) == files
+
+    table.replace_parts(parts_of(table.located().where("n = 1")), numbers(spark, 3))
+    with pytest.raises(Exception, match=STAGED):
+        table.replace(failing(numbers(spark, 4, 5).repartition(2)))
+    assert_rows(shown(), [(0, 2), (0, 3)])
+    table.replace(numbers(spark, 6).selectExpr("string(n) AS `a b`"))
+    assert shown().columns == ["a b"] and rows_of(shown()) == [("6",)]
+    table.commit([], numbers(spark).schema)
+    assert shown().isEmpty()
 
 
 def test_shards_of_any_name_can_be_replaced_and_emptied(spark, folder):
     folder.replace_shards(frame(spark, [document("old", shard=name) for name in STRANGE_SHARDS]))
-    assert folder.shards() == set(STRANGE_SHARDS)
+    assert folder.shard_folders().count() == len(STRANGE_SHARDS)
     kept, replaced, *emptied = STRANGE_SHARDS
     folder.replace_shards(frame(spark, [document("new", shard=replaced)]), delivered=emptied)
     assert rows_of(folder.read(), "id", "shard") == [("new", replaced), ("old", kept)]
@@ -161,6 +193,16 @@ def test_files_are_grouped_by_schema(spark, tmp_path):
         read_by_schema(spark, str(tmp_path), "*.orc")
 
 
+def test_folders_whose_files_agree_are_opened_whole(spark, tmp_path):
+    for name in "abc":
+        write_file(tmp_path / "usual" / f"{name}.parquet", [document(name)])
+        write_file(tmp_path / "drifted" / f"{name}.parquet", [document(7, int_score="3")], DRIFTED)
+    for group in read_by_schema(spark, str(tmp_path)):
+        assert "(1 paths)" in group._jdf.queryExecution().executedPlan().toString()
+        assert group.count() == 3
+    assert [group.count() for group in read_by_schema(spark, f"{tmp_path}/*/a.parquet")] == [1, 1]
+
+
 def test_files_that_only_spark_can_open_are_grouped_too(spark, tmp_path, configure):
     write_file(tmp_path / "a.parquet", [document("a")])
     write_file(tmp_path / "b.parquet", [document(7, int_score="3")], DRIFTED)

@@ -4,6 +4,7 @@ import os
 import time
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -95,11 +96,30 @@ def test_streamed_gold_equals_the_profile_despite_a_crash(spark, awkward_tables,
     def start():
         return streaming.maintain_gold(lake, pace=Pace(max_files=1))
 
-    crash_after(monkeypatch, type(lake.gold), "replace", start)
+    crash_after(monkeypatch, VersionedTable, "append", start)
     start().awaitTermination()
+    assert_matches_sql(streaming.streamed_gold(lake), DOMAIN_PROFILE_SQL, awkward_tables)
+    streaming.fold_gold(lake)
     assert_matches_sql(lake.gold.read(), DOMAIN_PROFILE_SQL, awkward_tables)
 
 
+def test_a_batch_stores_only_the_domains_that_it_changed(lake):
+    def stream(name: str, domains: str) -> None:
+        arrive(lake, name, *(document(url=f"http://{domain}") for domain in domains))
+        streaming.maintain_gold(lake, fold_every=3).awaitTermination()
+
+    stream("first", "aabbcc")
+    before = data_files(lake.path("streams"))
+    stream("second", "b")
+    added = pq.read_table([*data_files(lake.path("streams")).keys() - before.keys()])
+    assert added.select(["domain", "total_documents"]).to_pydict() == {
+        "domain": ["b"],
+        "total_documents": [3],
+    }
+    stream("third", "c")
+    assert rows_of(lake.gold.read(), "domain", "total_documents") == [("a", 2), ("b", 3), ("c", 3)]
+
+
 def test_a_running_stream_corrects_its_counts_as_late_rows_arrive(lake, tmp_path):
     long_ago = datetime(1969, 12, 31, 23)
     arrive(lake, "first", document(crawled_at=long_ago), document(crawled_at=None))
@@ -144,6 +164,8 @@ def test_a_breach_holds_all_later_days_through_crashes_and_restarts(lake, monkey
     assert_rows(lake.refined("id"), [("a", "silver"), (None, "dlq")])
     withheld = rows_of(lake.quarantine.read(), "id", "verdict")
     assert withheld == [("b", "breached"), ("c", "held"), ("d", "held")]
+    counts = "records_processed_clean", "records_rejected_dlq", "records_held"
+    assert rows_of(lake.hold_log.read(), *counts) == [(0, 1, 1), (1, 0, 2)]
 
 
 def test_lifting_the_hold_releases_new_days_only_until_the_next_breach(lake, monkeypatch):

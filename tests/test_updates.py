@@ -1,21 +1,21 @@
 """Jobs that change part of silver, the dead letters or gold."""
 
+import random
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
-from corpuslake import SchemaError, build_gold, compact, gate, refine, start_run
-from corpuslake.operators.changes import diff_documents
+from corpuslake import RefineOptions, SchemaError, build_gold, gate, refine, start_run
 from corpuslake.plans.gold import merge_into_gold, seed_totals
 from corpuslake.plans.recovery import repair_dead_letters, replay_dead_letters
-from corpuslake.plans.updates import apply_score_revisions, backfill
+from corpuslake.plans.updates import apply_score_revisions
 from corpuslake.plans.upsert import upsert
-from corpuslake.schemas import DEAD_LETTERS, SCORE_REVISIONS
+from corpuslake.schemas import BRONZE, DEAD_LETTERS, SCORE_REVISIONS
 from corpuslake.sources import ParquetFolder, VersionedTable
 from tests.comparison import assert_rows, rows_of
-from tests.faults import Killed, data_files, kill
-from tests.tables import LANDED, document, frame, silver_frame, write_file
+from tests.faults import Killed, data_files, kill, shuffles, stored_files
+from tests.tables import DRIFTED, LANDED, document, frame, prose, silver_frame, write_file
 
 LATER = LANDED + timedelta(days=1)
 
@@ -29,66 +29,6 @@ def dead_letter(id, run_id=1, rejected_at=LANDED, **changes):
     return document(id, run_id=run_id, rejected_at=rejected_at, rejection_reason="any", **changes)
 
 
-@pytest.fixture
-def deliveries(tmp_path):
-    """Two deliveries. The second leaves one shard without rejects and one with nothing else."""
-    shards = ("kept", "mended", "spoiled")
-    first = [document(f"{s}-{n}", int_score=n, shard=s) for s in shards for n in (3, 9)]
-    second = [
-        document("mended-new", shard="mended"),
-        document("spoiled-new", int_score=9, shard="spoiled"),
-        document("added-new", shard="added"),
-    ]
-    return write_file(tmp_path / "1.parquet", first), write_file(tmp_path / "2.parquet", second)
-
-
-AFTER_BACKFILL = [
-    ("kept-3", "silver"),
-    ("kept-9", "dlq"),
-    ("mended-new", "silver"),
-    ("spoiled-new", "dlq"),
-    ("added-new", "silver"),
-]
-
-
-def test_a_backfill_replaces_its_shards_everywhere_and_rewrites_no_other(lake, deliveries):
-    def kept_files():
-        return {path: at for path, at in data_files(lake.root).items() if "=kept" in str(path)}
-
-    backfill(lake, deliveries[0])
-    untouched = kept_files()
-    assert_rows(
-        backfill(lake, deliveries[1]),
-        [("kept", "kept"), ("mended", "replaced"), ("spoiled", "replaced"), ("added", "added")],
-    )
-    assert_rows(lake.refined("id"), AFTER_BACKFILL)
-    backfill(lake, deliveries[1])
-    assert_rows(lake.refined("id"), AFTER_BACKFILL)
-    assert rows_of(lake.bronze.read(), "id") == sorted((id,) for id, _ in AFTER_BACKFILL)
-    assert len(untouched) == 3 and kept_files() == untouched
-
-
-def test_a_backfill_is_right_after_compaction_has_mixed_the_shards(lake, deliveries):
-    backfill(lake, deliveries[0])
-    assert compact(lake.silver).files_after == 1
-    backfill(lake, deliveries[1])
-    assert_rows(lake.refined("id"), AFTER_BACKFILL)
-
-
-def test_versions_of_silver_can_be_compared(lake, deliveries):
-    for delivery in deliveries:
-        backfill(lake, delivery)
-    assert_rows(
-        diff_documents(lake.silver.read(version=1), lake.silver.read()),
-        [
-            ("mended-3", "removed", 1, 0),
-            ("spoiled-3", "removed", 1, 0),
-            ("mended-new", "added", 0, 1),
-            ("added-new", "added", 0, 1),
-        ],
-    )
-
-
 @pytest.mark.parametrize("order", ["ab", "baab"])
 def test_upserts_can_be_swapped_and_repeated(spark, lake, order):
     loads = {
@@ -108,9 +48,55 @@ def test_upserts_can_be_swapped_and_repeated(spark, lake, order):
 
 def test_an_upsert_of_new_ids_rewrites_no_file(spark, lake):
     upsert(lake, frame(spark, [document("a")]))
-    before = lake.silver.file_sizes()
+    before = stored_files(lake.silver)
     upsert(lake, frame(spark, [document("b")]))
-    assert before.items() <= lake.silver.file_sizes().items()
+    assert before.items() <= stored_files(lake.silver).items()
+
+
+def test_loads_that_change_nothing_rewrite_nothing(spark, lake):
+    stored = [document(id, crawled_at=LATER) for id in "abc"]
+    tied = document("a", crawled_at=LATER, text=prose(600).upper())
+    upsert(lake, frame(spark, [*stored, tied]))
+    files = data_files(lake.silver.path)
+    rejected = [document(id, crawled_at=LATER + timedelta(1), int_score=9) for id in "abc"]
+    for load in (rejected, [document("b", crawled_at=LANDED), tied], [*stored, tied]):
+        upsert(lake, frame(spark, load))
+        assert data_files(lake.silver.path) == files
+    assert stored_files(lake.silver).keys() == files.keys()
+
+    upsert(lake, frame(spark, [tied | {"text": "z" * 300}]))
+    assert rows_of(lake.silver.read().where("id = 'a'"), "text") == [("z" * 300,)]
+
+
+def test_updates_neither_rewrite_nor_shuffle_the_texts_of_other_parts(spark, lake, as_if_large):
+    draw = random.Random(1)
+    load = frame(spark, [document(f"d{n}", text=draw.randbytes(5000).hex()) for n in range(200)])
+    with shuffles(spark) as whole:
+        upsert(lake, load)
+    with shuffles(spark) as repeated:
+        upsert(lake, load)
+    assert repeated["bytes"] < 2.1 * whole["bytes"]
+
+    for update in (
+        lambda: upsert(lake, frame(spark, [document("d7", crawled_at=LATER)])),
+        lambda: apply_score_revisions(lake, revisions(spark, d8=5)),
+    ):
+        before = stored_files(lake.silver)
+        with shuffles(spark) as moved:
+            update()
+        rewritten = {file.parent for file in before.keys() - stored_files(lake.silver).keys()}
+        assert len({file.parent for file in before}) >= 4 and len(rewritten) == 1
+        assert moved["bytes"] < 0.4 * whole["bytes"]
+    assert lake.silver.read().count() == 200
+
+
+def test_an_upsert_conforms_or_refuses_other_types(spark, lake, tmp_path):
+    upsert(lake, frame(spark, [document("7")]))
+    file = write_file(tmp_path / "drifted.parquet", [document(7, int_score="+5")], DRIFTED)
+    with pytest.raises(SchemaError):
+        upsert(lake, spark.read.parquet(file))
+    upsert(lake, spark.read.parquet(file), RefineOptions(conform_to=BRONZE))
+    assert rows_of(lake.silver.read(), "id", "int_score") == [("7", 5)]
 
 
 def test_an_interrupted_upsert_changes_nothing_until_it_is_repeated(spark, lake, monkeypatch):
