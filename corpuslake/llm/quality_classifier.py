@@ -12,6 +12,7 @@ from corpuslake.llm.identity import document_keys
 from corpuslake.llm.tasks import Columns, measured, unused_name, with_text_columns
 from corpuslake.llm.text_stats import SYMBOLS, TextStats
 from corpuslake.llm.texts import Texts, between
+from corpuslake.operators.lookups import as_lookup
 from corpuslake.operators.ordering import cap_rows
 from corpuslake.sources.scratch import materialize
 
@@ -41,15 +42,14 @@ def fit_quality_model(
 ) -> AdditiveModel:
     """Learn ``labels(doc_id, quality)`` from the texts of at most ``max_examples`` documents.
 
-    The sample is chosen by a hash of the id, and only its ids are broadcast and its features
-    collected. Labels that are null or match no document are ignored. Several labels of one id
-    count as their mean, and several texts of one id as the first. Without examples every score is
-    one half.
+    The sample is chosen by a hash of the id, and only its features are collected. Labels that are
+    null or match no document are ignored. Several labels of one id count as their mean, and several
+    texts of one id as the first. Without examples every score is one half.
     """
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     given = labels.select(doc_id, F.col("quality").cast("double").alias("label")).dropna()
     known = given.groupBy("doc_id").agg(F.avg("label").alias("label"))
-    usable = known.join(docs.select(doc_id).distinct(), "doc_id", "left_semi")
+    usable = docs.select(doc_id).join(as_lookup(known), "doc_id").distinct()
     drawn = materialize(usable.withColumn("draw", F.xxhash64("doc_id")))
     sample = cap_rows(drawn, max_examples, ["draw"]).drop("draw")
 
