@@ -1,6 +1,7 @@
 """Plain folders of Parquet files, which any engine can read."""
 
 from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
@@ -50,13 +51,18 @@ def read_shards(
 
 
 def strict_load(spark: SparkSession, reader: DataFrameReader, paths: str | list[str]) -> DataFrame:
-    """``reader.load`` that skips no bad file, and lists folders with a task per core, not each."""
-    cores = spark.sparkContext.defaultParallelism
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    with overriding(spark, left_unset(spark, listing)):
+    """``reader.load`` that skips no missing or unreadable file."""
+    with frugal_listing(spark):
         return reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False).load(paths)
 
 
+def frugal_listing(spark: SparkSession) -> AbstractContextManager:
+    """Spark lists each folder in a task of its own; a single machine needs only one per core."""
+    context = spark.sparkContext
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": context.defaultParallelism}
+    return overriding(spark, left_unset(spark, tasks) if context.master.startswith("local") else {})
+
+
 def read_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """Read a table by path, in any format that the cluster has a data source for."""
     return spark.read.format(format).load(path)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslake.sources.filesystem import literal_path, qualified
-from corpuslake.sources.parquet import DATA_FILES, read_shards, strict_load
+from corpuslake.sources.parquet import DATA_FILES, frugal_listing, read_shards, strict_load
 from corpuslake.sources.scratch import materialize_with_totals
 
 # Hadoop's URI schemes that Arrow knows by another name.
@@ -69,15 +69,15 @@ def read_by_schema(spark: SparkSession, path: str, pattern: str = DATA_FILES) ->
     if not found["files"]:
         raise FileNotFoundError(f"no file like {pattern} at {path}")
     if found["kind"]:
-        return [_open(spark, [path], pattern)]
+        return [_open(spark, path, pattern)]
 
     kinds = dict(files.groupBy("folder").agg(F.when(agree, F.min("kind"))).collect())
     whole = {name: kinds[name] for name in _whole_folders(list(kinds), qualified(spark, path))}
-    whole = _tell_kinds(whole, lambda name: _merged_schema(spark, name, pattern))
+    whole = _tell_kinds(spark, whole, lambda name: _merged_schema(spark, name, pattern))
     whole = {name: kind for name, kind in whole.items() if kind}
     single = files.where(F.col("folder").isin([*kinds.keys() - whole.keys()])).select("uri", "kind")
     named = _tell_kinds(
-        dict(single.collect()), lambda name: _open(spark, [name], pattern).schema.json()
+        spark, dict(single.collect()), lambda name: _open(spark, name, pattern).schema.json()
     )
 
     groups: dict[str, list[str]] = {}
@@ -96,10 +96,10 @@ def _whole_folders(folders: list[str], source: str) -> list[str]:
     return [name for name in folders if name not in outer and depth(name) >= depth(source)]
 
 
-def _tell_kinds(kinds: dict, schema_at: Callable[[str], str | None]) -> dict:
+def _tell_kinds(spark: SparkSession, kinds: dict, schema_at: Callable[[str], str | None]) -> dict:
     """Fill in, side by side, the schemas that Arrow could not read."""
     untold = [uri for uri, kind in kinds.items() if kind == ""]
-    with ThreadPoolExecutor() as pool:
+    with frugal_listing(spark), ThreadPoolExecutor() as pool:
         return kinds | dict(zip(untold, pool.map(schema_at, map(_as_path, untold)), strict=True))
 
 
@@ -111,9 +111,10 @@ def _merged_schema(spark: SparkSession, folder: str, pattern: str) -> str | None
         return None
 
 
-def _open(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame:
+def _open(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """Files that are known to agree, so that one footer is enough."""
     reader = spark.read.format("parquet").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return strict_load(spark, reader, paths)
+    return strict_load(spark, reader, path)
 
 
 def _as_path(uri: str) -> str:
