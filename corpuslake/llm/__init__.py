@@ -11,4 +11,6 @@ otherwise, it returns every input row with some columns added, and these convent
 
 Spark partitions and shuffles the work, and tasks process bounded chunks with NumPy and Arrow.
 Intermediate tables are written below ``spark.checkpoint.dir``, so they outlive any executor.
+Operators read their input several times and expect the same rows in the same order each time, so
+store or checkpoint the result of a shuffle before passing it on.
 """

@@ -26,7 +26,8 @@ def recurring_hashes(texts: DataFrame, owner: str, hasher: Hasher) -> DataFrame:
     """``hash`` and ``owner`` for each hash that occurs twice or more, in one text or several.
 
     A task settles the hashes that recur within its own rows. It sends one witness of each to meet
-    those of other tasks and scatters the rest, so a very common hash overloads no task.
+    those of other tasks and scatters the rest, so a very common hash overloads no task. A task
+    that runs again must get its rows in the same order, as it does from a table or a checkpoint.
     """
     work = partial(_combine_hashes, owner=owner, hasher=hasher)
     schema = f"hash bigint, {owner} bigint, lane bigint, settled boolean"
