@@ -49,14 +49,16 @@ def upsert(
     """Merge a raw delivery into silver by id, keeping each document's greatest row by ``order_by``.
 
     The winner does not depend on the order of loads, so they can be repeated or swapped. Rejected,
-    older and repeated rows cause no rewrite, and silver changes in one commit.
+    older and repeated rows cause no rewrite, and silver changes in one commit. A row without an id
+    is rejected, whatever the rules.
     """
     judged, silver = options.judge(delivery), lake.silver
     require_columns(judged.rows.schema, order_by)
     if known := silver.exists():
         widen(silver.read().schema, judged.rows.schema)
     run = run or start_run(lake)
-    routes = {ACCEPTED: judged.is_accepted, REJECTED: judged.is_rejected}
+    keyed = judged.is_accepted & F.col("id").isNotNull()
+    routes = {ACCEPTED: keyed, REJECTED: judged.is_rejected | judged.is_accepted}
     routed = write_routed(judged.rows, silver.draft(), routes, staying={})
     store_rejects(lake, routed, run, options)
 
