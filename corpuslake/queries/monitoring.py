@@ -121,7 +121,7 @@ def drift_language_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LANGUAGE_BASELINE_SQL = f"""
 WITH named AS (
-    SELECT dump, language, nullif(language_score, 'NaN') AS score,
+    SELECT dump, language, if(isnan(language_score), NULL, language_score) AS score,
         dense_rank() OVER (ORDER BY dump) AS n
     FROM {sql.silver()} WHERE dump IS NOT NULL),
 shares AS (

@@ -32,7 +32,7 @@ REPORT_SQL = {
     "thresholds": f"""
         SELECT * EXCLUDE batch FROM ({refining.THRESHOLD_SWEEP_SQL}) WHERE batch = '{HISTORY}'""",
     "open-documents": rejects.OPEN_DOCUMENTS_SQL.replace(sql.BOTH_BATCHES, HISTORY),
-    "shard-health": monitoring.SHARD_VERDICTS_SQL,
+    "shard-health": f"FROM ({monitoring.SHARD_VERDICTS_SQL}) WHERE documents > 0",
     "reject-rates": refining.DOMAIN_REJECT_RATES_SQL,
     "layers": domains.LAYER_RECONCILIATION_SQL,
     "reject-causes": rejects.CAUSE_BREAKDOWN_SQL,
