@@ -109,7 +109,8 @@ class _Join:
         parts = work.store(recurring_hashes(self.nodes, "node", self.scheme.signatures))
         self.members = work.store(self._rarest_parts(parts))
         contents = self.nodes.select("node", "size", "sketch", "text")
-        self.candidates = work.store(contents.join(self.members, "node", "left_semi"))
+        # Spark would judge the members by their compressed size, which is far too small.
+        self.candidates = work.store(contents.join(self.members.hint("merge"), "node", "left_semi"))
 
     def classes(self) -> DataFrame:
         """The nodes without their contents, each with the ``root`` of its class."""
