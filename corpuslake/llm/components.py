@@ -1,30 +1,53 @@
 """Connected components of a graph that is held as a table of links."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpuslake.llm.tasks import Batches, Columns, map_batches
 from corpuslake.llm.workspace import Workspace
 
 
 def component_roots(links: DataFrame, work: Workspace) -> DataFrame:
     """From two columns of linked nodes: ``node`` and ``root``, the least node that it can reach.
 
-    Roots themselves are left out. Links point from the greater node to the lesser. Each step keeps
-    a node's least parent, hooks its other parents to that one, and skips to grandparents, which
-    halves the depth of every tree. Only aggregates and joins are used, so no task holds a whole
-    component.
+    Roots themselves are left out. Each step first turns every batch of links into stars, so a node
+    gets one parent per batch at most, however many links it has. It then keeps a node's least
+    parent, hooks its other parents to that one, and skips to grandparents, which halves the depth
+    of every tree. No task holds a whole component.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
+    edges = links.toDF("node", "parent").withColumn("moved", F.lit(True))
     while True:
-        least = edges.groupBy("node").agg(F.min("parent").alias("least"))
-        known = edges.join(least, "node").join(least.toDF("parent", "above"), "parent", "left")
+        # A task that runs again after a loss must form the same batches.
+        ordered = edges.sortWithinPartitions("parent", "node", "moved")
+        stars = map_batches(ordered, _contract_links, "node bigint, parent bigint, moved boolean")
         hooked = F.col("parent") != F.col("least")
-        skipped = F.coalesce("above", "parent")
-        stepped = known.groupBy(
-            F.when(hooked, F.col("parent")).otherwise(F.col("node")).alias("node"),
-            F.when(hooked, F.col("least")).otherwise(skipped).alias("parent"),
-        ).agg(F.bool_or(hooked | F.col("above").isNotNull()).alias("moved"))
-        edges, totals = work.store_with_totals(stepped, moved=F.count_if("moved"))
-        if not totals["moved"]:
-            return edges.select("node", F.col("parent").alias("root"))
+        stored, totals = work.store_with_totals(
+            stars.withColumn("least", F.min("parent").over(Window.partitionBy("node"))),
+            unsettled=F.count_if(F.col("moved") | hooked),
+        )
+        forest = stored.where(~hooked).select("node", F.col("least").alias("root")).distinct()
+        if not totals["unsettled"]:
+            return forest
+        edges = stored.join(forest.toDF("parent", "above"), "parent", "left").select(
+            F.when(hooked, F.col("least")).otherwise(F.col("node")).alias("node"),
+            F.coalesce("above", "parent").alias("parent"),
+            (hooked | F.col("above").isNotNull()).alias("moved"),
+        )
+
+
+def _contract_links(batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        pairs = np.stack([batch["node"].to_numpy(), batch["parent"].to_numpy()])
+        nodes, ends = np.unique(pairs, return_inverse=True)
+        roots = np.arange(len(nodes))
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        children = np.flatnonzero(nodes != nodes[roots])
+        moved = np.full(len(children), batch["moved"].true_count > 0)
+        yield {"node": nodes[children], "parent": nodes[roots[children]], "moved": moved}

@@ -56,7 +56,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     """
     with Workspace(docs.sparkSession) as work:
         nodes = _Join(docs, width, threshold, work).classes()
-        names = nodes.groupBy("root").agg(F.min("first_id").alias("component_id"))
+        names = work.store(nodes.groupBy("root").agg(F.min("first_id").alias("component_id")))
         named = nodes.join(names, "root").withColumnRenamed("size", "n_shingles")
         classes = work.keep(named.select("digest", "n_shingles", "component_id"))
     labelled = attach(docs, classes.hint("merge"), {"digest": _digest(whole_text())})
@@ -98,7 +98,10 @@ def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Da
 
 
 class _Join:
-    """The tables of one self-join: its nodes, their buckets, and the nodes that are in any."""
+    """The tables of one self-join: its nodes, their buckets, and the nodes that are in any.
+
+    Aggregates are stored before they are joined back, as only then can Spark split a hot key.
+    """
 
     def __init__(self, docs: DataFrame, width: int, threshold: float, work: Workspace):
         if width < 1 or not 0 < threshold <= 1:
@@ -135,9 +138,8 @@ class _Join:
             F.ceil(F.count_if("outsider") / _TILE_SIDE).alias("rows"),
             F.ceil(F.count("*") / _TILE_SIDE).alias("columns"),
         )
-        sketched = members.join(grids.where("rows > 0"), "bucket").join(
-            self.candidates.drop("text"), "node"
-        )
+        gridded = members.join(self.work.store(grids.where("rows > 0")), "bucket")
+        sketched = gridded.join(self.candidates.drop("text"), "node")
 
         def tile(row: Column, column: Column, probes: bool) -> Column:
             number = F.xxhash64("bucket", row, column)
@@ -177,7 +179,7 @@ class _Join:
         )
         band = F.col("hash").bitwiseAND(BAND_MASK).cast("int").alias("band")
         held = (
-            parts.join(holders, "hash")
+            parts.join(self.work.store(holders), "hash")
             .select("node", band, "holders", "bucket")
             .join(self.nodes.select("node", "size"), "node")
         )
