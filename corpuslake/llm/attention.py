@@ -1,13 +1,16 @@
 """A one-layer causal self-attention network in NumPy, with its gradients and optimiser."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-# Keeps exponentials finite without a search for each row's maximum.
-_LOGIT_LIMIT = 30.0
+# Logits are in bits, as powers of two are the fastest exponentials.
+_NATS_PER_BIT = math.log(2)
+# Softmax totals within this factor of one need no shift by the greatest logit.
+_SAFE_TOTAL = 1e20
 
 
 @dataclass(frozen=True)
@@ -26,8 +29,7 @@ class Architecture:
         return {
             "embeddings": (self.inputs, self.width),
             "positions": (self.context, self.width),
-            "query": square,
-            "key": square,
+            "query_key": square,
             "value": square,
             "output": (self.width, self.classes),
             "bias": (self.classes,),
@@ -47,16 +49,14 @@ class Architecture:
         flat = np.random.default_rng(seed).normal(0, 0.5 / math.sqrt(self.width), size)
         weights = self.split(flat)
         weights["output"][:] = 0
-        weights["bias"][:] = np.log(np.maximum(class_shares, math.exp(-_LOGIT_LIMIT)))
+        weights["bias"][:] = np.log2(np.maximum(class_shares, 1e-12))
         return flat.astype(np.float32)
 
 
 class _Pass(NamedTuple):
     embedded: np.ndarray
-    queries: np.ndarray
-    keys: np.ndarray
-    values: np.ndarray
     attention: np.ndarray
+    mixtures: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
     totals: np.ndarray
@@ -65,74 +65,73 @@ class _Pass(NamedTuple):
 class Network:
     """Predicts a class at each place of a window, from the inputs up to and including that place.
 
-    All methods take a batch of windows as arrays of shape (windows, context).
+    All methods take a batch of windows as arrays of shape (windows, context). With a single head,
+    the query and key projections occur only as their product, so that is the weight. Attention is
+    held as (window, key, query) and class odds as (class, token), which suits the matrix kernels.
     """
 
     def __init__(self, architecture: Architecture, flat: np.ndarray):
         self.architecture, self.flat = architecture, flat
         self._weights = architecture.split(flat)
-        self._causal = np.tri(architecture.context, dtype=flat.dtype)
+        self._causal = np.tri(architecture.context, dtype=flat.dtype).T.copy()
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of the chance of each target class."""
         state = self._forward(inputs)
-        return np.log(state.odds.take(self._cells(targets)) / state.totals).reshape(targets.shape)
+        ratios = state.odds.take(_cells(targets)) / state.totals
+        bits = np.log2(ratios + np.finfo(ratios.dtype).tiny)
+        return (bits.reshape(targets.shape) + self._weights["bias"].take(targets)) * _NATS_PER_BIT
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, shares: np.ndarray) -> np.ndarray:
         """The gradient of minus the sum of log probabilities, each weighted by its share."""
         weights, state = self._weights, self._forward(inputs)
         flat = np.empty_like(self.flat)
-        slopes = self.architecture.split(flat)
-        shares = shares.ravel().astype(flat.dtype)
+        slopes, priors = self.architecture.split(flat), np.exp2(weights["bias"])
+        shares = shares.ravel().astype(flat.dtype) * _NATS_PER_BIT
+        windows, attention = state.embedded.reshape(*inputs.shape, -1), state.attention
 
+        # The slope by each logit is this times its class's prior, which the small matrices take.
         by_logit = state.odds
-        by_logit *= (shares / state.totals)[:, None]
-        by_logit.ravel()[self._cells(targets)] -= shares
-        slopes["output"][:] = state.hidden.T @ by_logit
-        slopes["bias"][:] = np.ones_like(shares) @ by_logit
-        by_embedded = by_logit @ weights["output"].T
-
-        by_mixture = by_embedded.reshape(state.values.shape)
-        by_score = by_mixture @ state.values.transpose(0, 2, 1)
-        by_score -= _row_totals(by_score * state.attention)
-        by_score *= state.attention
-        by_projection = {
-            "query": by_score @ state.keys,
-            "key": by_score.transpose(0, 2, 1) @ state.queries,
-            "value": state.attention.transpose(0, 2, 1) @ by_mixture,
-        }
-        for name, slope in by_projection.items():
-            slope = slope.reshape(by_embedded.shape)
-            slopes[name][:] = state.embedded.T @ slope
-            by_embedded += slope @ weights[name].T
-
-        slopes["positions"][:] = by_embedded.reshape(state.values.shape).sum(axis=0)
+        by_logit *= shares / state.totals
+        by_logit.ravel()[_cells(targets)] -= shares / priors.take(targets.ravel())
+        slopes["output"][:] = (by_logit @ state.hidden).T * priors
+        slopes["bias"][:] = by_logit @ np.ones_like(shares) * priors
+        by_hidden = by_logit.T @ (weights["output"] * priors).T
+        slopes["value"][:] = state.mixtures.T @ by_hidden
+
+        by_score = windows @ _per_window(_NATS_PER_BIT * weights["value"] @ by_hidden.T, inputs)
+        by_score -= _key_totals(by_score * attention)
+        by_score *= attention
+        by_query, by_key, by_value = (
+            (left @ right.reshape(windows.shape)).reshape(by_hidden.shape)
+            for left, right in ((by_score.mT, windows), (by_score, windows), (attention, by_hidden))
+        )
+        slopes["query_key"][:] = state.embedded.T @ by_query
+        by_embedded = by_hidden
+        by_embedded += by_query @ weights["query_key"].T
+        by_embedded += by_key @ weights["query_key"]
+        by_embedded += by_value @ weights["value"].T
+
+        slopes["positions"][:] = by_embedded.reshape(windows.shape).sum(axis=0)
+        rows = inputs.ravel().astype(np.intp)
         for column, slope in zip(slopes["embeddings"].T, by_embedded.T, strict=True):
-            column[:] = np.bincount(inputs.ravel(), slope, len(column))
+            column[:] = np.bincount(rows, slope, len(column))
         return flat
 
     def _forward(self, inputs: np.ndarray) -> _Pass:
         weights = self._weights
-        windows = weights["embeddings"].take(inputs, axis=0)
+        windows = weights["embeddings"].take(inputs, axis=0, mode="clip")
         windows += weights["positions"]
         embedded = windows.reshape(-1, self.architecture.width)
-        queries, keys, values = (
-            (embedded @ weights[name]).reshape(windows.shape) for name in ("query", "key", "value")
-        )
-        attention = _exponentiate(queries @ keys.transpose(0, 2, 1))
-        attention *= self._causal
-        attention /= _row_totals(attention)
-        hidden = (attention @ values).reshape(embedded.shape)
+        queries = _per_window(weights["query_key"].T @ embedded.T, inputs)
+        attention, totals = _exponentials(lambda: windows @ queries, _key_totals, self._causal)
+        attention *= 1 / totals
+        mixtures = (attention.mT @ windows).reshape(embedded.shape)
+        hidden = mixtures @ weights["value"]
         hidden += embedded
-        logits = hidden @ weights["output"]
-        logits += weights["bias"]
-        odds = _exponentiate(logits)
-        totals = _row_totals(odds).ravel()
-        return _Pass(embedded, queries, keys, values, attention, hidden, odds, totals)
-
-    def _cells(self, targets: np.ndarray) -> np.ndarray:
-        classes = self.architecture.classes
-        return np.arange(0, targets.size * classes, classes) + targets.ravel()
+        class_totals = np.exp2(weights["bias"]).dot
+        odds, totals = _exponentials(lambda: weights["output"].T @ hidden.T, class_totals)
+        return _Pass(embedded, attention, mixtures, hidden, odds, totals)
 
 
 class Adam:
@@ -153,12 +152,37 @@ class Adam:
         self._flat -= rate * self._mean / (np.sqrt(self._square) + 1e-7)
 
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+def _exponentials(
+    logits: Callable[[], np.ndarray],
+    totals_of: Callable[[np.ndarray], np.ndarray],
+    mask: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The terms and totals of a softmax along the last axis but one.
+
+    Finding each greatest logit costs more than all the rest, so it is done only after an overflow.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        terms = logits()
+        np.exp2(terms, out=terms)
+        if mask is not None:
+            terms *= mask
+        totals = totals_of(terms)
+    if 1 / _SAFE_TOTAL < totals.min() and totals.max() < _SAFE_TOTAL:
+        return terms, totals
+    allowed = logits() if mask is None else np.where(mask, logits(), -np.inf)
+    terms = np.exp2(allowed - allowed.max(axis=-2, keepdims=True))
+    return terms, totals_of(terms)
+
+
+def _key_totals(values: np.ndarray) -> np.ndarray:
+    """Sums over a short axis, for which a product is much faster than ``sum``."""
+    return np.ones((1, values.shape[1]), values.dtype) @ values
+
+
+def _per_window(columns: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """A (feature, token) array as (window, feature, place), without a copy."""
+    return columns.reshape(-1, *inputs.shape).transpose(1, 0, 2)
 
 
-def _row_totals(values: np.ndarray) -> np.ndarray:
-    """Sums over a short last axis, for which a product is much faster than ``sum``."""
-    length = values.shape[-1]
-    totals = values.reshape(-1, length) @ np.ones(length, values.dtype)
-    return totals.reshape(*values.shape[:-1], 1)
+def _cells(targets: np.ndarray) -> np.ndarray:
+    return targets.ravel().astype(np.intp) * targets.size + np.arange(targets.size)

@@ -24,10 +24,10 @@ def document_keys() -> dict[str, Column]:
     }
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Just ``doc``, ``variant`` and ``text``."""
+def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """Just ``doc``, ``variant``, ``text`` and any columns asked for."""
     keys = (key.alias(name) for name, key in document_keys().items())
-    return docs.select(*keys, whole_text().alias("text"))
+    return docs.select(*keys, whole_text().alias("text"), *more)
 
 
 def attach(rows: DataFrame, findings: DataFrame, keys: Mapping[str, Column]) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslake.llm import arrays
@@ -27,8 +27,10 @@ from corpuslake.llm.workspace import Workspace
 # agree on what the weights mean before they work apart for long.
 DEFAULT_PHASES = ((0.03, 0.06), (0.12, 0.04), (0.85, 0.02))
 
+_SCORES = "n_subwords bigint, score double"
+
 _BATCH_TOKENS = 4096
-_SHUFFLED_BYTES = 2 << 20
+_SHUFFLED_BYTES = 1 << 20
 _SMOOTHING = 0.1
 
 
@@ -81,18 +83,30 @@ def train_language_model(
     empty table gives a model to which all subwords are equally likely.
     """
     tokenizer = tokenizer or default_tokenizer()
-    encode = partial(_encode_texts, tokenizer=tokenizer)
-    encoded = with_text_columns(keyed_texts(docs), encode, "text binary", chunk_bytes=ENCODED_BYTES)
-    draw = F.shiftrightunsigned("variant", 11) / 2.0**53
     with Workspace(docs.sparkSession) as work:
-        corpus = work.store(encoded.select(draw.alias("draw"), "text"))
-        model = _untrained(tokenizer, architecture, _subword_counts(corpus, tokenizer))
-        bounds = np.cumsum([0, *(share for share, _ in phases)])
-        for number, (_, rate) in enumerate(phases):
-            low, high = (bounds[number : number + 2] / bounds[-1]).tolist()
-            chosen = corpus.where((F.col("draw") >= low) & (F.col("draw") < high))
-            model = _train_phase(chosen, model, rate)
-    return model
+        corpus = work.store(_encoded(keyed_texts(docs), tokenizer))
+        return _train(corpus, tokenizer, architecture, phases)
+
+
+def attention_scores(
+    docs: DataFrame,
+    is_training: Column,
+    tokenizer: str | None = None,
+    architecture: Architecture = Architecture(),
+    phases: tuple[tuple[float, float], ...] = DEFAULT_PHASES,
+) -> DataFrame:
+    """Train on some rows and score all, encoding each text only once.
+
+    Returns the columns that :func:`score_texts` adds, once per ``doc`` and ``variant``.
+    """
+    tokenizer = tokenizer or default_tokenizer()
+    with Workspace(docs.sparkSession) as work:
+        corpus = work.store(_encoded(keyed_texts(docs, is_training.alias("trains")), tokenizer))
+        model = _train(corpus.where("trains"), tokenizer, architecture, phases)
+        shared = work.spark.sparkContext.broadcast(model)
+        score = partial(_score_packed, shared=shared, overlap=architecture.context // 4)
+        scored = with_text_columns(corpus, score, _SCORES, chunk_bytes=_SHUFFLED_BYTES)
+        return work.keep(scored.drop("text", "trains").dropDuplicates(["doc", "variant"]))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, overlap: int | None = None) -> DataFrame:
@@ -108,23 +122,45 @@ def score_texts(docs: DataFrame, model: LanguageModel, overlap: int | None = Non
         raise ValueError("the overlap must be shorter than the context")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = partial(_score_texts, shared=shared, overlap=overlap)
-    schema = "n_subwords bigint, score double"
-    return with_text_columns(docs, score, schema, chunk_bytes=ENCODED_BYTES)
+    return with_text_columns(docs, score, _SCORES, chunk_bytes=ENCODED_BYTES)
 
 
-def _subword_ids(texts: Texts, tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
-    encoder = encoder_for(tokenizer)
-    return encoder.encode(texts.lowered().single_spaced(), end_id=encoder.size)
+def _encoded(texts: DataFrame, tokenizer: str) -> DataFrame:
+    """Put each text's packed subword ids in its place."""
+    encode = partial(_encode_texts, tokenizer=tokenizer)
+    return with_text_columns(texts, encode, "text binary", chunk_bytes=ENCODED_BYTES)
 
 
 def _encode_texts(texts: Texts, tokenizer: str) -> Columns:
-    ids, offsets = _subword_ids(texts, tokenizer)
-    return {"text": Texts(ids.view(np.uint8), ids.itemsize * offsets).to_arrow()}
+    return {"text": _packed(texts, tokenizer).to_arrow()}
+
+
+def _packed(texts: Texts, tokenizer: str) -> Texts:
+    encoder = encoder_for(tokenizer)
+    ids, offsets = encoder.encode(texts.lowered().single_spaced(), end_id=encoder.size)
+    narrow = ids.astype(np.min_scalar_type(encoder.size))
+    return Texts(narrow.view(np.uint8), narrow.itemsize * offsets)
+
+
+def _unpacked(packed: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
+    narrow = packed.data.view(np.min_scalar_type(size - 1))
+    return narrow.astype(np.intp), packed.offsets // narrow.itemsize
 
 
-def _stored_ids(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for _, packed in text_chunks(batches, _SHUFFLED_BYTES):
-        yield packed.data.view(np.int32), packed.offsets // 4
+def _stored_ids(batches: Batches, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (_unpacked(packed, size) for _, packed in text_chunks(batches, _SHUFFLED_BYTES))
+
+
+def _train(
+    corpus: DataFrame, tokenizer: str, architecture: Architecture, phases: tuple
+) -> LanguageModel:
+    model = _untrained(tokenizer, architecture, _subword_counts(corpus, tokenizer))
+    draw = F.shiftrightunsigned("variant", 11) / 2.0**53
+    bounds = np.cumsum([0, *(share for share, _ in phases)])
+    for number, (_, rate) in enumerate(phases):
+        low, high = (bounds[number : number + 2] / bounds[-1]).tolist()
+        model = _train_phase(corpus.where((draw >= low) & (draw < high)), model, rate)
+    return model
 
 
 def _subword_counts(corpus: DataFrame, tokenizer: str) -> np.ndarray:
@@ -137,7 +173,7 @@ def _subword_counts(corpus: DataFrame, tokenizer: str) -> np.ndarray:
 
 def _count_subwords(batches: Batches, size: int) -> Iterator[Columns]:
     counts = np.zeros(size, np.int64)
-    for ids, _ in _stored_ids(batches):
+    for ids, _ in _stored_ids(batches, size):
         counts += np.bincount(ids, minlength=size)
     yield {"id": np.flatnonzero(counts), "n": counts[counts > 0]}
 
@@ -185,7 +221,7 @@ def _train_locally(batches: Batches, shared: Broadcast, rate: float) -> Iterator
     model, seen = shared.value, 0
     network, context = Network(model.architecture, model.weights.copy()), model.architecture.context
     optimiser, random = Adam(network.flat, rate), np.random.default_rng(0)
-    for ids, offsets in _stored_ids(batches):
+    for ids, offsets in _stored_ids(batches, len(model.rows)):
         inputs, targets = model.examples(ids, offsets)
         windows = _windows(offsets, context, overlap=0)
         for places, scored in _batches(windows[random.permutation(len(windows))], context):
@@ -199,8 +235,12 @@ def _train_locally(batches: Batches, shared: Broadcast, rate: float) -> Iterator
 
 
 def _score_texts(texts: Texts, shared: Broadcast, overlap: int) -> Columns:
+    return _score_packed(_packed(texts, shared.value.tokenizer), shared, overlap)
+
+
+def _score_packed(packed: Texts, shared: Broadcast, overlap: int) -> Columns:
     model = shared.value
-    ids, offsets = _subword_ids(texts, model.tokenizer)
+    ids, offsets = _unpacked(packed, len(model.rows))
     totals = arrays.row_sums(model.log_probabilities(ids, offsets, overlap), offsets, np.float64)
     return {"n_subwords": np.diff(offsets), "score": totals / math.log(10)}
 

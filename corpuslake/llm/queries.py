@@ -11,13 +11,14 @@ from corpuslake.llm.additive_model import AdditiveModel
 from corpuslake.llm.byte_repeats import remove_repeated_bytes
 from corpuslake.llm.decontamination import find_contamination
 from corpuslake.llm.extraction import extract_main_text, fit_block_classifier
+from corpuslake.llm.identity import attach, document_keys
 from corpuslake.llm.jaccard_join import similarity_classes
-from corpuslake.llm.language_model import score_texts, train_language_model
+from corpuslake.llm.language_model import attention_scores
 from corpuslake.llm.mixing import Mixture, count_copies
 from corpuslake.llm.quality_classifier import fit_quality_model, score_quality
 from corpuslake.llm.quality_rules import apply_quality_rules
 from corpuslake.llm.token_store import read_tokens, write_tokens
-from corpuslake.llm.unigram import score_by_unigrams
+from corpuslake.llm.unigram import unigram_scores
 from corpuslake.llm.word_repeats import remove_repeated_words
 from corpuslake.sources.filesystem import join
 from corpuslake.sources.scratch import scratch_path
@@ -47,9 +48,10 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each text is to two models that learn from six sevenths of the documents."""
     docs = load(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=7))
-    training = docs.where("NOT held_out")
-    scored = score_texts(docs, train_language_model(training))
-    return score_by_unigrams(scored, training).select(
+    trains = ~F.col("held_out")
+    yardstick = unigram_scores(docs, docs.where(trains)).hint("merge")
+    scores = attention_scores(docs, trains).join(yardstick, list(document_keys()))
+    return attach(docs, scores.hint("merge"), document_keys()).select(
         "doc_id",
         "held_out",
         "n_tokens",

@@ -22,11 +22,12 @@ from corpuslake.llm.texts import Texts
 from corpuslake.llm.workspace import Workspace
 
 _PARTIAL = "n_words bigint, n_common bigint, common_logs double, rare array<bigint>"
+_BROADCAST_WORDS = 1 << 19
 _COUNTED_WORDS = 3 << 20
 
 
 def score_by_unigrams(
-    docs: DataFrame, training: DataFrame, broadcast_words: int = 1 << 19
+    docs: DataFrame, training: DataFrame, broadcast_words: int = _BROADCAST_WORDS
 ) -> DataFrame:
     """Score documents by the token counts of all ``training`` documents.
 
@@ -37,6 +38,14 @@ def score_by_unigrams(
     has no effect on the result. Ids, extra columns and empty tables follow the conventions of this
     package.
     """
+    scores = unigram_scores(docs, training, broadcast_words)
+    return attach(docs, scores.hint("merge"), document_keys())
+
+
+def unigram_scores(
+    docs: DataFrame, training: DataFrame, broadcast_words: int = _BROADCAST_WORDS
+) -> DataFrame:
+    """The columns that :func:`score_by_unigrams` adds, once per ``doc`` and ``variant``."""
     ends = training.count()
     with Workspace(docs.sparkSession) as work:
         texts = keyed_texts(training).select("text")
@@ -51,7 +60,7 @@ def score_by_unigrams(
     tokens = (totals["words"] or 0) + ends
     log_total = math.log10(tokens + totals["distinct"] + (ends > 0) + 1)
     length = F.col("n_words") + 1
-    scores = sums.select(
+    return sums.select(
         "doc",
         "variant",
         length.alias("n_tokens"),
@@ -59,7 +68,6 @@ def score_by_unigrams(
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         (F.col("logs") + math.log10(ends + 1) - length * log_total).alias("base_score"),
     )
-    return attach(docs, scores.hint("merge"), document_keys())
 
 
 def _sum_log_counts(texts: DataFrame, counts: DataFrame, limit: int, work: Workspace) -> DataFrame:
@@ -68,8 +76,8 @@ def _sum_log_counts(texts: DataFrame, counts: DataFrame, limit: int, work: Works
     common = counts.where(is_common).toArrow().sort_by("word")
     table = common["word"].to_numpy(), np.log10(common["n"].to_numpy() + 1)
     look_up = partial(_look_up_words, shared=work.spark.sparkContext.broadcast(table))
-    keys = ["doc", "variant"]
-    parts = work.store(with_text_columns(texts, look_up, _PARTIAL).drop("text").dropDuplicates(keys))
+    keys, looked_up = ["doc", "variant"], with_text_columns(texts, look_up, _PARTIAL)
+    parts = work.store(looked_up.drop("text").dropDuplicates(keys))
     rare = (
         parts.select(*keys, F.explode("rare").alias("word"))
         .join(counts.where(~is_common), "word")
