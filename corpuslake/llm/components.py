@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuslake.llm.tasks import Batches, Columns, map_batches
+from corpuslake.llm.tasks import Batches, Columns, in_fewer_tasks, map_batches
 from corpuslake.llm.workspace import Workspace
 
 
@@ -21,12 +21,12 @@ def component_roots(links: DataFrame, work: Workspace) -> DataFrame:
     edges = links.toDF("node", "parent").withColumn("moved", F.lit(True))
     while True:
         # A task that runs again after a loss must form the same batches.
-        ordered = edges.sortWithinPartitions("parent", "node", "moved")
+        ordered = in_fewer_tasks(edges).sortWithinPartitions("parent", "node", "moved")
         stars = map_batches(ordered, _contract_links, "node bigint, parent bigint, moved boolean")
+        gathered = stars.withColumn("least", F.min("parent").over(Window.partitionBy("node")))
         hooked = F.col("parent") != F.col("least")
         stored, totals = work.store_with_totals(
-            stars.withColumn("least", F.min("parent").over(Window.partitionBy("node"))),
-            unsettled=F.count_if(F.col("moved") | hooked),
+            in_fewer_tasks(gathered), unsettled=F.count_if(F.col("moved") | hooked)
         )
         forest = stored.where(~hooked).select("node", F.col("least").alias("root")).distinct()
         if not totals["unsettled"]:

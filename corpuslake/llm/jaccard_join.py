@@ -30,6 +30,7 @@ from corpuslake.llm.tasks import (
     CHUNK_BYTES,
     Batches,
     Columns,
+    in_fewer_tasks,
     map_batches,
     text_chunks,
     unused_name,
@@ -56,9 +57,9 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     """
     with Workspace(docs.sparkSession) as work:
         nodes = _Join(docs, width, threshold, work).classes()
-        names = work.store(nodes.groupBy("root").agg(F.min("first_id").alias("component_id")))
-        named = nodes.join(names, "root").withColumnRenamed("size", "n_shingles")
-        classes = work.keep(named.select("digest", "n_shingles", "component_id"))
+        names = nodes.groupBy("root").agg(F.min("first_id").alias("component_id"))
+        named = in_fewer_tasks(nodes.join(work.store(in_fewer_tasks(names)), "root"))
+        classes = work.keep(named.selectExpr("digest", "size AS n_shingles", "component_id"))
     labelled = attach(docs, classes.hint("merge"), {"digest": _digest(whole_text())})
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id").cast("bigint"))
     return labelled.withColumn("component_id", alone.otherwise(F.col("component_id")))
@@ -110,22 +111,23 @@ class _Join:
         self.scheme = SketchScheme(width, Fraction(threshold).limit_denominator(10**6))
         self.nodes = work.store(self._distinct_texts(docs))
         parts = work.store(recurring_hashes(self.nodes, "node", self.scheme.signatures))
-        self.members = work.store(self._rarest_parts(parts))
+        self.members = self._store(self._rarest_parts(parts))
         contents = self.nodes.select("node", "size", "sketch", "text")
         # Spark would judge the members by their compressed size, which is far too small.
-        self.candidates = work.store(contents.join(self.members.hint("merge"), "node", "left_semi"))
+        members = self.members.hint("merge")
+        self.candidates = self._store(contents.join(members, "node", "left_semi"))
 
     def classes(self) -> DataFrame:
         """The nodes without their contents, each with the ``root`` of its class."""
         leader = F.min_by("node", F.struct("novelty", "node")).alias("other")
-        leaders = self.work.store(self.members.groupBy("bucket").agg(leader))
+        leaders = self._store(self.members.groupBy("bucket").agg(leader))
         led = self.members.join(leaders, "bucket").where("node != other")
-        links = self.work.store(self.verified(led).select("node", "other"))
+        links = self._store(self.verified(led).select("node", "other"))
         roots = component_roots(links, self.work)
 
         leading = _rooted(leaders.toDF("bucket", "node"), roots).selectExpr("bucket", "root AS led")
         members = _rooted(self.members, roots).join(leading, "bucket")
-        placed = self.work.store(members.withColumn("outsider", F.col("root") != F.col("led")))
+        placed = self._store(members.withColumn("outsider", F.col("root") != F.col("led")))
         further = self.verified(self.tiled_pairs(placed)).select("node", "other")
         links, totals = self.work.store_with_totals(further, links=F.count("*"))
         if totals["links"]:
@@ -138,7 +140,7 @@ class _Join:
             F.ceil(F.count_if("outsider") / _TILE_SIDE).alias("rows"),
             F.ceil(F.count("*") / _TILE_SIDE).alias("columns"),
         )
-        gridded = members.join(self.work.store(grids.where("rows > 0")), "bucket")
+        gridded = members.join(self._store(grids.where("rows > 0")), "bucket")
         sketched = gridded.join(self.candidates.drop("text"), "node")
 
         def tile(row: Column, column: Column, probes: bool) -> Column:
@@ -150,15 +152,19 @@ class _Join:
         down = F.transform(F.sequence(F.lit(1), "rows"), lambda at: tile(at, own_column, False))
         places = F.when(F.col("outsider"), F.concat(across, down)).otherwise(down)
         tiles = sketched.select(F.inline(places), "node", "root", "outsider", "size", "sketch")
-        dealt = tiles.repartition("tile").sortWithinPartitions("tile")
+        dealt = in_fewer_tasks(tiles.repartition("tile").sortWithinPartitions("tile"))
         return map_batches(dealt, partial(_compare_sketches, scheme=self.scheme), _PAIRS)
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs of ``node`` and ``other`` that link, with their ``similarity``."""
         others = self.candidates.toDF("other", "other_size", "other_sketch", "other_text")
-        both = pairs.select("node", "other").distinct().join(self.candidates, "node")
+        halves = pairs.select("node", "other").distinct().join(self.candidates, "node")
+        both = in_fewer_tasks(halves.join(others, "other"))
         verify = partial(_verify_pairs, scheme=self.scheme)
-        return map_batches(both.join(others, "other"), verify, f"{_PAIRS}, similarity double")
+        return map_batches(both, verify, f"{_PAIRS}, similarity double")
+
+    def _store(self, small: DataFrame) -> DataFrame:
+        return self.work.store(in_fewer_tasks(small))
 
     def _distinct_texts(self, docs: DataFrame) -> DataFrame:
         first_id = F.min(F.col("doc_id").cast("bigint")).alias("doc_id")
@@ -179,7 +185,7 @@ class _Join:
         )
         band = F.col("hash").bitwiseAND(BAND_MASK).cast("int").alias("band")
         held = (
-            parts.join(self.work.store(holders), "hash")
+            parts.join(self._store(holders), "hash")
             .select("node", band, "holders", "bucket")
             .join(self.nodes.select("node", "size"), "node")
         )

@@ -26,6 +26,7 @@ Batches = Iterator[pa.RecordBatch]
 # Small enough for a chunk's working arrays to stay in the processor's cache.
 CHUNK_BYTES = 1 << 19
 
+_SMALL_TABLE_RATIO = 32
 _PACKAGE = __name__.partition(".")[0]
 _shipped_to = WeakSet()
 
@@ -132,6 +133,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """Merge partitions, down to one per core, of rows that are far smaller than the corpus.
+
+    Shuffles are sized for the texts. Starting Python or a file for each such partition of a table
+    of ids would cost more than the work.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, shuffle_partitions(spark) // _SMALL_TABLE_RATIO))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let executors import this package, including those that join the application later."""
     context = spark.sparkContext
