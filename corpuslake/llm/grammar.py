@@ -56,7 +56,8 @@ def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
     every occurrence of a pair that is more frequent than both pairs that overlap it.
     """
     present = np.bincount(ids) > 0
-    terminals, sequence = np.flatnonzero(present), (np.cumsum(present) - 1).take(ids)
+    terminals = np.flatnonzero(present)
+    sequence = (np.cumsum(present, dtype=np.int32) - 1).take(ids)
     rules, lengths = np.empty((0, 2), np.int64), np.ones(len(terminals), np.int64)
     while len(sequence) > 1:
         base = len(lengths)
@@ -85,7 +86,9 @@ def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
 
 def _leading_pairs(sequence: np.ndarray, base: int, min_count: int) -> tuple[np.ndarray, ...]:
     """The frequent pairs, the places where one outranks its neighbours, and which one is there."""
-    keys, order = arrays.sorted_with_order(sequence[:-1] * base + sequence[1:])
+    keys = np.multiply(sequence[:-1], base, dtype=np.int64)
+    keys += sequence[1:]
+    keys, order = arrays.sorted_with_order(keys)
     bounds = arrays.run_offsets(keys)
     counts = np.diff(bounds)
     frequent = np.flatnonzero(counts >= min_count)

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from corpuslake.llm import arrays
-from corpuslake.llm.texts import SPACE, Texts, one_of
+from corpuslake.llm.texts import SPACE, Texts, between, one_of
 
 # Texts are encoded in chunks of this size, as the cost of consulting the memory is per chunk.
 ENCODED_BYTES = 4 << 20
@@ -38,9 +39,9 @@ def encoder_for(path: str) -> "Encoder":
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, but much faster.
 
-    A byte-level BPE tokenizer never merges across the space before a word. Texts are therefore cut
-    there, and only pieces that this process does not remember are passed to the library. Any other
-    kind of tokenizer is given whole texts.
+    A byte-level BPE tokenizer never merges across the space before a word, nor a letter with the
+    punctuation after it. Texts are therefore cut there, and only pieces that this process does not
+    remember are passed to the library. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, path: str):
@@ -60,7 +61,7 @@ class Encoder:
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets of the texts."""
         if self._by_piece:
-            pieces, firsts = _cut_before_words(texts)
+            pieces, firsts = _cut_into_pieces(texts)
             distinct = pieces.to_arrow().dictionary_encode()
             lists = self._recall(distinct.dictionary).take(distinct.indices)
         else:
@@ -112,10 +113,7 @@ def _splits_before_words(tokenizer: Tokenizer) -> bool:
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     return plain.items() <= splitter.items() and all(
-        added.content.isascii()
-        and added.content.startswith("<")
-        and " " not in added.content
-        and not (added.lstrip or added.rstrip)
+        re.fullmatch(r"<[0-~]+", added.content) and not (added.lstrip or added.rstrip)
         for added in tokenizer.get_added_tokens_decoder().values()
     )
 
@@ -128,9 +126,10 @@ def _word_boundaries(data: np.ndarray) -> np.ndarray:
     return boundaries
 
 
-def _cut_before_words(texts: Texts) -> tuple[Texts, np.ndarray]:
+def _cut_into_pieces(texts: Texts) -> tuple[Texts, np.ndarray]:
     """The pieces of all texts, and the number of each text's first."""
     cuts = np.append(_word_boundaries(texts.data), True)
+    cuts[1:-1] |= between(texts.data[:-1] | 32, "a", "z") & (texts.data[1:] < ord("0"))
     cuts[texts.offsets] = True
     offsets = np.flatnonzero(cuts)
     return Texts(texts.data, offsets), np.searchsorted(offsets, texts.offsets)
