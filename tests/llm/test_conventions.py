@@ -49,8 +49,8 @@ def odd(spark, tmp_path):
     """Rows with null and repeated ids, whose every task is lost once."""
     texts = [*ODD_TEXTS, prose(1, 110_000)]
     rows = [(n // 2 or None, text, text, None, None) for n, text in enumerate(texts)]
-    docs = with_clashing_columns(frame(spark, rows + rows[:5], SCHEMA).coalesce(1))
-    return losing_first_attempts(docs, tmp_path / "lost")
+    docs = frame(spark, rows + rows[:5], SCHEMA).coalesce(1)
+    return with_clashing_columns(losing_first_attempts(docs, tmp_path / "lost"))
 
 
 @pytest.mark.parametrize("name", OPERATORS)
