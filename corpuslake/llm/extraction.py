@@ -1,9 +1,9 @@
 """Extracting the main text of web pages by minimum-cut labelling.
 
-Each block of a page is a node. A logistic classifier's log-odds that it is content become its
-capacity from the source or to the sink. Blocks that follow each other, or share a parent, are
-joined by edges that are the stronger the closer they are in the tree. The minimum cut then keeps a
-short line amid prose and drops a long one amid menus.
+Each block of a page is a node. A logistic classifier's log-odds that it is content, by its wording
+and its place in the page's layout, become its capacity from the source or to the sink. Blocks that
+follow each other, or share a parent, are joined by edges that are the stronger the closer they are
+in the tree. The minimum cut then keeps a short line amid prose and drops a long one amid menus.
 """
 
 import math
@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslake.llm.additive_model import logistic
-from corpuslake.llm.html_blocks import HEADINGS, Block, Zone, text_blocks
+from corpuslake.llm.html_blocks import Block, text_blocks
 from corpuslake.llm.min_cut import source_side
+from corpuslake.llm.page_layout import Zone, block_zones
 from corpuslake.llm.tasks import (
     Batches,
     Columns,
@@ -29,15 +30,14 @@ from corpuslake.llm.tasks import (
 )
 from corpuslake.llm.texts import Texts
 
-# In log-odds: the most that wording can say, and what markup says.
+# In log-odds: the most that wording can say, and what the layout says.
 _WORDING_LIMIT = 3.0
-_IN_ARTICLE, _BESIDE_ARTICLE, _IN_FURNITURE = 8.0, -5.0, -12.0
+_ZONE_ODDS = {Zone.ARTICLE: 8, Zone.UNDECIDED: 0, Zone.BESIDE_ARTICLE: -6, Zone.FURNITURE: -12}
 # In log-odds too: the cost of labelling neighbours differently, and more for close relatives.
 _ADJACENCY, _KINSHIP = 0.2, 1.2
 _DISTANT_STEPS = 8
 _CAPACITY_UNITS = 100
 
-_SENTENCE_ENDS = tuple(".!?:\"'”’)…。！？")
 _PROSE_TAGS = frozenset(["blockquote", "p", "pre"])
 
 
@@ -52,34 +52,31 @@ class BlockClassifier:
     weights: tuple[float, ...] = (-2.8, 0.6, -1.0, 0.8, 0.8, 1.6)
 
     def log_odds(self, blocks: list[Block]) -> list[float]:
-        """How likely each block of one page is content, by its wording and its markup."""
-        has_article = any(block.element.zone is Zone.ARTICLE for block in blocks)
+        """How likely each block of one page is content, by its wording and its zone."""
         odds = []
-        for block in blocks:
+        for block, zone in zip(blocks, block_zones(blocks), strict=True):
             terms = zip(self.weights, _wording(block), strict=True)
             wording = sum(weight * value for weight, value in terms)
-            if block.element.zone is Zone.FURNITURE:
-                markup = _IN_FURNITURE
-            elif block.element.zone is Zone.ARTICLE:
-                markup = _IN_ARTICLE * (1 if block.element.tag == "h1" else 1 - block.link_share)
-            else:
-                markup = _BESIDE_ARTICLE * has_article
-            odds.append(markup + max(-_WORDING_LIMIT, min(wording, _WORDING_LIMIT)))
+            layout = _ZONE_ODDS[zone]
+            if zone is Zone.ARTICLE and not block.is_headline:
+                layout *= 1 - block.link_share
+            odds.append(layout + max(-_WORDING_LIMIT, min(wording, _WORDING_LIMIT)))
         return odds
 
 
 def fit_block_classifier(
     pages: DataFrame, sample_pages: int = 5_000, prior_strength: float = 0.05
 ) -> BlockClassifier:
-    """Learn wording from the pages whose markup tells article from furniture, for all the others.
+    """Learn wording from the pages whose layout tells article from furniture, for all the others.
 
-    About ``sample_pages`` pages are chosen by hash. Their blocks are counted by feature values, of
-    which there are a few thousand combinations at most, and the weights are fitted to those counts
-    with a pull towards the defaults. Without marked blocks the defaults are returned.
+    About ``sample_pages`` distinct pages are chosen by hash, however often one is copied. Their
+    blocks are counted by feature values, of which there are a few thousand combinations at most,
+    and the weights are fitted to those counts with a pull towards the defaults. Without marked
+    blocks the defaults are returned.
     """
     every = max(1, math.ceil(pages.count() / sample_pages))
     sample = pages.select(string_column("html").alias("text"))
-    sample = sample.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
+    sample = sample.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).distinct()
     blocks = map_batches(sample, _label_blocks, "wording array<int>, content boolean")
     cells = sorted(blocks.groupBy("wording", "content").count().collect())
     if not cells:
@@ -122,11 +119,11 @@ def main_text(html: str, classifier: BlockClassifier = BlockClassifier()) -> str
 def _wording(block: Block) -> tuple[int, ...]:
     return (
         1,
-        (block.text.count(" ") + 1).bit_length() - 1,
+        block.words.bit_length() - 1,
         round(4 * block.link_share),
-        int(block.text.endswith(_SENTENCE_ENDS)),
+        int(block.ends_sentence),
         int(block.element.tag in _PROSE_TAGS),
-        int(block.element.tag in HEADINGS),
+        int(block.is_heading),
     )
 
 
@@ -155,9 +152,13 @@ def _extract_pages(pages: Texts, classifier: BlockClassifier) -> Columns:
 
 def _label_blocks(batches: Batches) -> Iterator[Columns]:
     for _, pages in text_chunks(batches):
-        blocks = [block for html in _decoded(pages) for block in text_blocks(html)]
-        marked = [block for block in blocks if block.element.zone is not Zone.UNMARKED]
+        marked = [
+            (block, zone)
+            for blocks in map(text_blocks, _decoded(pages))
+            for block, zone in zip(blocks, block_zones(blocks), strict=True)
+            if zone in (Zone.ARTICLE, Zone.FURNITURE)
+        ]
         yield {
-            "wording": [_wording(block) for block in marked],
-            "content": [block.element.zone is Zone.ARTICLE for block in marked],
+            "wording": [_wording(block) for block, _ in marked],
+            "content": [zone is Zone.ARTICLE for _, zone in marked],
         }

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import lru_cache
@@ -9,7 +10,7 @@ from html import unescape
 
 # HTML elements, by how they bear on the text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_FURNITURE = frozenset("aside button dialog footer form header label menu nav select".split())
+FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
 _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption "
     "figure footer form header hr html li main menu nav ol p pre section summary table td th tr "
@@ -24,14 +25,18 @@ _RAW_TEXT_ENDS = {
 }
 
 # Words in a class, id or role that tell what an element is for.
+_HEADER_WORDS = frozenset(["header"])
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
+    "copyright dialog footer gdpr masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related replies reply respond share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_SENTENCE_ENDS = tuple(".!?:\"'”’)…。！？")
 
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?"""
     r"|<!--.*?(?:-->|\Z)|<[!?/][^>]*>?",
@@ -43,24 +48,37 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
-class Zone(Enum):
-    """What the markup around a block says it is."""
+class Role(Enum):
+    """What an element's own tag and names say it is for."""
 
-    UNMARKED = auto()
+    PLAIN = auto()
     ARTICLE = auto()
+    HEADER = auto()
     FURNITURE = auto()
     UNSEEN = auto()
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element that ends a block of text. ``marked_by`` is the tag that set its zone."""
+    """An element that ends a block of text or hides it. The page itself has an empty tag."""
 
     tag: str
     parent: "Element | None"
     depth: int
-    zone: Zone
-    marked_by: str
+    role: Role
+    classes: str
+
+    @property
+    def look(self) -> tuple:
+        """What the siblings that a template repeats have in common."""
+        return self.parent, self.tag, self.classes
+
+    def lineage(self) -> Iterator["Element"]:
+        """This element and then its ancestors."""
+        element = self
+        while element is not None:
+            yield element
+            element = element.parent
 
     def steps_to(self, other: "Element", limit: int) -> int:
         """The length of the path between two elements, or ``limit`` if it is no shorter."""
@@ -73,11 +91,40 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """Decoded text with single spaces, the element it stands in, and the share of it in links."""
+    """Decoded text with single spaces, the element it stands in, and the share of it in links.
+
+    ``is_title`` marks a heading with which the page's title begins, or the other way round.
+    """
 
     text: str
     element: Element
     link_share: float
+    is_title: bool
+
+    @property
+    def words(self) -> int:
+        """The number of words."""
+        return self.text.count(" ") + 1
+
+    @property
+    def ends_sentence(self) -> bool:
+        """Whether the text ends as a sentence does."""
+        return self.text.endswith(_SENTENCE_ENDS)
+
+    @property
+    def is_heading(self) -> bool:
+        """Whether this is a heading of any rank."""
+        return self.element.tag in HEADINGS
+
+    @property
+    def is_headline(self) -> bool:
+        """Whether this could be the heading of the whole article."""
+        return self.is_title or self.element.tag == "h1"
+
+    @property
+    def prose(self) -> int:
+        """The characters outside of links and headings."""
+        return 0 if self.is_heading else round(len(self.text) * (1 - self.link_share))
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -94,7 +141,10 @@ def text_blocks(html: str) -> list[Block]:
         if closing:
             page.close(tag)
         elif tag in _RAW_TEXT_ENDS and not attributes.endswith("/"):
-            position = _RAW_TEXT_ENDS[tag].search(html, position).end()
+            end = _RAW_TEXT_ENDS[tag].search(html, position)
+            if tag == "title" and not page.title:
+                page.title = " ".join(_decoded(html[position : end.start()]).split())
+            position = end.end()
         else:
             page.open(tag, attributes)
     page.add_text(html[position:])
@@ -107,14 +157,16 @@ class _Page:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._element = Element("", None, 0, Zone.UNMARKED, "")
+        self.title = ""
+        self._element = self._holder = Element("", None, 0, Role.PLAIN, "")
         self._open = Counter()
         self._pieces: list[str] = []
         self._in_link, self._linked = False, 0
 
     def add_text(self, text: str) -> None:
-        if "&" in text:
-            text = unescape(_OVERLONG_REFERENCE.sub("�", text))
+        if self._element.role is Role.UNSEEN:
+            return
+        text, self._holder = _decoded(text), self._element
         self._pieces.append(text)
         if self._in_link:
             self._linked += len(text.strip())
@@ -122,67 +174,82 @@ class _Page:
     def open(self, tag: str, attributes: str) -> None:
         if tag in _EMPTY:
             if tag in ("br", "hr"):
-                self._pieces.append(" ")
+                self.add_text(" ")
             return
-        declared = _declared_zone(tag, attributes)
+        role, classes = _declared(tag, attributes)
         if tag in _BLOCKS:
             current = self._element.tag
             if current == "p" or (current in _CLOSED_BY_SIBLING and tag in _CLOSED_BY_SIBLING):
                 self.close(current)
-            self._enter(tag, declared)
-        elif declared in (Zone.FURNITURE, Zone.UNSEEN) or self._open[tag]:
-            if not attributes.endswith("/"):
-                self._enter(tag, declared)
+            self._enter(tag, role, classes)
+        elif not attributes.endswith("/"):
+            # In a listing, a name such as "comment" only colours the code.
+            stands_apart = role in (Role.HEADER, Role.FURNITURE) and not self._open["pre"]
+            if stands_apart or role is Role.UNSEEN or self._open[tag]:
+                self._enter(tag, role, classes)
         if tag == "a":
             self._in_link = "href" in attributes.lower()
 
     def close(self, tag: str) -> None:
         if tag == "a" or tag in ("li", "nav", "p", "td"):
             self._in_link = False
-        if self._open[tag] or tag in _BLOCKS:
+        if tag in _BLOCKS:
             self.end_block()
         while self._open[tag]:
             closed, self._element = self._element, self._element.parent
             self._open[closed.tag] -= 1
+            if closed.role is not Role.UNSEEN:
+                self.end_block()
             if closed.tag == tag:
                 break
 
     def end_block(self) -> None:
         if self._pieces:
-            text = " ".join("".join(self._pieces).split())
-            if text and self._element.zone is not Zone.UNSEEN:
-                self.blocks.append(Block(text, self._element, min(self._linked / len(text), 1.0)))
+            if text := " ".join("".join(self._pieces).split()):
+                is_title = self._holder.tag in HEADINGS and _begin_alike(text, self.title)
+                link_share = min(self._linked / len(text), 1.0)
+                self.blocks.append(Block(text, self._holder, link_share, is_title))
             self._pieces, self._linked = [], 0
 
-    def _enter(self, tag: str, declared: Zone) -> None:
-        self.end_block()
+    def _enter(self, tag: str, role: Role, classes: str) -> None:
         outer = self._element
-        zone, marked_by = outer.zone, outer.marked_by
-        if tag in HEADINGS and outer.tag == "header" and outer.parent.zone is Zone.ARTICLE:
-            declared, zone = Zone.ARTICLE, zone if zone is Zone.UNSEEN else Zone.ARTICLE
-        # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
-        wrapped = zone is Zone.FURNITURE and (tag == "main" or marked_by == "form")
-        open_to_change = zone in (Zone.UNMARKED, Zone.ARTICLE) or wrapped
-        if declared is Zone.UNSEEN or (declared is not Zone.UNMARKED and open_to_change):
-            zone, marked_by = declared, tag
-        self._element = Element(tag, outer, outer.depth + 1, zone, marked_by)
+        if outer.role is Role.UNSEEN:
+            role = Role.UNSEEN
+        # An icon or a hidden span may stand in the middle of a word.
+        if role is not Role.UNSEEN:
+            self.end_block()
+        self._element = Element(tag, outer, outer.depth + 1, role, classes)
         self._open[tag] += 1
 
 
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+
+
+def _begin_alike(heading: str, title: str) -> bool:
+    return bool(title) and (title.startswith(f"{heading} ") or heading.startswith(title))
+
+
 @lru_cache(maxsize=1024)
-def _declared_zone(tag: str, attributes: str) -> Zone:
+def _declared(tag: str, attributes: str) -> tuple[Role, str]:
+    """An element's role, and its classes."""
     if tag in ("html", "body"):
-        return Zone.UNMARKED
-    given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    if tag in _UNSEEN or "hidden" in given or _INVISIBLE_STYLE.search(given.get("style", "")):
-        return Zone.UNSEEN
+        return Role.PLAIN, ""
+    given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    style = given.get("style", "").lower()
+    if tag in _UNSEEN or "hidden" in given or _INVISIBLE_STYLE.search(style):
+        return Role.UNSEEN, ""
     words = {
-        word
+        word.lower()
         for attribute in given.keys() & {"class", "id", "role"}
         for name in given[attribute].split()
         if not name.startswith(("has-", "no-", "with-", "tag-", "category-"))
-        for word in re.findall("[a-z]+", name)
+        for word in _NAME_WORD.findall(name)
     }
-    if tag in _FURNITURE or words & _FURNITURE_WORDS:
-        return Zone.FURNITURE
-    return Zone.ARTICLE if tag in ("article", "main") or words & _ARTICLE_WORDS else Zone.UNMARKED
+    if words & _FURNITURE_WORDS or (tag in FURNITURE_TAGS and tag != "header"):
+        role = Role.FURNITURE
+    elif tag == "header" or words & _HEADER_WORDS:
+        role = Role.HEADER
+    else:
+        role = Role.ARTICLE if tag in ("article", "main") or words & _ARTICLE_WORDS else Role.PLAIN
+    return role, given.get("class", "")

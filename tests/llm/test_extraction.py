@@ -45,6 +45,61 @@ def test_only_the_article_is_kept(html, text):
     assert main_text(html) == text
 
 
+BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+STORY = f"<h1>Title</h1>{BODY}"
+NOTE = f"<p>{prose(5, 18)}.</p>"
+POSTS = f"<div><div><a href=/u>ann</a> 2 May</div><p>{OTHER}</p></div>" * 5
+LAYOUTS = {
+    "wrapper named after its sidebar": (
+        f"<div class='layout sidebar-left'><article>{STORY}</article><aside>{NOTE}</aside></div>"
+    ),
+    "article named after its comments": f"<article class='post comments-open'>{STORY}</article>",
+    "camel case": f"<main><div id=cookieBanner>{NOTE}</div>{STORY}<div class=userComments>{NOTE}",
+    "generated names": (
+        f"<div class=x1>{NOTE}</div><div>{MENU}</div><div class=x2><div class=x3>{STORY}</div>"
+        f"<div class=x4><h3>About</h3><p>{OTHER}</p></div></div><div class=x5>{NOTE}</div>"
+    ),
+    "nameless comments": f"<div><div>{STORY}</div><div><h3>5 replies</h3>{POSTS}</div></div>",
+    "nameless comments in the article": f"<article>{STORY}<h3>5 replies</h3>{POSTS}</article>",
+    "more in main": f"<main><article>{STORY}</article><section><h2>Views</h2><p>{OTHER}</section>",
+    "nested article": f"<article>{STORY}<section><article><p>{OTHER}</article></section></article>",
+    "teaser": f"<article><h2>Next</h2><p>{OTHER * 9}</article><article>{STORY}</article>",
+    "named header": f"<article><div class=entry-header><h1>Title</h1>By Ann</div><div>{BODY}</div>",
+    "table": f"<table><tr><td>{MENU}</td><td>{STORY}</td><td>{NOTE}</td></tr></table>",
+    "hidden span": f"<article><h1>Ti<span hidden>x</span>t<svg><g>y</g></svg>le</h1>{BODY}",
+    "sidebar in the content": (
+        f"<div id=content><div class=a>{STORY}</div><div class=b><h3>More</h3>{MENU}{NOTE}</div>"
+    ),
+    "split around an advert": (
+        f"<div class=k><h1>Title</h1><p>{FIRST}</div><div class=ad>{NOTE}</div>"
+        f"<div class=k><p>{SECOND}</div><div class=z><p>{OTHER}</div>"
+    ),
+    "headline known by the title": (
+        f"<title>Title | Site</title><div><h1>Site</h1>{NOTE}</div><div><h2>Title</h2>{BODY}</div>"
+    ),
+    "headline above the article": f"<title>Title</title><h1>Title</h1><article>{BODY}</article>",
+    "form around a nameless page": f"<form><div>{MENU}</div><div>{STORY}</div></form>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_article_is_found_where_names_are_missing_or_mislead(layout):
+    assert main_text(LAYOUTS[layout]) == f"Title {FIRST} {SECOND}"
+
+
+@pytest.mark.parametrize("box", ["article", "main", "div"])
+def test_sections_lists_tables_and_code_belong_to_the_article(box):
+    html = f"""<{box}><h1>Title</h1><section><h2>One</h2>{BODY}<ul><li>a<li>b</ul>
+    <table><tr><td>c<td>d<tr><td>e<td>f</table><pre>x <span class=comment># y</span></pre></section>
+    <section><h2>Two</h2><p>{OTHER}</section></{box}><footer>{NOTE}</footer>"""
+    assert main_text(html) == f"Title One {FIRST} {SECOND} a b c d e f x # y Two {OTHER}"
+
+
+def test_a_page_of_furniture_has_no_text():
+    top = f"<header><h1>Site</h1>{NOTE}</header><div class=cookies><div class=content>{NOTE}</div>"
+    assert main_text(f"{top}</div><article><h1></h1></article><footer>{OTHER}</footer>") == ""
+
+
 def test_neighbours_overrule_the_classifier_both_ways():
     amid_menu = f"<li><a href=/>One</a><li>{prose(4, 20)}.<li><a href=/>Two</a>"
     html = f"<div><ul>{amid_menu}</ul></div><div><p>{FIRST}<p>Yes<p>{SECOND}</div>"
@@ -64,3 +119,9 @@ def test_marked_pages_teach_the_classifier_for_unmarked_ones(spark):
     expected = [(1, poem), (1, poem), (None, ""), (3, ""), (4, ARTICLE)]
     extracted = extract_main_text(pages, classifier).drop("html")
     assert_rows(extracted, [(page_id, text, len(text)) for page_id, text in expected])
+
+
+def test_copies_of_a_page_do_not_swell_the_sample(spark):
+    pages = [(PAGE,), (LAYOUTS["teaser"],)]
+    once, often = (frame(spark, rows, "html string") for rows in (pages, pages + pages[:1] * 50))
+    assert fit_block_classifier(often) == fit_block_classifier(once) != BlockClassifier()
