@@ -11,7 +11,7 @@ from corpuslake.llm.tasks import string_column, unused_name
 from corpuslake.llm.texts import WORD_PATTERN
 from corpuslake.operators.lookups import as_lookup
 from corpuslake.operators.ordering import running_totals
-from corpuslake.sources.scratch import materialize_with_totals
+from corpuslake.sources.scratch import materialize, materialize_with_totals
 
 
 @dataclass(frozen=True)
@@ -22,12 +22,17 @@ class Mixture:
     pattern that repeats over the sources in code-point order, null last. The sources share
     ``budget`` times the words of the corpus by weight. None gives more than ``max_repeats`` times
     its own words; what it cannot give is shared among the others in the same way.
+
+    Chance can leave a small source far from its target. With several ``trials``, the draws are
+    seeded in that many ways, and each source uses the way that comes closest. This shrinks the miss
+    about as many times, and shifts the chances of documents that make up much of their source.
     """
 
     weights: Mapping[str | None, int] | Sequence[int]
     budget: float = 1.0
     max_repeats: int = 3
     seed: int = 0
+    trials: int = 1
 
 
 def word_count() -> Column:
@@ -40,9 +45,45 @@ def source_targets(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     Sources stay in a table, so there may be as many as there are web sites.
     """
-    sized = docs.groupBy(string_column("source").alias("source"))
+    return _targets(_sized(docs, mixture), mixture)
+
+
+def count_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add how often :func:`mix_sources` emits each row, as ``copies``, and the reasons.
+
+    Those are the row's ``size`` in words and its source's ``source_size``, ``target`` and ``rate``.
+    """
+    trial = unused_name(docs, "trial")
+    targets = as_lookup(_seeded_targets(docs, mixture).withColumnRenamed("trial", trial))
+    rated = attach(docs, targets, {"source": string_column("source")})
+    copies = _copies(F.col("rate"), _lot(mixture), F.col(trial))
+    return rated.withColumns({"size": word_count(), "copies": copies}).drop(trial)
+
+
+def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Emit each row, unchanged, ``floor(rate)`` times, and once more with the chance of the rest.
+
+    The draw is a hash of seed, id and text, so reruns agree and repeated rows fare alike. A null
+    source is a source. Null and empty texts have no words but are copied at their source's rate;
+    a source without any words gives nothing, and neither does an empty table. Documents are not
+    shuffled unless the table of sources is too large to broadcast.
+    """
+    rate, trial, copy = (unused_name(docs, name) for name in ("rate", "trial", "copy"))
+    rates = _seeded_targets(docs, mixture).select("source", "rate", "trial")
+    lookup = as_lookup(rates.toDF("source", rate, trial))
+    rated = attach(docs, lookup, {"source": string_column("source")})
+    copies = F.array_repeat(F.lit(True), _copies(F.col(rate), _lot(mixture), F.col(trial)))
+    return rated.withColumn(copy, F.explode(copies)).drop(rate, trial, copy)
+
+
+def _sized(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    columns = string_column("source"), word_count(), _lot(mixture)
+    return docs.select(*columns).toDF("source", "size", "lot")
+
+
+def _targets(sized: DataFrame, mixture: Mixture) -> DataFrame:
     sizes, corpus = materialize_with_totals(
-        sized.agg(F.sum(word_count()).alias("source_size")), words=F.sum("source_size")
+        sized.groupBy("source").agg(F.sum("size").alias("source_size")), words=F.sum("source_size")
     )
     sources = _weighted(sizes, mixture.weights)
     size, weight = F.col("source_size"), F.col("weight")
@@ -61,29 +102,20 @@ def source_targets(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
 
-def count_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add how often :func:`mix_sources` emits each row, as ``copies``, and the reasons.
+def _seeded_targets(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """:func:`source_targets` with each source's best ``trial``, the first if several tie."""
+    if mixture.trials <= 1:
+        return source_targets(docs, mixture).withColumn("trial", F.lit(0))
+    sized = materialize(_sized(docs, mixture))
+    targets = as_lookup(_targets(sized, mixture))
 
-    Those are the row's ``size`` in words and its source's ``source_size``, ``target`` and ``rate``.
-    """
-    targets = as_lookup(source_targets(docs, mixture))
-    rated = attach(docs, targets, {"source": string_column("source")})
-    return rated.withColumns({"size": word_count(), "copies": _copies(F.col("rate"), mixture.seed)})
+    def outcome(trial: Column) -> Column:
+        taken = F.sum(F.col("size") * _copies(F.col("rate"), F.col("lot"), trial))
+        return F.struct(F.abs(taken - F.col("target")).alias("miss"), trial.alias("trial"))
 
-
-def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Emit each row, unchanged, ``floor(rate)`` times, and once more with the chance of the rest.
-
-    The draw is a hash of seed, id and text, so reruns agree and repeated rows fare alike. A null
-    source is a source. Null and empty texts have no words but are copied at their source's rate;
-    a source without any words gives nothing, and neither does an empty table. Documents are not
-    shuffled unless the table of sources is too large to broadcast.
-    """
-    rate, copy = unused_name(docs, "rate"), unused_name(docs, "copy")
-    rates = as_lookup(source_targets(docs, mixture).select("source", F.col("rate").alias(rate)))
-    rated = attach(docs, rates, {"source": string_column("source")})
-    copies = F.array_repeat(F.lit(True), _copies(F.col(rate), mixture.seed))
-    return rated.withColumn(copy, F.explode(copies)).drop(rate, copy)
+    best = F.least(*(outcome(F.lit(trial)) for trial in range(mixture.trials)))
+    rated = attach(sized, targets, {"source": F.col("source")})
+    return rated.groupBy(targets.columns).agg(best["trial"].alias("trial"))
 
 
 def _weighted(sources: DataFrame, weights: Mapping[str | None, int] | Sequence[int]) -> DataFrame:
@@ -95,7 +127,10 @@ def _weighted(sources: DataFrame, weights: Mapping[str | None, int] | Sequence[i
     return numbered.withColumn("weight", F.lit(list(weights))[turn]).drop("number")
 
 
-def _copies(rate: Column, seed: int) -> Column:
-    hashed = F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint"), whole_text())
-    draw = F.shiftrightunsigned(hashed, 11) / 2.0**53
+def _lot(mixture: Mixture) -> Column:
+    return F.xxhash64(F.lit(mixture.seed), F.col("doc_id").cast("bigint"), whole_text())
+
+
+def _copies(rate: Column, lot: Column, trial: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(lot, trial), 11) / 2.0**53
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")

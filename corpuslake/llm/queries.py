@@ -23,7 +23,7 @@ from corpuslake.llm.word_repeats import remove_repeated_words
 from corpuslake.sources.filesystem import join
 from corpuslake.sources.scratch import scratch_path
 
-STANDARD_MIXTURE = Mixture(weights=(5, 2, 1), budget=1.0, max_repeats=3)
+STANDARD_MIXTURE = Mixture(weights=(5, 2, 1), budget=1.0, max_repeats=3, trials=32)
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

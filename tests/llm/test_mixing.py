@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpuslake.llm.mixing import Mixture, count_copies, mix_sources, source_targets
 from tests.comparison import assert_rows, rows_of
@@ -42,3 +43,20 @@ def test_copies_follow_the_rate_whatever_the_partitioning(spark):
     assert Counter(mixed) == Counter({row[:2]: row[2] for row in planned})
     taken = Counter(source for _, source in mixed)
     assert taken == pytest.approx({"large": 5000, "small": 5000}, rel=0.03)
+
+
+def test_trials_bring_small_sources_closer_to_their_targets(spark, as_if_large):
+    names = [None, *"abcdefghijk"]
+    rows = [(n, "word " * (1 + n * n % 97), names[n % len(names)]) for n in range(240)]
+    docs = frame(spark, rows, SCHEMA).withColumn("trial", F.lit("own"))
+    plain, balanced = Mixture((2, 1)), Mixture((2, 1), trials=32)
+
+    def missed(planned) -> float:
+        taken = planned.groupBy("source", "target").agg(F.expr("sum(size * copies)"))
+        return sum(abs(words - target) for _, target, words in taken.collect())
+
+    planned = count_copies(docs, balanced)
+    assert missed(planned) < missed(count_copies(docs, plain)) / 8
+    assert planned.where("copies NOT IN (floor(rate), ceil(rate)) OR trial != 'own'").isEmpty()
+    mixed = Counter(row.doc_id for row in mix_sources(docs.coalesce(1), balanced).collect())
+    assert mixed == Counter(dict(rows_of(planned, "doc_id", "copies")))

@@ -84,7 +84,8 @@ def test_source_mix_comes_near_its_targets(spark, sample_tables, docs):
         taken[row.source] += row.taken
         variance[row.source] += row.size**2 / 4
     assert sum(targets.values()) == pytest.approx(sum(sizes.values()))
-    assert all(abs(taken[name] - targets[name]) < 4 * variance[name] ** 0.5 for name in targets)
+    # All 32 trials miss by over a quarter of a standard deviation less than once in 1,000.
+    assert all(abs(taken[name] - targets[name]) < variance[name] ** 0.5 / 4 for name in targets)
 
 
 def test_benchmark_contamination(spark, sample_tables, docs):
