@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from corpuslake.plans.lakehouse import Lakehouse
 from corpuslake.schemas import AUDIT_LOG
-from corpuslake.sources import LogTable, filesystem
+from corpuslake.sources import LogTable, ParquetFolder, filesystem
 
 log = logging.getLogger(__name__)
 
@@ -80,18 +80,23 @@ def _reserve_id(lake: Lakehouse, after: int, start: str) -> int:
 
 def _greatest_id(lake: Lakehouse) -> int:
     names = filesystem.child_names(lake.spark, lake.path("runs"))
-    ids = [int(name) for name in names if name.removeprefix("-").isdigit()]
-    ids.append(_greatest_id_in(lake.dead_letters))
+    greatest = max((int(name) for name in names if name.removeprefix("-").isdigit()), default=0)
+    greatest = _greatest_id_in(lake.dead_letters, greatest)
     try:
-        ids.append(_greatest_id_in(lake.audit_log))
+        greatest = _greatest_id_in(lake.audit_log, greatest)
     except Exception as error:
         log.warning("the audit log is unreadable and is ignored in choosing a run id: %s", error)
-    return max((run_id for run_id in ids if run_id is not None), default=0)
+    return greatest
 
 
-def _greatest_id_in(table: LogTable) -> int | None:
-    ids = table.read_or_empty(StructType([AUDIT_LOG["run_id"]]))
-    return None if ids.isLocal() else ids.agg(F.max("run_id")).first()[0]
+def _greatest_id_in(table: LogTable, known: int) -> int:
+    """Only rows from elsewhere can exceed ``known``, so the files of own runs stay closed."""
+    schema = StructType([AUDIT_LOG["run_id"]])
+    if isinstance(table, ParquetFolder):
+        ids = table.read_without_runs(schema, up_to=known)
+    else:
+        ids = table.read_or_empty(schema)
+    return known if ids.isLocal() else ids.agg(F.greatest(F.max("run_id"), F.lit(known))).first()[0]
 
 
 def _journal(lake: Lakehouse, run_id: int) -> Journal:

@@ -21,6 +21,7 @@ from corpuslake.sources.shard_folders import (
 DATA_FILES = "*.parquet"
 
 _RUN_FOLDER = "run_folder"
+_RUN_IN_PATH = rf"/(?:run-|{_RUN_FOLDER}=)(-?\d+)/[^/]+\z"
 
 _WRITE_DEFAULTS = {
     # At this level prose takes about 30% less room than with Snappy, in about the same time.
@@ -122,6 +123,13 @@ class ParquetFolder:
             return self.read(schema)
         return literal_rows(self.spark, [], schema)
 
+    def read_without_runs(self, schema: StructType | str, up_to: int) -> DataFrame:
+        """:meth:`read_or_empty`, but opening no file in the folder of a run up to this id."""
+        if not filesystem.exists(self.spark, self.path):
+            return literal_rows(self.spark, [], schema)
+        run = F.regexp_extract("_metadata.file_path", _RUN_IN_PATH, 1).try_cast("bigint")
+        return self.read(schema).where(run.isNull() | (run > up_to))
+
     def replace(self, rows: DataFrame, by_shard: bool = False) -> int:
         """Replace the whole content, in place. Use a versioned table where that must be atomic."""
         if by_shard:

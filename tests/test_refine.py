@@ -80,6 +80,19 @@ def test_run_ids_continue_after_any_known_run(lake):
     assert [start_run(lake).id, start_run(lake).id, start_run(lake, after=20).id] == [21, 22, 23]
 
 
+@pytest.mark.parametrize("folder", ["run-{}", "shard_folder=a/run_folder={}"])
+def test_choosing_a_run_id_opens_no_file_of_a_known_run(lake, folder):
+    start_run(lake, 5)
+    # Made up for the test: a damaged file, which fails any job that opens it.
+    known = Path(lake.dead_letters.path, folder.format(5), "damaged.parquet")
+    known.parent.mkdir(parents=True)
+    known.write_text("not Parquet")
+    assert start_run(lake).id == 6
+    unknown = f"{lake.dead_letters.path}/{folder.format(9)}/copied.parquet"
+    write_file(unknown, [{"run_id": 9}], DEAD_LETTERS)
+    assert start_run(lake).id == 10
+
+
 def test_a_run_keeps_the_time_of_its_first_start(lake):
     run = start_run(lake)
     assert (datetime.now(UTC) - run.started_at).total_seconds() < 300
