@@ -11,6 +11,7 @@ import numpy as np
 _NATS_PER_BIT = math.log(2)
 # Softmax totals within this factor of one need no shift by the greatest logit.
 _SAFE_TOTAL = 1e20
+_ATTENTION_DECAY = 0.5
 
 
 @dataclass(frozen=True)
@@ -118,6 +119,13 @@ class Network:
             column[:] = np.bincount(rows, slope, len(column))
         return flat
 
+    def decay(self, rate: float) -> None:
+        """Shrink the attention weights after a step at this learning rate, as AdamW does.
+
+        Otherwise they grow with the length of training, until the softmax saturates and overflows.
+        """
+        self._weights["query_key"] *= 1 - _ATTENTION_DECAY * rate
+
     def _forward(self, inputs: np.ndarray) -> _Pass:
         weights = self._weights
         windows = weights["embeddings"].take(inputs, axis=0, mode="clip")

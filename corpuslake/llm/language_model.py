@@ -227,6 +227,7 @@ def _train_locally(batches: Batches, shared: Broadcast, rate: float) -> Iterator
         for places, scored in _batches(windows[random.permutation(len(windows))], context):
             window = inputs.take(places, mode="clip"), targets.take(places, mode="clip")
             optimiser.step(network.gradient(*window, scored * np.float32(1 / _BATCH_TOKENS)))
+            network.decay(rate)
         seen += len(ids)
     if seen:
         size = len(network.flat)
