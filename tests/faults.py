@@ -64,6 +64,8 @@ def shuffles(spark: SparkSession) -> Iterator[dict[str, int]]:
     context._jsc.sc().listenerBus().waitUntilEmpty(30_000)
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = (tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group))
-    stages = [store.lastStageAttempt(stage) for job in jobs for stage in job.stageIds]
+    # In a long session Spark forgets skipped stages at once. They wrote nothing.
+    known = filter(tracker.getStageInfo, (stage for job in jobs for stage in job.stageIds))
+    stages = [store.lastStageAttempt(stage) for stage in known]
     moved["rows"] = sum(stage.shuffleWriteRecords() for stage in stages)
     moved["bytes"] = sum(stage.shuffleWriteBytes() for stage in stages)
