@@ -43,6 +43,7 @@ def map_batches(
         for columns in work(batches):
             if len(batch := _as_batch(columns, fields)):
                 yield batch
+        _release_memory()
 
     run.__name__ = _name_of(work)
     return rows.mapInArrow(run, struct)
@@ -68,6 +69,7 @@ def measured(
         batches = map(pa.RecordBatch.from_struct_array, arguments)
         for chunk, texts in text_chunks(batches, chunk_bytes):
             yield _as_batch(measure(texts, *chunk.columns[1:]), fields).to_struct_array()
+        _release_memory()
 
     run.__name__ = _name_of(measure)
     # Otherwise a filter on the result is pushed down with a second copy of the call.
@@ -175,5 +177,11 @@ def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and idle ones would hold on to all that those had freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _name_of(work: Callable) -> str:
     return getattr(work, "func", work).__name__.strip("_")
