@@ -20,7 +20,7 @@ from corpuslake.queries import content, sql
 from corpuslake.queries.inputs import DELIVERY, HISTORY, accepted
 from corpuslake.sources.literals import literal_rows
 from tests.comparison import assert_rows, rows_of, run_sql
-from tests.faults import data_files
+from tests.faults import data_files, shuffles
 from tests.tables import document, prose, silver_frame, write_file
 
 USUAL = [f"plain{n}" for n in range(300)]
@@ -205,6 +205,14 @@ def test_exactly_the_tampered_documents_are_listed_however_long_they_are(spark,
     assert_rows(suspects.select("id", "sign"), expected)
 
 
+def test_learning_history_shuffles_few_bytes_and_no_row_for_each_phrase(spark):
+    history, phrases = silver_frame(spark, write(1, 3000)).coalesce(4), 3000 * 86
+    with shuffles(spark) as moved:
+        assert learn_history(history).documents == 3000
+    assert moved["rows"] < phrases / 10
+    assert moved["bytes"] < 16 * phrases
+
+
 def test_the_suspects_are_those_that_the_report_counts(spark, sample_tables):
     signs = Counter(rows_of(content.poisoning_suspects(spark, sample_tables), "shard", "sign"))
     report = poisoning_report(*(accepted(spark, sample_tables, t) for t in (HISTORY, DELIVERY)))
