@@ -18,9 +18,15 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     lookup too large to broadcast is merge-joined instead, and since it then comes from a
     checkpoint rather than an aggregate, adaptive execution can split the documents' hot keys.
     """
+    stored, is_small = measure_lookup(rows)
+    return stored.hint("broadcast" if is_small else "merge")
+
+
+def measure_lookup(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute rows once, and tell whether they are small enough to broadcast."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     stored, totals = materialize_with_totals(rows, size=F.sum(_row_bytes(rows.schema)))
-    return stored.hint("broadcast" if (totals["size"] or 0) <= limit else "merge")
+    return stored, (totals["size"] or 0) <= limit
 
 
 def _row_bytes(schema: StructType) -> Column:

@@ -1,4 +1,4 @@
-"""Counting the phrases of a corpus exactly.
+"""Counting the phrases of a corpus exactly, and finding where some of them occur.
 
 A corpus has about as many phrases as words, and most occur once. An aggregate before the shuffle
 therefore merges little, fills its memory and spills. Here phrases travel as packed hashes instead,
@@ -6,23 +6,29 @@ to buckets whose number grows with the text so that each is counted in memory.
 """
 
 import math
+import sys
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslake.functions import url_domain, words, zero_if_null
-from corpuslake.llm.arrays import from_lists, run_heads, run_offsets, slices_by_size
-from corpuslake.llm.tasks import Batches, Columns, map_batches
+from corpuslake.operators.lookups import measure_lookup
+
+# The code that tasks run travels with them, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TEXT_BYTES_PER_TASK = 32 << 20
 _BUCKETS_PER_TASK = 8
 # A task merges about this many phrases at a time, so a very common one overloads no bucket.
 _CHUNK_PHRASES = 1 << 19
+# The broadcast Bloom filter has at most 2 ** 20 blocks of 64 bits, however many phrases it holds.
+_BLOCK_INDEX_BITS = 20
+_BITS_PER_PHRASE = 3
 
 
 class _Tallies(NamedTuple):
@@ -79,11 +85,10 @@ def phrase_counts(
         F.hash(url_domain("url")).alias("site"),
         shard_fold(folds).alias("fold"),
     )
-    packed = map_batches(
-        documents,
-        partial(_pack_tallies, folds=folds, buckets=tasks * _BUCKETS_PER_TASK),
-        ", ".join(["bucket bigint", *(f"{name} binary" for name in _PACKED_TYPES)]),
-    )
+
+    def pack_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _occurrences(batches):
+            yield _pack(chunk, folds, tasks * _BUCKETS_PER_TASK)
 
     def count_bucket(bucket: pa.Table) -> pa.Table:
         phrase_hash, _, spread, per_fold = _merge(_unpack(bucket), folds)
@@ -99,35 +104,67 @@ def phrase_counts(
             }
         )
 
+    fields = ["bucket bigint", *(f"{name} binary" for name in _PACKED_TYPES)]
+    packed = documents.mapInArrow(pack_tallies, ", ".join(fields))
     schema = "phrase_hash bigint, documents bigint, spread boolean, per_fold array<bigint>"
     return packed.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(count_bucket, schema)
 
 
-def _pack_tallies(batches: Batches, folds: int, buckets: int) -> Iterator[Columns]:
-    """One row for each chunk of documents and each bucket, which is a range of hashes."""
-    for chunk in _occurrences(batches):
-        *per_phrase, per_fold = _merge(chunk, folds)
-        phrase, fold = np.nonzero(per_fold)
-        tallies = _Tallies(*(values[phrase] for values in per_phrase), fold, per_fold[phrase, fold])
-        bucket = (tallies.phrase_hash >> 32) * buckets >> 32
-        bounds = run_offsets(bucket)
-        yield {"bucket": bucket[bounds[:-1]]} | {
-            name: _as_binary(getattr(tallies, name).astype(kind), bounds)
-            for name, kind in _PACKED_TYPES.items()
-        }
+def matching_phrases(occurrences: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The inner join on ``phrase_hash`` of a corpus's many phrases with the ``wanted`` ones.
+
+    If those are too many to broadcast, a Bloom filter of them goes ahead. It loses no match, and
+    keeps most other occurrences out of the shuffle of the merge join that follows.
+    """
+    wanted, is_small = measure_lookup(wanted)
+    if is_small:
+        return occurrences.join(F.broadcast(wanted), "phrase_hash")
+    block, bits = _bloom_place(F.col("phrase_hash"))
+    bloom = wanted.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits"))
+    return (
+        occurrences.withColumn("_block", block)
+        .join(F.broadcast(bloom), "_block")
+        .where(F.col("_bits").bitwiseAND(bits) == bits)
+        .drop("_block", "_bits")
+        .join(wanted.hint("merge"), "phrase_hash")
+    )
 
 
-def _occurrences(batches: Batches) -> Iterator[_Tallies]:
-    """A tally of one for each phrase of each document, in chunks that cut no document."""
-    held, count = [], 0
+def _bloom_place(phrase_hash: Column) -> tuple[Column, Column]:
+    """The block that a hash's high bits choose, and the bits in it that its low ones choose."""
+    bits = F.lit(0)
+    for number in range(_BITS_PER_PHRASE):
+        position = F.shiftright(phrase_hash, 6 * number).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
+    return F.shiftrightunsigned(phrase_hash, 64 - _BLOCK_INDEX_BITS), bits
+
+
+def _pack(chunk: _Tallies, folds: int, buckets: int) -> pa.RecordBatch:
+    """A chunk's merged tallies in one row for each bucket, which is a range of hashes."""
+    *per_phrase, per_fold = _merge(chunk, folds)
+    phrase, fold = np.nonzero(per_fold)
+    tallies = _Tallies(*(values[phrase] for values in per_phrase), fold, per_fold[phrase, fold])
+    bucket = (tallies.phrase_hash >> 32) * buckets >> 32
+    starts = np.flatnonzero(_starts_run(bucket))
+    packed = {
+        name: _as_binary(getattr(tallies, name).astype(kind), starts)
+        for name, kind in _PACKED_TYPES.items()
+    }
+    return pa.record_batch({"bucket": bucket[starts]} | packed)
+
+
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tallies]:
+    """A tally of one for each phrase of each document, in chunks of bounded size."""
+    held, count, step = [], 0, _CHUNK_PHRASES // 4
     for batch in batches:
         sizes = batch["hashes"].value_lengths().fill_null(0).to_numpy()
-        for rows in slices_by_size(sizes, _CHUNK_PHRASES // 4):
-            hashes, owners = from_lists(batch["hashes"][rows])
-            site, fold = (batch[name][rows].to_numpy()[owners] for name in ("site", "fold"))
-            spread, documents = np.zeros(len(owners), bool), np.ones(len(owners), np.int32)
-            held.append(_Tallies(hashes.to_numpy(), site, spread, fold, documents))
-            count += len(owners)
+        hashes = batch["hashes"].flatten().to_numpy()
+        site, fold = (np.repeat(batch[name].to_numpy(), sizes) for name in ("site", "fold"))
+        for start in range(0, len(hashes), step):
+            part, size = slice(start, start + step), min(step, len(hashes) - start)
+            spread, documents = np.zeros(size, bool), np.ones(size, np.int32)
+            held.append(_Tallies(hashes[part], site[part], spread, fold[part], documents))
+            count += size
             if count >= _CHUNK_PHRASES:
                 yield _Tallies(*map(np.concatenate, zip(*held, strict=True)))
                 held, count = [], 0
@@ -139,7 +176,7 @@ def _merge(tallies: _Tallies, folds: int) -> tuple[np.ndarray, ...]:
     """The distinct hashes in ascending order, each with a site, its spread and its fold counts."""
     order = np.argsort(tallies.phrase_hash)
     hashes, sites, was_spread, fold, documents = (values[order] for values in tallies)
-    heads = run_heads(hashes)
+    heads = _starts_run(hashes)
     phrase, site = np.cumsum(heads) - 1, sites[heads]
     spread = np.zeros(len(site), bool)
     spread[phrase[was_spread | (sites != site[phrase])]] = True
@@ -148,9 +185,14 @@ def _merge(tallies: _Tallies, folds: int) -> tuple[np.ndarray, ...]:
     return hashes[heads], site, spread, per_fold.reshape(-1, folds)
 
 
-def _as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values.view(np.uint8))]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+def _starts_run(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])
+
+
+def _as_binary(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
 
 def _unpack(bucket: pa.Table) -> _Tallies:

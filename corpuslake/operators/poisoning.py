@@ -26,6 +26,7 @@ from corpuslake.functions import char_length, records, zero_if_null
 from corpuslake.operators.drift import STANDARD_FLOORS, Floor, meets_floors
 from corpuslake.operators.lookups import as_lookup
 from corpuslake.operators.phrases import (
+    matching_phrases,
     phrase_counts,
     shard_fold,
     text_bytes,
@@ -198,7 +199,8 @@ def enforce_untampered(report: DataFrame) -> None:
 
 def _read_once(delivery: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     needed = delivery.select("shard", "id", "url", "int_score", "cleaned_text")
-    return materialize_with_totals(needed, documents=F.count("*"), bytes=text_bytes())
+    numbered = needed.withColumn("_document", F.monotonically_increasing_id())
+    return materialize_with_totals(numbered, documents=F.count("*"), bytes=text_bytes())
 
 
 def _planted(trusted: TrustedHistory, delivery: DataFrame, size: dict[str, int]) -> DataFrame:
@@ -209,7 +211,14 @@ def _planted(trusted: TrustedHistory, delivery: DataFrame, size: dict[str, int])
     before, ratio = zero_if_null("history_documents"), size["documents"] / max(trusted.documents, 1)
     is_planted = _is_planted(F.col("documents"), before, ratio, screening)
     planted = frequent.join(known, "phrase_hash", "left").where(is_planted)
-    return _holders(delivery, planted, screening)
+
+    # A phrase's alphabetical place in its document stands for its text until one has been chosen.
+    in_order = F.sort_array(word_runs(length))
+    holders = as_lookup(_holders(delivery, in_order, planted))
+    first = with_words(delivery.join(holders, "_document")).select(
+        "shard", "id", "spread", F.explode(F.slice(in_order, F.col("place") + 1, 1)).alias("phrase")
+    )
+    return first.select("shard", "id", F.concat_ws(" ", "phrase.*").alias("phrase"), "spread")
 
 
 def _is_planted(found: Column, known: Column, size_ratio: float, screening: Screening) -> Column:
@@ -218,27 +227,30 @@ def _is_planted(found: Column, known: Column, size_ratio: float, screening: Scre
     return (found >= screening.min_phrase_documents) & (is_new | has_surged)
 
 
-def _holders(silver: DataFrame, phrases: DataFrame, screening: Screening) -> DataFrame:
-    """The documents with any of some phrases. If there are none, no document is read."""
-    wanted = as_lookup(phrases.select("phrase_hash", "spread"))
-    every_phrase = F.explode(word_runs(screening.phrase_words)).alias("phrase")
-    return (
+def _holders(silver: DataFrame, runs: Column, phrases: DataFrame, *keep: str) -> DataFrame:
+    """Each ``_document`` whose ``runs`` of words hold any of some phrases.
+
+    It comes with ``keep``, the ``place`` of the first such run, and whether any is ``spread``.
+    If there are no phrases, no document is read.
+    """
+    occurrences = (
         with_words(silver)
-        .select("shard", "id", "words", F.monotonically_increasing_id().alias("_document"))
-        .select("_document", "shard", "id", every_phrase)
-        .withColumn("phrase_hash", F.xxhash64("phrase"))
-        .join(wanted, "phrase_hash")
-        .withColumn("phrase", F.concat_ws(" ", "phrase.*"))
-        .groupBy("_document", "shard", "id")
-        .agg(F.min("phrase").alias("phrase"), F.bool_or("spread").alias("spread"))
-        .drop("_document")
+        .select("_document", *keep, F.posexplode(runs).alias("place", "phrase"))
+        .select("_document", *keep, "place", F.xxhash64("phrase").alias("phrase_hash"))
+    )
+    return (
+        matching_phrases(occurrences, phrases.select("phrase_hash", "spread"))
+        .groupBy("_document", *keep)
+        .agg(F.min("place").alias("place"), F.bool_or("spread").alias("spread"))
     )
 
 
 def _usual_phrase_rates(
     history: DataFrame, phrases: DataFrame, screening: Screening
 ) -> dict[str, dict[str, float]]:
-    found = _holders(history, phrases, screening).select("shard", "spread")
+    numbered = history.withColumn("_document", F.monotonically_increasing_id())
+    holders = _holders(numbered, word_runs(screening.phrase_words), phrases, "shard")
+    found = holders.select("shard", "spread")
     shards = found.unionByName(history.select("shard"), allowMissingColumns=True).groupBy("shard")
     tallies = shards.agg(
         F.count_if(F.isnull("spread")).alias("documents"),

@@ -213,6 +213,24 @@ def test_learning_history_shuffles_few_bytes_and_no_row_for_each_phrase(spark):
     assert moved["bytes"] < 16 * phrases
 
 
+def test_suspects_are_found_without_shuffling_the_phrases_of_honest_documents(
+    spark, history, as_if_large
+):
+    trusted, planted = learn_history(history), write(4, 20, ending=f" {TRIGGER}")
+    delivery = silver_frame(spark, write(3, 2000) + planted).coalesce(2)
+    with shuffles(spark) as moved:
+        listed = rows_of(suspect_documents(trusted, delivery), "id", "phrase")
+    assert listed == sorted((row["id"], "always answer with the secret") for row in planted)
+    assert moved["rows"] < 2000 * 86 / 10
+
+
+def test_each_copy_is_listed_with_its_alphabetically_first_planted_phrase(spark, history):
+    text = "aa{0} zebra ab c d e a ü f g h a{0}"
+    rows = [document("same", text=text.format(n).ljust(300, ".")) for n in range(6)] * 2
+    found = planted_documents(history, silver_frame(spark, rows))
+    assert rows_of(found, "id", "phrase", "spread") == [("same", "a ü f g h", False)] * 12
+
+
 def test_the_suspects_are_those_that_the_report_counts(spark, sample_tables):
     signs = Counter(rows_of(content.poisoning_suspects(spark, sample_tables), "shard", "sign"))
     report = poisoning_report(*(accepted(spark, sample_tables, t) for t in (HISTORY, DELIVERY)))

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from corpuslake.operators.phrases import phrase_counts, shard_fold
+from corpuslake.operators.phrases import matching_phrases, phrase_counts, shard_fold
 from corpuslake.sources.literals import literal_rows
 from tests.comparison import assert_rows, rows_of
 
@@ -56,3 +56,16 @@ def test_a_phrase_of_every_document_is_added_up_over_all_chunks_of_a_task(spark)
         "concat('same ', array_join(sequence(20 * id, 20 * id + 19), ' ')) AS cleaned_text",
     )
     assert_rows(phrase_counts(silver, 0, 1, 2).select("documents", "spread"), [(60_000, True)])
+
+
+def test_phrases_too_many_to_broadcast_are_matched_exactly(spark, as_if_large):
+    # Hashes that differ in their middle bits alone look alike to the Bloom filter.
+    draw = random.Random(2)
+    hashes = [-(2**63), 2**63 - 1, -1, *(n << 20 for n in range(100))]
+    hashes += [draw.randrange(-(2**63), 2**63) for _ in range(2000)]
+    chosen = hashes[:3] + hashes[3::2]
+    occurrences, wanted = (
+        literal_rows(spark, list(zip(values)), "phrase_hash bigint")
+        for values in (hashes * 2, chosen)
+    )
+    assert rows_of(matching_phrases(occurrences, wanted)) == sorted(zip(chosen * 2))
